@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftwatch.functions.dates import days_between, wall_clock
+from draftwatch.functions.dates import day_of, days_between, wall_clock
 from draftwatch.models.encoding import DOCUMENT_TRAITS, document_traits, mean_encoded
 from draftwatch.operators.joins import skew_join
 from draftwatch.plans.workflow import correction_episodes, episodes, stays
@@ -50,7 +50,7 @@ def predict_rework(vault: Vault, cutoff: datetime) -> DataFrame:
         F.min_by("start_ts", "transition_nr").alias("first_ts"),
         F.min_by("status_id", "transition_nr").alias("first_status_id"),
     )
-    return_days = episodes(vault).select("document_id", F.to_date("start_ts").alias("day")).distinct()
+    return_days = episodes(vault).select("document_id", day_of("start_ts").alias("day")).distinct()
     returned_early = days_between("first_ts", "day").between(0, REWORK_HORIZON_DAYS)
     to_score = F.col("first_ts") >= wall_clock(cutoff)
     to_learn = F.col("first_ts") < wall_clock(cutoff - timedelta(days=REWORK_HORIZON_DAYS + 1))

@@ -59,7 +59,9 @@ def _labelled_documents(vault: Vault, hold_out_from: datetime | None) -> DataFra
     if hold_out_from is not None:
         live = attach_last_activity(live, vault.user_revisions)
         is_training &= F.isnull("last_ts") | (F.col("last_ts") < wall_clock(hold_out_from))
-    return live.select("document_id", known.alias("known_designer"), is_training.alias("is_training"))
+    return live.select(
+        "document_id", known.alias("known_designer"), is_training.alias("is_training")
+    )
 
 
 def _clues(vault: Vault) -> DataFrame:
@@ -84,7 +86,7 @@ def _clues(vault: Vault) -> DataFrame:
 
 
 def _winner(ballots: DataFrame, keys: list[str], abstentions: float) -> DataFrame:
-    """Per key, the ``designer`` with the most ``votes`` (the smallest on a tie) and their ``share``."""
+    """Per key, the ``designer`` with the most ``votes``, smallest first, and their ``share``."""
     tallies = ballots.groupBy(*keys, "designer").agg(F.sum("votes").alias("votes"))
     return tallies.groupBy(*keys).agg(
         F.min(F.struct(-F.col("votes"), "designer")).designer.alias("designer"),

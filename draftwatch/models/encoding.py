@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwatch.functions.names import file_kind, person_key
@@ -12,6 +12,7 @@ from draftwatch.vault import Vault
 
 # A member's mean is pulled towards the overall mean as if it had this many more average rows.
 SMOOTHING = 10
+FOLDS = 5
 DOCUMENT_TRAITS = ("kind", "person", "project_id")
 
 
@@ -39,21 +40,28 @@ def document_traits(vault: Vault, documents: DataFrame) -> DataFrame:
 def mean_encoded(rows: DataFrame, categories: Sequence[str], overall_mean: float) -> DataFrame:
     """Add ``features``: per category, how far the member's mean ``label`` lies above the overall.
 
-    Rows with a null label are encoded but not learnt from. A labelled row is left out of its own
-    means, or a model would trust rare members far too much. Null is a member like any other. The
-    means stay in tables, so the model on top has one weight per category and not per member.
+    Rows with a null label are encoded but not learnt from. Labelled rows are dealt into folds and
+    encoded from the other folds, or a model would trust rare members far too much. Null is a
+    member like any other. The means stay in tables, so the model on top of them has one weight
+    per category and not one per member.
     """
-    excess = F.col("label") - overall_mean
-    others_excess = F.ifnull("_excess", F.lit(0)) - F.ifnull(excess, F.lit(0))
-    others = F.col("_labelled") - F.isnotnull("label").cast("int")
-    encoded = rows
+    fold = F.when(F.isnotnull("label"), F.pmod(F.xxhash64(*rows.columns), FOLDS)).otherwise(FOLDS)
+    dealt = encoded = rows.withColumn("_fold", fold)
+    all_folds = Window.partitionBy("_member")
+    others_excess = F.sum("excess").over(all_folds) - F.col("excess")
+    others = F.sum("labelled").over(all_folds) - F.col("labelled")
     for category in categories:
         member = F.struct(category).alias("_member")
-        totals = rows.groupBy(member).agg(
-            F.sum(excess).alias("_excess"), F.count("label").alias("_labelled")
+        means = (
+            dealt.groupBy(member, "_fold")
+            .agg(
+                F.sum(F.ifnull(F.col("label") - overall_mean, F.lit(0.0))).alias("excess"),
+                F.count("label").alias("labelled"),
+            )
+            .withColumn(f"{category}_mean", others_excess / (others + SMOOTHING))
+            .drop("excess", "labelled")
         )
-        encoded = skew_join(encoded.select("*", member), totals, "_member").select(
-            *encoded.columns, (others_excess / (others + SMOOTHING)).alias(f"{category}_mean")
-        )
-    means = [f"{category}_mean" for category in categories]
-    return VectorAssembler(inputCols=means, outputCol="features").transform(encoded).drop(*means)
+        keyed = encoded.select("*", member)
+        encoded = skew_join(keyed, means, ["_member", "_fold"]).drop("_member")
+    features = array_to_vector(F.array(*(f"{category}_mean" for category in categories)))
+    return encoded.select(*rows.columns, features.alias("features"))

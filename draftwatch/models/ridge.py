@@ -30,7 +30,7 @@ def fit_effects(
     squared residual of the normal equations, over the penalty, bounds what is left to gain.
     """
     cells = materialize(
-        observations.groupBy(*(F.col(factor).cast("string").alias(factor) for factor in factors)).agg(
+        observations.groupBy(*(F.col(name).cast("string").alias(name) for name in factors)).agg(
             F.count("*").alias("size"),
             F.avg("target").alias("mean"),
             F.var_pop("target").alias("variance"),
@@ -86,7 +86,8 @@ def _with_response(
     """Add the ``response``: how fast each member's residual falls along ``direction``."""
     for factor in factors:
         own = members.where(F.col("factor") == factor).select(
-            F.col("member").alias(f"{factor}_member"), F.col("direction").alias(f"{factor}_direction")
+            F.col("member").alias(f"{factor}_member"),
+            F.col("direction").alias(f"{factor}_direction"),
         )
         same_member = F.col(factor).eqNullSafe(F.col(f"{factor}_member"))
         cells = cells.join(F.broadcast(own) if few_members else own, same_member)

@@ -41,7 +41,9 @@ def unusual_histories(vault: Vault) -> DataFrame:
             for name, (mean, spread) in zip(SIGNALS, norms, strict=True)
         }
     )
-    strongest = F.greatest(*(F.struct(F.col(name).alias("z"), F.lit(name).alias("name")) for name in SIGNALS))
+    strongest = F.greatest(
+        *(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in SIGNALS)
+    )
     scored = standardised.select(
         "document_id",
         "file_name",

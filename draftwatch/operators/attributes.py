@@ -30,5 +30,5 @@ def attach_attribute(
 ) -> DataFrame:
     """Add one attribute's current value as column ``name``; no row is added or lost."""
     entered = filter_equals(attribute_values, attribute_id=attribute_id)
-    values = current_values(entered, "document_id").select("document_id", F.col("value").alias(name))
+    values = current_values(entered, "document_id").drop("rev_nr").withColumnRenamed("value", name)
     return documents.join(values, "document_id", "left")

@@ -16,7 +16,8 @@ def companion_drawings(documents: DataFrame, conventions: Conventions) -> DataFr
     return (
         filter_equals(documents, deleted=0)
         .where(is_companion_drawing("file_name", conventions))
-        .select("document_id", "file_name", designation("file_name", conventions).alias("designation"))
+        .withColumn("designation", designation("file_name", conventions))
+        .select("document_id", "file_name", "designation")
     )
 
 

@@ -16,7 +16,7 @@ BATCHES_PER_CHUNK = 100
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
-    """Every ``source`` and different ``target`` joined by a chain of links, and its fewest ``hops``.
+    """Every ``source`` and other ``target`` that a chain of links joins, with its fewest ``hops``.
 
     ``links`` has two columns and leads from the first to the second. Once all paths of up to n
     links are known, those of exactly n followed by any known one give all paths of up to 2n.
@@ -106,7 +106,8 @@ def _chunk_leaders(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
         while frames := list(islice(batches, batches_per_chunk)):
             chunk = pd.concat(frames)
             nodes = pd.concat([chunk.node, chunk.neighbour]).unique()
-            nodes = nodes[np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))]
+            hashes = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed))
+            nodes = nodes[np.argsort(hashes)]
             index = pd.Index(nodes)
             near, far = index.get_indexer(chunk.node), index.get_indexer(chunk.neighbour)
             leader = np.arange(len(nodes))

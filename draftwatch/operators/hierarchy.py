@@ -9,10 +9,14 @@ from draftwatch.operators.joins import skew_join
 
 def project_names(folders: DataFrame) -> DataFrame:
     """The folders as ``project_id`` and ``project_name``."""
-    return folders.select(F.col("folder_id").alias("project_id"), F.col("name").alias("project_name"))
+    return folders.select(
+        F.col("folder_id").alias("project_id"), F.col("name").alias("project_name")
+    )
 
 
-def ancestor_at_level(folder_closure: DataFrame, folders: DataFrame, level: int | None) -> DataFrame:
+def ancestor_at_level(
+    folder_closure: DataFrame, folders: DataFrame, level: int | None
+) -> DataFrame:
     """Each ``folder_id`` with its known ancestors at a level: ``project_id``, ``project_name``."""
     return (
         filter_equals(folder_closure, level=level)
@@ -31,7 +35,7 @@ def attach_placements(
     Rows without any drop out. Repeated placements are removed first, so they never multiply.
     """
     placed = skew_join(document_folders.distinct(), documents, "document_id")
-    return placed.join(projects, "folder_id").select(
+    return skew_join(placed, projects, "folder_id").select(
         *documents.columns, "folder_id", "project_id", "project_name"
     )
 

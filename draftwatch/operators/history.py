@@ -12,17 +12,27 @@ from pyspark.sql import functions as F
 from draftwatch.functions.dates import day_of
 from draftwatch.operators.filters import filter_equals
 from draftwatch.operators.joins import skew_join
+from draftwatch.operators.lookups import crowded_keys
+
+# A document with more history rows than this is kept out of a join's shuffle.
+LONG_HISTORY = 100_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """Keep every row that has its key's highest sequence number, ties and repeats included."""
     highest = rows.groupBy(*keys).agg(F.max(sequence).alias(sequence))
-    return rows.join(highest, [*keys, sequence], "left_semi").select(rows.columns)
+    return skew_join(rows, highest, [*keys, sequence], "left_semi").select(rows.columns)
 
 
 def join_history(documents: DataFrame, history: DataFrame) -> DataFrame:
-    """Pair each document with each of its history rows; documents without any drop out."""
-    return skew_join(history, documents, "document_id")
+    """Pair each document with each of its history rows; documents without any drop out.
+
+    The rows of the longest histories are not shuffled at all: their documents, of which a lookup
+    lists only a fixed number, are broadcast to them.
+    """
+    is_long = F.col("document_id").isin(crowded_keys(history, "document_id", LONG_HISTORY) or [])
+    long = history.where(is_long).join(F.broadcast(documents.where(is_long)), "document_id")
+    return skew_join(history.where(~is_long), documents, "document_id").union(long)
 
 
 def attach_status_days(documents: DataFrame, transitions: DataFrame) -> DataFrame:

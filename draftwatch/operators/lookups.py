@@ -4,7 +4,7 @@ Each lookup fetches a fixed number of rows at most. Its result enters the plan a
 which reaches the Parquet scans, and an ambiguous name stops the job before any work is done.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftwatch.errors import AmbiguousLookupError
@@ -21,6 +21,11 @@ def few_values(column: DataFrame) -> list | None:
     return values if len(values) <= MAX_INLINE_VALUES else None
 
 
+def crowded_keys(rows: DataFrame, key: str, more_than: int) -> list | None:
+    """The keys with more than so many rows, or ``None`` if there are too many to inline."""
+    return few_values(rows.groupBy(key).count().where(F.col("count") > more_than).select(key))
+
+
 def scalar_lookup(column: DataFrame, description: str) -> int | None:
     """The only value of a one-column DataFrame: ``None`` for no row, an error for several."""
     values = _smallest(column, 2)
@@ -49,15 +54,21 @@ def level_below(folder_closure: DataFrame, folder_id: int | None) -> int | None:
 
 
 def enabled_status_ids(statuses: DataFrame, pattern: str) -> list[int] | DataFrame:
-    """The enabled statuses whose name fits the pattern, in a form that ``Column.isin`` takes.
-
-    That is a list when they are few, and otherwise a subquery, which Spark runs as a semi join.
-    """
+    """The enabled statuses whose name fits the pattern: a list if they are few, else a table."""
     ids = filter_like(filter_equals(statuses, enabled=1), "name", pattern).select("status_id")
     values = few_values(ids)
     return ids if values is None else values
 
 
+def is_among(column: str, values: list | DataFrame) -> Column:
+    """Whether a column holds one of the values, never null. A table is searched by a join."""
+    found = F.col(column).isin(values)
+    if isinstance(values, list):
+        return F.isnotnull(column) & found
+    # This form keeps a negation from becoming NOT IN, which Spark runs as a nested loop.
+    return F.coalesce(found, F.lit(False))
+
+
 def _smallest(column: DataFrame, count: int) -> list:
     """An ordered limit runs as one parallel job; a plain one tries partitions in several."""
     return [row[0] for row in column.orderBy(*column.columns).take(count)]

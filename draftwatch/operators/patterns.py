@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftwatch.operators.joins import skew_join
+from draftwatch.session import materialize
 
 
 def pattern_join(
@@ -21,7 +22,7 @@ def pattern_join(
     is literal. Names are narrowed down by a pattern's first piece and then by its most telling
     inner piece, and only what is left is tested against the whole pattern.
     """
-    indexed = _with_pieces(patterns, F.lower(pattern_column))
+    indexed = materialize(_with_pieces(patterns, F.lower(pattern_column)))
     lowered = names.withColumn("_name", F.lower(name_column))
     candidates = _match_inner_piece(_match_first_piece(lowered, indexed), indexed)
     fits = F.regexp_like("_name", _regex(F.lower(pattern_column)))
@@ -44,13 +45,14 @@ def _with_pieces(patterns: DataFrame, pattern: Column) -> DataFrame:
         patterns.withColumn("_pieces", F.split(pattern, "%"))
         .withColumns({"_first": pieces[0], "_inner": F.ifnull(F.array_max(rated).piece, F.lit(""))})
         .withColumns({"_first_layout": _layout("_first"), "_inner_layout": _layout("_inner")})
+        .drop("_pieces")
     )
 
 
 def _match_first_piece(names: DataFrame, indexed: DataFrame) -> DataFrame:
     """Pair each name with the first pieces it starts with, and the inner layouts after those."""
     initial = F.translate(F.substring("_first", 1, 1), "_", "")
-    layouts = indexed.select(initial.alias("_initial"), "_first_layout").distinct()
+    layouts = materialize(indexed.select(initial.alias("_initial"), "_first_layout").distinct())
     initials = F.array_distinct(F.array(F.substring("_name", 1, 1), F.lit("")))
     keyed = (
         names.withColumn("_initial", F.explode(initials))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwatch.functions.dates import time_slot
-from draftwatch.operators.lookups import few_values
+from draftwatch.operators.lookups import crowded_keys, few_values
 from draftwatch.session import materialize
 
 # The square root of the range of a 32-bit number, so it bounds both of the windows.
@@ -23,7 +23,7 @@ BLOCK_MINUTES = 60
 
 @dataclass(frozen=True)
 class SplitWindow:
-    """The rows of one ``key`` in ``order``.
+    """The rows of one ``key``, which is never null, in ``order``.
 
     ``block`` must not decrease along the order. ``is_large`` picks the keys that are cut into
     blocks; it must depend on the key alone, and affects the speed but never the result.
@@ -34,11 +34,11 @@ class SplitWindow:
     block: Column
     is_large: Column
 
-    def running_max(self, rows: DataFrame, name: str, value: Column, *, inclusive: bool) -> DataFrame:
+    def running_max(self, rows: DataFrame, name: str, value: Column, inclusive: bool) -> DataFrame:
         """Add the greatest value so far. ``inclusive`` counts the row itself and its ties."""
         return self._running(rows, name, value, F.max, F.greatest, inclusive)
 
-    def running_min(self, rows: DataFrame, name: str, value: Column, *, inclusive: bool) -> DataFrame:
+    def running_min(self, rows: DataFrame, name: str, value: Column, inclusive: bool) -> DataFrame:
         """Add the least value so far. ``inclusive`` counts the row itself and its ties."""
         return self._running(rows, name, value, F.min, F.least, inclusive)
 
@@ -87,14 +87,14 @@ def window_by_number(rows: DataFrame, key: str, number: str) -> SplitWindow:
     ``rows`` is searched for the keys whose numbers leave the first block.
     """
     beyond_first_block = rows.where(~F.col(number).between(0, BLOCK_SIZE - 1))
-    is_large = _is_among(key, beyond_first_block.select(key).distinct())
+    is_large = _is_large(key, few_values(beyond_first_block.select(key).distinct()))
     return SplitWindow(key, [number], F.floor(F.col(number) / BLOCK_SIZE), is_large)
 
 
 def window_by_time(rows: DataFrame, key: str, ts: str) -> SplitWindow:
     """A window along a timestamp. Keys with more than a block of ``rows`` are cut by the hour."""
-    crowded = rows.groupBy(key).count().where(F.col("count") > BLOCK_SIZE)
-    return SplitWindow(key, [ts], time_slot(ts, BLOCK_MINUTES), _is_among(key, crowded.select(key)))
+    is_large = _is_large(key, crowded_keys(rows, key, BLOCK_SIZE))
+    return SplitWindow(key, [ts], time_slot(ts, BLOCK_MINUTES), is_large)
 
 
 def number_rows(
@@ -112,10 +112,9 @@ def number_rows(
     return window.row_number(grouped, name).drop("_group", "_part")
 
 
-def _is_among(key: str, large_keys: DataFrame) -> Column:
+def _is_large(key: str, large_keys: list | None) -> Column:
     """Test for the large keys if they are few enough to list; otherwise cut every key."""
-    listed = few_values(large_keys)
-    return F.lit(True) if listed is None else F.col(key).isin(listed)
+    return F.lit(True) if large_keys is None else F.col(key).isin(large_keys)
 
 
 def _add(first: Column, second: Column) -> Column:

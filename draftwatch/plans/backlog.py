@@ -25,7 +25,9 @@ def month_ends(first: date, last: date) -> list[date]:
     return [day for day in ends if first <= day <= last]
 
 
-def overdue_snapshots(vault: Vault, dates: Sequence[date], grace_days: int = GRACE_DAYS) -> DataFrame:
+def overdue_snapshots(
+    vault: Vault, dates: Sequence[date], grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """The live documents without an excluded name that were overdue on each of the dates."""
     documents = exclude_patterns(
         vault.live_documents, "file_name", vault.conventions.overdue_exclusions

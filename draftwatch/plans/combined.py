@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from draftwatch.conventions import GRACE_DAYS
 from draftwatch.functions.dates import days_between
 from draftwatch.operators.windows import number_rows
-from draftwatch.plans.overdue import overdue_documents
+from draftwatch.plans.overdue import corrections_only, overdue_documents
 from draftwatch.plans.stale import stale_documents
 from draftwatch.vault import Vault
 
@@ -48,12 +48,12 @@ def designer_worklists(vault: Vault, as_of: datetime, grace_days: int = GRACE_DA
 
 def _flagged_documents(vault: Vault, as_of: datetime, grace_days: int) -> DataFrame:
     """One row per overdue or stale document; a delay is null where that rule does not apply."""
-    overdue = overdue_documents(vault, as_of, grace_days).withColumnRenamed("delay", "overdue_delay")
+    overdue = overdue_documents(corrections_only(vault), as_of, grace_days)
     stale = stale_documents(vault).select(
         "document_id", "file_name", days_between("companion_ts", as_of).alias("stale_delay")
     )
     return (
         overdue.unionByName(stale, allowMissingColumns=True)
         .groupBy("document_id", "file_name")
-        .agg(F.max("overdue_delay").alias("overdue_delay"), F.max("stale_delay").alias("stale_delay"))
+        .agg(F.max("delay").alias("overdue_delay"), F.max("stale_delay").alias("stale_delay"))
     )

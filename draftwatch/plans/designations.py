@@ -53,7 +53,8 @@ def stale_periods(vault: Vault) -> DataFrame:
     day or is still open. The windows see one row per designation and calendar day.
     """
     files = _designated_files(vault).where(F.col("is_document") | F.col("is_drawing"))
-    saves = vault.user_revisions.select("document_id", day_of("ts").alias("day")).dropna().distinct()
+    dated = vault.user_revisions.where(F.isnotnull("ts"))
+    saves = dated.select("document_id", day_of("ts").alias("day")).distinct()
     day = F.col("day")
     by_designation = Window.partitionBy("designation")
     last_drawing_day = F.max(F.when(F.col("is_drawing"), day)).over(by_designation.orderBy(day))

@@ -99,9 +99,9 @@ def approx_folder_contributors(vault: Vault) -> DataFrame:
 def approx_busiest_documents(vault: Vault, share: float = 0.0005) -> DataFrame:
     """Documents that hold at least ``share`` of the transition log, found in one pass.
 
-    A frequent-items sketch never undercounts, and overcounts by less than 3 / tracked of all
-    rows. So every such document is listed, none below half the share is, and no count per
-    document is ever shuffled.
+    A frequent-items sketch never undercounts, and at the size chosen here it overcounts by less
+    than a third of the share. So every such document is listed, none below half the share is,
+    and no count per document is ever shuffled.
     """
     tracked = F.lit(math.ceil(10 / share))
     partial_sketch = F.call_function("approx_top_k_accumulate", F.col("document_id"), tracked)
@@ -111,8 +111,9 @@ def approx_busiest_documents(vault: Vault, share: float = 0.0005) -> DataFrame:
         vault.transitions.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(partial_sketch.alias("sketch"), F.count("*").alias("rows"))
+        # With a constant key an empty log gives no row, instead of a row without a sketch.
         .groupBy(F.lit("all"))
         .agg(merged_sketch.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select(F.inline(counts).alias("document_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * (0.9 * share))
+        .where(F.col("estimated_rows") / F.col("total_rows") >= share)
     )

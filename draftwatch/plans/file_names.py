@@ -19,7 +19,7 @@ def file_name_checks(vault: Vault) -> DataFrame:
         "document_id",
         names.is_excluded("file_name", conventions.overdue_exclusions).alias("overdue_excluded"),
         names.is_excluded("file_name", conventions.stale_exclusions).alias("stale_excluded"),
-        F.ifnull(names.fits_template("file_name", conventions), F.lit(False)).alias("fits_template"),
+        names.fits_template("file_name", conventions).eqNullSafe(True).alias("fits_template"),
         names.text_length("file_name").alias("name_length"),
         names.designation_prefix("file_name", conventions).alias("prefix"),
         names.companion_pattern("file_name", conventions).alias("companion_pattern"),
@@ -67,7 +67,7 @@ def duplicate_file_names(vault: Vault) -> DataFrame:
 
     Undated files come last, and the smallest id wins a tie.
     """
-    keyed = vault.live_documents.select("document_id", names.name_key("file_name").alias("name_key"))
+    keyed = vault.live_documents.withColumn("name_key", names.name_key("file_name"))
     named = keyed.where(F.col("name_key") != "")
     recency = F.struct("last_ts", F.bitwise_not("document_id"))
     shared = (
@@ -76,7 +76,8 @@ def duplicate_file_names(vault: Vault) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.max_by("document_id", recency).alias("newest_id"))
         .where(F.col("copies") > 1)
     )
-    return skew_join(named, shared, "name_key").select("document_id", "name_key", "copies", "newest_id")
+    duplicates = skew_join(named, shared, "name_key")
+    return duplicates.select("document_id", "name_key", "copies", "newest_id")
 
 
 def _valid_kind(name: str, conventions: Conventions) -> Column:

@@ -13,7 +13,8 @@ def folder_paths(vault: Vault) -> DataFrame:
     """Each folder's path through its known ancestors, as stored; a missing name is left empty."""
     names = vault.folders.select("folder_id", F.ifnull("name", F.lit("")).alias("name"))
     lineage = (
-        vault.folder_closure.where(F.isnotnull("level") & (F.col("ancestor_id") != F.col("folder_id")))
+        vault.folder_closure.where(F.isnotnull("level"))
+        .where(F.col("ancestor_id") != F.col("folder_id"))
         .groupBy("folder_id", "ancestor_id")
         .agg(F.min("level").alias("level"))
         .join(names.withColumnRenamed("folder_id", "ancestor_id"), "ancestor_id")

@@ -73,7 +73,8 @@ def _one_typo_links(keys: DataFrame) -> DataFrame:
     """
     key, gap = F.col("key"), F.col("gap")
     rest_from = gap + F.col("cut") + 1
-    around_typo = F.concat(F.left(key, gap), F.substr(key, rest_from), F.right(key, F.lit(INITIALS)))
+    initials = F.right(key, F.lit(INITIALS))
+    around_typo = F.concat(F.left(key, gap), F.substr(key, rest_from), initials)
     return (
         keys.where(F.length(key) >= MIN_LENGTH_FOR_TYPOS)
         .withColumn("cut", F.explode(F.lit([0, 1])))

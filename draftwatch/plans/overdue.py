@@ -35,11 +35,17 @@ def overdue_in_status(
     defaults to now and only measures ages: an earlier one does not hide later history.
     """
     as_of = run_clock(vault.spark, as_of)
+    vault = corrections_only(vault)
     delays = overdue_delays(documents_in_correction(vault), vault.transitions, as_of, grace_days)
     rows = vault.with_placements(vault.with_designer(delays))
     return in_report_order(rows.select(*REPORT_SCHEMA))
 
 
+def corrections_only(vault: Vault) -> Vault:
+    """The small part of the vault that the report concerns; using it changes only the speed."""
+    return vault.narrowed_to(vault.is_correction("status_id"))
+
+
 def documents_in_correction(vault: Vault) -> DataFrame:
     """The live documents whose current status is a correction and whose name is not excluded."""
     correcting = vault.live_documents.where(vault.is_correction("status_id"))
@@ -74,12 +80,14 @@ def overdue_exclusion_reasons(
     vault: Vault, as_of: datetime, grace_days: int = GRACE_DAYS
 ) -> DataFrame:
     """For every document the first rule that keeps it out of the report, or ``reported``."""
+    correcting = corrections_only(vault)
     oldest_days = (
-        attach_status_days(documents_in_correction(vault), vault.transitions)
+        attach_status_days(correcting.documents, correcting.transitions)
         .groupBy("document_id")
         .agg(F.min("status_day").alias("status_day"), F.lit(True).alias("has_history"))
     )
-    facts = flag_members(vault.documents, vault.placed_document_ids, "document_id", "has_project")
+    dated = vault.documents.join(oldest_days, "document_id", "left")
+    facts = flag_members(dated, correcting.placed_document_ids, "document_id", "has_project")
     reason = (
         F.when(~F.col("deleted").eqNullSafe(0), "deleted")
         .when(~vault.is_correction("status_id"), "other_status")
@@ -90,4 +98,4 @@ def overdue_exclusion_reasons(
         .when(~F.col("has_project"), "no_project")
         .otherwise("reported")
     )
-    return facts.join(oldest_days, "document_id", "left").select("document_id", reason.alias("reason"))
+    return facts.select("document_id", reason.alias("reason"))

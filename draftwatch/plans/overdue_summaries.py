@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from draftwatch.conventions import GRACE_DAYS
 from draftwatch.operators.hierarchy import enclosing_folders
 from draftwatch.operators.joins import skew_join
-from draftwatch.plans.overdue import documents_in_correction, overdue_delays, overdue_documents
+from draftwatch.plans.overdue import (
+    corrections_only,
+    documents_in_correction,
+    overdue_delays,
+    overdue_documents,
+)
 from draftwatch.session import materialize
 from draftwatch.vault import Vault
 
@@ -21,6 +26,7 @@ SWEPT_GRACE_DAYS = (0, 1, 3, 7, 14, 30, 90, 365)
 
 def overdue_by_project(vault: Vault, as_of: datetime, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Each project's overdue documents, counted in buckets of a week, a month and a quarter."""
+    vault = corrections_only(vault)
     delays = overdue_documents(vault, as_of, grace_days).select("document_id", "delay")
     delay = F.col("delay")
     ageing = (
@@ -41,6 +47,7 @@ def overdue_by_project(vault: Vault, as_of: datetime, grace_days: int = GRACE_DA
 
 def overdue_by_designer(vault: Vault, as_of: datetime, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Designers ranked by their overdue documents; equal numbers share a ``place``."""
+    vault = corrections_only(vault)
     delays = overdue_documents(vault, as_of, grace_days).select("document_id", "delay")
     document_delay = F.when(F.isnotnull("document_id"), F.col("delay"))
     totals = materialize(
@@ -64,7 +71,7 @@ def overdue_by_designer(vault: Vault, as_of: datetime, grace_days: int = GRACE_D
     # ranked instead of the designers.
     ahead = Window.orderBy(F.desc("documents")).rowsBetween(Window.unboundedPreceding, -1)
     place = F.coalesce(F.sum("count").over(ahead), F.lit(0)) + 1
-    places = totals.groupBy("documents").count().select("documents", place.cast("int").alias("place"))
+    places = totals.groupBy("documents").count().withColumn("place", place.cast("int"))
     return skew_join(totals, places, "documents").select(*totals.columns, "place")
 
 
@@ -75,6 +82,7 @@ def overdue_top_per_project(
 
     Spark applies the limit on each side of the shuffle, so a large project is never sorted whole.
     """
+    vault = corrections_only(vault)
     delays = overdue_documents(vault, as_of, grace_days)
     longest_first = Window.partitionBy("project_id").orderBy(F.desc("delay"), "document_id")
     top = (
@@ -93,6 +101,7 @@ def overdue_grace_sweep(
 
     A document or project is listed under a grace period exactly if its greatest delay exceeds it.
     """
+    vault = corrections_only(vault)
     documents = documents_in_correction(vault).select("document_id")
     delays = overdue_delays(documents, vault.transitions, as_of, min(grace_days))
     each_grace = F.explode(F.lit(sorted(set(grace_days)))).alias("grace")
@@ -123,7 +132,8 @@ def overdue_folder_rollup(vault: Vault, as_of: datetime, grace_days: int = GRACE
     Most documents lie in one folder and cannot be counted twice, so they climb the tree as one
     total per folder. Only those in several folders climb one by one.
     """
-    delays = vault.in_any_project(overdue_documents(vault, as_of, grace_days)).drop("file_name")
+    correcting = corrections_only(vault)
+    delays = correcting.in_any_project(overdue_documents(correcting, as_of, grace_days))
     homes = vault.document_folders.groupBy("document_id").agg(
         F.when(F.min("folder_id") == F.max("folder_id"), F.min("folder_id")).alias("only_folder_id")
     )

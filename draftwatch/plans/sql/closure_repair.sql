@@ -18,6 +18,7 @@ SELECT
     (SELECT min(level) FROM folder_closure WHERE ancestor_id = reached.ancestor_id) AS level,
     hops,
     EXISTS (
-        FROM folder_closure WHERE ancestor_id = reached.ancestor_id AND folder_id = reached.folder_id
+        FROM folder_closure
+        WHERE ancestor_id = reached.ancestor_id AND folder_id = reached.folder_id
     ) AS "stored"
 FROM reached

@@ -3,7 +3,8 @@ SELECT
     project_id,
     project_name,
     project.deleted IS DISTINCT FROM 0 AS is_deleted,
-    project_id NOT IN (SELECT folder_id FROM folder_closure WHERE ancestor_id IN (FROM anchor_folder))
+    project_id
+        NOT IN (SELECT folder_id FROM folder_closure WHERE ancestor_id IN (FROM anchor_folder))
         AS outside_anchor,
     count(DISTINCT document_id) FILTER (doc.deleted = 0) AS live_documents
 FROM document_projects

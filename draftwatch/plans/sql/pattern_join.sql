@@ -5,4 +5,5 @@ FROM (
     WHERE deleted = 0 AND ends_with(lower(file_name), '.docx')
     GROUP BY pattern
 )
-JOIN (SELECT *, lower(file_name) AS name FROM vault_documents WHERE deleted = 0) ON name LIKE pattern
+JOIN (SELECT *, lower(file_name) AS name FROM vault_documents WHERE deleted = 0)
+    ON name LIKE pattern

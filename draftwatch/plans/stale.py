@@ -139,7 +139,8 @@ def drawings_to_update(vault: Vault) -> DataFrame:
     behind = reported.groupBy("designation").agg(
         F.count("*").alias("stale_documents"), F.max("document_ts").alias("document_ts")
     )
-    drawings = skew_join(companion_drawings(vault.documents, vault.conventions), behind, "designation")
+    all_drawings = companion_drawings(vault.documents, vault.conventions)
+    drawings = skew_join(all_drawings, behind, "designation")
     dated = attach_last_activity(drawings, vault.user_revisions, "drawing_ts")
     return vault.with_designer(dated).select(
         F.col("document_id").alias("drawing_id"),

@@ -74,6 +74,7 @@ def episodes(vault: Vault) -> DataFrame:
             F.min("transition_nr").alias("transition_nr"),
             F.min_by("status_id", "transition_nr").alias("first_status_id"),
             F.min_by("start_ts", "transition_nr").alias("start_ts"),
+            F.max_by("start_ts", "transition_nr").alias("last_move_ts"),
             F.count("*").alias("stays"),
         )
         .withColumn("days", days_between("start_ts", "end_ts"))
@@ -113,7 +114,8 @@ def status_dwell_times(vault: Vault) -> DataFrame:
     )
 
     def centile(percent: int) -> Column:
-        return F.min(F.when((days >= 0) & (F.col("so_far") * 100 >= F.col("total") * percent), days))
+        reached = F.col("so_far") * 100 >= F.col("total") * percent
+        return F.min(F.when((days >= 0) & reached, days))
 
     summary = histogram.groupBy("status_id").agg(
         F.sum(closed).alias("closed_stays"),

@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftwatch.queries import contents, estimates, history, quality, reports, steps, stored, streams
+from draftwatch.queries import (
+    contents,
+    estimates,
+    history,
+    quality,
+    reports,
+    steps,
+    stored,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -54,4 +54,5 @@ def project_monthly_activity(spark: SparkSession, location: str) -> DataFrame:
 
 def overdue_backlog_daily(spark: SparkSession, location: str) -> DataFrame:
     """The documents in correction and overdue on every day."""
-    return backlog.overdue_backlog_daily(Vault.from_folder(spark, location), FIRST_DAY, AS_OF.date())
+    vault = Vault.from_folder(spark, location)
+    return backlog.overdue_backlog_daily(vault, FIRST_DAY, AS_OF.date())

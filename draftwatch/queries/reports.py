@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftwatch.plans import combined, overdue, overdue_summaries, stale
+from draftwatch.plans import combined, follow_ups, overdue, overdue_summaries, stale
 from draftwatch.queries import AS_OF
 from draftwatch.vault import Vault
 
@@ -70,3 +70,18 @@ def project_scorecard(spark: SparkSession, location: str) -> DataFrame:
 def designer_worklists(spark: SparkSession, location: str) -> DataFrame:
     """Both reports as one prioritised list per designer."""
     return combined.designer_worklists(Vault.from_folder(spark, location), AS_OF)
+
+
+def untouched_corrections(spark: SparkSession, location: str) -> DataFrame:
+    """Overdue documents that nobody has saved since their delay began."""
+    return follow_ups.untouched_corrections(Vault.from_folder(spark, location), AS_OF)
+
+
+def understated_delays(spark: SparkSession, location: str) -> DataFrame:
+    """Documents whose delay was restarted by a move between correction statuses."""
+    return follow_ups.understated_delays(Vault.from_folder(spark, location), AS_OF)
+
+
+def masked_stale_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Documents whose outdated drawings are hidden by a newer one outside their project."""
+    return follow_ups.masked_stale_documents(Vault.from_folder(spark, location))

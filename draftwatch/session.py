@@ -5,12 +5,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftwatch.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Streaming state goes to RocksDB, which is spared a lookup per write that only feeds a metric.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Settings that suit these jobs. No result depends on them.
 RECOMMENDED_SETTINGS = {
+    **STATE_STORE_SETTINGS,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -31,18 +41,24 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="draftwatch-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="draftwatch-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for a job that was given no output location."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of an executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they survive the loss of an executor.
+
+    Unlike a checkpoint, a Parquet table can be read column by column and tells Spark its true
+    size, by which Spark decides whether to broadcast it.
+    """
+    spark = rows.sparkSession
+    parent = shared_folder(spark)
+    path = f"{Files(spark, parent).temporary_folder(parent)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -39,12 +39,12 @@ SCHEMAS: dict[str, Schema] = {
     },
 }
 
-# The stored types that convert to each declared type without losing anything.
+# The stored types from which each declared type can be had.
 _USABLE_TYPES = {
-    "bigint": (T.IntegralType,),
-    "int": (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType),
-    "string": (T.StringType,),
-    "timestamp_ntz": (T.TimestampNTZType, T.TimestampType, T.DateType),
+    "bigint": (T.NullType, T.IntegralType),
+    "int": (T.NullType, T.IntegralType, T.BooleanType),
+    "string": (T.NullType, T.StringType),
+    "timestamp_ntz": (T.NullType, T.TimestampNTZType, T.TimestampType, T.DateType),
 }
 
 
@@ -75,12 +75,17 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
         if not isinstance(stored[name].dataType, _USABLE_TYPES[kind]):
             found = stored[name].dataType.simpleString()
             raise SchemaError(f"column {name} of table {table} is {found}, not {kind}")
-    return rows.select(*(_convert(stored[name], kind).alias(name) for name, kind in declared.items()))
+    converted = (_convert(table, stored[name], kind).alias(name) for name, kind in declared.items())
+    return rows.select(*converted)
 
 
-def _convert(field: T.StructField, kind: str) -> Column:
+def _convert(table: str, field: T.StructField, kind: str) -> Column:
     """Cast a column. An instant becomes its wall-clock time in UTC, whatever the session's zone."""
+    column = F.col(field.name)
     if isinstance(field.dataType, T.TimestampType):
-        since_epoch = F.unix_micros(field.name) * F.expr("INTERVAL 1 MICROSECOND")
+        since_epoch = F.unix_micros(column) * F.expr("INTERVAL 1 MICROSECOND")
         return F.lit("1970-01-01").cast(kind) + since_epoch
-    return F.col(field.name).cast(kind)
+    if isinstance(field.dataType, T.LongType) and kind == "int":
+        overflow = F.raise_error(f"column {field.name} of table {table} does not fit {kind}")
+        return F.when(column.isNotNull(), F.coalesce(column.try_cast(kind), overflow))
+    return column.cast(kind)

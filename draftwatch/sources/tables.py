@@ -66,7 +66,9 @@ class DatedTable:
 class AppendTable:
     """A table that grows by numbered batches, each stored once however often it is offered."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
+    ):
         self._spark = spark
         self._folder = VersionedFolder(spark, path, prefix="load=")
         self._schema = schema

@@ -18,6 +18,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from draftwatch.sources.files import Files
+
 COMMIT_NOTE = "_commit.json"
 
 
@@ -35,7 +37,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str, prefix: str = "v"):
         self.path = path.rstrip("/")
         self._prefix = prefix
-        self._files = _Files(spark, self.path)
+        self._files = Files(spark, self.path)
 
     def newest_first(self) -> Iterator[Version]:
         for number in sorted(self._numbers(), reverse=True):
@@ -75,37 +77,3 @@ class VersionedFolder:
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/{self._prefix}{number:06d}"
-
-
-class _Files:
-    """The few calls to Hadoop's file system API that PySpark does not offer."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
-
-    def names_in(self, folder: str) -> list[str]:
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
-
-    def read(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
-            return stream.readAllBytes().decode()
-        finally:
-            stream.close()
-
-    def write(self, path: str, text: str) -> None:
-        stream = self._system.create(self._path(path), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def rename(self, source: str, target: str) -> None:
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")

@@ -7,7 +7,7 @@ from draftwatch.functions.dates import month_of
 from draftwatch.operators.joins import skew_join
 from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.sources.tables import AppendTable
-from draftwatch.streaming.job import Feed, StreamJob
+from draftwatch.streaming.job import Feed, StreamJob, cached
 
 ARCHIVE_SCHEMA = {**SCHEMAS["transitions"], "month_start": "date"}
 QUARANTINE_SCHEMA = {**ARCHIVE_SCHEMA, "outcome": "string"}
@@ -26,23 +26,20 @@ class TransitionArchive(StreamJob):
         return self.feed.stream("transitions").dropDuplicates()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unknown = (
-            batch.select("document_id")
-            .distinct()
-            .join(self.vault.documents, "document_id", "left_anti")
-            .withColumn("unknown", F.lit(True))
-        )
+        arrived = batch.select("document_id").distinct()
+        unknown_ids = arrived.join(self.vault.documents, "document_id", "left_anti")
         outcome = (
             F.when(F.isnull("transition_nr"), "null_number")
             .when(F.isnull("ts"), "null_ts")
             .when(F.col("unknown"), "unknown_document")
             .otherwise(ACCEPTED)
         )
-        checked = skew_join(batch, unknown, "document_id", "left").withColumns(
-            {"outcome": outcome, "month_start": month_of("ts")}
-        )
-        self.archive.append(checked.where(F.col("outcome") == ACCEPTED), batch_id)
-        self.quarantine.append(checked.where(F.col("outcome") != ACCEPTED), batch_id)
+        with cached(unknown_ids.withColumn("unknown", F.lit(True))) as unknown:
+            checked = skew_join(batch, unknown, "document_id", "left").withColumns(
+                {"outcome": outcome, "month_start": month_of("ts")}
+            )
+            self.archive.append(checked.where(F.col("outcome") == ACCEPTED), batch_id)
+            self.quarantine.append(checked.where(F.col("outcome") != ACCEPTED), batch_id)
 
     def result(self) -> DataFrame:
         """The stored rows and their documents, counted by outcome and month."""
@@ -50,5 +47,8 @@ class TransitionArchive(StreamJob):
         return (
             accepted.unionByName(self.quarantine.read())
             .groupBy("outcome", "month_start")
-            .agg(F.count("*").alias("row_count"), F.count_distinct("document_id").alias("documents"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("document_id").alias("documents"),
+            )
         )

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from draftwatch.conventions import Conventions
+from draftwatch.session import STATE_STORE_SETTINGS
 from draftwatch.sources.readers import stream_table
 from draftwatch.sources.schemas import empty_frame
 from draftwatch.vault import Vault
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class Feed:
     """A vault folder in which the history tables grow by new files."""
@@ -81,31 +79,39 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with _state_on_disk(self.spark):
+        with _default_settings(self.spark, STATE_STORE_SETTINGS):
             return writer.start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch in the job's own session, since the stream's lacks adaptive execution.
-
-        Caching and counting the batch tells Spark its size, so that it can broadcast a small one
-        instead of shuffling the stored tables.
-        """
-        rows = empty_frame(self.spark, dict(batch.dtypes)).union(batch).persist()
-        try:
-            if rows.count() > 0:
+        """Apply a batch in the job's own session, since the stream's lacks adaptive execution."""
+        with cached(empty_frame(self.spark, dict(batch.dtypes)).union(batch)) as rows:
+            if not rows.isEmpty():
                 self.apply(rows, batch_id)
-        finally:
-            rows.unpersist()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in this block use RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses several times; lost blocks are computed again.
+
+    They are computed at once, so that Spark knows their size and can broadcast a small batch
+    instead of shuffling the stored tables.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Give streams started in this block those settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

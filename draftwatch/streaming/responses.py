@@ -9,10 +9,9 @@ from draftwatch.functions.dates import time_slot
 from draftwatch.operators.asof import asof_join
 from draftwatch.operators.joins import skew_join
 from draftwatch.plans.workflow import correction_entries
-from draftwatch.session import materialize
 from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.sources.tables import AppendTable, KeyedTable
-from draftwatch.streaming.job import Feed, StreamJob
+from draftwatch.streaming.job import Feed, StreamJob, cached
 
 RESPONSES_SCHEMA = {
     "document_id": "bigint",
@@ -50,16 +49,19 @@ class CorrectionResponses(StreamJob):
         self._saves.append(new_saves, batch_id)
 
         stored = self._responses.read().select("document_id", F.col("entry_ts").alias("ts"))
-        entries = materialize(new_entries.union(self._near(stored, new_saves, step=-1)))
+        with cached(new_entries.union(self._near(stored, new_saves, step=-1))) as entries:
+            self._responses.upsert(self._responses_to(entries))
+
+    def result(self) -> DataFrame:
+        return self._responses.read()
+
+    def _responses_to(self, entries: DataFrame) -> DataFrame:
         saves = self._near(self._saves.read(), entries, step=1)
         deadline = F.col("ts") + F.lit(timedelta(hours=self._wait_hours))
         answer = F.when(F.col("event.ts") <= deadline, F.col("event.ts"))
         matched = asof_join(entries, saves, "document_id", "ts", forward=True)
         responses = matched.select("document_id", "ts", answer, answer.isNotNull())
-        self._responses.upsert(responses.toDF(*RESPONSES_SCHEMA))
-
-    def result(self) -> DataFrame:
-        return self._responses.read()
+        return responses.toDF(*RESPONSES_SCHEMA)
 
     def _near(self, rows: DataFrame, others: DataFrame, step: int) -> DataFrame:
         """Keep the rows in the same waiting period as one of ``others``, or ``step`` from it."""

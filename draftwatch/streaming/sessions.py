@@ -26,7 +26,9 @@ class RevisionSessions(StreamJob):
     def __init__(self, feed: Feed, folder: str, gap_minutes: int = 30):
         super().__init__(feed, folder)
         self._gap_minutes = gap_minutes
-        self._sessions = KeyedTable(self.spark, f"{folder}/sessions", SESSIONS_SCHEMA, ["document_id"])
+        self._sessions = KeyedTable(
+            self.spark, f"{folder}/sessions", SESSIONS_SCHEMA, ["document_id"]
+        )
 
     def changes(self) -> DataFrame:
         return self.feed.stream("user_revisions").where(F.isnotnull("ts")).dropDuplicates()

@@ -34,7 +34,9 @@ class OverdueWatch(StreamJob):
         self._as_of = run_clock(self.spark, as_of)
         self._grace_days = grace_days
         self._latest = latest_transitions_table(self.spark, f"{folder}/latest_transitions")
-        self._report = KeyedTable(self.spark, f"{folder}/report", overdue.REPORT_SCHEMA, BY_DOCUMENT)
+        self._report = KeyedTable(
+            self.spark, f"{folder}/report", overdue.REPORT_SCHEMA, BY_DOCUMENT
+        )
         in_correction = self.vault.with_designer(overdue.documents_in_correction(self.vault))
         self._watched = materialize(self.vault.with_placements(in_correction))
 
@@ -55,7 +57,8 @@ class OverdueWatch(StreamJob):
         return self._report.read()
 
     def _rows_of(self, documents: DataFrame) -> DataFrame:
-        delays = overdue.overdue_delays(documents, self._latest.read(), self._as_of, self._grace_days)
+        latest = self._latest.read()
+        delays = overdue.overdue_delays(documents, latest, self._as_of, self._grace_days)
         return skew_join(self._watched, delays, "document_id")
 
 
@@ -66,7 +69,9 @@ class StaleWatch(StreamJob):
         super().__init__(feed, folder)
         vault, spark = self.vault, self.spark
         self._as_of = run_clock(spark, as_of)
-        self._saves = KeyedTable(spark, f"{folder}/last_saves", SCHEMAS["user_revisions"], BY_DOCUMENT)
+        self._saves = KeyedTable(
+            spark, f"{folder}/last_saves", SCHEMAS["user_revisions"], BY_DOCUMENT
+        )
         self._report = KeyedTable(spark, f"{folder}/report", stale.REPORT_SCHEMA, BY_DOCUMENT)
         self._drawings = materialize(companion_drawings(vault.documents, vault.conventions))
         self._staged = (
@@ -86,7 +91,8 @@ class StaleWatch(StreamJob):
         """A save of any file of a designation can change the rows of all its candidates."""
         self._saves.upsert(batch)
         files = self._staged.unionByName(self._drawings, allowMissingColumns=True)
-        designations = files.join(batch, "document_id", "left_semi").select("designation").distinct()
+        saved = files.join(batch, "document_id", "left_semi")
+        designations = saved.select("designation").distinct()
         staged = skew_join(self._staged, designations, "designation", "left_semi")
         drawings = skew_join(self._drawings, designations, "designation", "left_semi")
         self._report.upsert(self._rows_of(staged, drawings), cleared=staged)

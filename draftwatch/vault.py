@@ -1,6 +1,7 @@
 """A vault: its tables, its naming conventions and the few ids that these single out."""
 
 from collections.abc import Callable
+from copy import copy
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,10 @@ from draftwatch.operators import attributes, hierarchy, lookups
 from draftwatch.operators.filters import filter_equals
 from draftwatch.operators.windows import SplitWindow, window_by_number
 from draftwatch.sources.readers import read_table
-from draftwatch.sources.schemas import conform
+from draftwatch.sources.schemas import SCHEMAS, conform
+
+# The most document ids that are broadcast: 16 MB of them.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def _table(name: str) -> property:
@@ -67,6 +71,28 @@ class Vault:
             self._tables[name] = conform(self._read(name), name)
         return self._tables[name]
 
+    def narrowed_to(self, condition: Column) -> "Vault":
+        """The vault with only the documents that meet a condition, for a plan about no others.
+
+        If they are few enough to broadcast, the rows of all other documents are dropped from the
+        histories, attribute values and placements as these are read, and never reach a shuffle.
+        Otherwise those rows stay, and drop out in the plan's joins.
+        """
+        documents = self.documents.where(condition)
+        ids = documents.select("document_id")
+        few = ids.count() <= MAX_BROADCAST_IDS
+
+        def read(name: str) -> DataFrame:
+            if name == "vault_documents":
+                return documents
+            if few and "document_id" in SCHEMAS[name]:
+                return self.table(name).join(F.broadcast(ids), "document_id", "left_semi")
+            return self.table(name)
+
+        narrowed = copy(self)
+        narrowed._read, narrowed._tables = read, {}
+        return narrowed
+
     @property
     def live_documents(self) -> DataFrame:
         """The documents that are known not to be deleted."""
@@ -106,8 +132,7 @@ class Vault:
 
     def is_correction(self, status_column: str) -> Column:
         """Whether a column holds an enabled correction status; never null."""
-        status = F.col(status_column)
-        return status.isNotNull() & status.isin(self._correction_status_ids)
+        return lookups.is_among(status_column, self._correction_status_ids)
 
     def with_designer(self, documents: DataFrame) -> DataFrame:
         """Add each document's ``designer``, null if it names none."""
