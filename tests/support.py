@@ -5,16 +5,22 @@ import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from draftwatch import Conventions, Vault
 from draftwatch.plain_sql import plain_sql
+from draftwatch.sources.files import Files
 from draftwatch.sources.schemas import SCHEMAS, ddl
+from draftwatch.sources.versions import COMMIT_NOTE
 
 Tables = Mapping[str, Sequence[Sequence]]
 
@@ -54,9 +60,15 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], **schema: str) -> DataF
     return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
-def make_vault(spark: SparkSession, tables: Tables, conventions: Conventions | None = None) -> Vault:
+def make_vault(
+    spark: SparkSession, tables: Tables, conventions: Conventions | None = None
+) -> Vault:
     """A vault in memory; tables that are not given are empty."""
-    return Vault(spark, lambda name: frame(spark, tables.get(name, []), **SCHEMAS[name]), conventions)
+
+    def read(name: str) -> DataFrame:
+        return frame(spark, tables.get(name, []), **SCHEMAS[name])
+
+    return Vault(spark, read, conventions)
 
 
 def write_vault(folder: Path, tables: Tables) -> str:
@@ -112,6 +124,27 @@ def assert_matches_sql(actual: DataFrame, location: str, result: str) -> None:
     assert_rows(actual, rows)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after an action it is the one that adaptive execution ended with."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stop_at_commit(number: int) -> Iterator[None]:
+    """Expect a block to be stopped, as by a crash, just before its ``number``-th commit."""
+    commits = count(1)
+    rename = Files.rename
+
+    def rename_or_stop(files: Files, source: str, target: str) -> None:
+        if target.endswith(COMMIT_NOTE) and next(commits) == number:
+            raise InterruptedError("stopped by the test")
+        rename(files, source, target)
+
+    stopped = pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the")
+    with patch.object(Files, "rename", rename_or_stop), stopped:
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the length of a block."""
