@@ -5,6 +5,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ from draftwatch.jobs import backfill, latest_transitions, publish, register, sta
 from draftwatch.plans.backlog import month_ends
 from draftwatch.queries.catalog import named_queries
 from draftwatch.session import session_builder
+from draftwatch.sources.readers import read_table
 from draftwatch.sources.schemas import conform
 from draftwatch.streaming.archive import TransitionArchive
 from draftwatch.streaming.daily_corrections import DailyCorrections
@@ -40,8 +42,10 @@ OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "moment of the ages (default: now)"},
     "--grace": {"type": int, "default": GRACE_DAYS, "help": "days of grace (default: %(default)s)"},
     "--conventions": {"type": Path, "help": "JSON file with naming conventions to override"},
+    "--database-names": {"action": "store_true", "help": "the input is named as in the database"},
 }
 JOB_OPTIONS = ("--input", "--output", "--conventions")
+BATCH_OPTIONS = (*JOB_OPTIONS, "--database-names")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -66,15 +70,15 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **OPTIONS[option])
         return subparser
 
-    command("publish", _publish, *JOB_OPTIONS, "--as-of", "--grace")
-    command("stage", _stage, *JOB_OPTIONS)
+    command("publish", _publish, *BATCH_OPTIONS, "--as-of", "--grace")
+    command("stage", _stage, *BATCH_OPTIONS)
 
-    snapshots = command("backfill", _backfill, *JOB_OPTIONS, "--grace")
+    snapshots = command("backfill", _backfill, *BATCH_OPTIONS, "--grace")
     snapshots.add_argument("first", type=date.fromisoformat, help="first day of the period")
     snapshots.add_argument("last", type=date.fromisoformat, help="last day of the period")
     snapshots.add_argument("--only-missing", action="store_true", help="skip dates already written")
 
-    cases = command("register", _register, *JOB_OPTIONS, "--grace")
+    cases = command("register", _register, *BATCH_OPTIONS, "--grace")
     cases.add_argument("run_dates", nargs="+", type=date.fromisoformat, metavar="run_date")
 
     merge = command("merge-transitions", _merge_transitions, "--output")
@@ -153,7 +157,10 @@ def _session() -> SparkSession:
 
 
 def _vault(args: argparse.Namespace) -> Vault:
-    return Vault.from_folder(_session(), args.input, _conventions(args))
+    spark, conventions = _session(), _conventions(args)
+    if args.database_names:
+        return Vault.from_database(spark, partial(read_table, spark, args.input), conventions)
+    return Vault.from_folder(spark, args.input, conventions)
 
 
 def _conventions(args: argparse.Namespace) -> Conventions:

@@ -47,4 +47,5 @@ def forecast_correction_inflow(vault: Vault, last_known: date, days: int = 28) -
             F.ifnull("count", F.lit(0)).alias("actual"),
             F.get(typical_week, F.weekday("day")).alias("forecast"),
         )
+        .orderBy("forecast_date")
     )

@@ -7,6 +7,12 @@ from draftwatch.operators.filters import filter_equals
 from draftwatch.operators.joins import skew_join
 
 
+def level_below(folder_closure: DataFrame, folder_id: int | None) -> DataFrame:
+    """One row with the ``level`` after the highest in a folder's closure rows, null if none."""
+    rows = filter_equals(folder_closure, folder_id=folder_id)
+    return rows.agg((F.max("level") + 1).alias("level"))
+
+
 def project_names(folders: DataFrame) -> DataFrame:
     """The folders as ``project_id`` and ``project_name``."""
     return folders.select(

@@ -1,8 +1,11 @@
-"""Join helpers."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The number of shares into which a salted join cuts a hot key.
+SALTS = 64
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
@@ -19,6 +22,21 @@ def skew_join(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, hot_keys: list | None) -> DataFrame:
+    """An inner ``skew_join`` that always spreads the listed keys over many tasks.
+
+    Adaptive execution goes by the bytes a task reads, so it misses a key that is hot below its
+    threshold, or only in what it produces. Here a hot key's left rows are dealt into shares by
+    their values, and its right rows are copied to each share.
+    """
+    if not hot_keys:
+        return skew_join(left, right, key)
+    shares = F.when(F.col(key).isin(hot_keys), SALTS).otherwise(1)
+    dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), shares))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return skew_join(dealt, copied, [key, "_salt"]).drop("_salt")
+
+
 def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a column, never null, that says whether a row's key occurs in ``members``."""
     found = members.select(key).distinct().withColumn(flag, F.lit(True))

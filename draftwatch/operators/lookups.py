@@ -46,13 +46,6 @@ def attribute_id(attributes: DataFrame, name: str) -> int | None:
     return scalar_lookup(named.select("attribute_id"), f"attribute named {name!r}")
 
 
-def level_below(folder_closure: DataFrame, folder_id: int | None) -> int | None:
-    """One more than the highest level among a folder's closure rows, if it has any."""
-    levels = filter_equals(folder_closure, folder_id=folder_id).select("level").dropna()
-    highest = levels.orderBy(F.desc("level")).first()
-    return None if highest is None else highest.level + 1
-
-
 def enabled_status_ids(statuses: DataFrame, pattern: str) -> list[int] | DataFrame:
     """The enabled statuses whose name fits the pattern: a list if they are few, else a table."""
     ids = filter_like(filter_equals(statuses, enabled=1), "name", pattern).select("status_id")

@@ -11,8 +11,8 @@ from draftwatch.operators.hierarchy import enclosing_folders
 from draftwatch.operators.joins import skew_join
 from draftwatch.vault import Vault
 
-# HyperLogLog sketches have 2 to this power registers, for a standard error of 0.8%.
-HLL_PRECISION = 14
+# HyperLogLog sketches have 2 to this power registers, for a standard error of 1.1%.
+HLL_PRECISION = 13
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 # Frequent-item sketches are merged in this many groups first, so that no task merges them all.
@@ -74,23 +74,22 @@ def approx_active_documents(vault: Vault) -> DataFrame:
 def approx_folder_contributors(vault: Vault) -> DataFrame:
     """The different known users who stored a version of a live document under each folder.
 
-    Only one sketch per folder climbs the tree, not the versions or their users.
+    Users are sketched per document, so they are never paired with each of its folders. Those
+    sketches are united per folder, and only one per folder climbs the tree.
     """
-    authors = (
-        vault.revisions.select("document_id", "user_id")
-        .distinct()
-        .join(vault.users, "user_id", "left_semi")
-    )
-    placements = vault.document_folders.distinct().join(
-        vault.live_documents, "document_id", "left_semi"
+    per_document = (
+        vault.revisions.join(vault.users, "user_id", "left_semi")
+        .groupBy("document_id")
+        .agg(F.hll_sketch_agg("user_id", HLL_PRECISION).alias("sketch"))
+        .join(vault.live_documents, "document_id", "left_semi")
     )
-    sketches = (
-        skew_join(authors, placements, "document_id")
+    per_folder = (
+        skew_join(vault.document_folders.distinct(), per_document, "document_id")
         .groupBy("folder_id")
-        .agg(F.hll_sketch_agg("user_id", HLL_PRECISION).alias("sketch"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
     return (
-        skew_join(enclosing_folders(vault.folder_closure, vault.folders), sketches, "folder_id")
+        skew_join(enclosing_folders(vault.folder_closure, vault.folders), per_folder, "folder_id")
         .groupBy(F.col("ancestor_id").alias("folder_id"))
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("contributors"))
     )

@@ -123,7 +123,8 @@ def overdue_grace_sweep(
             F.count("project_id").alias("projects"),
         )
     )
-    return vault.spark.range(1).select(each_grace).join(sizes, "grace", "left").fillna(0)
+    graces = vault.spark.range(1).select(each_grace)
+    return graces.join(sizes, "grace", "left").fillna(0).orderBy("grace")
 
 
 def overdue_folder_rollup(vault: Vault, as_of: datetime, grace_days: int = GRACE_DAYS) -> DataFrame:

@@ -75,8 +75,8 @@ def companion_pattern(spark: SparkSession, location: str) -> DataFrame:
 
 def level_below_anchor(spark: SparkSession, location: str) -> DataFrame:
     """The level of the folder tree at which the projects lie, in one row."""
-    level = Vault.from_folder(spark, location).project_level
-    return spark.range(1).select(F.lit(level).cast("int").alias("project_level"))
+    vault = Vault.from_folder(spark, location)
+    return hierarchy.level_below(vault.folder_closure, vault.anchor_id).toDF("project_level")
 
 
 def project_alias(spark: SparkSession, location: str) -> DataFrame:

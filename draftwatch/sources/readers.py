@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from draftwatch.errors import SchemaError
 from draftwatch.sources.schemas import SCHEMAS, conform, ddl
 
+# By default a stream would skip a new file that was last changed a week before the others.
+MAX_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """A table as it is stored, in one file or a folder of files. An empty folder has no rows."""
@@ -24,7 +27,8 @@ def stream_table(
     spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table's present and future files as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(read_table(spark, location, table).schema)
+    stored_schema = read_table(spark, location, table).schema
+    reader = spark.readStream.schema(stored_schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a glob may also match a single file.

@@ -7,7 +7,7 @@ from draftwatch.functions.dates import month_of
 from draftwatch.operators.joins import skew_join
 from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.sources.tables import AppendTable
-from draftwatch.streaming.job import Feed, StreamJob, cached
+from draftwatch.streaming.job import Feed, StreamJob, cached, first_arrivals
 
 ARCHIVE_SCHEMA = {**SCHEMAS["transitions"], "month_start": "date"}
 QUARANTINE_SCHEMA = {**ARCHIVE_SCHEMA, "outcome": "string"}
@@ -23,7 +23,7 @@ class TransitionArchive(StreamJob):
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def changes(self) -> DataFrame:
-        return self.feed.stream("transitions").dropDuplicates()
+        return first_arrivals(self.feed.stream("transitions"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select("document_id").distinct()

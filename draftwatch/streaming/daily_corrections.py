@@ -1,16 +1,15 @@
 """Count the returns for correction per project and day as they arrive."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftwatch.functions.dates import day_of
-from draftwatch.operators.joins import skew_join
+from draftwatch.operators.joins import salted_join
+from draftwatch.operators.lookups import crowded_keys
 from draftwatch.plans.workflow import correction_entries
 from draftwatch.session import materialize
 from draftwatch.sources.tables import KeyedTable
-from draftwatch.streaming.job import Feed, StreamJob
+from draftwatch.streaming.job import Feed, StreamJob, cached, first_arrivals
 
 COUNTS_SCHEMA = {
     "project_id": "bigint",
@@ -19,6 +18,8 @@ COUNTS_SCHEMA = {
     "documents": "bigint",
 }
 COUNTS_KEY = ["project_id", "entry_date"]
+# A document in more projects than this is spread over many tasks as it is counted for each.
+MANY_PROJECTS = 100
 
 
 class DailyCorrections(StreamJob):
@@ -27,32 +28,40 @@ class DailyCorrections(StreamJob):
     def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
         self._counts = KeyedTable(self.spark, f"{folder}/counts", COUNTS_SCHEMA, COUNTS_KEY)
+        documents = self.vault.documents.select("document_id")
+        self._projects = materialize(self.vault.with_projects(documents))
+        self._widely_shared = crowded_keys(self._projects, "document_id", MANY_PROJECTS)
 
     def changes(self) -> DataFrame:
-        """Increments: one for each new entry, and one for a document's first entry of a day."""
+        """Increments: one for each new entry, and one for a document's first entry of a day.
+
+        An entry states both facts, the second as a row without the entry's details.
+        """
         entries = correction_entries(self.vault, self.feed.stream("transitions"))
-        document_day = ["document_id", day_of("ts").alias("entry_date")]
-        new_entries = entries.dropDuplicates().select(*document_day)
-        new_documents = entries.select(*document_day).dropDuplicates()
-        return new_entries.withColumns({"entries": F.lit(1), "documents": F.lit(0)}).union(
-            new_documents.withColumns({"entries": F.lit(0), "documents": F.lit(1)})
+        entry_and_day = F.array(F.struct("ts", "transition_nr", "to_status_id"), F.lit(None))
+        facts = entries.select(
+            "document_id", day_of("ts").alias("entry_date"), F.explode(entry_and_day).alias("entry")
+        )
+        return first_arrivals(facts).select(
+            "document_id",
+            "entry_date",
+            F.isnotnull("entry").cast("int").alias("entries"),
+            F.isnull("entry").cast("int").alias("documents"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._counts.has_reached(batch_id):
             return
         per_document = _add_up(batch, "document_id", "entry_date")
-        increments = _add_up(skew_join(per_document, self._projects, "document_id"), *COUNTS_KEY)
-        stored = self._counts.read().join(increments, COUNTS_KEY, "left_semi")
-        self._counts.upsert(_add_up(stored.unionByName(increments), *COUNTS_KEY), position=batch_id)
+        per_project = salted_join(per_document, self._projects, "document_id", self._widely_shared)
+        with cached(_add_up(per_project, *COUNTS_KEY)) as increments:
+            stored = self._counts.read().join(increments, COUNTS_KEY, "left_semi")
+            totals = _add_up(stored.unionByName(increments), *COUNTS_KEY)
+            self._counts.upsert(totals, position=batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
-    @cached_property
-    def _projects(self) -> DataFrame:
-        return materialize(self.vault.with_projects(self.vault.documents.select("document_id")))
-
 
 def _add_up(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(

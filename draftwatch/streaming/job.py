@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from draftwatch.conventions import Conventions
@@ -89,6 +90,22 @@ class StreamJob(ABC):
                 self.apply(rows, batch_id)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges
+    them before the shuffle. A batch's time is fixed in the checkpoint, so it holds on a replay.
+    """
+    batch_time = F.col("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a batch uses several times; lost blocks are computed again.

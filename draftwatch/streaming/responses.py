@@ -44,8 +44,8 @@ class CorrectionResponses(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new_saves = batch.where("is_save").drop("is_save")
-        new_entries = batch.where(~F.col("is_save")).drop("is_save")
+        new_saves = batch.where("is_save").drop("is_save").distinct()
+        new_entries = batch.where(~F.col("is_save")).drop("is_save").distinct()
         self._saves.append(new_saves, batch_id)
 
         stored = self._responses.read().select("document_id", F.col("entry_ts").alias("ts"))

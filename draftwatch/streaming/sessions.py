@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftwatch.functions.dates import time_slot
 from draftwatch.sources.tables import KeyedTable
-from draftwatch.streaming.job import Feed, StreamJob
+from draftwatch.streaming.job import Feed, StreamJob, first_arrivals
 
 SESSIONS_SCHEMA = {
     "document_id": "bigint",
@@ -31,7 +31,7 @@ class RevisionSessions(StreamJob):
         )
 
     def changes(self) -> DataFrame:
-        return self.feed.stream("user_revisions").where(F.isnotnull("ts")).dropDuplicates()
+        return first_arrivals(self.feed.stream("user_revisions").where(F.isnotnull("ts")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._sessions.has_reached(batch_id):

@@ -11,10 +11,11 @@ from draftwatch.conventions import Conventions
 from draftwatch.operators import attributes, hierarchy, lookups
 from draftwatch.operators.filters import filter_equals
 from draftwatch.operators.windows import SplitWindow, window_by_number
+from draftwatch.sources.database import read_renamed
 from draftwatch.sources.readers import read_table
 from draftwatch.sources.schemas import SCHEMAS, conform
 
-# The most document ids that are broadcast: 16 MB of them.
+# The most document ids that are broadcast to filter the other tables.
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -66,6 +67,16 @@ class Vault:
         """The vault whose tables or views are registered in one database of Spark's catalog."""
         return cls(spark, lambda table: spark.table(f"{database}.{table}"), conventions)
 
+    @classmethod
+    def from_database(
+        cls,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        conventions: Conventions | None = None,
+    ) -> "Vault":
+        """The vault whose tables ``read`` returns under the names they have in its database."""
+        return cls(spark, partial(read_renamed, read), conventions)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = conform(self._read(name), name)
@@ -104,7 +115,7 @@ class Vault:
 
     @cached_property
     def project_level(self) -> int | None:
-        return lookups.level_below(self.folder_closure, self.anchor_id)
+        return hierarchy.level_below(self.folder_closure, self.anchor_id).first().level
 
     @cached_property
     def folder_projects(self) -> DataFrame:

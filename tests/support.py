@@ -78,12 +78,13 @@ def write_vault(folder: Path, tables: Tables) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
+def deliver(folder: Path, table: str, rows: Iterable[Sequence]) -> Path:
     """Add one file to a stored table."""
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    number = len(list(files.iterdir()))
-    pq.write_table(arrow_table(SCHEMAS[table], rows), files / f"part-{number}.parquet")
+    file = files / f"part-{len(list(files.iterdir()))}.parquet"
+    pq.write_table(arrow_table(SCHEMAS[table], rows), file)
+    return file
 
 
 def run_sql(location: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:

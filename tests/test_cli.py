@@ -2,13 +2,16 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from draftwatch.cli import main
 from draftwatch.jobs.publish import read_published
 from draftwatch.queries import AS_OF
-from tests.golden import GOLDEN_OVERDUE, GOLDEN_STALE, golden_with
-from tests.support import assert_rows, sql_rows, write_vault
+from draftwatch.sources.database import DATABASE_NAMES
+from draftwatch.sources.schemas import SCHEMAS
+from tests.golden import GOLDEN_OVERDUE, GOLDEN_STALE, GOLDEN_TABLES, golden_with
+from tests.support import arrow_table, assert_rows, sql_rows, write_vault
 
 
 @pytest.fixture
@@ -40,6 +43,18 @@ def test_bad_data_gives_a_message_and_exit_code_one(spark, output, tmp_path, cap
     assert not output.exists()
 
 
+def test_publish_from_an_export_with_the_databases_names(spark, output, tmp_path):
+    for table, rows in GOLDEN_TABLES.items():
+        name, columns = DATABASE_NAMES.get(table, (table, tuple(SCHEMAS[table])))
+        exported = arrow_table(dict(zip(columns, SCHEMAS[table].values(), strict=False)), rows)
+        pq.write_table(exported, tmp_path / f"{name}.parquet")
+    folders = ["--input", str(tmp_path), "--output", str(output)]
+    assert main(["publish", *folders, "--database-names", "--as-of", str(AS_OF)]) == 0
+    reports = read_published(spark, str(output), AS_OF.date())
+    assert_rows(reports["overdue"], GOLDEN_OVERDUE)
+    assert_rows(reports["stale"], GOLDEN_STALE)
+
+
 def test_stage(spark, run, golden_folder, output):
     run("stage")
     updated = spark.read.parquet(str(output / "v000002"))

@@ -18,6 +18,7 @@ QUERIES = named_queries()
 LONG_HISTORIES = {
     "draftwatch.operators.windows.BLOCK_SIZE": 4,
     "draftwatch.operators.history.LONG_HISTORY": 8,
+    "draftwatch.streaming.daily_corrections.MANY_PROJECTS": 1,
 }
 # and those of one in which nothing is small enough to list or to broadcast.
 NOTHING_SMALL = {

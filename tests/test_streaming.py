@@ -1,5 +1,6 @@
 """The streaming jobs with late and repeated rows, several batches, crashes and restarts."""
 
+import os
 import random
 from datetime import timedelta
 from functools import partial
@@ -119,6 +120,14 @@ def test_a_late_save_unites_two_sessions(inbox, start):
     assert_rows(start(RevisionSessions).catch_up(), [(1, first, second, 3), (1, third, third, 1)])
 
 
+def test_a_file_written_long_before_it_arrives_is_read(inbox, start):
+    write_vault(inbox, {"user_revisions": [(1, "2024-03-01")]})
+    start(RevisionSessions).catch_up()
+    long_ago = at("2020-01-01").timestamp()
+    os.utime(deliver(inbox, "user_revisions", [(2, "2020-01-01")]), (long_ago, long_ago))
+    assert_rows(start(RevisionSessions).catch_up().select("document_id"), [(1,), (2,)])
+
+
 def test_a_save_answers_entries_up_to_exactly_a_week_before_it(inbox, start):
     times = ["2024-03-05 11:59:59.999999", "2024-03-05 12:00", "2024-03-12 12:00", "2024-03-13"]
     entries = [(1, 1, time, 1) for time in times]
