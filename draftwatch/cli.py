@@ -1,7 +1,7 @@
 """Workflow reports and analytics over the tables of an engineering-document vault."""
 
 import argparse
-import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -18,6 +18,7 @@ from draftwatch.queries.catalog import named_queries
 from draftwatch.session import session_builder
 from draftwatch.sources.readers import read_table
 from draftwatch.sources.schemas import conform
+from draftwatch.sources.tables import superseded_versions
 from draftwatch.streaming.archive import TransitionArchive
 from draftwatch.streaming.daily_corrections import DailyCorrections
 from draftwatch.streaming.job import Feed
@@ -35,13 +36,21 @@ STREAMS = {
     "responses": lambda feed, args: CorrectionResponses(feed, args.output),
 }
 
+
+def _conventions_file(path: str) -> Conventions:
+    try:
+        return Conventions.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 # Options that several commands take.
 OPTIONS = {
     "--input": {"required": True, "help": "folder with one <table>.parquet per vault table"},
     "--output": {"required": True, "help": "folder in which the result is kept"},
     "--as-of": {"type": datetime.fromisoformat, "help": "moment of the ages (default: now)"},
     "--grace": {"type": int, "default": GRACE_DAYS, "help": "days of grace (default: %(default)s)"},
-    "--conventions": {"type": Path, "help": "JSON file with naming conventions to override"},
+    "--conventions": {"type": _conventions_file, "help": "JSON file of names and patterns"},
     "--database-names": {"action": "store_true", "help": "the input is named as in the database"},
 }
 JOB_OPTIONS = ("--input", "--output", "--conventions")
@@ -51,6 +60,8 @@ BATCH_OPTIONS = (*JOB_OPTIONS, "--database-names")
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code, which is 1 if the vault's data stopped it."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="draftwatch: %(message)s")
+    logging.getLogger("draftwatch").setLevel(logging.INFO)
     try:
         args.run(args)
     except VaultError as error:
@@ -93,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("--output", help="new folder for the result (default: print the first rows)")
 
+    command("superseded", _superseded).add_argument("table", help="folder that holds the versions")
     command("list", _list)
     return parser
 
@@ -129,7 +141,7 @@ def _merge_transitions(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the files that have arrived since its last run."""
-    feed = Feed(_session(), args.input, args.files_per_batch, _conventions(args))
+    feed = Feed(_session(), args.input, args.files_per_batch, args.conventions)
     job = STREAMS[args.name](feed, args)
     if args.follow:
         job.follow(args.follow).awaitTermination()
@@ -146,6 +158,12 @@ def _query(args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    """Print the versions of a stored table that newer ones have replaced."""
+    for path in superseded_versions(_session(), args.table):
+        print(path)
+
+
 def _list(args: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -157,15 +175,7 @@ def _session() -> SparkSession:
 
 
 def _vault(args: argparse.Namespace) -> Vault:
-    spark, conventions = _session(), _conventions(args)
+    spark = _session()
     if args.database_names:
-        return Vault.from_database(spark, partial(read_table, spark, args.input), conventions)
-    return Vault.from_folder(spark, args.input, conventions)
-
-
-def _conventions(args: argparse.Namespace) -> Conventions:
-    if args.conventions is None:
-        return Conventions()
-    given = json.loads(args.conventions.read_text(encoding="utf-8"))
-    lists = {name: tuple(value) for name, value in given.items() if isinstance(value, list)}
-    return Conventions(**given | lists)
+        return Vault.from_database(spark, partial(read_table, spark, args.input), args.conventions)
+    return Vault.from_folder(spark, args.input, args.conventions)

@@ -1,5 +1,6 @@
 """The names and limits by which a vault is organised."""
 
+import json
 from dataclasses import dataclass
 
 # Calendar days that a document may stay in correction before it is overdue.
@@ -35,6 +36,13 @@ class Conventions:
     drawing_files: str = "%.slddrw"
     model_files: tuple[str, ...] = ("%.sldprt", "%.sldasm")
 
+    @classmethod
+    def from_json(cls, text: str) -> "Conventions":
+        """The defaults, overridden by the fields of a JSON object."""
+        given = json.loads(text)
+        lists = {name: tuple(value) for name, value in given.items() if isinstance(value, list)}
+        return cls(**given | lists)
+
     @property
     def designation_length(self) -> int:
         return len(self.designation_form)

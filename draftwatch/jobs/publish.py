@@ -29,7 +29,7 @@ def publish_reports(
         "stale": stale.stale_companions(vault, as_of),
     }
     folder = _run_folder(vault.spark, output, as_of.date())
-    with folder.new_version(as_of=as_of.isoformat(), grace_days=grace_days) as path:
+    with folder.new_version(full=True, as_of=as_of.isoformat(), grace_days=grace_days) as path:
         for name, rows in reports.items():
             rows.write.parquet(f"{path}/{name}")
     return _side_by_side(read_published(vault.spark, output, as_of.date()), as_of.date())

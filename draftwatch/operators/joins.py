@@ -14,12 +14,12 @@ def skew_join(
 
     Spark splits a key only if both sides come straight from a shuffle and no later step relies
     on the join's partitioning. That rules out the commonest case, a join with an aggregate on
-    the same key. Joining on the key's hash as well gives the join a shuffle of its own. Spark
-    still broadcasts a side that it measures to be small.
+    the same key. Joining on a copy of the key as well gives the join a shuffle of its own.
+    Spark still broadcasts a side that it measures to be small.
     """
     keys = [on] if isinstance(on, str) else on
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (left, right))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    left, right = (side.withColumn("_key_copy", F.col(keys[0])) for side in (left, right))
+    return left.join(right, [*keys, "_key_copy"], how).drop("_key_copy")
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, hot_keys: list | None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Things that belong together through chains of links: projects, and spellings of a name."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwatch.functions.names import person_key
@@ -51,9 +51,10 @@ def designer_name_groups(vault: Vault) -> DataFrame:
         .groupBy("designer")
         .agg(F.count("*").alias("documents"))
         .withColumn("key", person_key("designer"))
+        .withColumn("key_id", F.sha2("key", 256))
     )
-    links = _one_typo_links(spellings.select("key").distinct())
-    labelled = materialize(attach_component(spellings, "key", links))
+    links = _one_typo_links(spellings.dropDuplicates(["key_id"]))
+    labelled = materialize(attach_component(spellings, "key_id", links))
     groups = labelled.groupBy("component").agg(
         F.min(F.struct(-F.col("documents"), "designer")).designer.alias("canonical"),
         F.count("*").alias("spellings"),
@@ -64,21 +65,36 @@ def designer_name_groups(vault: Vault) -> DataFrame:
 
 
 def _one_typo_links(keys: DataFrame) -> DataFrame:
-    """Links that connect the keys differing by one inserted, deleted or replaced character.
+    """Links between the ``key_id`` of keys that differ by one inserted, deleted or replaced letter.
 
-    Such keys have the same text before and after the typo, once zero or one characters are cut
-    out there. All keys that share these texts are one typo from one another and are no more than
-    the alphabet has letters; each is linked to the first. The texts travel as a digest, so that a
-    long key does not fill the shuffle with copies of itself.
+    Such keys have the same text before and after the typo, once the letter at that place is cut
+    out of one or both. All keys that share these two texts are one typo from one another, and
+    are no more than the alphabet has letters; each is linked to the first. The texts are compared
+    by running fingerprints, so the work grows with a key's length and not with its square.
     """
-    key, gap = F.col("key"), F.col("gap")
-    rest_from = gap + F.col("cut") + 1
-    initials = F.right(key, F.lit(INITIALS))
-    around_typo = F.concat(F.left(key, gap), F.substr(key, rest_from), initials)
+    letters = keys.where(F.length("key") >= MIN_LENGTH_FOR_TYPOS).select(
+        "key_id",
+        F.length("key").alias("length"),
+        F.right("key", F.lit(INITIALS)).alias("initials"),
+        F.split("key", "").alias("letters"),
+    )
+    after = F.array(*(_fingerprint("from_end", inclusive) for inclusive in (True, False)))
+    same_texts = Window.partitionBy("before", "after", "initials")
     return (
-        keys.where(F.length(key) >= MIN_LENGTH_FOR_TYPOS)
-        .withColumn("cut", F.explode(F.lit([0, 1])))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(key) - F.col("cut"))))
-        .withColumn("digest", F.unhex(F.sha2(around_typo, 256)))
-        .select(key, F.min(key).over(Window.partitionBy("gap", "digest")).alias("first_key"))
+        letters.select("*", F.posexplode("letters").alias("place", "letter"))
+        .withColumn("from_end", F.col("length") - F.col("place"))
+        .withColumns({"before": _fingerprint("place", inclusive=False), "after": after})
+        .withColumn("after", F.explode("after"))
+        .select("key_id", F.min("key_id").over(same_texts).alias("first_key_id"))
+    )
+
+
+def _fingerprint(position: str, inclusive: bool) -> Column:
+    """A 128-bit hash of a key's letters up to the current one, in the order of ``position``."""
+    so_far = (
+        Window.partitionBy("key_id")
+        .orderBy(position)
+        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), position, "letter")) for seed in (0, 1))
+    return F.array(*(half.over(so_far) for half in halves))

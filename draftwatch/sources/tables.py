@@ -1,6 +1,6 @@
 """Parquet tables that jobs replace, extend or update. Readers see only finished writes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import reduce
 
@@ -20,7 +20,7 @@ class SnapshotTable:
         self._folder = VersionedFolder(spark, path)
 
     def replace(self, rows: DataFrame) -> None:
-        with self._folder.new_version(schema=dict(rows.dtypes)) as path:
+        with self._folder.new_version(full=True, schema=dict(rows.dtypes)) as path:
             rows.write.parquet(path)
 
     def read(self) -> DataFrame:
@@ -166,6 +166,18 @@ class KeyedTable:
         return rows.select(*(F.col(name).cast(kind) for name, kind in self._schema.items()))
 
 
+def superseded_versions(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders under a stored table that no new read needs, for a retention job to remove."""
+    replaced_whole = False
+    replaced_dates: set[str] = set()
+    for version in VersionedFolder(spark, path).newest_first():
+        dates = set(version.note.get("dates", ()))
+        if replaced_whole or (dates and dates <= replaced_dates):
+            yield version.path
+        replaced_whole |= version.note.get("full", False)
+        replaced_dates |= dates
+
+
 def emit_report(report: DataFrame, path: str | None = None) -> DataFrame:
     """Hand a result over as it is or, given a path, store it there and return the stored table."""
     if path is None:

@@ -10,6 +10,7 @@ note is in place. Nothing that an earlier run wrote is changed or removed::
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from pyspark.sql import SparkSession
 
 from draftwatch.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 COMMIT_NOTE = "_commit.json"
 
 
@@ -69,6 +72,7 @@ class VersionedFolder:
         self._files.rename(pending, path)
         # Object stores rename a folder file by file, so the note takes its name last.
         self._files.rename(f"{path}/{COMMIT_NOTE}.draft", f"{path}/{COMMIT_NOTE}")
+        logger.info("wrote %s", path)
 
     def _numbers(self) -> list[int]:
         names = (name for name in self._files.names_in(self.path) if name.startswith(self._prefix))

@@ -10,10 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from draftwatch.conventions import Conventions
 from draftwatch.session import STATE_STORE_SETTINGS
+from draftwatch.sources.files import Files
 from draftwatch.sources.readers import stream_table
 from draftwatch.sources.schemas import empty_frame
 from draftwatch.vault import Vault
 
+CHECKPOINT = "checkpoint"
+
 
 class Feed:
     """A vault folder in which the history tables grow by new files."""
@@ -72,12 +75,16 @@ class StreamJob(ABC):
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: object) -> StreamingQuery:
+        kept = Files(self.spark, self.folder).names_in(self.folder)
+        if kept and CHECKPOINT not in kept:
+            # Batches would be numbered from 0 again, and skipped as already stored.
+            raise FileExistsError(f"{self.folder} is not empty, but has no {CHECKPOINT} to resume")
         self.prepare()
         writer = (
             self.changes()
             .writeStream.outputMode("update")
             .foreachBatch(self._run_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/{CHECKPOINT}")
             .trigger(**trigger)
         )
         with _default_settings(self.spark, STATE_STORE_SETTINGS):

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwatch.conventions import Conventions
-from draftwatch.operators import attributes, hierarchy, lookups
+from draftwatch.operators import hierarchy, lookups
+from draftwatch.operators.attributes import attach_attribute
 from draftwatch.operators.filters import filter_equals
 from draftwatch.operators.windows import SplitWindow, window_by_number
 from draftwatch.sources.database import read_renamed
@@ -78,6 +79,7 @@ class Vault:
         return cls(spark, partial(read_renamed, read), conventions)
 
     def table(self, name: str) -> DataFrame:
+        """A table with its declared schema; raises ``SchemaError`` if it does not fit that."""
         if name not in self._tables:
             self._tables[name] = conform(self._read(name), name)
         return self._tables[name]
@@ -111,10 +113,12 @@ class Vault:
 
     @cached_property
     def anchor_id(self) -> int | None:
+        """The live anchor folder; raises ``AmbiguousLookupError`` if there are several."""
         return lookups.anchor_id(self.folders, self.conventions.anchor_folder)
 
     @cached_property
     def project_level(self) -> int | None:
+        """The level of the projects, or ``None`` if the vault has no anchor and so no projects."""
         return hierarchy.level_below(self.folder_closure, self.anchor_id).first().level
 
     @cached_property
@@ -130,6 +134,7 @@ class Vault:
 
     @cached_property
     def designer_attribute_id(self) -> int | None:
+        """The designer attribute; raises ``AmbiguousLookupError`` if there are several."""
         return lookups.attribute_id(self.attributes, self.conventions.designer_attribute)
 
     @cached_property
@@ -147,7 +152,7 @@ class Vault:
 
     def with_designer(self, documents: DataFrame) -> DataFrame:
         """Add each document's ``designer``, null if it names none."""
-        return attributes.attach_attribute(
+        return attach_attribute(
             documents, self.attribute_values, self.designer_attribute_id, "designer"
         )
 

@@ -28,6 +28,10 @@ ODD_NAMES = [
     *["_.docx", "а\\б[1]%(.docx", "а\\б[1]+(.docxСБ.slddrw", "😀.docxсб.slddrw"],
     "%_%_%_%_%_%_%_%_%_%1%.docx",
 ]
+ODD_MOMENTS = [
+    *[None] * 20,
+    *[datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59, 5), datetime(9999, 12, 31)],
+]
 DESIGNERS = [
     *["Горохов А.Б.", "горохов а. б. ", "Гoрохов А.Б.", "Горохова А.Б.", "Порохова А.Б."],
     *["Горохов А.В.", "Ёжиков Д.Е.", "Ежиков Д.Е.", "Ежков Д.Е.", "Ли А.Б.", "Ни А.Б."],
@@ -85,7 +89,7 @@ def _moment(rng: random.Random) -> datetime | None:
     days_back = rng.choice([rng.randint(-3, 9), rng.randint(0, 50), rng.randint(0, 2200)])
     minutes = rng.choice([0, 30, 60, 150, rng.randint(0, 1439)])
     offset = timedelta(days=-days_back, minutes=minutes, microseconds=rng.choice([0, 0, 1, -1]))
-    return None if rng.random() < 0.07 else datetime(2024, 3, 15) + offset
+    return rng.choice(ODD_MOMENTS) if rng.random() < 0.08 else datetime(2024, 3, 15) + offset
 
 
 def _file_name(rng: random.Random) -> str | None:

@@ -55,10 +55,12 @@ def test_publish_from_an_export_with_the_databases_names(spark, output, tmp_path
     assert_rows(reports["stale"], GOLDEN_STALE)
 
 
-def test_stage(spark, run, golden_folder, output):
+def test_stage_supersedes_its_first_step(spark, run, golden_folder, output, capsys):
     run("stage")
     updated = spark.read.parquet(str(output / "v000002"))
     assert_rows(updated, sql_rows(golden_folder, "update_companion_dates"))
+    assert main(["superseded", str(output)]) == 0
+    assert capsys.readouterr().out == f"{output}/v000001\n"
 
 
 def test_backfill(run, output):

@@ -120,6 +120,13 @@ def test_a_late_save_unites_two_sessions(inbox, start):
     assert_rows(start(RevisionSessions).catch_up(), [(1, first, second, 3), (1, third, third, 1)])
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(inbox, start, tmp_path):
+    write_vault(inbox, {})
+    (tmp_path / "job" / "sessions").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        start(RevisionSessions).catch_up()
+
+
 def test_a_file_written_long_before_it_arrives_is_read(inbox, start):
     write_vault(inbox, {"user_revisions": [(1, "2024-03-01")]})
     start(RevisionSessions).catch_up()
