@@ -20,7 +20,8 @@ def asof_join(
     details = [name for name in events.columns if name not in (key, ts)]
     asked = moments.select(key, ts, F.lit(True).alias("_asked"))
     happened = events.select(key, ts, F.struct(ts, *details).alias("_event"))
-    both = asked.unionByName(happened, allowMissingColumns=True).dropna(subset=[key, ts])
+    complete = F.isnotnull(key) & F.isnotnull(ts)
+    both = asked.unionByName(happened, allowMissingColumns=True).where(complete)
     timeline = both.groupBy(key, ts).agg(
         F.max("_asked").alias("_asked"), (F.min if forward else F.max)("_event").alias("_event")
     )

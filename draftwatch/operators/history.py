@@ -5,11 +5,12 @@ are brought together by document.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftwatch.functions.dates import day_of
+from draftwatch.functions.dates import day_of, days_between
 from draftwatch.operators.filters import filter_equals
 from draftwatch.operators.joins import skew_join
 from draftwatch.operators.lookups import crowded_keys
@@ -43,7 +44,7 @@ def attach_status_days(documents: DataFrame, transitions: DataFrame) -> DataFram
     per document and day, so the calendar bounds the window however long the history is.
     """
     days = (
-        transitions.dropna(subset="transition_nr")
+        transitions.where(F.isnotnull("transition_nr"))
         .groupBy("document_id", day_of("ts").alias("status_day"))
         .agg(F.max("transition_nr").alias("transition_nr"))
     )
@@ -56,9 +57,20 @@ def attach_status_days(documents: DataFrame, transitions: DataFrame) -> DataFram
     )
 
 
+def greatest_delays(transitions: DataFrame, as_of: datetime) -> DataFrame:
+    """Per document, the greatest age among its latest transitions as ``delay``, null if undated.
+
+    Where the other days do not matter, this takes one shuffle less than ``attach_status_days``.
+    """
+    numbered_age = F.struct("transition_nr", days_between("ts", as_of).alias("age"))
+    numbered = transitions.where(F.isnotnull("transition_nr"))
+    return numbered.groupBy("document_id").agg(F.max(numbered_age).age.alias("delay"))
+
+
 def last_saves(user_revisions: DataFrame, name: str = "last_ts") -> DataFrame:
     """The time of the latest dated save of each document that has one."""
-    return user_revisions.dropna(subset="ts").groupBy("document_id").agg(F.max("ts").alias(name))
+    dated = user_revisions.where(F.isnotnull("ts"))
+    return dated.groupBy("document_id").agg(F.max("ts").alias(name))
 
 
 def attach_last_activity(

@@ -9,7 +9,7 @@ from draftwatch.conventions import GRACE_DAYS
 from draftwatch.functions.dates import days_between, format_report_date, run_clock
 from draftwatch.functions.names import is_excluded
 from draftwatch.operators.filters import exclude_patterns, filter_older_than
-from draftwatch.operators.history import attach_status_days
+from draftwatch.operators.history import attach_status_days, greatest_delays
 from draftwatch.operators.joins import flag_members
 from draftwatch.vault import Vault
 
@@ -67,8 +67,8 @@ def overdue_delays(
 
 def overdue_documents(vault: Vault, as_of: datetime, grace_days: int) -> DataFrame:
     """Each overdue document once, with its greatest ``delay``, whether or not it has a project."""
-    delays = overdue_delays(documents_in_correction(vault), vault.transitions, as_of, grace_days)
-    return delays.groupBy("document_id", "file_name").agg(F.max("delay").alias("delay"))
+    delays = greatest_delays(vault.transitions, as_of).where(F.col("delay") > grace_days)
+    return documents_in_correction(vault).join(delays, "document_id")
 
 
 def in_report_order(rows: DataFrame) -> DataFrame:
@@ -81,20 +81,16 @@ def overdue_exclusion_reasons(
 ) -> DataFrame:
     """For every document the first rule that keeps it out of the report, or ``reported``."""
     correcting = corrections_only(vault)
-    oldest_days = (
-        attach_status_days(correcting.documents, correcting.transitions)
-        .groupBy("document_id")
-        .agg(F.min("status_day").alias("status_day"), F.lit(True).alias("has_history"))
-    )
-    dated = vault.documents.join(oldest_days, "document_id", "left")
+    delays = greatest_delays(correcting.transitions, as_of).withColumn("has_history", F.lit(True))
+    dated = vault.documents.join(delays, "document_id", "left")
     facts = flag_members(dated, correcting.placed_document_ids, "document_id", "has_project")
     reason = (
         F.when(~F.col("deleted").eqNullSafe(0), "deleted")
         .when(~vault.is_correction("status_id"), "other_status")
         .when(is_excluded("file_name", vault.conventions.overdue_exclusions), "excluded_name")
         .when(F.isnull("has_history"), "no_history")
-        .when(F.isnull("status_day"), "undated")
-        .when(days_between("status_day", as_of) <= grace_days, "within_grace")
+        .when(F.isnull("delay"), "undated")
+        .when(F.col("delay") <= grace_days, "within_grace")
         .when(~F.col("has_project"), "no_project")
         .otherwise("reported")
     )
