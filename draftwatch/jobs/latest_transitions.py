@@ -10,6 +10,7 @@ from draftwatch.sources.tables import KeyedTable
 
 
 def latest_transitions_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored table. It has the log's schema, so the overdue report can read it instead."""
     return KeyedTable(spark, path, SCHEMAS["transitions"], ["document_id"])
 
 
@@ -18,9 +19,7 @@ def merge_transitions(table: KeyedTable, batch: DataFrame) -> None:
 
     Neither the order of the batches nor merging one twice makes a difference.
     """
-    touched = batch.select("document_id").distinct()
-    stored = table.read().join(touched, "document_id", "left_semi")
-    rivals = stored.unionByName(batch)
+    rivals = table.rows_for(batch).unionByName(batch)
     table.upsert(latest_per_key(rivals, ["document_id"], "transition_nr").distinct())
 
 

@@ -92,9 +92,8 @@ class AppendTable:
 class KeyedTable:
     """A table in which a run replaces the rows of some keys; a key may have several rows.
 
-    An upsert writes only what changed, so its cost follows the batch and not the table. Reading
-    lays the change sets over the last full copy, and after ``compact_after`` of them a new full
-    copy is written. Key columns must not be null.
+    An upsert writes only what changed. Reading lays the change sets over the last full copy, and
+    after ``compact_after`` of them a new full copy is written. Key columns must not be null.
     """
 
     def __init__(
@@ -153,6 +152,10 @@ class KeyedTable:
         unchanged = rows.join(changes, self._keys, "left_anti")
         return self._typed(unchanged).union(self._typed(newest))
 
+    def rows_for(self, keyed: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``keyed``. For a small one the table is not shuffled."""
+        return self.read().join(keyed.select(self._keys).distinct(), self._keys, "left_semi")
+
     def _live_versions(self) -> list[Version]:
         """The change sets, newest first, and lastly the full copy that they apply to."""
         versions = []

@@ -27,7 +27,9 @@ class TransitionArchive(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select("document_id").distinct()
-        unknown_ids = arrived.join(self.vault.documents, "document_id", "left_anti")
+        # An anti join cannot broadcast its left side, so the documents are narrowed down first.
+        known = self.vault.documents.join(arrived, "document_id", "left_semi")
+        unknown_ids = arrived.join(known, "document_id", "left_anti")
         outcome = (
             F.when(F.isnull("transition_nr"), "null_number")
             .when(F.isnull("ts"), "null_ts")

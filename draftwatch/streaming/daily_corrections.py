@@ -55,7 +55,7 @@ class DailyCorrections(StreamJob):
         per_document = _add_up(batch, "document_id", "entry_date")
         per_project = salted_join(per_document, self._projects, "document_id", self._widely_shared)
         with cached(_add_up(per_project, *COUNTS_KEY)) as increments:
-            stored = self._counts.read().join(increments, COUNTS_KEY, "left_semi")
+            stored = self._counts.rows_for(increments)
             totals = _add_up(stored.unionByName(increments), *COUNTS_KEY)
             self._counts.upsert(totals, position=batch_id)
 

@@ -37,8 +37,7 @@ class RevisionSessions(StreamJob):
         if self._sessions.has_reached(batch_id):
             return
         single_saves = batch.select("document_id", "ts", "ts", F.lit(1)).toDF(*SESSIONS_SCHEMA)
-        saved = batch.select("document_id").distinct()
-        stored = self._sessions.read().join(saved, "document_id", "left_semi")
+        stored = self._sessions.rows_for(batch)
         merged = merge_sessions(stored.unionByName(single_saves), self._gap_minutes)
         self._sessions.upsert(merged, position=batch_id)
 

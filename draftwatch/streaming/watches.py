@@ -19,9 +19,10 @@ from draftwatch.plans import overdue, stale
 from draftwatch.session import materialize
 from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.sources.tables import KeyedTable
-from draftwatch.streaming.job import Feed, StreamJob
+from draftwatch.streaming.job import Feed, StreamJob, cached
 
 BY_DOCUMENT = ["document_id"]
+FILE_KEYS = ["document_id", "designation"]
 
 
 class OverdueWatch(StreamJob):
@@ -42,7 +43,7 @@ class OverdueWatch(StreamJob):
 
     def prepare(self) -> None:
         if self._latest.exists():
-            self._report.replace(self._rows_of(self._watched.select("document_id").distinct()))
+            self._report.replace(self._rows_of(self._watched))
 
     def changes(self) -> DataFrame:
         return self.feed.stream("transitions")
@@ -50,16 +51,17 @@ class OverdueWatch(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         merge_transitions(self._latest, batch)
         moved = batch.select("document_id").distinct()
-        affected = moved.join(self._watched, "document_id", "left_semi")
-        self._report.upsert(self._rows_of(affected), cleared=affected)
+        with cached(skew_join(self._watched, moved, "document_id", "left_semi")) as affected:
+            self._report.upsert(self._rows_of(affected), cleared=affected)
 
     def result(self) -> DataFrame:
         return self._report.read()
 
-    def _rows_of(self, documents: DataFrame) -> DataFrame:
-        latest = self._latest.read()
+    def _rows_of(self, watched: DataFrame) -> DataFrame:
+        documents = watched.select("document_id").distinct()
+        latest = self._latest.rows_for(documents)
         delays = overdue.overdue_delays(documents, latest, self._as_of, self._grace_days)
-        return skew_join(self._watched, delays, "document_id")
+        return skew_join(watched, delays, "document_id")
 
 
 class StaleWatch(StreamJob):
@@ -82,7 +84,7 @@ class StaleWatch(StreamJob):
 
     def prepare(self) -> None:
         if self._saves.exists():
-            self._report.replace(self._rows_of(self._staged, self._drawings))
+            self._report.replace(self._rows_of(self._staged, self._drawings, self._saves.read()))
 
     def changes(self) -> DataFrame:
         return last_saves(self.feed.stream("user_revisions"), "ts")
@@ -90,17 +92,20 @@ class StaleWatch(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """A save of any file of a designation can change the rows of all its candidates."""
         self._saves.upsert(batch)
-        files = self._staged.unionByName(self._drawings, allowMissingColumns=True)
-        saved = files.join(batch, "document_id", "left_semi")
-        designations = saved.select("designation").distinct()
-        staged = skew_join(self._staged, designations, "designation", "left_semi")
-        drawings = skew_join(self._drawings, designations, "designation", "left_semi")
-        self._report.upsert(self._rows_of(staged, drawings), cleared=staged)
+        files = self._staged.select(FILE_KEYS).union(self._drawings.select(FILE_KEYS))
+        saved = files.join(batch, "document_id", "left_semi").select("designation").distinct()
+        with (
+            cached(saved) as designations,
+            cached(skew_join(files, designations, "designation", "left_semi")) as affected,
+        ):
+            staged = self._staged.join(affected, "document_id", "left_semi")
+            drawings = self._drawings.join(affected, "document_id", "left_semi")
+            rows = self._rows_of(staged, drawings, self._saves.rows_for(affected))
+            self._report.upsert(rows, cleared=staged)
 
     def result(self) -> DataFrame:
         return self._report.read()
 
-    def _rows_of(self, staged: DataFrame, drawings: DataFrame) -> DataFrame:
-        saves = self._saves.read()
+    def _rows_of(self, staged: DataFrame, drawings: DataFrame, saves: DataFrame) -> DataFrame:
         dated = attach_last_activity(staged, saves, "document_ts")
         return stale.stale_rows(attach_companion_latest(dated, drawings, saves), self._as_of)
