@@ -52,6 +52,7 @@ def overdue_by_designer(vault: Vault, as_of: datetime, grace_days: int = GRACE_D
     document_delay = F.when(F.isnotnull("document_id"), F.col("delay"))
     totals = materialize(
         vault.with_placements(vault.with_designer(delays))
+        # One row per document and one per project, each with the other id null.
         .groupingSets(
             [["designer", "document_id"], ["designer", "project_id"]],
             "designer",
@@ -107,6 +108,7 @@ def overdue_grace_sweep(
     each_grace = F.explode(F.lit(sorted(set(grace_days)))).alias("grace")
     sizes = (
         vault.with_placements(delays)
+        # One row per date, one per document and one per project, the other two columns null.
         .groupingSets(
             [["status_date"], ["document_id"], ["project_id"]],
             "status_date",
@@ -155,6 +157,7 @@ def overdue_folder_rollup(vault: Vault, as_of: datetime, grace_days: int = GRACE
     )
     totals = (
         climbers.join(enclosing_folders(vault.folder_closure, vault.folders), "folder_id")
+        # A shared document's rows now coincide; the totals stay apart by only_folder_id.
         .drop("folder_id")
         .distinct()
         .groupBy(F.col("ancestor_id").alias("folder_id"))

@@ -9,17 +9,8 @@ from draftwatch.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Streaming state goes to RocksDB, which is spared a lookup per write that only feeds a metric.
-STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # Settings that suit these jobs. No result depends on them.
 RECOMMENDED_SETTINGS = {
-    **STATE_STORE_SETTINGS,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -71,6 +71,11 @@ def make_vault(
     return Vault(spark, read, conventions)
 
 
+def altered(vault: Vault, **tables: DataFrame) -> Vault:
+    """The vault with some of its tables exchanged."""
+    return Vault(vault.spark, lambda name: tables[name] if name in tables else vault.table(name))
+
+
 def write_vault(folder: Path, tables: Tables) -> str:
     """Store a vault with a folder of files per table; tables that are not given are empty."""
     for name in SCHEMAS:

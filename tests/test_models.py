@@ -17,7 +17,7 @@ from draftwatch.models.forecast import forecast_correction_inflow
 from draftwatch.models.unusual import unusual_histories
 from draftwatch.queries.estimates import FORECAST_ORIGIN, TRAINING_CUTOFF
 from tests.golden import GOLDEN_TABLES
-from tests.support import assert_rows, frame, make_vault, run_sql, sample_vault, sql_rows
+from tests.support import altered, assert_rows, frame, make_vault, run_sql, sample_vault, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -30,10 +30,6 @@ def sample(spark, location):
     return Vault.from_folder(spark, location)
 
 
-def altered(vault, **tables):
-    return Vault(vault.spark, lambda name: tables[name] if name in tables else vault.table(name))
-
-
 def two_kinds_of_file(spark, later_days):
     """Old drawings come back for 20 days and old models for 2, but only after 100 days.
 

@@ -1,5 +1,7 @@
 """Properties of the plans on which their speed on a large vault rests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from draftwatch.operators.joins import skew_join
 from draftwatch.plans.overdue_summaries import overdue_top_per_project
 from draftwatch.plans.stale import dated_candidates
 from draftwatch.queries import AS_OF
-from tests.support import physical_plan, settings
+from tests.support import altered, physical_plan, settings
 
 # Spark's default handling of skew, at a size at which a test's rows count as many.
 SMALL_CLUSTER = {
@@ -17,6 +19,7 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -66,6 +69,25 @@ def test_skew_join_splits_a_key_that_a_plain_join_does_not(spark, skewed_log):
     assert "skew=true" not in physical_plan(plain)
 
 
+def test_a_placeholder_designation_and_a_library_folder_are_split(spark, vault):
+    ids = spark.range(100_000, numPartitions=8).toDF("document_id")
+    code = "concat('ИГТ.', lpad(if(document_id % 50 < 2, document_id div 2, 0), 6, '0'))"
+    ending = "if(document_id % 2 = 0, '.000.00.000И1.docx', '.000.00.000СБ.slddrw')"
+    crowded = {
+        "vault_documents": [f"concat({code}, {ending}) AS file_name", "4 status_id", "0 deleted"],
+        "document_folders": ["if(document_id % 50 = 0, document_id, 20) AS folder_id"],
+        "revisions": ["1 AS rev_nr", "1 AS user_id"],
+    }
+    tables = {name: ids.selectExpr("*", *columns) for name, columns in crowded.items()}
+    vault = altered(vault, **tables)
+    with settings(spark, SMALL_CLUSTER):
+        placed = vault.with_placements(dated_candidates(vault))
+        totals = placed.groupBy("folder_id").agg(F.sum("document_id"), F.max("drawings"))
+        totals.collect()
+    split = re.findall(r"Join\(skew=true\) \[(\w+)", physical_plan(totals))
+    assert {"designation", "folder_id"} <= set(split)
+
+
 def test_a_long_history_stays_spread_out_in_a_join(spark, skewed_log, monkeypatch):
     monkeypatch.setattr(history, "LONG_HISTORY", 1000)
     documents = spark.range(100_000).toDF("document_id")

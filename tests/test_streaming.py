@@ -11,7 +11,7 @@ from draftwatch import StagingError
 from draftwatch.queries import AS_OF
 from draftwatch.streaming.archive import TransitionArchive
 from draftwatch.streaming.daily_corrections import DailyCorrections
-from draftwatch.streaming.job import Feed
+from draftwatch.streaming.job import STATE_STORE_SETTINGS, Feed
 from draftwatch.streaming.responses import CorrectionResponses
 from draftwatch.streaming.sessions import RevisionSessions
 from draftwatch.streaming.watches import OverdueWatch, StaleWatch
@@ -120,6 +120,13 @@ def test_a_late_save_unites_two_sessions(inbox, start):
     assert_rows(start(RevisionSessions).catch_up(), [(1, first, second, 3), (1, third, third, 1)])
 
 
+def test_state_goes_to_rocksdb_without_changing_the_session(spark, inbox, start, tmp_path):
+    write_vault(inbox, GOLDEN_TABLES)
+    start(RevisionSessions).catch_up()
+    assert list(tmp_path.glob("job/checkpoint/state/**/*.sst"))
+    assert [spark.conf.get(name, None) for name in STATE_STORE_SETTINGS] == [None, None]
+
+
 def test_tables_without_their_checkpoint_are_not_resumed(inbox, start, tmp_path):
     write_vault(inbox, {})
     (tmp_path / "job" / "sessions").mkdir(parents=True)
