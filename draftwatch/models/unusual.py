@@ -49,7 +49,7 @@ def unusual_histories(vault: Vault) -> DataFrame:
         "file_name",
         vault.is_correction("status_id").alias("in_correction"),
         F.sqrt(sum(F.greatest(name, F.lit(0.0)) ** 2 for name in SIGNALS)).alias("score"),
-        strongest["name"].alias("reason"),
+        F.when(strongest["size"] > 0, strongest["name"]).alias("reason"),
         *SIGNALS,
     )
     ranked = number_rows(scored, "place", [], [F.desc("score"), "document_id"])
@@ -60,8 +60,9 @@ def _route_signals(vault: Vault) -> DataFrame:
     """Compare each document's moves and waits with those of all documents.
 
     A document counts once per kind of move, so that one caught in a loop does not set the norm.
+    A date that runs backwards is a fault in the record, and does not count as a wait.
     """
-    wait = F.signum("days") * F.log1p(F.abs("days"))
+    wait = F.when(F.col("days") >= 0, F.log1p("days"))
     moves = materialize(
         linked_stays(vault)
         .where(F.isnotnull("end_ts"))
@@ -74,13 +75,16 @@ def _route_signals(vault: Vault) -> DataFrame:
         )
     )
     same_origin = Window.partitionBy("move.status_id")
-    leavers = F.sum("documents").over(same_origin)
-    usual_wait = F.sum("waits").over(same_origin) / leavers
-    variance = F.sum("squared_waits").over(same_origin) / leavers - usual_wait**2
+    leavers, timed, waits, squared_waits = (
+        F.sum(name).over(same_origin) for name in ("documents", "timed", "waits", "squared_waits")
+    )
+    usual_wait = F.try_divide(waits, timed)
+    variance = F.try_divide(squared_waits, timed) - usual_wait**2
     norms = (
         moves.groupBy("move")
         .agg(
             F.count("*").alias("documents"),
+            F.count("wait").alias("timed"),
             F.sum("wait").alias("waits"),
             F.sum(F.col("wait") ** 2).alias("squared_waits"),
         )

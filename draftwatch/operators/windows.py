@@ -7,6 +7,7 @@ the earlier blocks contribute, and the two are combined. The result is the plain
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from draftwatch.session import materialize
 
 # The square root of the range of a 32-bit number, so it bounds both of the windows.
 BLOCK_SIZE = 65536
-# Length of the blocks into which a long timeline is cut.
+# Length of the time slots into which a long timeline is cut.
 BLOCK_MINUTES = 60
+# A slot with more than about one in this many of the rows is a burst.
+QUANTILES = 64
 
 
 @dataclass(frozen=True)
@@ -92,9 +95,17 @@ def window_by_number(rows: DataFrame, key: str, number: str) -> SplitWindow:
 
 
 def window_by_time(rows: DataFrame, key: str, ts: str) -> SplitWindow:
-    """A window along a timestamp. Keys with more than a block of ``rows`` are cut by the hour."""
-    is_large = _is_large(key, crowded_keys(rows, key, BLOCK_SIZE))
-    return SplitWindow(key, [ts], time_slot(ts, BLOCK_MINUTES), is_large)
+    """A window along a timestamp.
+
+    Keys with more than a block of ``rows`` are cut by the hour, and a burst is cut further.
+    """
+    large_keys = crowded_keys(rows, key, BLOCK_SIZE)
+    is_large = _is_large(key, large_keys)
+    block = time_slot(ts, BLOCK_MINUTES)
+    if large_keys != []:
+        for cut in _cuts_within_bursts(rows.where(is_large), ts):
+            block += (F.col(ts) > cut).cast("int")
+    return SplitWindow(key, [ts], block, is_large)
 
 
 def number_rows(
@@ -112,6 +123,18 @@ def number_rows(
     return window.row_number(grouped, name).drop("_group", "_part")
 
 
+def _cuts_within_bursts(rows: DataFrame, ts: str) -> list[Column]:
+    """The quantiles of the times that lie in the same time slot as the next quantile."""
+    shares = [step / QUANTILES for step in range(1, QUANTILES + 1)]
+    quantiles = (
+        rows.select(F.explode(F.percentile_approx(ts, shares)).alias(ts))
+        .select(time_slot(ts, BLOCK_MINUTES).alias("slot"), F.col(ts).cast("string").alias("text"))
+        .take(QUANTILES)
+    )
+    crowded = (this for this, following in pairwise(quantiles) if this.slot == following.slot)
+    return [F.lit(quantile.text).cast("timestamp_ntz") for quantile in crowded]
+
+
 def _is_large(key: str, large_keys: list | None) -> Column:
     """Test for the large keys if they are few enough to list; otherwise cut every key."""
     return F.lit(True) if large_keys is None else F.col(key).isin(large_keys)

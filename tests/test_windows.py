@@ -80,3 +80,11 @@ def test_asof_join_equals_brute_force(spark, forward):
         forward=forward,
     )
     assert_rows(joined, [(key, ts, nearest(key, ts)) for key, ts in set(moments) if ts is not None])
+
+
+def test_a_burst_within_one_second_is_cut_into_many_blocks(spark):
+    start = datetime(2024, 3, 9)
+    burst = [(1, start + timedelta(microseconds=step)) for step in range(6400)]
+    rows = frame(spark, burst, key="bigint", ts="timestamp_ntz")
+    blocks = rows.groupBy(windows.window_by_time(rows, "key", "ts").block).count()
+    assert max(row["count"] for row in blocks.collect()) <= 2 * len(burst) / windows.QUANTILES
