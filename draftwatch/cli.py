@@ -1,6 +1,7 @@
 """Workflow reports and analytics over the tables of an engineering-document vault."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import SparkSession
 
 from draftwatch.conventions import GRACE_DAYS, Conventions
 from draftwatch.errors import VaultError
-from draftwatch.jobs import backfill, latest_transitions, publish, register, staging
+from draftwatch.jobs import backfill, derived_tables, latest_transitions, publish, register, staging
 from draftwatch.plans.backlog import month_ends
+from draftwatch.queries import AS_OF
 from draftwatch.queries.catalog import named_queries
 from draftwatch.session import session_builder
 from draftwatch.sources.readers import read_table
@@ -83,6 +85,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("publish", _publish, *BATCH_OPTIONS, "--as-of", "--grace")
     command("stage", _stage, *BATCH_OPTIONS)
+    command("status-history", _status_history, *BATCH_OPTIONS)
+    command("repair-closure", _repair_closure, *BATCH_OPTIONS)
 
     snapshots = command("backfill", _backfill, *BATCH_OPTIONS, "--grace")
     snapshots.add_argument("first", type=date.fromisoformat, help="first day of the period")
@@ -103,6 +107,12 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "--input")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("--output", help="new folder for the result (default: print the first rows)")
+    query.add_argument(
+        "--as-of",
+        type=datetime.fromisoformat,
+        default=AS_OF,
+        help="moment of the ages, if the query has any (default: %(default)s)",
+    )
 
     command("superseded", _superseded).add_argument("table", help="folder that holds the versions")
     command("list", _list)
@@ -121,6 +131,16 @@ def _stage(args: argparse.Namespace) -> None:
     staging.update_companion_dates(vault, args.output)
 
 
+def _status_history(args: argparse.Namespace) -> None:
+    """Store every stay in a status with its start and end."""
+    derived_tables.store_status_history(_vault(args), args.output)
+
+
+def _repair_closure(args: argparse.Namespace) -> None:
+    """Store the folder closure with every ancestor pair that it implies."""
+    derived_tables.store_repaired_closure(_vault(args), args.output)
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Rebuild the overdue list of every month end in a period."""
     dates = month_ends(args.first, args.last)
@@ -150,8 +170,10 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run a named query with its fixed parameters."""
-    result = named_queries()[args.name](_session(), args.input)
+    """Run a named query."""
+    query = named_queries()[args.name]
+    clock = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    result = query(_session(), args.input, **clock)
     if args.output:
         result.write.parquet(args.output)
     else:

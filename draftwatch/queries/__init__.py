@@ -1,14 +1,14 @@
 """Every report, analysis and job as a function of a Spark session and a vault folder.
 
-These are the named queries that ``python -m draftwatch query`` runs. They fix the clock and all
-other parameters, so a folder always gives the same result; call the functions in ``plans``,
-``jobs``, ``streaming`` and ``models`` to choose your own. Jobs that store tables do so in a new
-folder under ``spark.checkpoint.dir``.
+These are the named queries that ``python -m draftwatch query`` runs. Those that measure ages also
+take ``as_of``, whose default is fixed so that a folder always gives the same result. For other
+parameters call the functions in ``plans``, ``jobs``, ``streaming`` and ``models``. Jobs that store
+tables do so in a new folder under ``spark.checkpoint.dir``.
 """
 
 from datetime import date, datetime
 
-# The moment at which the named queries measure ages.
+# The moment at which the named queries measure ages unless given another.
 AS_OF = datetime(2024, 3, 15, 0, 30)
 # The day from which they trace the past.
 FIRST_DAY = date(2019, 1, 1)

@@ -1,5 +1,7 @@
 """What the vault holds: documents, folders, designations and people."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from draftwatch.plans import designations, documents, file_names, folder_tree, groups
@@ -27,9 +29,9 @@ def current_attribute_values(spark: SparkSession, location: str) -> DataFrame:
     return documents.current_attribute_values(Vault.from_folder(spark, location))
 
 
-def last_activity(spark: SparkSession, location: str) -> DataFrame:
+def last_activity(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each document's latest save and its idle days."""
-    return documents.last_activity(Vault.from_folder(spark, location), AS_OF)
+    return documents.last_activity(Vault.from_folder(spark, location), as_of)
 
 
 def folder_paths(spark: SparkSession, location: str) -> DataFrame:
@@ -47,9 +49,9 @@ def designation_register(spark: SparkSession, location: str) -> DataFrame:
     return designations.designation_register(Vault.from_folder(spark, location))
 
 
-def stale_model_drawings(spark: SparkSession, location: str) -> DataFrame:
+def stale_model_drawings(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Designations whose 3D model is newer than all its drawings."""
-    return designations.stale_model_drawings(Vault.from_folder(spark, location), AS_OF)
+    return designations.stale_model_drawings(Vault.from_folder(spark, location), as_of)
 
 
 def stale_periods(spark: SparkSession, location: str) -> DataFrame:

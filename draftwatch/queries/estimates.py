@@ -15,9 +15,9 @@ TRAINING_CUTOFF = datetime(2023, 7, 1)
 FORECAST_ORIGIN = date(2024, 2, 15)
 
 
-def approx_age_quantiles(spark: SparkSession, location: str) -> DataFrame:
+def approx_age_quantiles(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Quantiles of the waiting time per project and status."""
-    return estimates.approx_age_quantiles(Vault.from_folder(spark, location), AS_OF)
+    return estimates.approx_age_quantiles(Vault.from_folder(spark, location), as_of)
 
 
 def approx_active_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """How documents have moved through the workflow."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from draftwatch.plans import backlog, documents, workflow
@@ -12,9 +14,9 @@ def latest_transitions(spark: SparkSession, location: str) -> DataFrame:
     return documents.latest_transitions(Vault.from_folder(spark, location))
 
 
-def transition_delays(spark: SparkSession, location: str) -> DataFrame:
+def transition_delays(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The age, delay and printed date of every transition."""
-    return documents.transition_delays(Vault.from_folder(spark, location), AS_OF)
+    return documents.transition_delays(Vault.from_folder(spark, location), as_of)
 
 
 def status_dwell_times(spark: SparkSession, location: str) -> DataFrame:
@@ -32,9 +34,9 @@ def correction_episodes(spark: SparkSession, location: str) -> DataFrame:
     return workflow.correction_episodes(Vault.from_folder(spark, location))
 
 
-def correction_survival(spark: SparkSession, location: str) -> DataFrame:
+def correction_survival(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The chance that a correction is unfinished after a number of days."""
-    return workflow.correction_survival(Vault.from_folder(spark, location), AS_OF)
+    return workflow.correction_survival(Vault.from_folder(spark, location), as_of)
 
 
 def rework_by_designer(spark: SparkSession, location: str) -> DataFrame:
@@ -52,7 +54,7 @@ def project_monthly_activity(spark: SparkSession, location: str) -> DataFrame:
     return workflow.project_monthly_activity(Vault.from_folder(spark, location))
 
 
-def overdue_backlog_daily(spark: SparkSession, location: str) -> DataFrame:
+def overdue_backlog_daily(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The documents in correction and overdue on every day."""
     vault = Vault.from_folder(spark, location)
-    return backlog.overdue_backlog_daily(vault, FIRST_DAY, AS_OF.date())
+    return backlog.overdue_backlog_daily(vault, FIRST_DAY, as_of.date())

@@ -1,5 +1,7 @@
 """The two reports, and the views that sum them up or explain them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from draftwatch.plans import combined, follow_ups, overdue, overdue_summaries, stale
@@ -7,44 +9,48 @@ from draftwatch.queries import AS_OF
 from draftwatch.vault import Vault
 
 
-def overdue_in_status(spark: SparkSession, location: str) -> DataFrame:
+def overdue_in_status(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Documents that have stayed in correction beyond the grace period."""
-    return overdue.overdue_in_status(Vault.from_folder(spark, location), AS_OF)
+    return overdue.overdue_in_status(Vault.from_folder(spark, location), as_of)
 
 
-def overdue_exclusion_reasons(spark: SparkSession, location: str) -> DataFrame:
+def overdue_exclusion_reasons(
+    spark: SparkSession, location: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Why each document is or is not in the overdue report."""
-    return overdue.overdue_exclusion_reasons(Vault.from_folder(spark, location), AS_OF)
+    return overdue.overdue_exclusion_reasons(Vault.from_folder(spark, location), as_of)
 
 
-def overdue_by_project(spark: SparkSession, location: str) -> DataFrame:
+def overdue_by_project(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each project's overdue backlog in age buckets."""
-    return overdue_summaries.overdue_by_project(Vault.from_folder(spark, location), AS_OF)
+    return overdue_summaries.overdue_by_project(Vault.from_folder(spark, location), as_of)
 
 
-def overdue_by_designer(spark: SparkSession, location: str) -> DataFrame:
+def overdue_by_designer(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Designers ranked by their overdue documents."""
-    return overdue_summaries.overdue_by_designer(Vault.from_folder(spark, location), AS_OF)
+    return overdue_summaries.overdue_by_designer(Vault.from_folder(spark, location), as_of)
 
 
-def overdue_top_per_project(spark: SparkSession, location: str) -> DataFrame:
+def overdue_top_per_project(
+    spark: SparkSession, location: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The ten longest-overdue documents of every project."""
-    return overdue_summaries.overdue_top_per_project(Vault.from_folder(spark, location), AS_OF)
+    return overdue_summaries.overdue_top_per_project(Vault.from_folder(spark, location), as_of)
 
 
-def overdue_grace_sweep(spark: SparkSession, location: str) -> DataFrame:
+def overdue_grace_sweep(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """How the overdue report's size depends on the grace period."""
-    return overdue_summaries.overdue_grace_sweep(Vault.from_folder(spark, location), AS_OF)
+    return overdue_summaries.overdue_grace_sweep(Vault.from_folder(spark, location), as_of)
 
 
-def overdue_folder_rollup(spark: SparkSession, location: str) -> DataFrame:
+def overdue_folder_rollup(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Live and overdue documents under every folder."""
-    return overdue_summaries.overdue_folder_rollup(Vault.from_folder(spark, location), AS_OF)
+    return overdue_summaries.overdue_folder_rollup(Vault.from_folder(spark, location), as_of)
 
 
-def stale_companions(spark: SparkSession, location: str) -> DataFrame:
+def stale_companions(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Text documents revised on a later day than their assembly drawings."""
-    return stale.stale_companions(Vault.from_folder(spark, location), AS_OF)
+    return stale.stale_companions(Vault.from_folder(spark, location), as_of)
 
 
 def stale_exclusion_reasons(spark: SparkSession, location: str) -> DataFrame:
@@ -62,24 +68,24 @@ def drawings_to_update(spark: SparkSession, location: str) -> DataFrame:
     return stale.drawings_to_update(Vault.from_folder(spark, location))
 
 
-def project_scorecard(spark: SparkSession, location: str) -> DataFrame:
+def project_scorecard(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Both reports and the size of each project in one row."""
-    return combined.project_scorecard(Vault.from_folder(spark, location), AS_OF)
+    return combined.project_scorecard(Vault.from_folder(spark, location), as_of)
 
 
-def designer_worklists(spark: SparkSession, location: str) -> DataFrame:
+def designer_worklists(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Both reports as one prioritised list per designer."""
-    return combined.designer_worklists(Vault.from_folder(spark, location), AS_OF)
+    return combined.designer_worklists(Vault.from_folder(spark, location), as_of)
 
 
-def untouched_corrections(spark: SparkSession, location: str) -> DataFrame:
+def untouched_corrections(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Overdue documents that nobody has saved since their delay began."""
-    return follow_ups.untouched_corrections(Vault.from_folder(spark, location), AS_OF)
+    return follow_ups.untouched_corrections(Vault.from_folder(spark, location), as_of)
 
 
-def understated_delays(spark: SparkSession, location: str) -> DataFrame:
+def understated_delays(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Documents whose delay was restarted by a move between correction statuses."""
-    return follow_ups.understated_delays(Vault.from_folder(spark, location), AS_OF)
+    return follow_ups.understated_delays(Vault.from_folder(spark, location), as_of)
 
 
 def masked_stale_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -4,6 +4,8 @@ When a row is missing from a report or shows a surprising value, these show what
 to it. They call the operators that the reports call.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,28 +120,29 @@ def latest_per_key(spark: SparkSession, location: str) -> DataFrame:
     return history.latest_per_key(transitions, ["document_id"], "transition_nr")
 
 
-def run_clock(spark: SparkSession, location: str) -> DataFrame:
+def run_clock(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The transitions dated after the run's clock, which moving the clock back does not hide."""
-    as_of = dates.wall_clock(dates.run_clock(spark, AS_OF))
+    clock = dates.wall_clock(dates.run_clock(spark, as_of))
     transitions = Vault.from_folder(spark, location).transitions
-    return transitions.where(F.col("ts") > as_of).withColumn("as_of", as_of)
+    return transitions.where(F.col("ts") > clock).withColumn("as_of", clock)
 
 
-def days_between(spark: SparkSession, location: str) -> DataFrame:
+def days_between(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each transition with its age in midnights."""
     transitions = Vault.from_folder(spark, location).transitions
-    return transitions.withColumn("age", dates.days_between("ts", AS_OF))
+    return transitions.withColumn("age", dates.days_between("ts", as_of))
 
 
-def int_arithmetic(spark: SparkSession, location: str) -> DataFrame:
+def int_arithmetic(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each transition with the days by which its age exceeds the grace period."""
-    return days_between(spark, location).withColumn("beyond_grace", F.col("age") - GRACE_DAYS)
+    aged = days_between(spark, location, as_of)
+    return aged.withColumn("beyond_grace", F.col("age") - GRACE_DAYS)
 
 
-def case_delay(spark: SparkSession, location: str) -> DataFrame:
+def case_delay(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each transition with the delay shown for its age."""
     delay = dates.case_delay(F.col("age"), GRACE_DAYS)
-    return days_between(spark, location).withColumn("delay", delay)
+    return days_between(spark, location, as_of).withColumn("delay", delay)
 
 
 def format_report_date(spark: SparkSession, location: str) -> DataFrame:
@@ -148,16 +151,16 @@ def format_report_date(spark: SparkSession, location: str) -> DataFrame:
     return transitions.withColumn("status_date", dates.format_report_date("ts"))
 
 
-def filter_older_than(spark: SparkSession, location: str) -> DataFrame:
+def filter_older_than(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The transitions older than the grace period."""
     transitions = Vault.from_folder(spark, location).transitions
-    return filters.filter_older_than(transitions, "ts", AS_OF, GRACE_DAYS)
+    return filters.filter_older_than(transitions, "ts", as_of, GRACE_DAYS)
 
 
-def sort_delay_designer(spark: SparkSession, location: str) -> DataFrame:
+def sort_delay_designer(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The overdue documents, with or without a project, in the overdue report's order."""
     vault = Vault.from_folder(spark, location)
-    documents = overdue.overdue_documents(vault, AS_OF, GRACE_DAYS)
+    documents = overdue.overdue_documents(vault, as_of, GRACE_DAYS)
     return overdue.in_report_order(vault.with_designer(documents))
 
 
@@ -183,13 +186,13 @@ def filter_stale(spark: SparkSession, location: str) -> DataFrame:
     return stale.stale_documents(Vault.from_folder(spark, location))
 
 
-def sort_delay(spark: SparkSession, location: str) -> DataFrame:
+def sort_delay(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The stale candidates, with or without a project, in the companion report's order."""
-    delay = dates.days_between("companion_ts", AS_OF).alias("delay")
+    delay = dates.days_between("companion_ts", as_of).alias("delay")
     return filter_stale(spark, location).select("document_id", "file_name", delay).orderBy("delay")
 
 
-def emit_report(spark: SparkSession, location: str) -> DataFrame:
+def emit_report(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The overdue report after it has been stored and read back."""
-    report = overdue.overdue_in_status(Vault.from_folder(spark, location), AS_OF)
+    report = overdue.overdue_in_status(Vault.from_folder(spark, location), as_of)
     return tables.emit_report(report, new_work_folder(spark, "overdue"))

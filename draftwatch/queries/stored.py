@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwatch.functions.dates import wall_clock
-from draftwatch.jobs import backfill, latest_transitions, publish, register, staging
-from draftwatch.plans import backlog, folder_tree, workflow
+from draftwatch.jobs import backfill, derived_tables, latest_transitions, publish, register, staging
+from draftwatch.plans import backlog
 from draftwatch.queries import AS_OF, FIRST_DAY
 from draftwatch.session import new_work_folder
-from draftwatch.sources.tables import emit_report
 from draftwatch.vault import Vault
 
 
-def publish_reports(spark: SparkSession, location: str) -> DataFrame:
+def publish_reports(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Both reports, published on one reading of the clock."""
     output = new_work_folder(spark, "reports")
-    return publish.publish_reports(Vault.from_folder(spark, location), output, AS_OF)
+    return publish.publish_reports(Vault.from_folder(spark, location), output, as_of)
 
 
 def stage_companion_candidates(spark: SparkSession, location: str) -> DataFrame:
@@ -36,34 +35,38 @@ def update_companion_dates(spark: SparkSession, location: str) -> DataFrame:
 
 def status_intervals(spark: SparkSession, location: str) -> DataFrame:
     """The status history, with a start and an end for each stay."""
-    history = workflow.status_intervals(Vault.from_folder(spark, location))
-    return emit_report(history, new_work_folder(spark, "status-history"))
+    path = new_work_folder(spark, "status-history")
+    return derived_tables.store_status_history(Vault.from_folder(spark, location), path)
 
 
 def closure_repair(spark: SparkSession, location: str) -> DataFrame:
     """The folder closure completed with every pair that it implies, as a new table."""
-    closure = folder_tree.completed_closure(Vault.from_folder(spark, location))
-    return emit_report(closure, new_work_folder(spark, "closure"))
+    path = new_work_folder(spark, "closure")
+    return derived_tables.store_repaired_closure(Vault.from_folder(spark, location), path)
 
 
-def overdue_backfill(spark: SparkSession, location: str) -> DataFrame:
+def overdue_backfill(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The overdue list of every past month end."""
     path = new_work_folder(spark, "snapshots")
-    dates = backlog.month_ends(FIRST_DAY, AS_OF.date())
+    dates = backlog.month_ends(FIRST_DAY, as_of.date())
     return backfill.overdue_backfill(Vault.from_folder(spark, location), path, dates)
 
 
-def merge_latest_transitions(spark: SparkSession, location: str) -> DataFrame:
+def merge_latest_transitions(
+    spark: SparkSession, location: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The latest transitions after merging earlier years' rows, this year's and undated ones."""
     log = Vault.from_folder(spark, location).transitions
-    this_year = F.col("ts") >= wall_clock(datetime(AS_OF.year, 1, 1))
+    this_year = F.col("ts") >= wall_clock(datetime(as_of.year, 1, 1))
     batches = [log.where(~this_year), log.where(this_year), log.where(F.isnull("ts"))]
     path = new_work_folder(spark, "latest-transitions")
     return latest_transitions.merge_latest_transitions(spark, path, batches)
 
 
-def merge_overdue_register(spark: SparkSession, location: str) -> DataFrame:
+def merge_overdue_register(
+    spark: SparkSession, location: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The register of overdue cases after the last three weekly runs."""
     path = new_work_folder(spark, "register")
-    run_dates = [AS_OF.date() - timedelta(weeks=weeks) for weeks in (2, 1, 0)]
+    run_dates = [as_of.date() - timedelta(weeks=weeks) for weeks in (2, 1, 0)]
     return register.merge_overdue_register(Vault.from_folder(spark, location), path, run_dates)

@@ -1,5 +1,7 @@
 """Streaming jobs, each run from scratch until it has read all the files that have arrived."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from draftwatch.queries import AS_OF
@@ -18,16 +20,18 @@ def stream_transition_archive(spark: SparkSession, location: str) -> DataFrame:
     return TransitionArchive(Feed(spark, location), folder).catch_up()
 
 
-def stream_overdue_watch(spark: SparkSession, location: str) -> DataFrame:
+def stream_overdue_watch(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """The overdue report, kept current as transitions arrive."""
     folder = new_work_folder(spark, "overdue-watch")
-    return OverdueWatch(Feed(spark, location), folder, AS_OF).catch_up()
+    return OverdueWatch(Feed(spark, location), folder, as_of).catch_up()
 
 
-def stream_stale_companions(spark: SparkSession, location: str) -> DataFrame:
+def stream_stale_companions(
+    spark: SparkSession, location: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The companion report, kept current as saves arrive."""
     folder = new_work_folder(spark, "stale-watch")
-    return StaleWatch(Feed(spark, location), folder, AS_OF).catch_up()
+    return StaleWatch(Feed(spark, location), folder, as_of).catch_up()
 
 
 def stream_daily_corrections(spark: SparkSession, location: str) -> DataFrame:

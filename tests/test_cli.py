@@ -10,6 +10,7 @@ from draftwatch.jobs.publish import read_published
 from draftwatch.queries import AS_OF
 from draftwatch.sources.database import DATABASE_NAMES
 from draftwatch.sources.schemas import SCHEMAS
+from draftwatch.sources.tables import SnapshotTable
 from tests.golden import GOLDEN_OVERDUE, GOLDEN_STALE, GOLDEN_TABLES, golden_with
 from tests.support import arrow_table, assert_rows, sql_rows, write_vault
 
@@ -63,6 +64,19 @@ def test_stage_supersedes_its_first_step(spark, run, golden_folder, output, caps
     assert capsys.readouterr().out == f"{output}/v000001\n"
 
 
+@pytest.mark.parametrize(
+    ("command", "result"),
+    [("status-history", "status_intervals"), ("repair-closure", "closure_repair")],
+)
+def test_a_derived_table_replaces_that_of_an_earlier_run(
+    spark, run, golden_folder, output, command, result
+):
+    table = SnapshotTable(spark, str(output))
+    table.replace(spark.range(3))
+    run(command)
+    assert_rows(table.read(), sql_rows(golden_folder, result))
+
+
 def test_backfill(run, output):
     run("backfill", "2024-02-01", "2024-03-15")
     assert [day.name for day in output.glob("v*/snapshot_date=*")] == ["snapshot_date=2024-02-29"]
@@ -86,9 +100,16 @@ def test_stream(spark, run, output):
     assert_rows(spark.read.parquet(str(output / "report" / "v000001")), GOLDEN_OVERDUE)
 
 
-def test_query(spark, run, output):
-    run("query", "stale_companions")
-    assert_rows(spark.read.parquet(str(output)), GOLDEN_STALE)
+@pytest.mark.parametrize(("options", "days_later"), [([], 0), (["--as-of", "2024-03-20"], 5)])
+def test_query(spark, run, output, options, days_later):
+    run("query", "stale_companions", *options)
+    expected = [(*row[:-1], row[-1] + days_later) for row in GOLDEN_STALE]
+    assert_rows(spark.read.parquet(str(output)), expected)
+
+
+def test_a_query_without_an_output_is_printed(spark, golden_folder, capsys):
+    assert main(["query", "folder_paths", "--input", golden_folder]) == 0
+    assert "Хранилище/Проекты/Насос/Чертежи" in capsys.readouterr().out
 
 
 def test_list_describes_the_queries(capsys):

@@ -8,6 +8,7 @@ import pytest
 from draftwatch import StagingError, Vault
 from draftwatch.jobs import staging
 from draftwatch.jobs.backfill import overdue_backfill
+from draftwatch.jobs.derived_tables import store_repaired_closure
 from draftwatch.jobs.latest_transitions import merge_latest_transitions
 from draftwatch.jobs.publish import publish_reports, read_published
 from draftwatch.jobs.register import merge_overdue_register
@@ -16,7 +17,14 @@ from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.sources.tables import SnapshotTable
 from tests.golden import GOLDEN_OVERDUE, GOLDEN_STALE, GOLDEN_TABLES, golden_plus
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, assert_rows, frame, make_vault, stop_at_commit
+from tests.support import (
+    altered,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    make_vault,
+    stop_at_commit,
+)
 
 TOO_LONG = golden_plus(attribute_values=[(101, 47, 2, "я" * 101)])
 RUN_DATES = [date(2024, 3, 1), date(2024, 3, 8), date(2024, 3, 15)]
@@ -76,6 +84,14 @@ def test_the_staging_update_can_be_stopped_and_repeated(spark, golden, golden_fo
     assert_matches_sql(updated_twice, golden_folder, "update_companion_dates")
 
 
+def test_repairing_a_repaired_closure_adds_no_pair(spark, messy_folder, path):
+    vault = Vault.from_folder(spark, messy_folder)
+    once = store_repaired_closure(vault, path)
+    twice = store_repaired_closure(altered(vault, folder_closure=once), path)
+    assert not all(row.stored for row in once.collect())
+    assert_rows(twice.drop("hops"), [(*row[:3], True) for row in once.collect()])
+
+
 def test_a_backdated_higher_number_ends_an_earlier_correction(spark, path):
     history = [(1, 1, "2024-01-01", 1), (1, 2, "2024-03-01", 2), (1, 3, "2024-02-01", 4)]
     dates = [date(2024, 1, 2), date(2024, 1, 31), date(2024, 2, 1), date(2024, 3, 31)]
