@@ -36,7 +36,7 @@ def predict_correction_days(vault: Vault, cutoff: datetime) -> DataFrame:
         "document_id",
         "episode_nr",
         F.col("days").alias("actual_days"),
-        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days"),
+        F.expm1("prediction").alias("predicted_days"),
     )
 
 
@@ -69,7 +69,7 @@ def predict_rework(vault: Vault, cutoff: datetime) -> DataFrame:
 def _score_unlabelled(examples: DataFrame, categories: Sequence[str], family: str) -> DataFrame:
     """Learn from the rows with a ``label`` and give the others a ``prediction``.
 
-    If the labels do not vary, that is their one value, or 0 if there are none.
+    It stays within the range of the labels, however few they are, and is 0 if there are none.
     """
     examples = materialize(examples)
     lowest, mean, highest = examples.agg(F.min("label"), F.avg("label"), F.max("label")).first()
@@ -79,4 +79,5 @@ def _score_unlabelled(examples: DataFrame, categories: Sequence[str], family: st
     # The slight penalty keeps the fit solvable when two categories say the same thing.
     learner = GeneralizedLinearRegression(family=family, regParam=1e-5, tol=1e-4)
     model = learner.fit(encoded.where(F.isnotnull("label")))
-    return model.transform(encoded.where(F.isnull("label")))
+    within_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    return model.transform(encoded.where(F.isnull("label"))).withColumn("prediction", within_range)
