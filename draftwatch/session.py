@@ -42,6 +42,12 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which is removed when Spark exits."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).temporary_folder(parent)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of an executor.
 
@@ -49,7 +55,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, by which Spark decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    parent = shared_folder(spark)
-    path = f"{Files(spark, parent).temporary_folder(parent)}/rows"
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
