@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from draftwatch.session import materialize
 
 FOLDS = 5
+ROW_KEY_FIELD = "row_key struct<doc_id: long, text_hash: long>"
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -49,6 +50,14 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, picked by a hash of their values and so the same in every run."""
+    rank = F.xxhash64(*columns_of(rows))
+    # Thinning first keeps the number of partitions from multiplying the rows that are merged.
+    thinned = rows.where(F.pmod(rank, F.lit(max(1, rows.count()))) < 2 * limit)
+    return thinned.orderBy(rank).limit(limit)
+
+
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not in the one column of ``keys``.
 

@@ -3,7 +3,7 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -25,18 +25,28 @@ _supplying = threading.Lock()
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],
-    schema: str | StructType,
+    schema: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Call ``compute`` on slices of the rows; it returns the columns of ``schema``, in order."""
+    return flat_map_slices(rows, lambda part: [compute(part)], schema, slice_bytes)
+
+
+def flat_map_slices(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterable[Iterable]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Like ``map_slices``, for a ``compute`` that gives any number of batches of columns."""
     supply_package(rows.sparkSession)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, slice_bytes):
-                yield pa.record_batch(list(compute(part)), schema=arrow_schema)
+                for columns in compute(part):
+                    yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(task, schema)
 
