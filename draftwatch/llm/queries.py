@@ -4,15 +4,22 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parqu
 operator's own output is bulky, such as token ids or payloads, the query returns digests of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftwatch.llm.corpus import doc_id, read_table
+from draftwatch.llm.corpus import doc_id, in_fold, read_table
+from draftwatch.llm.decontamination import flag_contamination
 from draftwatch.llm.encoding import Tokenizer
+from draftwatch.llm.language_model import fit_language_model, score_texts
 from draftwatch.llm.packing import cut_pieces, pack_pieces
+from draftwatch.llm.pii import find_pii, fit_pii_tagger, label_by_rules
+from draftwatch.llm.pii_patterns import BASE_KINDS
+from draftwatch.llm.quality_classifier import classify_quality
 from draftwatch.llm.quality_rules import judge_quality
 from draftwatch.llm.sharding import assign_shards, equal_shards, rendezvous_shard
+from draftwatch.llm.simhash import near_duplicate_groups
 from draftwatch.llm.token_counts import count_tokens
+from draftwatch.llm.warc import index_captures, read_archives, write_archives
 from draftwatch.session import scratch_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -21,6 +28,34 @@ TOKEN_LIMIT = 1024
 SHARDS = 40
 # The bytes that a record takes in a shard besides its text.
 RECORD_OVERHEAD = 16
+# The folds that the two models do not learn from, and the score from which a text counts as good.
+CLASSIFIER_TEST_FOLD, LANGUAGE_MODEL_TEST_FOLD = 0, 1
+GOOD_SCORE = 0.3
+
+# What ``archived_pages`` must find, in DuckDB's SQL and without any archive.
+PAGE_CAPTURES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload FROM pages
+), responses AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN
+        nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM responses
+"""
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's quality, by a model that has seen no label of the held-out fold."""
+    labels = read_table(spark, location, "labels").where(~in_fold(CLASSIFIER_TEST_FOLD))
+    return classify_quality(read_table(spark, location, "documents"), labels).select(
+        "doc_id",
+        in_fold(CLASSIFIER_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
 
 
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
@@ -61,3 +96,60 @@ def token_counts(spark: SparkSession, location: str, cache_path: str | None = No
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Every document's counts, and whether the limits of its language and source keep it."""
     return judge_quality(read_table(spark, location, "documents"))
+
+
+def personal_data(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the base ones."""
+
+    def count_of(kind: str) -> Column:
+        spans = F.filter("base_spans", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        def written(span: Column) -> Column:
+            return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+        return F.array_join(F.transform(spans, written), ",")
+
+    docs = read_table(spark, location, "documents")
+    return find_pii(docs, fit_pii_tagger(label_by_rules(docs))).select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id of its group."""
+    return near_duplicate_groups(read_table(spark, location, "documents"))
+
+
+def contamination(spark: SparkSession, location: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, and the closest one if so."""
+    docs, benchmark = (read_table(spark, location, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark)
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Every page as it is read back from the WARC archives that it was just written to."""
+    path = f"{scratch_folder(spark)}/archives"
+    write_archives(read_table(spark, location, "pages"), path)
+    index = index_captures(read_archives(spark, path))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's probability, by a model that has seen no text of the held-out fold."""
+    docs, held_out = read_table(spark, location, "documents"), in_fold(LANGUAGE_MODEL_TEST_FOLD)
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
