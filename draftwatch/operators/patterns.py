@@ -1,17 +1,27 @@
-"""Join names to wildcard patterns held in another table, without comparing all pairs.
-
-A pattern is a row of *pieces* separated by ``%``. The *layout* of a piece is its length and the
-places of its ``_``. Text fits a piece exactly when it equals the piece after ``_`` is written
-over the same places, which turns matching into an equi-join. A name makes one key per layout in
-use, not one per pattern, and there are few layouts however many patterns there are.
+"""Join names to wildcard patterns held in another table, by narrowing both down step by step.
+
+The patterns form a tree, in which those that begin alike share a *node*, and the names walk down it
+in one equi-join per level. A *step* is a run of literal characters, or a few characters with ``_``
+among them; after a ``%`` it may lie anywhere in what is left of the name. The *layout* of a step is
+its length and the places of its ``_``. Text fits a step exactly when it equals the step after ``_``
+is written over those places. So a name makes one key per layout under its node, not one per pattern,
+and short steps have few layouts. A node with only a few patterns left ends the walk for them, and
+they are tested whole against the names that reached it.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftwatch.operators.joins import skew_join
 from draftwatch.session import materialize
 
+# The most characters in a step that has a ``_``, which bounds such layouts by a power of two.
+STEP_WIDTH = 5
+# The most patterns that a name is tested against at a node that could be narrowed further.
+FEW_PATTERNS = 8
+
 
 def pattern_join(
     patterns: DataFrame, names: DataFrame, pattern_column: str, name_column: str
@@ -19,70 +29,92 @@ def pattern_join(
     """Pair each row of ``patterns`` with the rows of ``names`` whose whole name fits it.
 
     Case is ignored, ``%`` stands for any text and ``_`` for any one character; everything else
-    is literal. Names are narrowed down by a pattern's first piece and then by its most telling
-    inner piece, and only what is left is tested against the whole pattern.
+    is literal. Patterns that differ in a prefix without wildcards take a single equi-join.
     """
-    indexed = materialize(_with_pieces(patterns, F.lower(pattern_column)))
-    lowered = names.withColumn("_name", F.lower(name_column))
-    candidates = _match_inner_piece(_match_first_piece(lowered, indexed), indexed)
-    fits = F.regexp_like("_name", _regex(F.lower(pattern_column)))
+    candidates = candidate_pairs(patterns, names, pattern_column, name_column)
+    fits = F.regexp_like(F.lower(name_column), "_regex")
     return candidates.where(fits).select(*patterns.columns, *names.columns)
 
 
-def _with_pieces(patterns: DataFrame, pattern: Column) -> DataFrame:
-    """Add the first piece and the inner one with the most literals, and their layouts.
-
-    A pattern that starts with ``%`` has nothing to go by at its start, so its last piece counts
-    as an inner one.
-    """
-    pieces = F.col("_pieces")
-    inner_count = F.size(pieces) - F.when(pieces[0] == "", 1).otherwise(2)
-    rated = F.transform(
-        F.slice(pieces, 2, F.greatest(inner_count, F.lit(0))),
-        lambda piece: F.struct(F.length(F.translate(piece, "_", "")), piece.alias("piece")),
+def candidate_pairs(
+    patterns: DataFrame, names: DataFrame, pattern_column: str, name_column: str
+) -> DataFrame:
+    """The pairs that ``pattern_join`` tests, each once and with its pattern's ``_regex``."""
+    pattern = F.regexp_replace(F.lower(pattern_column), "%+", "%")
+    waiting = patterns.where(F.isnotnull(pattern_column)).withColumns(
+        {"_regex": _regex(pattern), "_node": F.lit(""), "_rest": pattern}
     )
-    return (
-        patterns.withColumn("_pieces", F.split(pattern, "%"))
-        .withColumns({"_first": pieces[0], "_inner": F.ifnull(F.array_max(rated).piece, F.lit(""))})
-        .withColumns({"_first_layout": _layout("_first"), "_inner_layout": _layout("_inner")})
-        .drop("_pieces")
+    walkers = names.withColumns({"_node": F.lit(""), "_tail": F.lower(name_column)})
+    pairs = []
+    while waiting is not None:
+        stepped = materialize(_take_step(waiting))
+        walkers = _follow(walkers, stepped)
+        waiting = stepped.where(~F.col("_settled")).select(waiting.columns)
+        if waiting.isEmpty():
+            waiting = None
+        else:
+            walkers = materialize(walkers)
+        met = skew_join(walkers, stepped.where("_settled"), "_node")
+        pairs.append(met.select(*patterns.columns, *names.columns, "_regex"))
+    return reduce(DataFrame.union, pairs)
+
+
+def _take_step(patterns: DataFrame) -> DataFrame:
+    """Move each pattern from its ``_parent`` to its next ``_node``, and see if it is settled there.
+
+    A name takes the leftmost fit of a step after ``%``. The rest of that piece might follow only
+    a later fit, so it too is looked for anywhere; the final test makes up for that leniency.
+    """
+    next_step = rf"\A%?(?:[^%_]{{{STEP_WIDTH},}}|[^%]{{0,{STEP_WIDTH}}})"
+    step = F.regexp_extract("_rest", next_step, 0)
+    floats, key = F.startswith("_step", F.lit("%")), F.replace("_step", F.lit("%"))
+    rest = F.substr("_rest", F.length("_step") + 1)
+    inside_piece = floats & rest.rlike(r"\A[^%]")
+    stepped = patterns.withColumns({"_parent": F.col("_node"), "_step": step}).withColumns(
+        {
+            "_node": F.concat("_parent", "_step"),
+            "_key": key,
+            "_layout": _layout(key, floats),
+            "_rest": F.when(inside_piece, F.concat(F.lit("%"), rest)).otherwise(rest),
+        }
     )
+    sizes = stepped.groupBy("_node").agg(F.count("*").alias("_patterns"))
+    settled = (F.col("_patterns") <= FEW_PATTERNS) | F.col("_rest").isin("", "%")
+    return skew_join(stepped, sizes, "_node").withColumn("_settled", settled)
 
 
-def _match_first_piece(names: DataFrame, indexed: DataFrame) -> DataFrame:
-    """Pair each name with the first pieces it starts with, and the inner layouts after those."""
-    initial = F.translate(F.substring("_first", 1, 1), "_", "")
-    layouts = materialize(indexed.select(initial.alias("_initial"), "_first_layout").distinct())
-    initials = F.array_distinct(F.array(F.substring("_name", 1, 1), F.lit("")))
-    keyed = (
-        names.withColumn("_initial", F.explode(initials))
-        .join(layouts, "_initial")
-        .withColumn("_first", _masked(F.col("_first_layout"), start=F.lit(1)))
-    )
-    first_pieces = indexed.select("_first", "_first_layout", "_inner_layout").distinct()
-    return keyed.join(first_pieces, ["_first", "_first_layout"]).drop("_first_layout")
+def _follow(walkers: DataFrame, stepped: DataFrame) -> DataFrame:
+    """Move each name along every step that fits it, leaving it the ``_tail`` after that step."""
+    steps = stepped.select("_parent", "_layout", "_key", "_node").distinct()
+    layouts = stepped.groupBy("_parent").agg(F.collect_set("_layout").alias("_layouts"))
+    layout, windows = F.col("_layout"), F.col("_windows")
+    last_start = F.when(layout.floats, F.length("_tail") - layout.width + 1).otherwise(1)
+    starts = F.sequence(F.lit(1), last_start)
 
+    def leftmost(window: Column) -> Column:
+        return F.struct(window.alias("_key"), F.array_position(windows, window).alias("_start"))
 
-def _match_inner_piece(names: DataFrame, indexed: DataFrame) -> DataFrame:
-    """Pair each name with the patterns whose inner piece it holds somewhere after the first."""
-    layout = F.col("_inner_layout")
-    earliest = F.length("_first") + 1
-    latest = F.when(layout.width > 0, F.length("_name") - layout.width + 1)
-    starts = F.sequence(earliest, F.greatest(earliest, latest))
-    windows = F.array_distinct(F.transform(starts, lambda start: _masked(layout, start)))
-    keyed = names.withColumn("_inner", F.explode(windows))
-    return skew_join(keyed, indexed, ["_first", "_inner", "_inner_layout"])
+    keyed = (
+        skew_join(walkers.withColumnRenamed("_node", "_parent"), layouts, "_parent")
+        .withColumn("_layout", F.explode("_layouts"))
+        .where(F.length("_tail") >= layout.width)
+        .withColumn("_windows", F.transform(starts, lambda start: _masked(layout, start)))
+        .select("*", F.inline_outer(F.transform(F.array_distinct(windows), leftmost)))
+    )
+    tail = F.substr("_tail", (F.col("_start") + layout.width).cast("int"))
+    moved = skew_join(keyed, steps, ["_key", "_parent", "_layout"])
+    return moved.withColumn("_tail", tail).select(walkers.columns)
 
 
-def _layout(piece: str) -> Column:
-    places = F.transform(F.split(piece, ""), lambda char, index: F.when(char == "_", index + 1))
-    holes = F.when(F.contains(piece, F.lit("_")), F.array_compact(places)).otherwise(F.array())
-    return F.struct(F.length(piece).alias("width"), holes.alias("holes"))
+def _layout(step: Column, floats: Column) -> Column:
+    places = F.transform(F.split(step, ""), lambda char, index: F.when(char == "_", index + 1))
+    holes = F.when(step.contains("_"), F.array_compact(places)).otherwise(F.array())
+    return F.struct(floats.alias("floats"), F.length(step).alias("width"), holes.alias("holes"))
 
 
 def _masked(layout: Column, start: Column) -> Column:
-    """The stretch of the name that a piece would cover, with ``_`` where the piece has one."""
-    stretch = F.substring("_name", start, layout.width)
+    """The stretch of the tail that a step would cover, with ``_`` where the step has one."""
+    stretch = F.substring("_tail", start, layout.width)
     return F.aggregate(layout.holes, stretch, lambda text, at: F.overlay(text, F.lit("_"), at))
 
 

@@ -1,11 +1,13 @@
 """The pattern join against a comparison of all pairs."""
 
+import random
 from functools import cache
 
-from hypothesis import example, given, settings
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from draftwatch.operators.patterns import pattern_join
+from draftwatch.operators.patterns import candidate_pairs, pattern_join
 from tests.support import assert_rows, frame
 
 
@@ -32,15 +34,56 @@ def join(spark, patterns, names):
     )
 
 
+def assert_equals_brute_force(spark, patterns, names):
+    expected = [(p, name) for p in patterns for name in names if fits(name.lower(), p.lower())]
+    assert_rows(join(spark, [*patterns, None], [*names, None]), expected)
+
+
 @settings(max_examples=6, deadline=None, derandomize=True)
 @given(patterns=texts("%%%__яЯb😀.\\["), names=texts("яяЯb😀_%.\\[\n"))
-@example(
-    patterns=["", "%", "_", "%%", "%a%a", "a%a%a", "%a_a%", "😀_%_😀%", "$(a|b)*^{1}+?%", "\\Q%\\E"],
-    names=["", "a", "aa", "aaa", "ababa", "😀😀😀😀", "😀😀😀", "$(a|b)*^{1}+?", "\\q\n\\e"],
-)
 def test_pattern_join_finds_exactly_the_fitting_pairs(spark, patterns, names):
-    expected = [(p, name) for p in patterns for name in names if fits(name.lower(), p.lower())]
-    assert_rows(join(spark, [*patterns, None], [*names, None]), expected)
+    assert_equals_brute_force(spark, patterns, names)
+
+
+@pytest.mark.parametrize(("few_patterns", "step_width"), [(8, 5), (0, 2)])
+def test_special_characters_and_repeated_pieces(spark, monkeypatch, few_patterns, step_width):
+    monkeypatch.setattr("draftwatch.operators.patterns.FEW_PATTERNS", few_patterns)
+    monkeypatch.setattr("draftwatch.operators.patterns.STEP_WIDTH", step_width)
+    patterns = ["", "%", "_", "%%", "%a%a", "a%a%a", "%a_a%", "😀_%_😀%", "$(a|b)*^{1}+?%", "\\Q%\\E"]
+    names = ["", "a", "aa", "aaa", "ababa", "😀😀😀😀", "😀😀😀", "$(a|b)*^{1}+?", "\\q\n\\e"]
+    assert_equals_brute_force(spark, [*patterns, "%a_c", "%A_C", "a_"], [*names, "abbabc", "a_"])
+
+
+def designation(digits):
+    return "ИГТ.{}{}{}{}{}{}.{}{}{}.{}{}.{}{}{}".format(*digits)
+
+
+def with_five_holes(digits, pick):
+    holes = pick.sample(range(14), 5)
+    return designation(["_" if place in holes else digit for place, digit in enumerate(digits)])
+
+
+def with_three_loose_pieces(digits, pick):
+    return "ИГТ.%{}{}{}%{}{}{}%{}{}{}%.001".format(*digits)
+
+
+@pytest.mark.parametrize("prefix", [with_five_holes, with_three_loose_pieces])
+def test_wildcards_in_every_prefix_leave_few_pairs_to_test(spark, prefix):
+    pick, count = random.Random(0), 20_000
+    numbers = [pick.choices("0123456789", k=14) for _ in range(count)]
+    if prefix is with_three_loose_pieces:
+        numbers = [[*digits[:11], *"001"] for digits in numbers]
+    patterns = [(n, f"{prefix(digits, pick)}СБ%.slddrw") for n, digits in enumerate(numbers)]
+    names = [(n, f"{designation(digits)}СБ.slddrw") for n, digits in enumerate(numbers)]
+    pairs = candidate_pairs(
+        frame(spark, patterns, source="int", pattern="string"),
+        frame(spark, names, drawing="int", name="string"),
+        "pattern",
+        "name",
+    )
+    tested, own = pairs.selectExpr("count(*)", "count_if(source = drawing)").first()
+    assert own == count
+    assert tested < 40 * count
 
 
 def test_many_wildcards_on_a_long_name_finish(spark):
