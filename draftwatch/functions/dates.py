@@ -1,6 +1,8 @@
 """Calendar arithmetic on wall-clock timestamps. No expression depends on the session's zone."""
 
-from datetime import date, datetime
+from bisect import bisect_left
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,29 @@ def each_day(first: Moment, last: Moment) -> Column:
     return F.explode(F.sequence(day_of(first), day_of(last)))
 
 
+def dates_within(dates: Iterable[date], start: Column, end: Column) -> Column:
+    """An array of those ``dates`` that lie from ``start`` to before ``end``; a null end is open.
+
+    A table says for each calendar day how many of the dates precede it, so the work for a row
+    follows the dates that it gets and not all dates.
+    """
+    ordered = sorted(set(dates))
+    if not ordered:
+        return F.array().cast("array<date>")
+    first, days = ordered[0], (ordered[-1] - ordered[0]).days + 1
+    counts = [bisect_left(ordered, first + timedelta(day)) for day in range(days)] + [len(ordered)]
+
+    def listed(values: list, kind: str) -> Column:
+        return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+    def preceding(day: Column) -> Column:
+        place = F.greatest(F.least(days_between(first, day), F.lit(days)), F.lit(0))
+        return F.get(listed(counts, "int"), place)
+
+    count = F.greatest(preceding(end) - preceding(start), F.lit(0))
+    return F.slice(listed(ordered, "date"), preceding(start) + 1, count)
+
+
 def days_between(start: Moment, end: Moment) -> Column:
     """Signed number of midnights from ``start`` to ``end``: from 23:59 to 00:01 is one day."""
     return F.datediff(day_of(end), day_of(start))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwatch.conventions import GRACE_DAYS
-from draftwatch.functions.dates import day_of, days_between, each_day
+from draftwatch.functions.dates import dates_within, day_of, days_between, each_day
 from draftwatch.operators.filters import exclude_patterns
 from draftwatch.plans.workflow import stays
 from draftwatch.vault import Vault
@@ -32,13 +32,11 @@ def overdue_snapshots(
     documents = exclude_patterns(
         vault.live_documents, "file_name", vault.conventions.overdue_exclusions
     )
-    snapshot_dates = F.lit(sorted({day.isoformat() for day in dates})).cast("array<date>")
+    overdue_from = F.date_add("start_day", grace_days + 1)
     return (
         _correction_spans(vault, documents)
-        .withColumn("snapshot_date", F.explode(snapshot_dates))
-        .where(F.isnull("end_day") | (F.col("snapshot_date") < F.col("end_day")))
+        .withColumn("snapshot_date", F.explode(dates_within(dates, overdue_from, F.col("end_day"))))
         .withColumn("delay", days_between("start_day", "snapshot_date"))
-        .where(F.col("delay") > grace_days)
         .select("snapshot_date", "document_id", "status_id", "delay")
     )
 
