@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from draftwatch.session import materialize
 
-# The members are broadcast if their rows take no more than this, and otherwise shuffled.
+# A factor's members are broadcast if their rows take no more than this, and otherwise shuffled.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
 MAX_STEPS = 500
@@ -41,20 +41,19 @@ def fit_effects(
     centred = F.col("mean") - F.lit(centre)
     loss = cells.agg(F.sum(size * (F.col("variance") + centred**2))).first()[0]
     curvature = F.col("observations") + penalty
-    members = (
+    members = materialize(
         cells.select(_each_member(factors), "size", "mean")
         .groupBy("factor", "member")
         .agg(F.sum(size).alias("observations"), F.sum(size * centred).alias("residual"))
         .withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / curvature})
     )
 
-    few_members = False
+    small = _small_factors(members, factors)
     for _ in range(MAX_STEPS):
-        members = materialize(_with_response(members, cells, factors, penalty, few_members))
+        members = materialize(_with_response(members, cells, factors, penalty, small))
         sums = _step_sums(members, curvature)
         if not sums.stiffness:
             break
-        few_members = sums.bytes <= MAX_BROADCAST_BYTES
         step = sums.scaled[0] / sums.stiffness
         loss -= step * sums.scaled[0]
         residual = F.col("residual") - step * F.col("response")
@@ -80,8 +79,15 @@ def _each_member(factors: Sequence[str]) -> Column:
     return F.inline(F.array(*pairs))
 
 
+def _small_factors(members: DataFrame, factors: Sequence[str]) -> set[str]:
+    """The factors that can be broadcast. A shuffle on one with few members would be lopsided."""
+    size = F.sum(F.ifnull(F.octet_length("member"), F.lit(0)) + ROW_OVERHEAD_BYTES)
+    sizes = members.groupBy("factor").agg(size).take(len(factors))
+    return {factor for factor, size in sizes if size <= MAX_BROADCAST_BYTES}
+
+
 def _with_response(
-    members: DataFrame, cells: DataFrame, factors: Sequence[str], penalty: float, few_members: bool
+    members: DataFrame, cells: DataFrame, factors: Sequence[str], penalty: float, small: set[str]
 ) -> DataFrame:
     """Add the ``response``: how fast each member's residual falls along ``direction``."""
     for factor in factors:
@@ -90,7 +96,7 @@ def _with_response(
             F.col("direction").alias(f"{factor}_direction"),
         )
         same_member = F.col(factor).eqNullSafe(F.col(f"{factor}_member"))
-        cells = cells.join(F.broadcast(own) if few_members else own, same_member)
+        cells = cells.join(F.broadcast(own) if factor in small else own, same_member)
     movement = F.col("size") * reduce(add, (F.col(f"{factor}_direction") for factor in factors))
     responses = cells.select(_each_member(factors), movement.alias("response"))
     values = ["observations", "residual", "effect", "direction", "response"]
@@ -110,7 +116,6 @@ def _step_sums(members: DataFrame, curvature: Column) -> Row:
         F.sum(F.col("direction") * response).alias("stiffness"),
         F.array(*(F.sum(product) for product in products)).alias("plain"),
         F.array(*(F.sum(product / curvature) for product in products)).alias("scaled"),
-        F.sum(F.ifnull(F.octet_length("member"), F.lit(0)) + ROW_OVERHEAD_BYTES).alias("bytes"),
     ).first()
 
 

@@ -6,7 +6,7 @@ the earlier blocks contribute, and the two are combined. The result is the plain
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,13 +29,16 @@ class SplitWindow:
     """The rows of one ``key``, which is never null, in ``order``.
 
     ``block`` must not decrease along the order. ``is_large`` picks the keys that are cut into
-    blocks; it must depend on the key alone, and affects the speed but never the result.
+    blocks, or is ``None`` if there are none. It must depend on the key alone, and affects the
+    speed but never the result. Cutting reads the rows twice, so they are stored first unless
+    ``reads_stored_rows`` says that they already are.
     """
 
     key: str
     order: Sequence[Column | str]
     block: Column
-    is_large: Column
+    is_large: Column | None
+    reads_stored_rows: bool = False
 
     def running_max(self, rows: DataFrame, name: str, value: Column, inclusive: bool) -> DataFrame:
         """Add the greatest value so far. ``inclusive`` counts the row itself and its ties."""
@@ -53,7 +56,7 @@ class SplitWindow:
     def reversed(self) -> "SplitWindow":
         """The same window from its last row to its first."""
         order = [F.desc(column) for column in self.order]
-        return SplitWindow(self.key, order, -self.block, self.is_large)
+        return replace(self, order=order, block=-self.block)
 
     def _running(
         self,
@@ -64,7 +67,15 @@ class SplitWindow:
         combine: Callable[[Column, Column], Column],
         inclusive: bool,
     ) -> DataFrame:
-        blocked = rows.withColumn("_block", F.when(self.is_large, self.block).otherwise(0))
+        def so_far(*group: str) -> Column:
+            window = Window.partitionBy(*group).orderBy(*self.order)
+            before = window.rowsBetween(Window.unboundedPreceding, -1)
+            return aggregate(value).over(window if inclusive else before)
+
+        if self.is_large is None:
+            return rows.withColumn(name, combine(so_far(self.key), F.lit(None)))
+        stored = rows if self.reads_stored_rows else materialize(rows)
+        blocked = stored.withColumn("_block", F.when(self.is_large, self.block).otherwise(0))
         blocks = Window.partitionBy(self.key).orderBy("_block")
         earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
@@ -74,11 +85,8 @@ class SplitWindow:
             .withColumn("_carried", aggregate(F.col("_carried")).over(earlier_blocks))
             .where(F.isnotnull("_carried"))
         )
-        so_far = Window.partitionBy(self.key, "_block").orderBy(*self.order)
-        if not inclusive:
-            so_far = so_far.rowsBetween(Window.unboundedPreceding, -1)
         return (
-            blocked.withColumn(name, aggregate(value).over(so_far))
+            blocked.withColumn(name, so_far(self.key, "_block"))
             .join(carried, [self.key, "_block"], "left")
             .select(*rows.columns, combine(F.col(name), F.col("_carried")).alias(name))
         )
@@ -87,11 +95,12 @@ class SplitWindow:
 def window_by_number(rows: DataFrame, key: str, number: str) -> SplitWindow:
     """A window along an int column that is unique within a key, whatever gaps it has.
 
-    ``rows`` is searched for the keys whose numbers leave the first block.
+    ``rows`` is searched for the keys whose numbers leave the first block. Null comes first.
     """
     beyond_first_block = rows.where(~F.col(number).between(0, BLOCK_SIZE - 1))
     is_large = _is_large(key, few_values(beyond_first_block.select(key).distinct()))
-    return SplitWindow(key, [number], F.floor(F.col(number) / BLOCK_SIZE), is_large)
+    block = F.floor(F.ifnull(number, F.lit(-(2**31))) / BLOCK_SIZE)
+    return SplitWindow(key, [number], block, is_large)
 
 
 def window_by_time(rows: DataFrame, key: str, ts: str) -> SplitWindow:
@@ -102,7 +111,7 @@ def window_by_time(rows: DataFrame, key: str, ts: str) -> SplitWindow:
     large_keys = crowded_keys(rows, key, BLOCK_SIZE)
     is_large = _is_large(key, large_keys)
     block = time_slot(ts, BLOCK_MINUTES)
-    if large_keys != []:
+    if is_large is not None:
         for cut in _cuts_within_bursts(rows.where(is_large), ts):
             block += (F.col(ts) > cut).cast("int")
     return SplitWindow(key, [ts], block, is_large)
@@ -119,7 +128,7 @@ def number_rows(
     spread = rows.repartitionByRange(*group, *order).withColumn("_part", F.spark_partition_id())
     # A struct is never null, so rows with null keys form a group like any other.
     grouped = materialize(spread).withColumn("_group", F.struct(*group) if group else F.lit(0))
-    window = SplitWindow("_group", order, F.col("_part"), is_large=F.lit(True))
+    window = SplitWindow("_group", order, F.col("_part"), F.lit(True), reads_stored_rows=True)
     return window.row_number(grouped, name).drop("_group", "_part")
 
 
@@ -135,9 +144,11 @@ def _cuts_within_bursts(rows: DataFrame, ts: str) -> list[Column]:
     return [F.lit(quantile.text).cast("timestamp_ntz") for quantile in crowded]
 
 
-def _is_large(key: str, large_keys: list | None) -> Column:
+def _is_large(key: str, large_keys: list | None) -> Column | None:
     """Test for the large keys if they are few enough to list; otherwise cut every key."""
-    return F.lit(True) if large_keys is None else F.col(key).isin(large_keys)
+    if large_keys is None:
+        return F.lit(True)
+    return F.col(key).isin(large_keys) if large_keys else None
 
 
 def _add(first: Column, second: Column) -> Column:
