@@ -1,7 +1,13 @@
 """Workflow reports and analytics over the tables of an engineering-document vault."""
 
 from draftwatch.conventions import Conventions
-from draftwatch.errors import AmbiguousLookupError, SchemaError, StagingError, VaultError
+from draftwatch.errors import (
+    AmbiguousLookupError,
+    ReconciliationError,
+    SchemaError,
+    StagingError,
+    VaultError,
+)
 from draftwatch.plans.overdue import overdue_in_status
 from draftwatch.plans.stale import stale_companions
 from draftwatch.vault import Vault
@@ -9,6 +15,7 @@ from draftwatch.vault import Vault
 __all__ = [
     "AmbiguousLookupError",
     "Conventions",
+    "ReconciliationError",
     "SchemaError",
     "StagingError",
     "Vault",

@@ -13,12 +13,22 @@ from pyspark.sql import SparkSession
 
 from draftwatch.conventions import GRACE_DAYS, Conventions
 from draftwatch.errors import VaultError
-from draftwatch.jobs import backfill, derived_tables, latest_transitions, publish, register, staging
+from draftwatch.functions.dates import run_clock
+from draftwatch.jobs import (
+    backfill,
+    delivery,
+    derived_tables,
+    latest_transitions,
+    publish,
+    register,
+    repair,
+    retention,
+    staging,
+)
 from draftwatch.plans.backlog import month_ends
-from draftwatch.queries import AS_OF
 from draftwatch.queries.catalog import named_queries
 from draftwatch.session import session_builder
-from draftwatch.sources.readers import read_table
+from draftwatch.sources.readers import read_catalog_table, read_files, read_table
 from draftwatch.sources.schemas import conform
 from draftwatch.sources.tables import superseded_versions
 from draftwatch.streaming.archive import TransitionArchive
@@ -48,15 +58,14 @@ def _conventions_file(path: str) -> Conventions:
 
 # Options that several commands take.
 OPTIONS = {
-    "--input": {"required": True, "help": "folder with one <table>.parquet per vault table"},
+    "--input": {"help": "folder with one <table>.parquet per vault table"},
+    "--catalog": {"metavar": "DATABASE", "help": "database of Spark's catalog with the tables"},
     "--output": {"required": True, "help": "folder in which the result is kept"},
     "--as-of": {"type": datetime.fromisoformat, "help": "moment of the ages (default: now)"},
     "--grace": {"type": int, "default": GRACE_DAYS, "help": "days of grace (default: %(default)s)"},
     "--conventions": {"type": _conventions_file, "help": "JSON file of names and patterns"},
     "--database-names": {"action": "store_true", "help": "the input is named as in the database"},
 }
-JOB_OPTIONS = ("--input", "--output", "--conventions")
-BATCH_OPTIONS = (*JOB_OPTIONS, "--database-names")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -83,36 +92,42 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **OPTIONS[option])
         return subparser
 
-    command("publish", _publish, *BATCH_OPTIONS, "--as-of", "--grace")
-    command("stage", _stage, *BATCH_OPTIONS)
-    command("status-history", _status_history, *BATCH_OPTIONS)
-    command("repair-closure", _repair_closure, *BATCH_OPTIONS)
+    def vault_command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
+        subparser = command(name, run, "--conventions", "--database-names", *options)
+        source = subparser.add_mutually_exclusive_group(required=True)
+        for option in ("--input", "--catalog"):
+            source.add_argument(option, **OPTIONS[option])
+        return subparser
+
+    vault_command("publish", _publish, "--output", "--as-of", "--grace")
+    vault_command("deliver", _deliver, "--output", "--as-of", "--grace")
+    vault_command("stage", _stage, "--output")
+    vault_command("status-history", _status_history, "--output")
+    vault_command("repair-closure", _repair_closure, "--output")
+    vault_command("repair-vault", _repair_vault, "--output", "--as-of", "--grace")
+
+    split = vault_command("archive-history", _archive_history, "--output", "--as-of")
+    split.add_argument("cutoff", type=datetime.fromisoformat, help="moment from which rows stay")
 
-    snapshots = command("backfill", _backfill, *BATCH_OPTIONS, "--grace")
+    snapshots = vault_command("backfill", _backfill, "--output", "--grace")
     snapshots.add_argument("first", type=date.fromisoformat, help="first day of the period")
     snapshots.add_argument("last", type=date.fromisoformat, help="last day of the period")
     snapshots.add_argument("--only-missing", action="store_true", help="skip dates already written")
 
-    cases = command("register", _register, *BATCH_OPTIONS, "--grace")
+    cases = vault_command("register", _register, "--output", "--grace")
     cases.add_argument("run_dates", nargs="+", type=date.fromisoformat, metavar="run_date")
 
     merge = command("merge-transitions", _merge_transitions, "--output")
     merge.add_argument("batches", nargs="+", metavar="batch", help="Parquet file or folder")
 
-    stream = command("stream", _stream, *JOB_OPTIONS, "--as-of", "--grace")
+    stream = vault_command("stream", _stream, "--output", "--as-of", "--grace")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--follow", metavar="INTERVAL", help='keep running, e.g. "5 minutes"')
     stream.add_argument("--files-per-batch", type=int, help="most files of a table in one batch")
 
-    query = command("query", _query, "--input")
+    query = vault_command("query", _query, "--as-of", "--grace")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("--output", help="new folder for the result (default: print the first rows)")
-    query.add_argument(
-        "--as-of",
-        type=datetime.fromisoformat,
-        default=AS_OF,
-        help="moment of the ages, if the query has any (default: %(default)s)",
-    )
 
     command("superseded", _superseded).add_argument("table", help="folder that holds the versions")
     command("list", _list)
@@ -124,6 +139,11 @@ def _publish(args: argparse.Namespace) -> None:
     publish.publish_reports(_vault(args), args.output, args.as_of, args.grace)
 
 
+def _deliver(args: argparse.Namespace) -> None:
+    """Give every project its findings as one CSV file under the run date."""
+    delivery.deliver_project_reports(_vault(args), args.output, args.as_of, args.grace)
+
+
 def _stage(args: argparse.Namespace) -> None:
     """Store the companion report's candidates and fill in their drawings' dates."""
     vault = _vault(args)
@@ -141,6 +161,16 @@ def _repair_closure(args: argparse.Namespace) -> None:
     derived_tables.store_repaired_closure(_vault(args), args.output)
 
 
+def _repair_vault(args: argparse.Namespace) -> None:
+    """Store a copy of the vault with mistyped names and the folder tree repaired."""
+    repair.repair_vault(_vault(args), args.output, args.as_of, args.grace)
+
+
+def _archive_history(args: argparse.Namespace) -> None:
+    """Split the history tables into a working set and an archive."""
+    retention.archive_vault_history(_vault(args), args.output, args.cutoff, args.as_of)
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Rebuild the overdue list of every month end in a period."""
     dates = month_ends(args.first, args.last)
@@ -155,13 +185,14 @@ def _register(args: argparse.Namespace) -> None:
 def _merge_transitions(args: argparse.Namespace) -> None:
     """Merge batches of transitions into the table of latest transitions."""
     spark = _session()
-    batches = [conform(spark.read.parquet(path), "transitions") for path in args.batches]
+    stored = (read_files(spark, path, "transitions") for path in args.batches)
+    batches = [conform(rows, "transitions") for rows in stored]
     latest_transitions.merge_latest_transitions(spark, args.output, batches)
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the files that have arrived since its last run."""
-    feed = Feed(_session(), args.input, args.files_per_batch, args.conventions)
+    feed = Feed(_session(), _vault(args), args.files_per_batch)
     job = STREAMS[args.name](feed, args)
     if args.follow:
         job.follow(args.follow).awaitTermination()
@@ -171,9 +202,10 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query."""
-    query = named_queries()[args.name]
-    clock = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    result = query(_session(), args.input, **clock)
+    query, spark = named_queries()[args.name], _session()
+    settings = {"as_of": run_clock(spark, args.as_of), "grace_days": args.grace}
+    taken = settings.keys() & inspect.signature(query).parameters.keys()
+    result = query(spark, _vault(args), **{name: settings[name] for name in taken})
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -199,5 +231,8 @@ def _session() -> SparkSession:
 def _vault(args: argparse.Namespace) -> Vault:
     spark = _session()
     if args.database_names:
-        return Vault.from_database(spark, partial(read_table, spark, args.input), args.conventions)
-    return Vault.from_folder(spark, args.input, args.conventions)
+        read, place = (read_table, args.input) if args.input else (read_catalog_table, args.catalog)
+        return Vault.from_database(spark, partial(read, spark, place), args.conventions)
+    if args.input:
+        return Vault.from_folder(spark, args.input, args.conventions)
+    return Vault.from_catalog(spark, args.catalog, args.conventions)

@@ -13,5 +13,9 @@ class AmbiguousLookupError(VaultError):
     """A name that must identify one row matches several."""
 
 
+class ReconciliationError(VaultError):
+    """What a job wrote does not agree with its input."""
+
+
 class StagingError(VaultError):
     """A row does not fit the table it is staged for."""

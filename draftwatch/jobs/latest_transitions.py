@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftwatch.operators.history import latest_per_key
+from draftwatch.operators.history import distinct_latest
 from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.sources.tables import KeyedTable
 
@@ -20,7 +20,7 @@ def merge_transitions(table: KeyedTable, batch: DataFrame) -> None:
     Neither the order of the batches nor merging one twice makes a difference.
     """
     rivals = table.rows_for(batch).unionByName(batch)
-    table.upsert(latest_per_key(rivals, ["document_id"], "transition_nr").distinct())
+    table.upsert(distinct_latest(rivals, ["document_id"], "transition_nr"))
 
 
 def merge_latest_transitions(

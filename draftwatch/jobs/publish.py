@@ -16,7 +16,7 @@ from draftwatch.sources.schemas import ddl
 from draftwatch.sources.versions import VersionedFolder
 from draftwatch.vault import Vault
 
-REPORT_SCHEMAS = {"overdue": overdue.REPORT_SCHEMA, "stale": stale.REPORT_SCHEMA}
+REPORTS = {"overdue": overdue, "stale": stale}
 
 
 def publish_reports(
@@ -29,18 +29,23 @@ def publish_reports(
         "stale": stale.stale_companions(vault, as_of),
     }
     folder = _run_folder(vault.spark, output, as_of.date())
-    with folder.new_version(full=True, as_of=as_of.isoformat(), grace_days=grace_days) as path:
+    with folder.new_version(as_of=as_of.isoformat(), grace_days=grace_days) as path:
         for name, rows in reports.items():
             rows.write.parquet(f"{path}/{name}")
-    return _side_by_side(read_published(vault.spark, output, as_of.date()), as_of.date())
+    return _side_by_side(_stored_reports(vault.spark, output, as_of.date()), as_of.date())
 
 
 def read_published(spark: SparkSession, output: str, run_date: date) -> dict[str, DataFrame]:
-    """The reports in force for a run date, by name."""
+    """The reports in force for a run date, by name, each in its own order."""
+    stored = _stored_reports(spark, output, run_date)
+    return {name: REPORTS[name].in_report_order(rows) for name, rows in stored.items()}
+
+
+def _stored_reports(spark: SparkSession, output: str, run_date: date) -> dict[str, DataFrame]:
     path = _run_folder(spark, output, run_date).current().path
     return {
-        name: spark.read.schema(ddl(schema)).parquet(f"{path}/{name}")
-        for name, schema in REPORT_SCHEMAS.items()
+        name: spark.read.schema(ddl(report.REPORT_SCHEMA)).parquet(f"{path}/{name}")
+        for name, report in REPORTS.items()
     }
 
 

@@ -25,10 +25,7 @@ def current_values(attribute_values: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def attach_attribute(
-    documents: DataFrame, attribute_values: DataFrame, attribute_id: int | None, name: str
-) -> DataFrame:
-    """Add one attribute's current value as column ``name``; no row is added or lost."""
+def current_value_of(attribute_values: DataFrame, attribute_id: int | None, name: str) -> DataFrame:
+    """One row for each document that has the attribute, with its current value as ``name``."""
     entered = filter_equals(attribute_values, attribute_id=attribute_id)
-    values = current_values(entered, "document_id").drop("rev_nr").withColumnRenamed("value", name)
-    return documents.join(values, "document_id", "left")
+    return current_values(entered, "document_id").drop("rev_nr").withColumnRenamed("value", name)

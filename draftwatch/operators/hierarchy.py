@@ -38,9 +38,10 @@ def attach_placements(
 ) -> DataFrame:
     """Repeat each row for every folder of its document and each of that folder's ``projects``.
 
-    Rows without any drop out. Repeated placements are removed first, so they never multiply.
+    Rows without any drop out, and repeated rows and placements count once. Repeats are removed
+    after the join, when only the placements of these documents are left.
     """
-    placed = skew_join(document_folders.distinct(), documents, "document_id")
+    placed = skew_join(document_folders, documents, "document_id").distinct()
     return skew_join(placed, projects, "folder_id").select(
         *documents.columns, "folder_id", "project_id", "project_name"
     )

@@ -6,23 +6,55 @@ are brought together by document.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwatch.functions.dates import day_of, days_between
 from draftwatch.operators.filters import filter_equals
-from draftwatch.operators.joins import skew_join
+from draftwatch.operators.joins import SALTS, skew_join
 from draftwatch.operators.lookups import crowded_keys
 
 # A document with more history rows than this is kept out of a join's shuffle.
 LONG_HISTORY = 100_000
+# The most copies of a row that are written out from one array.
+COPIES_PER_STEP = 65_536
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """Keep every row that has its key's highest sequence number, ties and repeats included."""
-    highest = rows.groupBy(*keys).agg(F.max(sequence).alias(sequence))
-    return skew_join(rows, highest, [*keys, sequence], "left_semi").select(rows.columns)
+    first, copies, step = F.col("_first_copy"), F.col("_copies"), F.lit(COPIES_PER_STEP)
+    return (
+        _counted_latest(rows, keys, sequence)
+        .withColumn("_first_copy", F.explode(F.sequence(F.lit(1), copies, step)))
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + step - 1, copies))))
+        .select(rows.columns)
+    )
+
+
+def distinct_latest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """The rows of ``latest_per_key`` without repeats."""
+    return _counted_latest(rows, keys, sequence).select(rows.columns).distinct()
+
+
+def _counted_latest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """The latest rows, each standing for so many ``_copies``, from one scan.
+
+    Spark applies each rank filter before its shuffle too, so a task sends on only its own latest
+    rows. They first meet in one of several shares of their key, where repeats are merged, so that
+    no task receives all copies of a row.
+    """
+
+    def highest(candidates: DataFrame, *group: str) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(sequence)))
+        return candidates.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+    numbered = rows.where(reduce(and_, map(F.isnotnull, [*keys, sequence])))
+    shared = numbered.withColumn("_share", F.spark_partition_id() % SALTS)
+    merged = highest(shared, *keys, "_share").groupBy("_share", *rows.columns)
+    return highest(merged.agg(F.count("*").alias("_copies")).drop("_share"), *keys)
 
 
 def join_history(documents: DataFrame, history: DataFrame) -> DataFrame:
@@ -36,31 +68,20 @@ def join_history(documents: DataFrame, history: DataFrame) -> DataFrame:
     return skew_join(history.where(~is_long), documents, "document_id").union(long)
 
 
-def attach_status_days(documents: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Repeat each document for every distinct ``status_day`` among its latest transitions.
+def latest_status_days(transitions: DataFrame) -> DataFrame:
+    """Each document with every distinct ``status_day`` among its latest transitions.
 
     Latest means highest-numbered, whatever the date, and the day of an undated one is null.
-    Documents without a numbered transition drop out. The history is first reduced to one row
-    per document and day, so the calendar bounds the window however long the history is.
+    Documents without a numbered transition have no row.
     """
-    days = (
-        transitions.where(F.isnotnull("transition_nr"))
-        .groupBy("document_id", day_of("ts").alias("status_day"))
-        .agg(F.max("transition_nr").alias("transition_nr"))
-    )
-    highest = F.max("transition_nr").over(Window.partitionBy("document_id"))
-    return (
-        documents.join(days, "document_id")
-        .withColumn("is_latest", F.col("transition_nr") == highest)
-        .where("is_latest")
-        .drop("transition_nr", "is_latest")
-    )
+    days = transitions.select("document_id", "transition_nr", day_of("ts").alias("status_day"))
+    return distinct_latest(days, ["document_id"], "transition_nr").drop("transition_nr")
 
 
 def greatest_delays(transitions: DataFrame, as_of: datetime) -> DataFrame:
     """Per document, the greatest age among its latest transitions as ``delay``, null if undated.
 
-    Where the other days do not matter, this takes one shuffle less than ``attach_status_days``.
+    Where the other days do not matter, this takes one shuffle less than ``latest_status_days``.
     """
     numbered_age = F.struct("transition_nr", days_between("ts", as_of).alias("age"))
     numbered = transitions.where(F.isnotnull("transition_nr"))

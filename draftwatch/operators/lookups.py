@@ -26,6 +26,18 @@ def crowded_keys(rows: DataFrame, key: str, more_than: int) -> list | None:
     return few_values(rows.groupBy(key).count().where(F.col("count") > more_than).select(key))
 
 
+def may_occur_in(rows: DataFrame, column: str) -> Column:
+    """A test that passes at least the values that a column has in ``rows``, null included.
+
+    Ahead of an exact join it changes no result, but lets a scan skip whatever else is stored.
+    """
+    values = few_values(rows.select(column).distinct())
+    if values is None:
+        return F.lit(True)
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.isnull(column) if None in values else listed
+
+
 def scalar_lookup(column: DataFrame, description: str) -> int | None:
     """The only value of a one-column DataFrame: ``None`` for no row, an error for several."""
     values = _smallest(column, 2)

@@ -2,7 +2,8 @@
 
 Each ``sql/<result>.sql`` lies beside the code that computes the same result on Spark. It is
 written for clarity instead of scale, over views named like the vault's tables, and the tests
-compare the two. A line ``-- uses: a, b`` names other such files that it reads as tables.
+compare the two. A line ``-- uses: a, b`` names other such files that it reads as tables. A line
+``-- again: a`` stands for the whole statement of one, to run on tables that were redefined around it.
 """
 
 import re
@@ -29,4 +30,4 @@ def _parts(name: str) -> dict[str, str]:
     for line in re.findall(r"^-- uses: (.+)$", text, flags=re.MULTILINE):
         for used in line.split(", "):
             parts |= _parts(used)
-    return parts | {name: text}
+    return parts | {name: re.sub(r"-- again: (\w+)", lambda line: plain_sql(line[1]), text)}

@@ -1,5 +1,6 @@
 """What the vault currently says about each document, and about itself."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -10,6 +11,8 @@ from draftwatch.conventions import GRACE_DAYS
 from draftwatch.functions.dates import case_delay, days_between, format_report_date
 from draftwatch.operators.attributes import current_values
 from draftwatch.operators.history import attach_last_activity, join_history, latest_per_key
+from draftwatch.operators.joins import skew_join
+from draftwatch.operators.windows import window_by_number
 from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.vault import Vault
 
@@ -43,6 +46,39 @@ def current_attribute_values(vault: Vault) -> DataFrame:
     )
 
 
+def attribute_history(vault: Vault) -> DataFrame:
+    """Each run of versions over which a known attribute of a known document kept one value.
+
+    Null and empty values end no run, and of rivals for one version the smallest counts. An unknown
+    version comes first. ``changed_by`` is the smallest user id among those who stored ``from_rev``.
+    """
+    entered = vault.attribute_values.where(F.col("value") != "")
+    versions = (
+        entered.groupBy("document_id", "attribute_id", "rev_nr")
+        .agg(F.min("value").alias("value"))
+        .join(vault.attributes, "attribute_id", "left_semi")
+        .withColumn("subject", F.struct("document_id", "attribute_id"))
+    )
+    window = replace(window_by_number(entered, "document_id", "rev_nr"), key="subject")
+    linked = window.running_max(versions, "before", F.struct("rev_nr", "value"), inclusive=False)
+    changes = window.row_number(linked.where("before.value IS DISTINCT FROM value"), "change_nr")
+    runs = window.reversed().running_min(changes, "to_rev", F.col("rev_nr"), inclusive=False)
+
+    version = ["document_id", "rev_nr"]
+    authors = vault.revisions.groupBy(*version).agg(F.min("user_id").alias("changed_by"))
+    known = skew_join(runs, vault.documents, "document_id", "left_semi")
+    return known.join(authors, version, "left").select(
+        "document_id",
+        "attribute_id",
+        "change_nr",
+        F.col("rev_nr").alias("from_rev"),
+        "to_rev",
+        "value",
+        F.col("before.value").alias("previous_value"),
+        "changed_by",
+    )
+
+
 def last_activity(vault: Vault, as_of: datetime) -> DataFrame:
     """Every document's latest save and the days it has lain idle since."""
     dated = attach_last_activity(vault.documents.select("document_id"), vault.user_revisions)

@@ -9,7 +9,7 @@ from draftwatch.conventions import GRACE_DAYS
 from draftwatch.functions.dates import days_between, format_report_date, run_clock
 from draftwatch.functions.names import is_excluded
 from draftwatch.operators.filters import exclude_patterns, filter_older_than
-from draftwatch.operators.history import attach_status_days, greatest_delays
+from draftwatch.operators.history import greatest_delays, latest_status_days
 from draftwatch.operators.joins import flag_members
 from draftwatch.vault import Vault
 
@@ -36,7 +36,7 @@ def overdue_in_status(
     """
     as_of = run_clock(vault.spark, as_of)
     vault = corrections_only(vault)
-    delays = overdue_delays(documents_in_correction(vault), vault.transitions, as_of, grace_days)
+    delays = overdue_delays(documents_in_correction(vault), status_days(vault), as_of, grace_days)
     rows = vault.with_placements(vault.with_designer(delays))
     return in_report_order(rows.select(*REPORT_SCHEMA))
 
@@ -53,11 +53,21 @@ def documents_in_correction(vault: Vault) -> DataFrame:
     return named.select("document_id", "file_name")
 
 
+def status_days(vault: Vault) -> DataFrame:
+    """The days of each document's latest transitions."""
+    return vault.per_document(lambda part: latest_status_days(part.transition_times))
+
+
+def document_delays(vault: Vault, as_of: datetime) -> DataFrame:
+    """Each document's greatest ``delay`` among its latest transitions, overdue or not."""
+    return vault.per_document(lambda part: greatest_delays(part.transition_times, as_of))
+
+
 def overdue_delays(
-    documents: DataFrame, transitions: DataFrame, as_of: datetime, grace_days: int
+    documents: DataFrame, days: DataFrame, as_of: datetime, grace_days: int
 ) -> DataFrame:
-    """Repeat each document for every overdue ``status_date`` it has, with the ``delay``."""
-    dated = attach_status_days(documents, transitions)
+    """Repeat each document for every overdue one of its ``days``, as ``status_date`` and ``delay``."""
+    dated = documents.join(days, "document_id")
     return filter_older_than(dated, "status_day", as_of, grace_days).select(
         *documents.columns,
         format_report_date("status_day").alias("status_date"),
@@ -67,7 +77,7 @@ def overdue_delays(
 
 def overdue_documents(vault: Vault, as_of: datetime, grace_days: int) -> DataFrame:
     """Each overdue document once, with its greatest ``delay``, whether or not it has a project."""
-    delays = greatest_delays(vault.transitions, as_of).where(F.col("delay") > grace_days)
+    delays = document_delays(vault, as_of).where(F.col("delay") > grace_days)
     return documents_in_correction(vault).join(delays, "document_id")
 
 
@@ -81,7 +91,7 @@ def overdue_exclusion_reasons(
 ) -> DataFrame:
     """For every document the first rule that keeps it out of the report, or ``reported``."""
     correcting = corrections_only(vault)
-    delays = greatest_delays(correcting.transitions, as_of).withColumn("has_history", F.lit(True))
+    delays = document_delays(correcting, as_of).withColumn("has_history", F.lit(True))
     dated = vault.documents.join(delays, "document_id", "left")
     facts = flag_members(dated, correcting.placed_document_ids, "document_id", "has_project")
     reason = (

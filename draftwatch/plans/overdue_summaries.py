@@ -17,6 +17,7 @@ from draftwatch.plans.overdue import (
     documents_in_correction,
     overdue_delays,
     overdue_documents,
+    status_days,
 )
 from draftwatch.session import materialize
 from draftwatch.vault import Vault
@@ -104,7 +105,7 @@ def overdue_grace_sweep(
     """
     vault = corrections_only(vault)
     documents = documents_in_correction(vault).select("document_id")
-    delays = overdue_delays(documents, vault.transitions, as_of, min(grace_days))
+    delays = overdue_delays(documents, status_days(vault), as_of, min(grace_days))
     each_grace = F.explode(F.lit(sorted(set(grace_days)))).alias("grace")
     sizes = (
         vault.with_placements(delays)

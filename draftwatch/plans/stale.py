@@ -46,7 +46,17 @@ def stale_companions(vault: Vault, as_of: datetime | None = None) -> DataFrame:
     files. Raises ``StagingError`` if any candidate, stale or not, exceeds ``STAGING_LIMITS``.
     """
     as_of = run_clock(vault.spark, as_of)
-    return stale_rows(stage(vault, dated_candidates(vault)), as_of).orderBy("delay")
+    return in_report_order(stale_rows(stage(vault, dated_candidates(vault)), as_of))
+
+
+def unchecked_report(vault: Vault, as_of: datetime) -> DataFrame:
+    """The report's rows in no order, however long their texts are."""
+    placed = vault.with_placements(vault.with_designer(stale_documents(vault)))
+    return stale_rows(placed, as_of).distinct()
+
+
+def in_report_order(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("delay")
 
 
 def candidates(vault: Vault) -> DataFrame:

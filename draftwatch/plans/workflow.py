@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from draftwatch.functions.dates import days_between, month_of
 from draftwatch.operators.asof import asof_join
 from draftwatch.operators.joins import skew_join
+from draftwatch.session import materialize
 from draftwatch.vault import Vault
 
 
@@ -146,6 +147,31 @@ def status_flows(vault: Vault) -> DataFrame:
     )
 
 
+def workflow_routes(vault: Vault) -> DataFrame:
+    """Each step of each sequence of statuses that live documents went through.
+
+    A route is known by its length and a 128-bit digest, to which each step adds the hash of its
+    place and status. So no route is ever gathered in one row, however long it is.
+    """
+    live = skew_join(status_intervals(vault), vault.live_documents, "document_id", "left_semi")
+    numbered = vault.history_window.row_number(live.drop("start_ts", "end_ts"), "step_nr")
+    steps = materialize(numbered.drop("transition_nr"))
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "step_nr", "status_id")) for seed in (1, 2)]
+    route = F.struct(F.max("step_nr").alias("steps"), F.array(*halves).alias("digest"))
+    routes = steps.groupBy("document_id").agg(route.alias("route"))
+    return (
+        skew_join(steps, routes, "document_id")
+        .groupBy("route", "step_nr", "status_id")
+        .agg(
+            F.min("document_id").alias("route_id"),
+            F.count("*").alias("documents"),
+            F.avg(F.when(F.col("days") >= 0, F.col("days"))).alias("mean_days"),
+        )
+        .withColumn("route_steps", F.col("route.steps"))
+        .select("route_id", "step_nr", "status_id", "route_steps", "documents", "mean_days")
+    )
+
+
 def correction_survival(vault: Vault, as_of: datetime) -> DataFrame:
     """The Kaplan-Meier chance that an episode is ``still_open`` after a ``duration`` in days.
 

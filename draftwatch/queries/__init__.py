@@ -1,9 +1,10 @@
-"""Every report, analysis and job as a function of a Spark session and a vault folder.
+"""Every report, analysis and job as a function of a Spark session and a vault or its folder.
 
 These are the named queries that ``python -m draftwatch query`` runs. Those that measure ages also
-take ``as_of``, whose default is fixed so that a folder always gives the same result. For other
-parameters call the functions in ``plans``, ``jobs``, ``streaming`` and ``models``. Jobs that store
-tables do so in a new folder under ``spark.checkpoint.dir``.
+take ``as_of``, and those about overdue documents ``grace_days``. The command passes the present
+moment; the functions' own default is fixed, so that a folder always gives them the same result.
+For other parameters call the functions in ``plans``, ``jobs``, ``streaming`` and ``models``. Jobs
+that store tables do so in a new folder under ``spark.checkpoint.dir``.
 """
 
 from datetime import date, datetime

@@ -6,64 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftwatch.plans import designations, documents, file_names, folder_tree, groups
 from draftwatch.queries import AS_OF
-from draftwatch.vault import Vault
+from draftwatch.vault import Source, Vault
 
 
-def scan_vault(spark: SparkSession, location: str) -> DataFrame:
+def scan_vault(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows in each table, after checking its schema."""
-    return documents.table_sizes(Vault.from_folder(spark, location))
+    return documents.table_sizes(Vault.of(spark, source))
 
 
-def document_projects(spark: SparkSession, location: str) -> DataFrame:
+def document_projects(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's folders rolled up to their projects."""
-    return documents.document_projects(Vault.from_folder(spark, location))
+    return documents.document_projects(Vault.of(spark, source))
 
 
-def document_designers(spark: SparkSession, location: str) -> DataFrame:
+def document_designers(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's current designer."""
-    return documents.document_designers(Vault.from_folder(spark, location))
+    return documents.document_designers(Vault.of(spark, source))
 
 
-def current_attribute_values(spark: SparkSession, location: str) -> DataFrame:
+def current_attribute_values(spark: SparkSession, source: Source) -> DataFrame:
     """The current value of every attribute of every document."""
-    return documents.current_attribute_values(Vault.from_folder(spark, location))
+    return documents.current_attribute_values(Vault.of(spark, source))
 
 
-def last_activity(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def last_activity(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each document's latest save and its idle days."""
-    return documents.last_activity(Vault.from_folder(spark, location), as_of)
+    return documents.last_activity(Vault.of(spark, source), as_of)
 
 
-def folder_paths(spark: SparkSession, location: str) -> DataFrame:
+def folder_paths(spark: SparkSession, source: Source) -> DataFrame:
     """Each folder's full path."""
-    return folder_tree.folder_paths(Vault.from_folder(spark, location))
+    return folder_tree.folder_paths(Vault.of(spark, source))
 
 
-def pattern_join(spark: SparkSession, location: str) -> DataFrame:
+def pattern_join(spark: SparkSession, source: Source) -> DataFrame:
     """The files that fit the drawing pattern of any text file's name."""
-    return file_names.companion_pattern_matches(Vault.from_folder(spark, location))
+    return file_names.companion_pattern_matches(Vault.of(spark, source))
 
 
-def designation_register(spark: SparkSession, location: str) -> DataFrame:
+def designation_register(spark: SparkSession, source: Source) -> DataFrame:
     """The files of each designation, and what the set lacks."""
-    return designations.designation_register(Vault.from_folder(spark, location))
+    return designations.designation_register(Vault.of(spark, source))
 
 
-def stale_model_drawings(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def stale_model_drawings(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Designations whose 3D model is newer than all its drawings."""
-    return designations.stale_model_drawings(Vault.from_folder(spark, location), as_of)
+    return designations.stale_model_drawings(Vault.of(spark, source), as_of)
 
 
-def stale_periods(spark: SparkSession, location: str) -> DataFrame:
+def stale_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Every period in which a designation's drawings lagged behind."""
-    return designations.stale_periods(Vault.from_folder(spark, location))
+    return designations.stale_periods(Vault.of(spark, source))
 
 
-def project_sharing_groups(spark: SparkSession, location: str) -> DataFrame:
+def project_sharing_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Projects tied together by shared documents."""
-    return groups.project_sharing_groups(Vault.from_folder(spark, location))
+    return groups.project_sharing_groups(Vault.of(spark, source))
 
 
-def designer_name_groups(spark: SparkSession, location: str) -> DataFrame:
+def designer_name_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The spellings of each designer's name."""
-    return groups.designer_name_groups(Vault.from_folder(spark, location))
+    return groups.designer_name_groups(Vault.of(spark, source))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from draftwatch.models import corrections, designers, effects, forecast, unusual
 from draftwatch.plans import estimates
 from draftwatch.queries import AS_OF
-from draftwatch.vault import Vault
+from draftwatch.vault import Source, Vault
 
 # The models learn from what happened before this moment and are tried on what came after.
 TRAINING_CUTOFF = datetime(2023, 7, 1)
@@ -15,51 +15,51 @@ TRAINING_CUTOFF = datetime(2023, 7, 1)
 FORECAST_ORIGIN = date(2024, 2, 15)
 
 
-def approx_age_quantiles(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def approx_age_quantiles(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Quantiles of the waiting time per project and status."""
-    return estimates.approx_age_quantiles(Vault.from_folder(spark, location), as_of)
+    return estimates.approx_age_quantiles(Vault.of(spark, source), as_of)
 
 
-def approx_active_documents(spark: SparkSession, location: str) -> DataFrame:
+def approx_active_documents(spark: SparkSession, source: Source) -> DataFrame:
     """The different documents saved on each day and in its last 30 days."""
-    return estimates.approx_active_documents(Vault.from_folder(spark, location))
+    return estimates.approx_active_documents(Vault.of(spark, source))
 
 
-def approx_folder_contributors(spark: SparkSession, location: str) -> DataFrame:
+def approx_folder_contributors(spark: SparkSession, source: Source) -> DataFrame:
     """The different people who have worked under each folder."""
-    return estimates.approx_folder_contributors(Vault.from_folder(spark, location))
+    return estimates.approx_folder_contributors(Vault.of(spark, source))
 
 
-def approx_busiest_documents(spark: SparkSession, location: str) -> DataFrame:
+def approx_busiest_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Documents that flood the transition log."""
-    return estimates.approx_busiest_documents(Vault.from_folder(spark, location))
+    return estimates.approx_busiest_documents(Vault.of(spark, source))
 
 
-def predict_correction_days(spark: SparkSession, location: str) -> DataFrame:
+def predict_correction_days(spark: SparkSession, source: Source) -> DataFrame:
     """How many days each new correction will take."""
-    return corrections.predict_correction_days(Vault.from_folder(spark, location), TRAINING_CUTOFF)
+    return corrections.predict_correction_days(Vault.of(spark, source), TRAINING_CUTOFF)
 
 
-def predict_rework(spark: SparkSession, location: str) -> DataFrame:
+def predict_rework(spark: SparkSession, source: Source) -> DataFrame:
     """Each new document's risk of being returned within 60 days."""
-    return corrections.predict_rework(Vault.from_folder(spark, location), TRAINING_CUTOFF)
+    return corrections.predict_rework(Vault.of(spark, source), TRAINING_CUTOFF)
 
 
-def suggest_designer(spark: SparkSession, location: str) -> DataFrame:
+def suggest_designer(spark: SparkSession, source: Source) -> DataFrame:
     """A likely designer for documents that name none, and for held-out ones."""
-    return designers.suggest_designer(Vault.from_folder(spark, location), TRAINING_CUTOFF)
+    return designers.suggest_designer(Vault.of(spark, source), TRAINING_CUTOFF)
 
 
-def forecast_correction_inflow(spark: SparkSession, location: str) -> DataFrame:
+def forecast_correction_inflow(spark: SparkSession, source: Source) -> DataFrame:
     """The daily returns for correction, four weeks ahead."""
-    return forecast.forecast_correction_inflow(Vault.from_folder(spark, location), FORECAST_ORIGIN)
+    return forecast.forecast_correction_inflow(Vault.of(spark, source), FORECAST_ORIGIN)
 
 
-def correction_delay_effects(spark: SparkSession, location: str) -> DataFrame:
+def correction_delay_effects(spark: SparkSession, source: Source) -> DataFrame:
     """What status, designer and project each add to a correction's length."""
-    return effects.correction_delay_effects(Vault.from_folder(spark, location))
+    return effects.correction_delay_effects(Vault.of(spark, source))
 
 
-def unusual_histories(spark: SparkSession, location: str) -> DataFrame:
+def unusual_histories(spark: SparkSession, source: Source) -> DataFrame:
     """Documents ranked by how far their history departs from the normal."""
-    return unusual.unusual_histories(Vault.from_folder(spark, location))
+    return unusual.unusual_histories(Vault.of(spark, source))

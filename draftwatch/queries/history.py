@@ -4,57 +4,72 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftwatch.conventions import GRACE_DAYS
 from draftwatch.plans import backlog, documents, workflow
 from draftwatch.queries import AS_OF, FIRST_DAY
-from draftwatch.vault import Vault
+from draftwatch.vault import Source, Vault
 
 
-def latest_transitions(spark: SparkSession, location: str) -> DataFrame:
+def latest_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's highest-numbered transitions."""
-    return documents.latest_transitions(Vault.from_folder(spark, location))
+    return documents.latest_transitions(Vault.of(spark, source))
 
 
-def transition_delays(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def transition_delays(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """The age, delay and printed date of every transition."""
-    return documents.transition_delays(Vault.from_folder(spark, location), as_of)
+    return documents.transition_delays(Vault.of(spark, source), as_of, grace_days)
 
 
-def status_dwell_times(spark: SparkSession, location: str) -> DataFrame:
+def status_dwell_times(spark: SparkSession, source: Source) -> DataFrame:
     """How long documents stay in each status."""
-    return workflow.status_dwell_times(Vault.from_folder(spark, location))
+    return workflow.status_dwell_times(Vault.of(spark, source))
 
 
-def status_flows(spark: SparkSession, location: str) -> DataFrame:
+def status_flows(spark: SparkSession, source: Source) -> DataFrame:
     """The moves between each pair of statuses."""
-    return workflow.status_flows(Vault.from_folder(spark, location))
+    return workflow.status_flows(Vault.of(spark, source))
 
 
-def correction_episodes(spark: SparkSession, location: str) -> DataFrame:
+def correction_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Each unbroken spell that a document spent in correction."""
-    return workflow.correction_episodes(Vault.from_folder(spark, location))
+    return workflow.correction_episodes(Vault.of(spark, source))
 
 
-def correction_survival(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def correction_survival(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The chance that a correction is unfinished after a number of days."""
-    return workflow.correction_survival(Vault.from_folder(spark, location), as_of)
+    return workflow.correction_survival(Vault.of(spark, source), as_of)
 
 
-def rework_by_designer(spark: SparkSession, location: str) -> DataFrame:
+def rework_by_designer(spark: SparkSession, source: Source) -> DataFrame:
     """How often each designer's documents come back, and for how long."""
-    return workflow.rework_by_designer(Vault.from_folder(spark, location))
+    return workflow.rework_by_designer(Vault.of(spark, source))
 
 
-def status_at_revision(spark: SparkSession, location: str) -> DataFrame:
+def status_at_revision(spark: SparkSession, source: Source) -> DataFrame:
     """The status in which each save was made."""
-    return workflow.status_at_revision(Vault.from_folder(spark, location))
+    return workflow.status_at_revision(Vault.of(spark, source))
 
 
-def project_monthly_activity(spark: SparkSession, location: str) -> DataFrame:
+def project_monthly_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's saves, status changes and returns by month."""
-    return workflow.project_monthly_activity(Vault.from_folder(spark, location))
+    return workflow.project_monthly_activity(Vault.of(spark, source))
 
 
-def overdue_backlog_daily(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def overdue_backlog_daily(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """The documents in correction and overdue on every day."""
-    vault = Vault.from_folder(spark, location)
-    return backlog.overdue_backlog_daily(vault, FIRST_DAY, as_of.date())
+    vault = Vault.of(spark, source)
+    return backlog.overdue_backlog_daily(vault, FIRST_DAY, as_of.date(), grace_days)
+
+
+def workflow_routes(spark: SparkSession, source: Source) -> DataFrame:
+    """The routes that documents take through the workflow, and the time spent at each step."""
+    return workflow.workflow_routes(Vault.of(spark, source))
+
+
+def attribute_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Which value each attribute of each document had over which versions, and who changed it."""
+    return documents.attribute_history(Vault.of(spark, source))

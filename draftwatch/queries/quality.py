@@ -3,54 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from draftwatch.plans import audits, designations, file_names, folder_tree, stale
-from draftwatch.vault import Vault
+from draftwatch.vault import Source, Vault
 
 
-def file_name_checks(spark: SparkSession, location: str) -> DataFrame:
+def file_name_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Each file name tested against the exclusions and the template."""
-    return file_names.file_name_checks(Vault.from_folder(spark, location))
+    return file_names.file_name_checks(Vault.of(spark, source))
 
 
-def near_miss_names(spark: SparkSession, location: str) -> DataFrame:
+def near_miss_names(spark: SparkSession, source: Source) -> DataFrame:
     """Names that just miss the template, with their repairs."""
-    return file_names.near_miss_names(Vault.from_folder(spark, location))
+    return file_names.near_miss_names(Vault.of(spark, source))
 
 
-def duplicate_file_names(spark: SparkSession, location: str) -> DataFrame:
+def duplicate_file_names(spark: SparkSession, source: Source) -> DataFrame:
     """Live files that share a name."""
-    return file_names.duplicate_file_names(Vault.from_folder(spark, location))
+    return file_names.duplicate_file_names(Vault.of(spark, source))
 
 
-def suggest_missing_drawings(spark: SparkSession, location: str) -> DataFrame:
+def suggest_missing_drawings(spark: SparkSession, source: Source) -> DataFrame:
     """Drawings one mistyped digit away from a document that has none."""
-    return designations.suggest_missing_drawings(Vault.from_folder(spark, location))
+    return designations.suggest_missing_drawings(Vault.of(spark, source))
 
 
-def stage_limit_violations(spark: SparkSession, location: str) -> DataFrame:
+def stage_limit_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Values too long for the companion report's staging table."""
-    return stale.stage_limit_violations(Vault.from_folder(spark, location))
+    return stale.stage_limit_violations(Vault.of(spark, source))
 
 
-def orphan_references(spark: SparkSession, location: str) -> DataFrame:
+def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that rows point to but that do not exist."""
-    return audits.orphan_references(Vault.from_folder(spark, location))
+    return audits.orphan_references(Vault.of(spark, source))
 
 
-def history_anomalies(spark: SparkSession, location: str) -> DataFrame:
+def history_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Histories with repeats, ties, gaps or dates that run backwards."""
-    return audits.history_anomalies(Vault.from_folder(spark, location))
+    return audits.history_anomalies(Vault.of(spark, source))
 
 
-def status_mismatches(spark: SparkSession, location: str) -> DataFrame:
+def status_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Documents whose status is not the one their history ends in."""
-    return audits.status_mismatches(Vault.from_folder(spark, location))
+    return audits.status_mismatches(Vault.of(spark, source))
 
 
-def misplaced_projects(spark: SparkSession, location: str) -> DataFrame:
+def misplaced_projects(spark: SparkSession, source: Source) -> DataFrame:
     """Projects that are deleted or lie outside the anchor folder."""
-    return folder_tree.misplaced_projects(Vault.from_folder(spark, location))
+    return folder_tree.misplaced_projects(Vault.of(spark, source))
 
 
-def closure_defects(spark: SparkSession, location: str) -> DataFrame:
+def closure_defects(spark: SparkSession, source: Source) -> DataFrame:
     """Defects in the stored folder tree."""
-    return folder_tree.closure_defects(Vault.from_folder(spark, location))
+    return folder_tree.closure_defects(Vault.of(spark, source))

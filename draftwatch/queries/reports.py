@@ -4,90 +4,107 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftwatch.conventions import GRACE_DAYS
 from draftwatch.plans import combined, follow_ups, overdue, overdue_summaries, stale
 from draftwatch.queries import AS_OF
-from draftwatch.vault import Vault
+from draftwatch.vault import Source, Vault
 
 
-def overdue_in_status(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def overdue_in_status(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Documents that have stayed in correction beyond the grace period."""
-    return overdue.overdue_in_status(Vault.from_folder(spark, location), as_of)
+    return overdue.overdue_in_status(Vault.of(spark, source), as_of, grace_days)
 
 
 def overdue_exclusion_reasons(
-    spark: SparkSession, location: str, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
 ) -> DataFrame:
     """Why each document is or is not in the overdue report."""
-    return overdue.overdue_exclusion_reasons(Vault.from_folder(spark, location), as_of)
+    return overdue.overdue_exclusion_reasons(Vault.of(spark, source), as_of, grace_days)
 
 
-def overdue_by_project(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def overdue_by_project(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Each project's overdue backlog in age buckets."""
-    return overdue_summaries.overdue_by_project(Vault.from_folder(spark, location), as_of)
+    return overdue_summaries.overdue_by_project(Vault.of(spark, source), as_of, grace_days)
 
 
-def overdue_by_designer(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def overdue_by_designer(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Designers ranked by their overdue documents."""
-    return overdue_summaries.overdue_by_designer(Vault.from_folder(spark, location), as_of)
+    return overdue_summaries.overdue_by_designer(Vault.of(spark, source), as_of, grace_days)
 
 
 def overdue_top_per_project(
-    spark: SparkSession, location: str, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
 ) -> DataFrame:
     """The ten longest-overdue documents of every project."""
-    return overdue_summaries.overdue_top_per_project(Vault.from_folder(spark, location), as_of)
+    return overdue_summaries.overdue_top_per_project(Vault.of(spark, source), as_of, grace_days)
 
 
-def overdue_grace_sweep(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def overdue_grace_sweep(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """How the overdue report's size depends on the grace period."""
-    return overdue_summaries.overdue_grace_sweep(Vault.from_folder(spark, location), as_of)
+    return overdue_summaries.overdue_grace_sweep(Vault.of(spark, source), as_of)
 
 
-def overdue_folder_rollup(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def overdue_folder_rollup(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Live and overdue documents under every folder."""
-    return overdue_summaries.overdue_folder_rollup(Vault.from_folder(spark, location), as_of)
+    return overdue_summaries.overdue_folder_rollup(Vault.of(spark, source), as_of, grace_days)
 
 
-def stale_companions(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def stale_companions(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Text documents revised on a later day than their assembly drawings."""
-    return stale.stale_companions(Vault.from_folder(spark, location), as_of)
+    return stale.stale_companions(Vault.of(spark, source), as_of)
 
 
-def stale_exclusion_reasons(spark: SparkSession, location: str) -> DataFrame:
+def stale_exclusion_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Why each text document is or is not in the companion report."""
-    return stale.stale_exclusion_reasons(Vault.from_folder(spark, location))
+    return stale.stale_exclusion_reasons(Vault.of(spark, source))
 
 
-def companion_coverage(spark: SparkSession, location: str) -> DataFrame:
+def companion_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Per project, the documents whose drawings are missing, undated, current or behind."""
-    return stale.companion_coverage(Vault.from_folder(spark, location))
+    return stale.companion_coverage(Vault.of(spark, source))
 
 
-def drawings_to_update(spark: SparkSession, location: str) -> DataFrame:
+def drawings_to_update(spark: SparkSession, source: Source) -> DataFrame:
     """The drawings behind the companion report, with their own designers."""
-    return stale.drawings_to_update(Vault.from_folder(spark, location))
+    return stale.drawings_to_update(Vault.of(spark, source))
 
 
-def project_scorecard(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def project_scorecard(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Both reports and the size of each project in one row."""
-    return combined.project_scorecard(Vault.from_folder(spark, location), as_of)
+    return combined.project_scorecard(Vault.of(spark, source), as_of, grace_days)
 
 
-def designer_worklists(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def designer_worklists(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Both reports as one prioritised list per designer."""
-    return combined.designer_worklists(Vault.from_folder(spark, location), as_of)
+    return combined.designer_worklists(Vault.of(spark, source), as_of, grace_days)
 
 
-def untouched_corrections(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def untouched_corrections(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Overdue documents that nobody has saved since their delay began."""
-    return follow_ups.untouched_corrections(Vault.from_folder(spark, location), as_of)
+    return follow_ups.untouched_corrections(Vault.of(spark, source), as_of, grace_days)
 
 
-def understated_delays(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def understated_delays(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Documents whose delay was restarted by a move between correction statuses."""
-    return follow_ups.understated_delays(Vault.from_folder(spark, location), as_of)
+    return follow_ups.understated_delays(Vault.of(spark, source), as_of, grace_days)
 
 
-def masked_stale_documents(spark: SparkSession, location: str) -> DataFrame:
+def masked_stale_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Documents whose outdated drawings are hidden by a newer one outside their project."""
-    return follow_ups.masked_stale_documents(Vault.from_folder(spark, location))
+    return follow_ups.masked_stale_documents(Vault.of(spark, source))

@@ -16,183 +16,194 @@ from draftwatch.plans import overdue, stale
 from draftwatch.queries import AS_OF
 from draftwatch.session import new_work_folder
 from draftwatch.sources import tables
-from draftwatch.vault import Vault
+from draftwatch.vault import Source, Vault
 
 
-def filter_equals(spark: SparkSession, location: str) -> DataFrame:
+def filter_equals(spark: SparkSession, source: Source) -> DataFrame:
     """The documents that are not deleted."""
-    return Vault.from_folder(spark, location).live_documents
+    return Vault.of(spark, source).live_documents
 
 
-def filter_like(spark: SparkSession, location: str) -> DataFrame:
+def filter_like(spark: SparkSession, source: Source) -> DataFrame:
     """The text files, picked by a constant pattern."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     return filters.filter_like(vault.documents, "file_name", vault.conventions.text_files)
 
 
-def exclude_patterns(spark: SparkSession, location: str) -> DataFrame:
+def exclude_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """The documents whose names pass the overdue report's exclusions."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     patterns = vault.conventions.overdue_exclusions
     return filters.exclude_patterns(vault.documents, "file_name", patterns)
 
 
-def filter_template(spark: SparkSession, location: str) -> DataFrame:
+def filter_template(spark: SparkSession, source: Source) -> DataFrame:
     """The documents whose names fit the template of a text document."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     return vault.documents.where(names.fits_template("file_name", vault.conventions))
 
 
-def semi_join_status(spark: SparkSession, location: str) -> DataFrame:
+def semi_join_status(spark: SparkSession, source: Source) -> DataFrame:
     """The documents whose current status is an enabled correction status."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     return vault.documents.where(vault.is_correction("status_id"))
 
 
-def has_revision_by_known_user(spark: SparkSession, location: str) -> DataFrame:
+def has_revision_by_known_user(spark: SparkSession, source: Source) -> DataFrame:
     """The documents whose first version was stored by an account that still exists."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     return history.has_revision_by_known_user(vault.documents, vault.revisions, vault.users)
 
 
-def text_length(spark: SparkSession, location: str) -> DataFrame:
+def text_length(spark: SparkSession, source: Source) -> DataFrame:
     """The length of each file name without trailing spaces."""
-    documents = Vault.from_folder(spark, location).documents
+    documents = Vault.of(spark, source).documents
     return documents.select("document_id", names.text_length("file_name").alias("name_length"))
 
 
-def designation_prefix(spark: SparkSession, location: str) -> DataFrame:
+def designation_prefix(spark: SparkSession, source: Source) -> DataFrame:
     """The part of each file name in which a designation would stand."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     prefix = names.designation_prefix("file_name", vault.conventions)
     return vault.documents.select("document_id", prefix.alias("prefix"))
 
 
-def companion_pattern(spark: SparkSession, location: str) -> DataFrame:
+def companion_pattern(spark: SparkSession, source: Source) -> DataFrame:
     """The pattern that each file's drawings would have to fit."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     pattern = names.companion_pattern("file_name", vault.conventions)
     return vault.documents.select("document_id", pattern.alias("companion_pattern"))
 
 
-def level_below_anchor(spark: SparkSession, location: str) -> DataFrame:
+def level_below_anchor(spark: SparkSession, source: Source) -> DataFrame:
     """The level of the folder tree at which the projects lie, in one row."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     return hierarchy.level_below(vault.folder_closure, vault.anchor_id).toDF("project_level")
 
 
-def project_alias(spark: SparkSession, location: str) -> DataFrame:
+def project_alias(spark: SparkSession, source: Source) -> DataFrame:
     """The folders under the column names with which the reports show a project."""
-    return hierarchy.project_names(Vault.from_folder(spark, location).folders)
+    return hierarchy.project_names(Vault.of(spark, source).folders)
 
 
-def ancestor_at_level(spark: SparkSession, location: str) -> DataFrame:
+def ancestor_at_level(spark: SparkSession, source: Source) -> DataFrame:
     """Each folder's ancestors at the project level."""
-    return Vault.from_folder(spark, location).folder_projects
+    return Vault.of(spark, source).folder_projects
 
 
-def distinct_rows(spark: SparkSession, location: str) -> DataFrame:
+def distinct_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The placements of documents in folders, without repeats."""
-    return Vault.from_folder(spark, location).document_folders.distinct()
+    return Vault.of(spark, source).document_folders.distinct()
 
 
-def scalar_lookup(spark: SparkSession, location: str) -> DataFrame:
+def scalar_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Every value ever entered for the designer attribute, which is looked up by name."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     return filters.filter_equals(vault.attribute_values, attribute_id=vault.designer_attribute_id)
 
 
-def attach_attribute(spark: SparkSession, location: str) -> DataFrame:
+def attach_attribute(spark: SparkSession, source: Source) -> DataFrame:
     """The documents with their current designers."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     return vault.with_designer(vault.documents)
 
 
-def join_history(spark: SparkSession, location: str) -> DataFrame:
+def join_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each document paired with each of its transitions."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     return history.join_history(vault.documents, vault.transitions)
 
 
-def latest_per_key(spark: SparkSession, location: str) -> DataFrame:
+def latest_per_key(spark: SparkSession, source: Source) -> DataFrame:
     """The transitions with their document's highest number."""
-    transitions = Vault.from_folder(spark, location).transitions
+    transitions = Vault.of(spark, source).transitions
     return history.latest_per_key(transitions, ["document_id"], "transition_nr")
 
 
-def run_clock(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def run_clock(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The transitions dated after the run's clock, which moving the clock back does not hide."""
     clock = dates.wall_clock(dates.run_clock(spark, as_of))
-    transitions = Vault.from_folder(spark, location).transitions
+    transitions = Vault.of(spark, source).transitions
     return transitions.where(F.col("ts") > clock).withColumn("as_of", clock)
 
 
-def days_between(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def days_between(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each transition with its age in midnights."""
-    transitions = Vault.from_folder(spark, location).transitions
+    transitions = Vault.of(spark, source).transitions
     return transitions.withColumn("age", dates.days_between("ts", as_of))
 
 
-def int_arithmetic(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def int_arithmetic(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Each transition with the days by which its age exceeds the grace period."""
-    aged = days_between(spark, location, as_of)
-    return aged.withColumn("beyond_grace", F.col("age") - GRACE_DAYS)
+    aged = days_between(spark, source, as_of)
+    return aged.withColumn("beyond_grace", F.col("age") - grace_days)
 
 
-def case_delay(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def case_delay(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Each transition with the delay shown for its age."""
-    delay = dates.case_delay(F.col("age"), GRACE_DAYS)
-    return days_between(spark, location, as_of).withColumn("delay", delay)
+    delay = dates.case_delay(F.col("age"), grace_days)
+    return days_between(spark, source, as_of).withColumn("delay", delay)
 
 
-def format_report_date(spark: SparkSession, location: str) -> DataFrame:
+def format_report_date(spark: SparkSession, source: Source) -> DataFrame:
     """Each transition with its date as the overdue report prints it."""
-    transitions = Vault.from_folder(spark, location).transitions
+    transitions = Vault.of(spark, source).transitions
     return transitions.withColumn("status_date", dates.format_report_date("ts"))
 
 
-def filter_older_than(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def filter_older_than(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """The transitions older than the grace period."""
-    transitions = Vault.from_folder(spark, location).transitions
-    return filters.filter_older_than(transitions, "ts", as_of, GRACE_DAYS)
+    transitions = Vault.of(spark, source).transitions
+    return filters.filter_older_than(transitions, "ts", as_of, grace_days)
 
 
-def sort_delay_designer(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def sort_delay_designer(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """The overdue documents, with or without a project, in the overdue report's order."""
-    vault = Vault.from_folder(spark, location)
-    documents = overdue.overdue_documents(vault, as_of, GRACE_DAYS)
+    vault = Vault.of(spark, source)
+    documents = overdue.overdue_documents(vault, as_of, grace_days)
     return overdue.in_report_order(vault.with_designer(documents))
 
 
-def attach_last_activity(spark: SparkSession, location: str) -> DataFrame:
+def attach_last_activity(spark: SparkSession, source: Source) -> DataFrame:
     """The documents with the times of their latest saves."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     return history.attach_last_activity(vault.documents, vault.user_revisions)
 
 
-def stage_rows(spark: SparkSession, location: str) -> DataFrame:
+def stage_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The candidates fitted to the staging table and checked, with both times still empty."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     return stale.stage(vault, stale.candidates(vault))
 
 
-def attach_companion_latest(spark: SparkSession, location: str) -> DataFrame:
+def attach_companion_latest(spark: SparkSession, source: Source) -> DataFrame:
     """The candidates with their own latest save and that of their drawings."""
-    return stale.dated_candidates(Vault.from_folder(spark, location))
+    return stale.dated_candidates(Vault.of(spark, source))
 
 
-def filter_stale(spark: SparkSession, location: str) -> DataFrame:
+def filter_stale(spark: SparkSession, source: Source) -> DataFrame:
     """The candidates that have overtaken their drawings, with or without a project."""
-    return stale.stale_documents(Vault.from_folder(spark, location))
+    return stale.stale_documents(Vault.of(spark, source))
 
 
-def sort_delay(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def sort_delay(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The stale candidates, with or without a project, in the companion report's order."""
     delay = dates.days_between("companion_ts", as_of).alias("delay")
-    return filter_stale(spark, location).select("document_id", "file_name", delay).orderBy("delay")
+    documents = filter_stale(spark, source).select("document_id", "file_name", delay)
+    return stale.in_report_order(documents)
 
 
-def emit_report(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def emit_report(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """The overdue report after it has been stored and read back."""
-    report = overdue.overdue_in_status(Vault.from_folder(spark, location), as_of)
+    report = overdue.overdue_in_status(Vault.of(spark, source), as_of, grace_days)
     return tables.emit_report(report, new_work_folder(spark, "overdue"))

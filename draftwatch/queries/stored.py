@@ -5,58 +5,73 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftwatch.conventions import GRACE_DAYS
 from draftwatch.functions.dates import wall_clock
-from draftwatch.jobs import backfill, derived_tables, latest_transitions, publish, register, staging
+from draftwatch.jobs import (
+    backfill,
+    delivery,
+    derived_tables,
+    latest_transitions,
+    publish,
+    register,
+    repair,
+    retention,
+    staging,
+)
 from draftwatch.plans import backlog
 from draftwatch.queries import AS_OF, FIRST_DAY
 from draftwatch.session import new_work_folder
-from draftwatch.vault import Vault
+from draftwatch.vault import Source, Vault
 
 
-def publish_reports(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def publish_reports(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Both reports, published on one reading of the clock."""
     output = new_work_folder(spark, "reports")
-    return publish.publish_reports(Vault.from_folder(spark, location), output, as_of)
+    return publish.publish_reports(Vault.of(spark, source), output, as_of, grace_days)
 
 
-def stage_companion_candidates(spark: SparkSession, location: str) -> DataFrame:
+def stage_companion_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """The companion report's staging table, without the drawings' dates."""
     path = new_work_folder(spark, "staging")
-    return staging.stage_companion_candidates(Vault.from_folder(spark, location), path)
+    return staging.stage_companion_candidates(Vault.of(spark, source), path)
 
 
-def update_companion_dates(spark: SparkSession, location: str) -> DataFrame:
+def update_companion_dates(spark: SparkSession, source: Source) -> DataFrame:
     """The staging table after its update with the drawings' dates."""
-    vault = Vault.from_folder(spark, location)
+    vault = Vault.of(spark, source)
     path = new_work_folder(spark, "staging")
     staging.stage_companion_candidates(vault, path)
     return staging.update_companion_dates(vault, path)
 
 
-def status_intervals(spark: SparkSession, location: str) -> DataFrame:
+def status_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """The status history, with a start and an end for each stay."""
     path = new_work_folder(spark, "status-history")
-    return derived_tables.store_status_history(Vault.from_folder(spark, location), path)
+    return derived_tables.store_status_history(Vault.of(spark, source), path)
 
 
-def closure_repair(spark: SparkSession, location: str) -> DataFrame:
+def closure_repair(spark: SparkSession, source: Source) -> DataFrame:
     """The folder closure completed with every pair that it implies, as a new table."""
     path = new_work_folder(spark, "closure")
-    return derived_tables.store_repaired_closure(Vault.from_folder(spark, location), path)
+    return derived_tables.store_repaired_closure(Vault.of(spark, source), path)
 
 
-def overdue_backfill(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def overdue_backfill(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """The overdue list of every past month end."""
     path = new_work_folder(spark, "snapshots")
     dates = backlog.month_ends(FIRST_DAY, as_of.date())
-    return backfill.overdue_backfill(Vault.from_folder(spark, location), path, dates)
+    return backfill.overdue_backfill(Vault.of(spark, source), path, dates, grace_days)
 
 
 def merge_latest_transitions(
-    spark: SparkSession, location: str, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The latest transitions after merging earlier years' rows, this year's and undated ones."""
-    log = Vault.from_folder(spark, location).transitions
+    log = Vault.of(spark, source).transitions
     this_year = F.col("ts") >= wall_clock(datetime(as_of.year, 1, 1))
     batches = [log.where(~this_year), log.where(this_year), log.where(F.isnull("ts"))]
     path = new_work_folder(spark, "latest-transitions")
@@ -64,9 +79,30 @@ def merge_latest_transitions(
 
 
 def merge_overdue_register(
-    spark: SparkSession, location: str, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
 ) -> DataFrame:
     """The register of overdue cases after the last three weekly runs."""
     path = new_work_folder(spark, "register")
     run_dates = [as_of.date() - timedelta(weeks=weeks) for weeks in (2, 1, 0)]
-    return register.merge_overdue_register(Vault.from_folder(spark, location), path, run_dates)
+    return register.merge_overdue_register(Vault.of(spark, source), path, run_dates, grace_days)
+
+
+def deliver_project_reports(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
+    """Each project's findings of both reports, read back from its own CSV file."""
+    output = new_work_folder(spark, "deliveries")
+    return delivery.deliver_project_reports(Vault.of(spark, source), output, as_of, grace_days)
+
+
+def repair_vault(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+    """The findings that change once mistyped names and the folder tree are repaired."""
+    return repair.repair_vault(Vault.of(spark, source), new_work_folder(spark, "repaired"), as_of)
+
+
+def archive_vault_history(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
+) -> DataFrame:
+    """How the history tables divide into a working set and an archive of earlier years."""
+    output, cutoff = new_work_folder(spark, "history"), datetime(as_of.year, 1, 1)
+    return retention.archive_vault_history(Vault.of(spark, source), output, cutoff, as_of)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftwatch.conventions import GRACE_DAYS
 from draftwatch.queries import AS_OF
 from draftwatch.session import new_work_folder
 from draftwatch.streaming.archive import TransitionArchive
@@ -12,41 +13,44 @@ from draftwatch.streaming.job import Feed
 from draftwatch.streaming.responses import CorrectionResponses
 from draftwatch.streaming.sessions import RevisionSessions
 from draftwatch.streaming.watches import OverdueWatch, StaleWatch
+from draftwatch.vault import Source
 
 
-def stream_transition_archive(spark: SparkSession, location: str) -> DataFrame:
+def stream_transition_archive(spark: SparkSession, source: Source) -> DataFrame:
     """The archived and the quarantined transitions, counted by month."""
     folder = new_work_folder(spark, "archive")
-    return TransitionArchive(Feed(spark, location), folder).catch_up()
+    return TransitionArchive(Feed(spark, source), folder).catch_up()
 
 
-def stream_overdue_watch(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_overdue_watch(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """The overdue report, kept current as transitions arrive."""
     folder = new_work_folder(spark, "overdue-watch")
-    return OverdueWatch(Feed(spark, location), folder, as_of).catch_up()
+    return OverdueWatch(Feed(spark, source), folder, as_of, grace_days).catch_up()
 
 
 def stream_stale_companions(
-    spark: SparkSession, location: str, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The companion report, kept current as saves arrive."""
     folder = new_work_folder(spark, "stale-watch")
-    return StaleWatch(Feed(spark, location), folder, as_of).catch_up()
+    return StaleWatch(Feed(spark, source), folder, as_of).catch_up()
 
 
-def stream_daily_corrections(spark: SparkSession, location: str) -> DataFrame:
+def stream_daily_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """The returns for correction per project and day."""
     folder = new_work_folder(spark, "daily-corrections")
-    return DailyCorrections(Feed(spark, location), folder).catch_up()
+    return DailyCorrections(Feed(spark, source), folder).catch_up()
 
 
-def stream_revision_sessions(spark: SparkSession, location: str) -> DataFrame:
+def stream_revision_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's saves grouped into working sessions."""
     folder = new_work_folder(spark, "sessions")
-    return RevisionSessions(Feed(spark, location), folder).catch_up()
+    return RevisionSessions(Feed(spark, source), folder).catch_up()
 
 
-def stream_correction_response(spark: SparkSession, location: str) -> DataFrame:
+def stream_correction_response(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each return for correction was followed by a save within a week."""
     folder = new_work_folder(spark, "responses")
-    return CorrectionResponses(Feed(spark, location), folder).catch_up()
+    return CorrectionResponses(Feed(spark, source), folder).catch_up()

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from draftwatch.sources.schemas import SCHEMAS
 
@@ -25,14 +24,10 @@ DATABASE_NAMES = {
 def read_renamed(read: Callable[[str], DataFrame], table: str) -> DataFrame:
     """Read a table under its name in the database and give its columns their declared names.
 
-    Two things have no fixed name there and are expected under the declared one, for example from
-    a view: the table ``attribute_values`` and the transitions' column ``to_status_id``. The two
-    reports do not need that column, so it may be absent; it is then null, and the analyses of
-    the status history find no corrections.
+    Two things have no fixed name there and are expected under the declared one, as a view could
+    supply them: the table ``attribute_values`` and the transitions' column ``to_status_id``. The
+    two reports do not need that column; without it, whatever does raises ``SchemaError``.
     """
     stored_name, stored_columns = DATABASE_NAMES.get(table, (table, ()))
     declared_names = dict(zip(stored_columns, SCHEMAS[table], strict=False))
-    rows = read(stored_name).withColumnsRenamed(declared_names)
-    if table == "transitions" and "to_status_id" not in map(str.lower, rows.columns):
-        return rows.withColumn("to_status_id", F.lit(None))
-    return rows
+    return read(stored_name).withColumnsRenamed(declared_names)

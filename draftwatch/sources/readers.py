@@ -1,35 +1,132 @@
-"""Batch and streaming reads of a folder that holds one ``<table>.parquet`` per table."""
+"""Batch and streaming reads of a vault's Parquet files, which notice a file that lacks a column.
+
+Spark takes a table's schema from one file and fills what another lacks with nulls. Given a default
+for the column it fills in that instead, and so the executors can tell such a file by a marker value.
+"""
+
+import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from draftwatch.errors import SchemaError
-from draftwatch.sources.schemas import SCHEMAS, conform, ddl
+from draftwatch.sources.schemas import MISSING_FROM, SCHEMAS, conform, ddl
 
 # By default a stream would skip a new file that was last changed a week before the others.
 MAX_FILE_AGE = "36500d"
 
+# For each stored type a value so far out that a file's statistics nearly always rule it out.
+MARKERS = {
+    "boolean": "TRUE",
+    "tinyint": "-127Y",
+    "smallint": "-32749S",
+    "int": "-2147483629",
+    "bigint": "-9223372036854775783L",
+    "string": "'\U0010ffff'",
+    "date": "DATE '9999-12-29'",
+    "timestamp": "TIMESTAMP_LTZ '9999-12-29 01:02:03.000007Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-29 01:02:03.000007'",
+}
+_LACKING = re.compile(r"table \w+ has no column \w+ in [\w+]+:/\S+")
+
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """A table as it is stored, in one file or a folder of files. An empty folder has no rows."""
-    path = f"{location}/{table}.parquet"
+    """The table stored as ``<location>/<table>.parquet``, in one file or a folder of files."""
+    return read_files(spark, f"{location}/{table}.parquet", table)
+
+
+def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Rows of a table as they are stored, ready for ``conform``. An empty folder has none."""
     try:
-        return spark.read.parquet(path)
+        return _note_missing_columns(spark.read.parquet(path), path, table)
     except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" and table in SCHEMAS:
             return spark.read.schema(ddl(SCHEMAS[table])).parquet(path)
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise SchemaError(f"table {table} is missing from {location}") from error
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise SchemaError(f"table {table} is missing at {path}") from error
         raise
 
 
+def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A table or view of Spark's catalog. The files of a Parquet table are checked as well."""
+    name = f"{database}.{table}"
+    if not spark.catalog.tableExists(name):
+        raise SchemaError(f"table {table} is missing from {database}")
+    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name})
+    facts = {row.col_name: row.data_type for row in description.toLocalIterator()}
+    if facts.get("Provider", "").lower() != "parquet":
+        return spark.table(name)
+    return _note_missing_columns(spark.table(name), facts["Location"], table)
+
+
 def stream_table(
     spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table's present and future files as a stream with the table's declared schema."""
-    stored_schema = read_table(spark, location, table).schema
-    reader = spark.readStream.schema(stored_schema).option("maxFileAge", MAX_FILE_AGE)
+    """A table's present and future files as a stream with the table's declared schema.
+
+    A present file that lacks a column raises ``SchemaError``. One that arrives later fails its
+    batch, with a message that ``schema_error_in`` recognises; so would a marker value in the data.
+    """
+    present = read_table(spark, location, table)
+    conform(present, table)
+    fields = _checked_fields(present, table)
+    reader = spark.readStream.schema(_with_markers(fields)).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a glob may also match a single file.
-    return conform(reader.parquet(f"{location}/{{{table}.parquet}}"), table)
+    rows = reader.parquet(f"{location}/{{{table}.parquet}}")
+    lacking = F.coalesce(*map(_name_if_marked, fields))
+    message = F.format_string(f"table {table} has no column %s in %s", lacking, "_metadata.file_path")
+    checked = rows.where(F.isnull(F.when(lacking.isNotNull(), F.raise_error(message))))
+    plain = (F.col(field.name).alias(field.name, metadata={"checked": True}) for field in fields)
+    return conform(checked.select(*plain), table)
+
+
+def schema_error_in(failure: Exception) -> SchemaError | None:
+    """The missing column that made a stream fail, if that was the cause."""
+    found = _LACKING.search(str(failure))
+    return found and SchemaError(found[0])
+
+
+def _note_missing_columns(rows: DataFrame, path: str, table: str) -> DataFrame:
+    """Note on each column that some file lacks which file that is. Mostly only footers are read."""
+    fields = _checked_fields(rows, table)
+    if not fields or len(rows._jdf.inputFiles()) < 2:
+        return rows
+    marked = [_name_if_marked(field) for field in fields]
+    any_marked = " OR ".join(f"`{field.name}` = {_marker(field)}" for field in fields)
+
+    def files_with_markers(schema: StructType) -> DataFrame:
+        found = rows.sparkSession.read.schema(schema).parquet(path).where(any_marked)
+        return found.select(F.explode(F.array(*marked)).alias("name"), "_metadata.file_path").dropna()
+
+    # A file that really holds a marker value shows it without the defaults too.
+    lacking = files_with_markers(_with_markers(fields)).subtract(files_with_markers(StructType(fields)))
+    for name, file in lacking.groupBy("name").agg(F.min("file_path")).take(len(fields)):
+        rows = rows.withMetadata(name, {MISSING_FROM: file})
+    return rows
+
+
+def _checked_fields(rows: DataFrame, table: str) -> list[StructField]:
+    """The declared columns, or all of a table that goes by another name, if their type is usable."""
+    return [
+        StructField(field.name, field.dataType)
+        for field in rows.schema
+        if _marker(field) and (table not in SCHEMAS or field.name.lower() in SCHEMAS[table])
+    ]
+
+
+def _with_markers(fields: list[StructField]) -> StructType:
+    return StructType(
+        [StructField(each.name, each.dataType, True, {"EXISTS_DEFAULT": _marker(each)}) for each in fields]
+    )
+
+
+def _name_if_marked(field: StructField) -> Column:
+    return F.when(F.expr(f"`{field.name}` = {_marker(field)}"), field.name)
+
+
+def _marker(field: StructField) -> str | None:
+    return MARKERS.get(field.dataType.simpleString())

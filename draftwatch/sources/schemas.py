@@ -1,6 +1,6 @@
 """The declared schemas of the vault's tables, and the check of a table against them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,9 @@ SCHEMAS: dict[str, Schema] = {
     },
 }
 
+# The key under which a reader notes, in a column's metadata, a file that lacks the column.
+MISSING_FROM = "missing_from"
+
 # The stored types from which each declared type can be had.
 _USABLE_TYPES = {
     "bigint": (T.NullType, T.IntegralType),
@@ -59,22 +62,24 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The table's declared columns in their declared types. No row is filtered or repaired.
+def conform(rows: DataFrame, table: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The table's declared columns, or the given ones of them, in their declared types.
 
-    Raises ``SchemaError`` for a missing column or an unusable type, which a plain read would
-    turn into nulls and thereby into an empty report.
+    No row is filtered or repaired. Raises ``SchemaError`` for an unusable type or for a column
+    that is missing, if only from one file, which a plain read would turn into nulls.
     """
-    declared = SCHEMAS[table]
-    if rows.dtypes == list(declared.items()):
-        return rows
+    declared = {name: SCHEMAS[table][name] for name in columns or SCHEMAS[table]}
     stored = {field.name.lower(): field for field in rows.schema}
     for name, kind in declared.items():
         if name not in stored:
             raise SchemaError(f"table {table} has no column {name}")
+        if file := stored[name].metadata.get(MISSING_FROM):
+            raise SchemaError(f"table {table} has no column {name} in {file}")
         if not isinstance(stored[name].dataType, _USABLE_TYPES[kind]):
             found = stored[name].dataType.simpleString()
             raise SchemaError(f"column {name} of table {table} is {found}, not {kind}")
+    if rows.dtypes == list(declared.items()):
+        return rows
     converted = (_convert(table, stored[name], kind).alias(name) for name, kind in declared.items())
     return rows.select(*converted)
 

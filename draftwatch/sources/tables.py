@@ -1,16 +1,25 @@
 """Parquet tables that jobs replace, extend or update. Readers see only finished writes."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import reduce
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftwatch.operators.history import latest_per_key
+from draftwatch.operators.joins import skew_join
+from draftwatch.operators.lookups import few_values, may_occur_in
 from draftwatch.sources.schemas import Schema, ddl, empty_frame
 from draftwatch.sources.versions import Version, VersionedFolder
 
+# The folders into which a keyed table is divided. Tables that exist depend on this number.
+BUCKETS = 16
+# The most layers of one size that are left unmerged.
+LAYERS = 8
+
 
 class SnapshotTable:
     """A table that each run replaces whole."""
@@ -20,8 +29,8 @@ class SnapshotTable:
         self._folder = VersionedFolder(spark, path)
 
     def replace(self, rows: DataFrame) -> None:
-        with self._folder.new_version(full=True, schema=dict(rows.dtypes)) as path:
-            rows.write.parquet(path)
+        with self._folder.new_version(schema=dict(rows.dtypes)) as path:
+            rows.write.parquet(path, mode="append")
 
     def read(self) -> DataFrame:
         version = self._folder.current()
@@ -46,7 +55,7 @@ class DatedTable:
     def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> None:
         with self._folder.new_version(dates=[day.isoformat() for day in dates]) as path:
             by_date = rows.hint("rebalance", self._date_column)
-            by_date.write.partitionBy(self._date_column).parquet(path)
+            by_date.write.partitionBy(self._date_column).parquet(path, mode="append")
 
     def read(self) -> DataFrame:
         parts = [empty_frame(self._spark, self._schema)]
@@ -63,37 +72,112 @@ class DatedTable:
         return {date.fromisoformat(day) for day in version.note["dates"]}
 
 
-class AppendTable:
-    """A table that grows by numbered batches, each stored once however often it is offered."""
+class Layer(NamedTuple):
+    """A version that a table is made of, and how often its rows have been merged."""
+
+    name: str
+    merges: int
+
+
+class LayeredTable(ABC):
+    """A table to which each run adds a layer, divided by one column and sorted by another.
+
+    The newest commit note lists the layers in force, so a reader opens no other. Once more than
+    ``compact_after`` layers have been merged equally often, they are merged into one. So both the
+    layers and the times that a row is rewritten grow only with the logarithm of the runs.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, stored: Schema, order: Sequence[str], compact_after: int
     ):
         self._spark = spark
-        self._folder = VersionedFolder(spark, path, prefix="load=")
-        self._schema = schema
-        self._partition_by = list(partition_by)
+        self._folder = VersionedFolder(spark, path)
+        self._stored = stored
+        self._order = order
+        self._compact_after = compact_after
+
+    def exists(self) -> bool:
+        return bool(self._layers())
+
+    def has_reached(self, position: int) -> bool:
+        """Whether a write with this ``position`` or a later one was committed."""
+        return self._folder.has_reached(position)
+
+    @abstractmethod
+    def _merged(self, layers: list[Layer]) -> DataFrame:
+        """The rows of one layer that can stand for these, which are given oldest first."""
+
+    def _add(self, rows: DataFrame, position: int | None) -> None:
+        self._write(rows, self._layers(), position)
+        while True:
+            layers = self._layers()
+            alike = [layer for layer in layers if layer.merges == layers[-1].merges]
+            if len(alike) <= self._compact_after:
+                return
+            self._write(self._merged(alike), layers[: -len(alike)], position, alike[0].merges + 1)
+
+    def _write(
+        self, rows: DataFrame, below: list[Layer], position: int | None, merges: int = 0
+    ) -> None:
+        part = self._order[0]
+        with self._folder.new_version(position=position, below=below, merges=merges) as path:
+            arranged = rows.hint("rebalance", part).sortWithinPartitions(*self._order)
+            arranged.write.partitionBy(part).parquet(path, mode="append")
+
+    def _layers(self) -> list[Layer]:
+        newest = next(self._folder.newest_first(), None)
+        return _layers_of(newest) if newest else []
+
+    def _scan(self, layer: Layer) -> DataFrame:
+        return self._spark.read.schema(ddl(self._stored)).parquet(f"{self._folder.path}/{layer.name}")
+
+
+class AppendTable(LayeredTable):
+    """A table that grows by numbered batches, each stored once however often it is offered.
+
+    It is divided by the column ``part``, and sorted by its first column within each file.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, part: str, compact_after: int = LAYERS
+    ):
+        super().__init__(spark, path, schema, [part, next(iter(schema))], compact_after)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        if self._folder.has_reached(batch_id):
-            return
-        with self._folder.new_version(position=batch_id) as path:
-            even = rows.select(*self._schema).hint("rebalance", *self._partition_by)
-            even.write.partitionBy(self._partition_by).parquet(path)
+        if not self.has_reached(batch_id):
+            self._add(rows.select(*self._stored), batch_id)
 
     def read(self) -> DataFrame:
-        paths = [version.path for version in self._folder.newest_first()]
-        if not paths:
-            return empty_frame(self._spark, self._schema)
-        reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*self._schema)
+        return self._merged(self._layers())
+
+    def rows_like(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that equal one of ``rows`` in all of its columns, nulls included.
+
+        Only the parts that these touch are read, and for few of them the table is not shuffled.
+        """
+        stored = self.read()
+        if self.exists():
+            for column in set(self._order) & set(rows.columns):
+                stored = stored.where(may_occur_in(rows, column))
+        values = F.struct(*rows.columns).alias("_values")
+        wanted = rows.select(values).distinct()
+        return skew_join(stored.select("*", values), wanted, "_values", "left_semi").drop("_values")
 
+    def new_among(self, rows: DataFrame) -> DataFrame:
+        """The distinct ones of ``rows`` that are not stored yet."""
+        distinct = rows.distinct()
+        return distinct.subtract(self.rows_like(rows).select(rows.columns)) if self.exists() else distinct
 
-class KeyedTable:
+    def _merged(self, layers: list[Layer]) -> DataFrame:
+        nothing = empty_frame(self._spark, self._stored)
+        return reduce(DataFrame.unionByName, map(self._scan, layers), nothing)
+
+
+class KeyedTable(LayeredTable):
     """A table in which a run replaces the rows of some keys; a key may have several rows.
 
-    An upsert writes only what changed. Reading lays the change sets over the last full copy, and
-    after ``compact_after`` of them a new full copy is written. Key columns must not be null.
+    An upsert writes only what changed, and the newest layer that mentions a key decides its rows.
+    Key columns must not be null. The first must be an integer, and chooses the row's bucket.
     """
 
     def __init__(
@@ -102,68 +186,61 @@ class KeyedTable:
         path: str,
         schema: Schema,
         keys: Sequence[str],
-        compact_after: int = 32,
+        compact_after: int = LAYERS,
     ):
-        self._spark = spark
-        self._folder = VersionedFolder(spark, path)
+        stored = {**schema, "cleared": "boolean", "bucket": "int"}
+        super().__init__(spark, path, stored, ["bucket", *keys], compact_after)
         self._schema = schema
         self._keys = list(keys)
-        self._compact_after = compact_after
-
-    def exists(self) -> bool:
-        return any(self._folder.newest_first())
-
-    def has_reached(self, position: int) -> bool:
-        """Whether a write with this ``position`` or a later one was committed."""
-        return self._folder.has_reached(position)
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
-        with self._folder.new_version(full=True, position=position) as path:
-            self._typed(rows).write.parquet(path)
+        self._write(self._in_buckets(self._typed(rows)), [], position)
 
     def upsert(
         self, rows: DataFrame, cleared: DataFrame | None = None, position: int | None = None
     ) -> None:
         """Make ``rows`` the only rows of their keys, and empty the other keys in ``cleared``."""
-        change_nr = len(self._live_versions())
-        if change_nr == 0:
-            self.replace(rows, position)
-            return
-        changes = self._typed(rows).withColumn("_present", F.lit(True))
-        if cleared is not None:
-            markers = cleared.select(*self._keys, F.lit(False).alias("_present"))
+        changes = self._typed(rows)
+        if cleared is not None and self.exists():
+            markers = cleared.select(*self._keys, F.lit(True).alias("cleared"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        with self._folder.new_version(full=False, position=position) as path:
-            changes.withColumn("_change_nr", F.lit(change_nr)).write.parquet(path)
-        if change_nr >= self._compact_after:
-            self.replace(self.read(), position)
+        self._add(self._in_buckets(changes), position)
 
     def read(self) -> DataFrame:
-        versions = self._live_versions()
-        if not versions:
-            return empty_frame(self._spark, self._schema)
-        *change_sets, full_copy = versions
-        rows = self._spark.read.schema(ddl(self._schema)).parquet(full_copy.path)
-        if not change_sets:
-            return rows
-        schema = ddl({**self._schema, "_present": "boolean", "_change_nr": "int"})
-        changes = self._spark.read.schema(schema).parquet(*(each.path for each in change_sets))
-        newest = latest_per_key(changes, self._keys, "_change_nr").where("_present")
-        unchanged = rows.join(changes, self._keys, "left_anti")
-        return self._typed(unchanged).union(self._typed(newest))
+        return self._current(F.lit(True))
 
     def rows_for(self, keyed: DataFrame) -> DataFrame:
-        """The stored rows of the keys in ``keyed``. For a small one the table is not shuffled."""
-        return self.read().join(keyed.select(self._keys).distinct(), self._keys, "left_semi")
+        """The stored rows that agree with a row of ``keyed`` in the leading key columns it has.
+
+        For a small one, only its buckets are read and the table is not shuffled.
+        """
+        if not self.exists():
+            return self.read()
+        keys = list(takewhile(keyed.columns.__contains__, self._keys))
+        touched = F.lit(True)
+        if (values := few_values(keyed.select(keys[0]).distinct())) is not None:
+            buckets = sorted({value % BUCKETS for value in values})
+            touched = F.col("bucket").isin(buckets) & F.col(keys[0]).isin(values)
+        found = skew_join(self._current(touched), keyed.select(keys).distinct(), keys, "left_semi")
+        return found.select(*self._schema)
+
+    def _current(self, touched: Column) -> DataFrame:
+        if not (layers := self._layers()):
+            return empty_frame(self._spark, self._schema)
+        return self._merged(layers, touched).where(F.isnull("cleared")).select(*self._schema)
 
-    def _live_versions(self) -> list[Version]:
-        """The change sets, newest first, and lastly the full copy that they apply to."""
-        versions = []
-        for version in self._folder.newest_first():
-            versions.append(version)
-            if version.note["full"]:
-                break
-        return versions
+    def _merged(self, layers: list[Layer], touched: Column | str = "true") -> DataFrame:
+        oldest, *later = (self._scan(layer).where(touched) for layer in layers)
+        if not later:
+            return oldest
+        numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(later))
+        changes = reduce(DataFrame.union, numbered)
+        newest = changes.groupBy(*self._keys).agg(F.max("_layer").alias("_layer"))
+        changed = skew_join(changes, newest, newest.columns, "left_semi").drop("_layer")
+        return skew_join(oldest, newest, self._keys, "left_anti").unionByName(changed)
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(self._keys[0], F.lit(BUCKETS)))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(name).cast(kind) for name, kind in self._schema.items()))
@@ -171,13 +248,14 @@ class KeyedTable:
 
 def superseded_versions(spark: SparkSession, path: str) -> Iterator[str]:
     """The folders under a stored table that no new read needs, for a retention job to remove."""
-    replaced_whole = False
+    needed: set[str] | None = None
     replaced_dates: set[str] = set()
     for version in VersionedFolder(spark, path).newest_first():
         dates = set(version.note.get("dates", ()))
-        if replaced_whole or (dates and dates <= replaced_dates):
+        if needed is None and not dates:
+            needed = {layer.name for layer in _layers_of(version)}
+        if dates <= replaced_dates if dates else version.name not in needed:
             yield version.path
-        replaced_whole |= version.note.get("full", False)
         replaced_dates |= dates
 
 
@@ -188,3 +266,9 @@ def emit_report(report: DataFrame, path: str | None = None) -> DataFrame:
     table = SnapshotTable(report.sparkSession, path)
     table.replace(report)
     return table.read()
+
+
+def _layers_of(version: Version) -> list[Layer]:
+    """A version and those that it was laid over, oldest first."""
+    below = [Layer(*layer) for layer in version.note.get("below", ())]
+    return [*below, Layer(version.name, version.note.get("merges", 0))]

@@ -1,17 +1,16 @@
 """All-or-nothing writes to any file system that Spark can reach.
 
-Overwriting a folder destroys the old result before the new one exists. Here each write goes to
-a hidden folder, takes the next version number when it is complete, and counts once its commit
-note is in place. Nothing that an earlier run wrote is changed or removed::
+Overwriting a folder destroys the old result before the new one exists. Here each write goes to a
+folder with the next version number, and counts once its commit note is in place. Only that small
+note is renamed, never the data, and nothing that an earlier run wrote is changed or removed::
 
     <path>/v000001/_commit.json
     <path>/v000002/_commit.json     the current version
-    <path>/_pending-<id>/           a write in progress, or what a stopped run left
+    <path>/v000003/                 a write in progress, or what a stopped run left
 """
 
 import json
 import logging
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +23,7 @@ from draftwatch.sources.files import Files
 logger = logging.getLogger(__name__)
 
 COMMIT_NOTE = "_commit.json"
+PREFIX = "v"
 
 
 @dataclass(frozen=True)
@@ -33,13 +33,16 @@ class Version:
     path: str
     note: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class VersionedFolder:
     """The versions under one path. There may be many readers, but one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, prefix: str = "v"):
+    def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._prefix = prefix
         self._files = Files(spark, self.path)
 
     def newest_first(self) -> Iterator[Version]:
@@ -64,20 +67,18 @@ class VersionedFolder:
 
     @contextmanager
     def new_version(self, **note: Any) -> Iterator[str]:
-        """Give a folder to write to, and commit it if the block ends without an error."""
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        yield pending
+        """Give a new folder to add files to, and commit it if the block ends without an error."""
         path = self._version_path(max(self._numbers(), default=0) + 1)
-        self._files.write(f"{pending}/{COMMIT_NOTE}.draft", json.dumps(note))
-        self._files.rename(pending, path)
-        # Object stores rename a folder file by file, so the note takes its name last.
+        # The draft claims the number: a second writer that chose the same one fails here.
+        self._files.write(f"{path}/{COMMIT_NOTE}.draft", json.dumps(note))
+        yield path
         self._files.rename(f"{path}/{COMMIT_NOTE}.draft", f"{path}/{COMMIT_NOTE}")
         logger.info("wrote %s", path)
 
     def _numbers(self) -> list[int]:
-        names = (name for name in self._files.names_in(self.path) if name.startswith(self._prefix))
-        numbers = (name.removeprefix(self._prefix) for name in names)
+        names = (name for name in self._files.names_in(self.path) if name.startswith(PREFIX))
+        numbers = (name.removeprefix(PREFIX) for name in names)
         return [int(number) for number in numbers if number.isdecimal()]
 
     def _version_path(self, number: int) -> str:
-        return f"{self.path}/{self._prefix}{number:06d}"
+        return f"{self.path}/{PREFIX}{number:06d}"

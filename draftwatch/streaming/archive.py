@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftwatch.functions.dates import month_of
 from draftwatch.operators.joins import skew_join
 from draftwatch.sources.schemas import SCHEMAS
-from draftwatch.sources.tables import AppendTable
-from draftwatch.streaming.job import Feed, StreamJob, cached, first_arrivals
+from draftwatch.streaming.job import Feed, StreamJob, cached, rows_matching, with_month
 
-ARCHIVE_SCHEMA = {**SCHEMAS["transitions"], "month_start": "date"}
-QUARANTINE_SCHEMA = {**ARCHIVE_SCHEMA, "outcome": "string"}
+QUARANTINE_SCHEMA = {**SCHEMAS["transitions"], "outcome": "string"}
 ACCEPTED = "accepted"
 
 
@@ -19,29 +16,26 @@ class TransitionArchive(StreamJob):
 
     def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
-        self.archive = AppendTable(self.spark, f"{folder}/archive", ARCHIVE_SCHEMA, ["month_start"])
-        self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        self.archive = self._table_by_month("archive", SCHEMAS["transitions"])
+        self.quarantine = self._table_by_month("quarantine", QUARANTINE_SCHEMA)
 
     def changes(self) -> DataFrame:
-        return first_arrivals(self.feed.stream("transitions"))
+        return with_month(self.feed.stream("transitions"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("document_id").distinct()
-        # An anti join cannot broadcast its left side, so the documents are narrowed down first.
-        known = self.vault.documents.join(arrived, "document_id", "left_semi")
-        unknown_ids = arrived.join(known, "document_id", "left_anti")
+        known = rows_matching(self.vault.table("vault_documents", "document_id"), batch, "document_id")
         outcome = (
             F.when(F.isnull("transition_nr"), "null_number")
             .when(F.isnull("ts"), "null_ts")
-            .when(F.col("unknown"), "unknown_document")
+            .when(F.isnull("known"), "unknown_document")
             .otherwise(ACCEPTED)
         )
-        with cached(unknown_ids.withColumn("unknown", F.lit(True))) as unknown:
-            checked = skew_join(batch, unknown, "document_id", "left").withColumns(
-                {"outcome": outcome, "month_start": month_of("ts")}
-            )
-            self.archive.append(checked.where(F.col("outcome") == ACCEPTED), batch_id)
-            self.quarantine.append(checked.where(F.col("outcome") != ACCEPTED), batch_id)
+        with cached(self.archive.new_among(batch)) as unarchived:
+            new = self.quarantine.new_among(unarchived)
+            flagged = skew_join(new, known.withColumn("known", F.lit(True)), "document_id", "left")
+            with cached(flagged.withColumn("outcome", outcome)) as checked:
+                self.archive.append(checked.where(F.col("outcome") == ACCEPTED), batch_id)
+                self.quarantine.append(checked.where(F.col("outcome") != ACCEPTED), batch_id)
 
     def result(self) -> DataFrame:
         """The stored rows and their documents, counted by outcome and month."""

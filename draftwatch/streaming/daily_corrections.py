@@ -8,8 +8,9 @@ from draftwatch.operators.joins import salted_join
 from draftwatch.operators.lookups import crowded_keys
 from draftwatch.plans.workflow import correction_entries
 from draftwatch.session import materialize
+from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.sources.tables import KeyedTable
-from draftwatch.streaming.job import Feed, StreamJob, cached, first_arrivals
+from draftwatch.streaming.job import MONTH, Feed, StreamJob, cached, rows_matching, with_month
 
 COUNTS_SCHEMA = {
     "project_id": "bigint",
@@ -28,42 +29,43 @@ class DailyCorrections(StreamJob):
     def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
         self._counts = KeyedTable(self.spark, f"{folder}/counts", COUNTS_SCHEMA, COUNTS_KEY)
+        self._entries = self._table_by_month("entries", SCHEMAS["transitions"])
         documents = self.vault.documents.select("document_id")
-        self._projects = materialize(self.vault.with_projects(documents))
+        projects = self.vault.with_projects(documents)
+        self._projects = materialize(projects.sortWithinPartitions("document_id"))
         self._widely_shared = crowded_keys(self._projects, "document_id", MANY_PROJECTS)
 
     def changes(self) -> DataFrame:
-        """Increments: one for each new entry, and one for a document's first entry of a day.
-
-        An entry states both facts, the second as a row without the entry's details.
-        """
-        entries = correction_entries(self.vault, self.feed.stream("transitions"))
-        entry_and_day = F.array(F.struct("ts", "transition_nr", "to_status_id"), F.lit(None))
-        facts = entries.select(
-            "document_id", day_of("ts").alias("entry_date"), F.explode(entry_and_day).alias("entry")
-        )
-        return first_arrivals(facts).select(
-            "document_id",
-            "entry_date",
-            F.isnotnull("entry").cast("int").alias("entries"),
-            F.isnull("entry").cast("int").alias("documents"),
-        )
+        return with_month(correction_entries(self.vault, self.feed.stream("transitions")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._counts.has_reached(batch_id):
-            return
-        per_document = _add_up(batch, "document_id", "entry_date")
-        per_project = salted_join(per_document, self._projects, "document_id", self._widely_shared)
-        with cached(_add_up(per_project, *COUNTS_KEY)) as increments:
-            stored = self._counts.rows_for(increments)
-            totals = _add_up(stored.unionByName(increments), *COUNTS_KEY)
-            self._counts.upsert(totals, position=batch_id)
+        """The entries are stored last, so that a repeated batch still finds them new if need be."""
+        with cached(self._entries.new_among(batch)) as new:
+            if not self._counts.has_reached(batch_id):
+                self._count(new, batch_id)
+            self._entries.append(new, batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
+    def _count(self, entries: DataFrame, batch_id: int) -> None:
+        """Add one for each new entry, and one for each document's first entry of a day."""
+        day = ["document_id", day_of("ts").alias("entry_date")]
+        earlier = self._entries.rows_like(entries.select("document_id", MONTH))
+        per_document = (
+            entries.groupBy(*day)
+            .agg(F.count("*").alias("entries"))
+            .join(earlier.groupBy(*day).count(), ["document_id", "entry_date"], "left")
+            .withColumn("documents", F.isnull("count").cast("int"))
+        )
+        projects = rows_matching(self._projects, entries, "document_id")
+        per_project = salted_join(per_document, projects, "document_id", self._widely_shared)
+        with cached(_add_up(per_project)) as increments:
+            stored = self._counts.rows_for(increments)
+            self._counts.upsert(_add_up(stored.unionByName(increments)), position=batch_id)
+
 
-def _add_up(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*COUNTS_KEY).agg(
         F.sum("entries").alias("entries"), F.sum("documents").alias("documents")
     )

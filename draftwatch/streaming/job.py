@@ -4,43 +4,35 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from draftwatch.conventions import Conventions
+from draftwatch.errors import VaultError
+from draftwatch.functions.dates import month_of
+from draftwatch.operators.joins import skew_join
+from draftwatch.operators.lookups import may_occur_in
 from draftwatch.sources.files import Files
-from draftwatch.sources.readers import stream_table
-from draftwatch.sources.schemas import empty_frame
-from draftwatch.vault import Vault
+from draftwatch.sources.readers import schema_error_in, stream_table
+from draftwatch.sources.schemas import Schema, empty_frame
+from draftwatch.sources.tables import AppendTable
+from draftwatch.vault import Source, Vault
 
 CHECKPOINT = "checkpoint"
-
-# Streaming state goes to RocksDB, which is spared a lookup per write that only feeds a metric.
-STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+MONTH = "month_start"
 
 
 class Feed:
     """A vault folder in which the history tables grow by new files."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        files_per_batch: int | None = None,
-        conventions: Conventions | None = None,
-    ):
-        self.vault = Vault.from_folder(spark, location, conventions)
-        self._location = location
+    def __init__(self, spark: SparkSession, source: Source, files_per_batch: int | None = None):
+        self.vault = Vault.of(spark, source)
+        if self.vault.location is None:
+            raise VaultError("a stream needs a vault whose tables lie in a folder under their names")
         self._files_per_batch = files_per_batch
 
     def stream(self, table: str) -> DataFrame:
-        return stream_table(self.vault.spark, self._location, table, self._files_per_batch)
+        return stream_table(self.vault.spark, self.vault.location, table, self._files_per_batch)
 
 
 class StreamJob(ABC):
@@ -48,7 +40,8 @@ class StreamJob(ABC):
 
     Its tables and its checkpoint lie together in ``folder``; a job made with the same folder goes
     on where the last one stopped. Rows may arrive years late and must still count, so no job
-    sets a watermark, and state is kept on disk rather than in memory.
+    sets a watermark or keeps streaming state. A batch instead looks up what it needs in those
+    parts of the job's tables that it touches.
     """
 
     def __init__(self, feed: Feed, folder: str):
@@ -74,7 +67,12 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self._start(availableNow=True).awaitTermination()
+        try:
+            self._start(availableNow=True).awaitTermination()
+        except StreamingQueryException as failure:
+            if cause := schema_error_in(failure):
+                raise cause from failure
+            raise
         return self.result()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
@@ -87,15 +85,12 @@ class StreamJob(ABC):
             # Batches would be numbered from 0 again, and skipped as already stored.
             raise FileExistsError(f"{self.folder} is not empty, but has no {CHECKPOINT} to resume")
         self.prepare()
-        writer = (
-            self.changes()
-            .writeStream.outputMode("update")
-            .foreachBatch(self._run_batch)
-            .option("checkpointLocation", f"{self.folder}/{CHECKPOINT}")
-            .trigger(**trigger)
-        )
-        with _default_settings(self.spark, STATE_STORE_SETTINGS):
-            return writer.start()
+        writer = self.changes().writeStream.foreachBatch(self._run_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/{CHECKPOINT}").start()
+
+    def _table_by_month(self, name: str, schema: Schema) -> AppendTable:
+        """A table of the job for rows that ``with_month`` has prepared."""
+        return AppendTable(self.spark, f"{self.folder}/{name}", {**schema, MONTH: "date"}, MONTH)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch in the job's own session, since the stream's lacks adaptive execution."""
@@ -104,20 +99,14 @@ class StreamJob(ABC):
                 self.apply(rows, batch_id)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
+def with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, month_of("ts"))
 
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges
-    them before the shuffle. A batch's time is fixed in the checkpoint, so it holds on a replay.
-    """
-    batch_time = F.col("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+def rows_matching(stored: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``keyed``. If those are few, a table sorted by it is hardly read."""
+    keys = keyed.select(key).distinct()
+    return skew_join(stored.where(may_occur_in(keys, key)), keys, key, "left_semi")
 
 
 @contextmanager
@@ -133,16 +122,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Give streams started in this block those settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

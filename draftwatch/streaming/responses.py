@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftwatch.functions.dates import time_slot
+from draftwatch.functions.dates import month_of, time_slot
 from draftwatch.operators.asof import asof_join
 from draftwatch.operators.joins import skew_join
 from draftwatch.plans.workflow import correction_entries
 from draftwatch.sources.schemas import SCHEMAS
-from draftwatch.sources.tables import AppendTable, KeyedTable
-from draftwatch.streaming.job import Feed, StreamJob, cached
+from draftwatch.sources.tables import KeyedTable
+from draftwatch.streaming.job import MONTH, Feed, StreamJob, cached, with_month
 
 RESPONSES_SCHEMA = {
     "document_id": "bigint",
@@ -19,6 +19,7 @@ RESPONSES_SCHEMA = {
     "first_revision_ts": "timestamp_ntz",
     "answered": "boolean",
 }
+SHORTEST_MONTH_HOURS = 28 * 24
 
 
 class CorrectionResponses(StreamJob):
@@ -31,7 +32,7 @@ class CorrectionResponses(StreamJob):
     def __init__(self, feed: Feed, folder: str, wait_hours: int = 168):
         super().__init__(feed, folder)
         self._wait_hours = wait_hours
-        self._saves = AppendTable(self.spark, f"{folder}/saves", SCHEMAS["user_revisions"])
+        self._saves = self._table_by_month("saves", SCHEMAS["user_revisions"])
         self._responses = KeyedTable(
             self.spark, f"{folder}/responses", RESPONSES_SCHEMA, ["document_id", "entry_ts"]
         )
@@ -46,9 +47,10 @@ class CorrectionResponses(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_saves = batch.where("is_save").drop("is_save").distinct()
         new_entries = batch.where(~F.col("is_save")).drop("is_save").distinct()
-        self._saves.append(new_saves, batch_id)
+        self._saves.append(with_month(new_saves), batch_id)
 
-        stored = self._responses.read().select("document_id", F.col("entry_ts").alias("ts"))
+        of_saved_documents = self._responses.rows_for(new_saves)
+        stored = of_saved_documents.select("document_id", F.col("entry_ts").alias("ts"))
         with cached(new_entries.union(self._near(stored, new_saves, step=-1))) as entries:
             self._responses.upsert(self._responses_to(entries))
 
@@ -56,8 +58,11 @@ class CorrectionResponses(StreamJob):
         return self._responses.read()
 
     def _responses_to(self, entries: DataFrame) -> DataFrame:
-        saves = self._near(self._saves.read(), entries, step=1)
         deadline = F.col("ts") + F.lit(timedelta(hours=self._wait_hours))
+        hours = [*range(0, self._wait_hours, SHORTEST_MONTH_HOURS), self._wait_hours]
+        months = F.array(*(month_of(F.col("ts") + F.lit(timedelta(hours=each))) for each in hours))
+        waiting = entries.select("document_id", F.explode(months).alias(MONTH))
+        saves = self._near(self._saves.rows_like(waiting).drop(MONTH), entries, step=1)
         answer = F.when(F.col("event.ts") <= deadline, F.col("event.ts"))
         matched = asof_join(entries, saves, "document_id", "ts", forward=True)
         responses = matched.select("document_id", "ts", answer, answer.isNotNull())

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwatch.functions.dates import time_slot
+from draftwatch.operators.joins import skew_join
+from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.sources.tables import KeyedTable
-from draftwatch.streaming.job import Feed, StreamJob, first_arrivals
+from draftwatch.streaming.job import Feed, StreamJob, cached, with_month
 
 SESSIONS_SCHEMA = {
     "document_id": "bigint",
@@ -26,24 +28,36 @@ class RevisionSessions(StreamJob):
     def __init__(self, feed: Feed, folder: str, gap_minutes: int = 30):
         super().__init__(feed, folder)
         self._gap_minutes = gap_minutes
+        self._saves = self._table_by_month("saves", SCHEMAS["user_revisions"])
         self._sessions = KeyedTable(
-            self.spark, f"{folder}/sessions", SESSIONS_SCHEMA, ["document_id"]
+            self.spark, f"{folder}/sessions", SESSIONS_SCHEMA, ["document_id", "start_ts"]
         )
 
     def changes(self) -> DataFrame:
-        return first_arrivals(self.feed.stream("user_revisions").where(F.isnotnull("ts")))
+        return with_month(self.feed.stream("user_revisions").where(F.isnotnull("ts")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._sessions.has_reached(batch_id):
-            return
-        single_saves = batch.select("document_id", "ts", "ts", F.lit(1)).toDF(*SESSIONS_SCHEMA)
-        stored = self._sessions.rows_for(batch)
-        merged = merge_sessions(stored.unionByName(single_saves), self._gap_minutes)
-        self._sessions.upsert(merged, position=batch_id)
+        """The saves are stored last, so that a repeated batch still finds them new if need be."""
+        with cached(self._saves.new_among(batch)) as new:
+            if not self._sessions.has_reached(batch_id):
+                singles = new.select("document_id", "ts", "ts", F.lit(1)).toDF(*SESSIONS_SCHEMA)
+                with cached(self._within_reach(new)) as stored:
+                    merged = merge_sessions(stored.unionByName(singles), self._gap_minutes)
+                    self._sessions.upsert(merged, cleared=stored, position=batch_id)
+            self._saves.append(new, batch_id)
 
     def result(self) -> DataFrame:
         return self._sessions.read()
 
+    def _within_reach(self, saves: DataFrame) -> DataFrame:
+        """The stored sessions that lie between a document's new saves or close to them."""
+        gap = F.lit(timedelta(minutes=self._gap_minutes))
+        reach = saves.groupBy("document_id").agg(
+            (F.min("ts") - gap).alias("earliest"), (F.max("ts") + gap).alias("latest")
+        )
+        stored = skew_join(self._sessions.rows_for(reach), reach, "document_id")
+        return stored.where("end_ts >= earliest AND start_ts <= latest").select(*SESSIONS_SCHEMA)
+
 
 def merge_sessions(sessions: DataFrame, gap_minutes: int) -> DataFrame:
     """Unite the sessions of a document that overlap or lie at most ``gap_minutes`` apart.

@@ -7,9 +7,10 @@ per run, and each run first brings the whole stored report in line with them.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from draftwatch.conventions import GRACE_DAYS
-from draftwatch.functions.dates import run_clock
+from draftwatch.functions.dates import day_of, run_clock
 from draftwatch.functions.names import designation
 from draftwatch.jobs.latest_transitions import latest_transitions_table, merge_transitions
 from draftwatch.operators.companions import attach_companion_latest, companion_drawings
@@ -19,7 +20,7 @@ from draftwatch.plans import overdue, stale
 from draftwatch.session import materialize
 from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.sources.tables import KeyedTable
-from draftwatch.streaming.job import Feed, StreamJob, cached
+from draftwatch.streaming.job import Feed, StreamJob, cached, rows_matching
 
 BY_DOCUMENT = ["document_id"]
 FILE_KEYS = ["document_id", "designation"]
@@ -39,7 +40,7 @@ class OverdueWatch(StreamJob):
             self.spark, f"{folder}/report", overdue.REPORT_SCHEMA, BY_DOCUMENT
         )
         in_correction = self.vault.with_designer(overdue.documents_in_correction(self.vault))
-        self._watched = materialize(self.vault.with_placements(in_correction))
+        self._watched = _sorted_copy(self.vault.with_placements(in_correction), "document_id")
 
     def prepare(self) -> None:
         if self._latest.exists():
@@ -50,8 +51,7 @@ class OverdueWatch(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         merge_transitions(self._latest, batch)
-        moved = batch.select("document_id").distinct()
-        with cached(skew_join(self._watched, moved, "document_id", "left_semi")) as affected:
+        with cached(rows_matching(self._watched, batch, "document_id")) as affected:
             self._report.upsert(self._rows_of(affected), cleared=affected)
 
     def result(self) -> DataFrame:
@@ -60,7 +60,8 @@ class OverdueWatch(StreamJob):
     def _rows_of(self, watched: DataFrame) -> DataFrame:
         documents = watched.select("document_id").distinct()
         latest = self._latest.rows_for(documents)
-        delays = overdue.overdue_delays(documents, latest, self._as_of, self._grace_days)
+        days = latest.select("document_id", day_of("ts").alias("status_day")).distinct()
+        delays = overdue.overdue_delays(documents, days, self._as_of, self._grace_days)
         return skew_join(watched, delays, "document_id")
 
 
@@ -75,33 +76,33 @@ class StaleWatch(StreamJob):
             spark, f"{folder}/last_saves", SCHEMAS["user_revisions"], BY_DOCUMENT
         )
         self._report = KeyedTable(spark, f"{folder}/report", stale.REPORT_SCHEMA, BY_DOCUMENT)
-        self._drawings = materialize(companion_drawings(vault.documents, vault.conventions))
-        self._staged = (
+        staged = (
             stale.stage(vault, stale.candidates(vault))
             .drop("document_ts", "companion_ts")
             .withColumn("designation", designation("file_name", vault.conventions))
         )
+        drawings = companion_drawings(vault.documents, vault.conventions)
+        self._staged, self._drawings = (_sorted_copy(each, "designation") for each in (staged, drawings))
+        files = self._staged.select(FILE_KEYS).union(self._drawings.select(FILE_KEYS))
+        self._files = _sorted_copy(files, "document_id")
 
     def prepare(self) -> None:
         if self._saves.exists():
             self._report.replace(self._rows_of(self._staged, self._drawings, self._saves.read()))
 
     def changes(self) -> DataFrame:
-        return last_saves(self.feed.stream("user_revisions"), "ts")
+        return self.feed.stream("user_revisions").where(F.isnotnull("ts"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """A save of any file of a designation can change the rows of all its candidates."""
-        self._saves.upsert(batch)
-        files = self._staged.select(FILE_KEYS).union(self._drawings.select(FILE_KEYS))
-        saved = files.join(batch, "document_id", "left_semi").select("designation").distinct()
-        with (
-            cached(saved) as designations,
-            cached(skew_join(files, designations, "designation", "left_semi")) as affected,
-        ):
-            staged = self._staged.join(affected, "document_id", "left_semi")
-            drawings = self._drawings.join(affected, "document_id", "left_semi")
-            rows = self._rows_of(staged, drawings, self._saves.rows_for(affected))
-            self._report.upsert(rows, cleared=staged)
+        self._saves.upsert(last_saves(self._saves.rows_for(batch).union(batch), "ts"))
+        with cached(rows_matching(self._files, batch, "document_id")) as saved:
+            staged = rows_matching(self._staged, saved, "designation")
+            drawings = rows_matching(self._drawings, saved, "designation")
+            with cached(staged), cached(drawings):
+                affected = staged.select("document_id").union(drawings.select("document_id"))
+                rows = self._rows_of(staged, drawings, self._saves.rows_for(affected))
+                self._report.upsert(rows, cleared=staged)
 
     def result(self) -> DataFrame:
         return self._report.read()
@@ -109,3 +110,8 @@ class StaleWatch(StreamJob):
     def _rows_of(self, staged: DataFrame, drawings: DataFrame, saves: DataFrame) -> DataFrame:
         dated = attach_last_activity(staged, saves, "document_ts")
         return stale.stale_rows(attach_companion_latest(dated, drawings, saves), self._as_of)
+
+
+def _sorted_copy(rows: DataFrame, key: str) -> DataFrame:
+    """Store rows for one run, so that a batch can read just those of its keys."""
+    return materialize(rows.sortWithinPartitions(key))

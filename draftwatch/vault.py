@@ -2,26 +2,27 @@
 
 from collections.abc import Callable
 from copy import copy
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwatch.conventions import Conventions
 from draftwatch.operators import hierarchy, lookups
-from draftwatch.operators.attributes import attach_attribute
+from draftwatch.operators.attributes import current_value_of
 from draftwatch.operators.filters import filter_equals
+from draftwatch.operators.joins import skew_join
 from draftwatch.operators.windows import SplitWindow, window_by_number
 from draftwatch.sources.database import read_renamed
-from draftwatch.sources.readers import read_table
+from draftwatch.sources.readers import read_catalog_table, read_table
 from draftwatch.sources.schemas import SCHEMAS, conform
 
 # The most document ids that are broadcast to filter the other tables.
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def _table(name: str) -> property:
-    return property(lambda vault: vault.table(name), doc=f"The table ``{name}``.")
+def _table(name: str, *columns: str) -> property:
+    return property(lambda vault: vault.table(name, *columns), doc=f"The table ``{name}``.")
 
 
 class Vault:
@@ -37,6 +38,8 @@ class Vault:
     document_folders = _table("document_folders")
     statuses = _table("statuses")
     transitions = _table("transitions")
+    # All that the reports need of the log, so that they run on one that lacks the statuses.
+    transition_times = _table("transitions", "document_id", "transition_nr", "ts")
     user_revisions = _table("user_revisions")
     revisions = _table("revisions")
     users = _table("users")
@@ -51,22 +54,31 @@ class Vault:
     ):
         self.spark = spark
         self.conventions = conventions or Conventions()
-        self._read = read
-        self._tables: dict[str, DataFrame] = {}
+        self.location: str | None = None
+        self._read = cache(read)
+        # Of a narrowed vault whose ids are too many to broadcast, the vault that it is part of.
+        self._whole: Vault | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "Source") -> "Vault":
+        """A vault as it is, or the one in a folder under the default conventions."""
+        return source if isinstance(source, Vault) else cls.from_folder(spark, source)
 
     @classmethod
     def from_folder(
         cls, spark: SparkSession, location: str, conventions: Conventions | None = None
     ) -> "Vault":
         """The vault whose tables are stored as ``<location>/<table>.parquet``."""
-        return cls(spark, partial(read_table, spark, location), conventions)
+        vault = cls(spark, partial(read_table, spark, location), conventions)
+        vault.location = location
+        return vault
 
     @classmethod
     def from_catalog(
         cls, spark: SparkSession, database: str, conventions: Conventions | None = None
     ) -> "Vault":
         """The vault whose tables or views are registered in one database of Spark's catalog."""
-        return cls(spark, lambda table: spark.table(f"{database}.{table}"), conventions)
+        return cls(spark, partial(read_catalog_table, spark, database), conventions)
 
     @classmethod
     def from_database(
@@ -78,18 +90,22 @@ class Vault:
         """The vault whose tables ``read`` returns under the names they have in its database."""
         return cls(spark, partial(read_renamed, read), conventions)
 
-    def table(self, name: str) -> DataFrame:
-        """A table with its declared schema; raises ``SchemaError`` if it does not fit that."""
-        if name not in self._tables:
-            self._tables[name] = conform(self._read(name), name)
-        return self._tables[name]
+    def table(self, name: str, *columns: str) -> DataFrame:
+        """A table, or some of its columns, as declared; raises ``SchemaError`` if it has not those."""
+        return conform(self._read(name), name, columns)
+
+    def with_tables(self, **tables: DataFrame) -> "Vault":
+        """The vault with some of its tables exchanged."""
+        return Vault(
+            self.spark,
+            lambda name: tables[name] if name in tables else self._read(name),
+            self.conventions,
+        )
 
     def narrowed_to(self, condition: Column) -> "Vault":
-        """The vault with only the documents that meet a condition, for a plan about no others.
+        """The vault with only the documents that meet a condition, and only their rows elsewhere.
 
-        If they are few enough to broadcast, the rows of all other documents are dropped from the
-        histories, attribute values and placements as these are read, and never reach a shuffle.
-        Otherwise those rows stay, and drop out in the plan's joins.
+        The documents are counted to choose between a broadcast and a shuffle of their ids.
         """
         documents = self.documents.where(condition)
         ids = documents.select("document_id")
@@ -98,14 +114,27 @@ class Vault:
         def read(name: str) -> DataFrame:
             if name == "vault_documents":
                 return documents
-            if few and "document_id" in SCHEMAS[name]:
-                return self.table(name).join(F.broadcast(ids), "document_id", "left_semi")
-            return self.table(name)
+            if "document_id" not in SCHEMAS[name]:
+                return self._read(name)
+            # Raises the usual error if the column to narrow by is itself at fault.
+            self.table(name, "document_id")
+            kept = F.broadcast(ids) if few else ids
+            return skew_join(self._read(name), kept, "document_id", "left_semi")
 
         narrowed = copy(self)
-        narrowed._read, narrowed._tables = read, {}
+        narrowed._read, narrowed._whole, narrowed.location = cache(read), None if few else self, None
         return narrowed
 
+    def per_document(self, summarise: Callable[["Vault"], DataFrame]) -> DataFrame:
+        """The rows of ``summarise``, which reduces the rows of each ``document_id`` on their own.
+
+        Where narrowing would shuffle a whole table, the table is reduced first and narrowed after.
+        """
+        if self._whole is None:
+            return summarise(self)
+        ids = self.documents.select("document_id")
+        return self._whole.per_document(summarise).join(ids, "document_id")
+
     @property
     def live_documents(self) -> DataFrame:
         """The documents that are known not to be deleted."""
@@ -152,9 +181,11 @@ class Vault:
 
     def with_designer(self, documents: DataFrame) -> DataFrame:
         """Add each document's ``designer``, null if it names none."""
-        return attach_attribute(
-            documents, self.attribute_values, self.designer_attribute_id, "designer"
+        attribute_id = self.designer_attribute_id
+        designers = self.per_document(
+            lambda vault: current_value_of(vault.attribute_values, attribute_id, "designer")
         )
+        return documents.join(designers, "document_id", "left")
 
     def with_placements(self, documents: DataFrame) -> DataFrame:
         """Repeat each row for every ``folder_id``, ``project_id`` and ``project_name`` it has."""
@@ -173,3 +204,7 @@ class Vault:
         others = [name for name in projects.columns if name != "project_id"]
         named = projects.join(hierarchy.project_names(self.folders), "project_id")
         return named.select("project_id", "project_name", *others)
+
+
+# What a named query runs on: a vault, or the folder of one.
+Source = Vault | str

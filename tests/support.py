@@ -71,11 +71,6 @@ def make_vault(
     return Vault(spark, read, conventions)
 
 
-def altered(vault: Vault, **tables: DataFrame) -> Vault:
-    """The vault with some of its tables exchanged."""
-    return Vault(vault.spark, lambda name: tables[name] if name in tables else vault.table(name))
-
-
 def write_vault(folder: Path, tables: Tables) -> str:
     """Store a vault with a folder of files per table; tables that are not given are empty."""
     for name in SCHEMAS:
@@ -92,6 +87,13 @@ def deliver(folder: Path, table: str, rows: Iterable[Sequence]) -> Path:
     return file
 
 
+def deliver_without(folder: Path, table: str, column: str, file: str = "short") -> None:
+    """Add a copy of a stored table's first file that lacks one column."""
+    files = folder / f"{table}.parquet"
+    rows = pq.read_table(files / "part-0.parquet").drop_columns(column)
+    pq.write_table(rows, files / f"{file}.parquet")
+
+
 def run_sql(location: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types, and the rows of a DuckDB statement over a stored vault."""
     with duckdb.connect() as database:
@@ -135,6 +137,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(rows: DataFrame, step: str, metric: str) -> list[int]:
+    """Compute the rows, and give one metric of each step whose name starts with ``step``."""
+
+    def visit(node) -> Iterator[int]:
+        name = node.nodeName()
+        if name.startswith(step):
+            yield node.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan":
+            yield from visit(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from visit(node.plan())
+        for index in range(node.children().size()):
+            yield from visit(node.children().apply(index))
+
+    rows.collect()
+    return list(visit(rows._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def stop_at_commit(number: int) -> Iterator[None]:
     """Expect a block to be stopped, as by a crash, just before its ``number``-th commit."""

@@ -1,11 +1,13 @@
 """The command line, end to end on the golden vault."""
 
 import json
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from draftwatch.cli import main
+from draftwatch.functions.dates import run_clock
 from draftwatch.jobs.publish import read_published
 from draftwatch.queries import AS_OF
 from draftwatch.sources.database import DATABASE_NAMES
@@ -44,13 +46,27 @@ def test_bad_data_gives_a_message_and_exit_code_one(spark, output, tmp_path, cap
     assert not output.exists()
 
 
-def test_publish_from_an_export_with_the_databases_names(spark, output, tmp_path):
+@pytest.fixture
+def export(output, tmp_path):
+    """The options for the golden vault under its database's names, which lack ``to_status_id``."""
     for table, rows in GOLDEN_TABLES.items():
         name, columns = DATABASE_NAMES.get(table, (table, tuple(SCHEMAS[table])))
         exported = arrow_table(dict(zip(columns, SCHEMAS[table].values(), strict=False)), rows)
         pq.write_table(exported, tmp_path / f"{name}.parquet")
-    folders = ["--input", str(tmp_path), "--output", str(output)]
-    assert main(["publish", *folders, "--database-names", "--as-of", str(AS_OF)]) == 0
+    return ["--input", str(tmp_path), "--output", str(output), "--database-names"]
+
+
+@pytest.mark.parametrize(
+    "command", ["register 2024-03-15", "backfill 2024-02-01 2024-03-15", "status-history"]
+)
+def test_what_needs_the_statuses_refuses_an_export_without_them(spark, export, output, capsys, command):
+    assert main([*command.split(), *export]) == 1
+    assert "table transitions has no column to_status_id" in capsys.readouterr().err
+    assert not output.exists()
+
+
+def test_publish_from_an_export_with_the_databases_names(spark, export, output):
+    assert main(["publish", *export, "--as-of", str(AS_OF)]) == 0
     reports = read_published(spark, str(output), AS_OF.date())
     assert_rows(reports["overdue"], GOLDEN_OVERDUE)
     assert_rows(reports["stale"], GOLDEN_STALE)
@@ -91,22 +107,48 @@ def test_register(spark, run, output):
 def test_merge_transitions(spark, golden_folder, output):
     batch = f"{golden_folder}/transitions.parquet"
     assert main(["merge-transitions", batch, "--output", str(output)]) == 0
-    latest = spark.read.parquet(str(output / "v000001"))
+    latest = spark.read.parquet(str(output / "v000001")).drop("bucket")
     assert_rows(latest, sql_rows(golden_folder, "merge_latest_transitions"))
 
 
 def test_stream(spark, run, output):
     run("stream", "overdue", "--as-of", str(AS_OF))
-    assert_rows(spark.read.parquet(str(output / "report" / "v000001")), GOLDEN_OVERDUE)
+    assert_rows(spark.read.parquet(f"{output}/report/v000001").drop("bucket"), GOLDEN_OVERDUE)
 
 
-@pytest.mark.parametrize(("options", "days_later"), [([], 0), (["--as-of", "2024-03-20"], 5)])
-def test_query(spark, run, output, options, days_later):
-    run("query", "stale_companions", *options)
+@pytest.mark.parametrize("day", [None, date(2024, 3, 20)])
+def test_a_query_measures_ages_against_now_unless_told_otherwise(spark, run, output, day):
+    days_later = ((day or run_clock(spark).date()) - AS_OF.date()).days
+    run("query", "stale_companions", *(["--as-of", str(day)] if day else []))
     expected = [(*row[:-1], row[-1] + days_later) for row in GOLDEN_STALE]
     assert_rows(spark.read.parquet(str(output)), expected)
 
 
+def test_a_query_takes_a_catalog_grace_and_conventions(spark, golden_folder, output, tmp_path):
+    spark.sql("CREATE DATABASE golden")
+    for table in SCHEMAS:
+        spark.catalog.createTable(f"golden.{table}", f"{golden_folder}/{table}.parquet", "parquet")
+    conventions = tmp_path / "conventions.json"
+    conventions.write_text(json.dumps({"designer_attribute": "п_Пров"}))
+    settings = ["--as-of", str(AS_OF), "--grace", "5", "--conventions", str(conventions)]
+    places = ["--catalog", "golden", "--output", str(output)]
+    assert main(["query", "overdue_by_designer", *places, *settings]) == 0
+    assert_rows(spark.read.parquet(str(output)), [("Сидоров", 1, 1, 7, 7, 1)])
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("deliver", "2024-03-15/v000001/project_id=12/*.csv"),
+        ("repair-vault", "v000001/log/closure_changes"),
+        ("archive-history 2024-01-01", "v000001/archive/revisions.parquet"),
+    ],
+)
+def test_commands_that_write_whole_folders(run, output, command, written):
+    run(*command.split(), "--as-of", str(AS_OF))
+    assert len(list(output.glob(written))) == 1
+
+
 def test_a_query_without_an_output_is_printed(spark, golden_folder, capsys):
     assert main(["query", "folder_paths", "--input", golden_folder]) == 0
     assert "Хранилище/Проекты/Насос/Чертежи" in capsys.readouterr().out

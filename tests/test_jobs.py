@@ -1,28 +1,31 @@
 """The batch jobs when they are repeated, stopped and run again."""
 
+import csv
 import random
 from datetime import date, timedelta
 
 import pytest
 
-from draftwatch import StagingError, Vault
-from draftwatch.jobs import staging
+from draftwatch import ReconciliationError, StagingError, Vault
+from draftwatch.jobs import retention, staging
 from draftwatch.jobs.backfill import overdue_backfill
+from draftwatch.jobs.delivery import deliver_project_reports, read_delivered
 from draftwatch.jobs.derived_tables import store_repaired_closure
 from draftwatch.jobs.latest_transitions import merge_latest_transitions
 from draftwatch.jobs.publish import publish_reports, read_published
 from draftwatch.jobs.register import merge_overdue_register
+from draftwatch.jobs.repair import repair_vault
 from draftwatch.queries import AS_OF
 from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.sources.tables import SnapshotTable
-from tests.golden import GOLDEN_OVERDUE, GOLDEN_STALE, GOLDEN_TABLES, golden_plus
+from tests.golden import GOLDEN_OVERDUE, GOLDEN_STALE, GOLDEN_TABLES, golden_plus, golden_with
 from tests.messy import messy_tables
 from tests.support import (
-    altered,
     assert_matches_sql,
     assert_rows,
     frame,
     make_vault,
+    settings,
     stop_at_commit,
 )
 
@@ -87,7 +90,7 @@ def test_the_staging_update_can_be_stopped_and_repeated(spark, golden, golden_fo
 def test_repairing_a_repaired_closure_adds_no_pair(spark, messy_folder, path):
     vault = Vault.from_folder(spark, messy_folder)
     once = store_repaired_closure(vault, path)
-    twice = store_repaired_closure(altered(vault, folder_closure=once), path)
+    twice = store_repaired_closure(vault.with_tables(folder_closure=once), path)
     assert not all(row.stored for row in once.collect())
     assert_rows(twice.drop("hops"), [(*row[:3], True) for row in once.collect()])
 
@@ -137,3 +140,67 @@ def test_the_register_counts_no_run_twice(spark, messy_folder, path):
     merge_overdue_register(vault, path, RUN_DATES)
     repeated = merge_overdue_register(vault, path, RUN_DATES[-1:])
     assert_matches_sql(repeated, messy_folder, "merge_overdue_register")
+
+
+def test_published_reports_are_read_in_their_order(spark, golden, path):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        publish_reports(golden, path, AS_OF)
+    reports = read_published(spark, path, AS_OF.date())
+    assert [row.document_id for row in reports["overdue"].collect()] == [2, 2, 10, 1, 10]
+    assert reports["stale"].collect() == GOLDEN_STALE
+
+
+def test_a_span_is_listed_from_the_day_after_its_grace_to_the_day_before_its_end(spark, path):
+    history = [(1, 1, "2024-01-10", 1), (1, 2, "2024-01-14", 4), (2, 1, "2024-01-17", 1)]
+    history += [(3, 1, "2020-01-01", 1), (3, 2, "2024-01-10", 4), (10, 1, "2030-01-01", 1)]
+    dates = [date(2024, 1, day) for day in (9, 11, 12, 13, 14, 18, 19)]
+    listed = overdue_backfill(with_history(spark, history), path, dates).collect()
+    days = sorted((row.document_id, row.snapshot_date.day) for row in listed)
+    assert days == [(1, 12), (1, 13), (2, 19), (3, 9)]
+
+
+def test_a_delivery_opens_without_spark_in_order_and_with_its_texts_whole(spark, tmp_path):
+    names = ['a,"b"\\', " c\r\nd ", "e\rf\n", '""', "#g", "\\"]
+    tables = golden_with("folders", (10, "", 0), (11, None, 0))
+    documents = range(20, 20 + len(names))
+    tables = tables | {
+        "vault_documents": [*tables["vault_documents"], *((n, names[n - 20], 1, 0) for n in documents)],
+        "transitions": [*tables["transitions"], *((n, 1, f"2024-01-{50 - n}", 1) for n in documents)],
+        "document_folders": [*tables["document_folders"], *((n, 10) for n in documents)],
+    }
+    records = deliver_project_reports(make_vault(spark, tables), str(tmp_path), AS_OF)
+    expected = ["Корпус.sldprt", "Вал.sldprt", *names, GOLDEN_STALE[1][2]]
+    assert_rows(records.where("project_id = 10").select("row_nr", "file_name"), enumerate(expected, 1))
+    assert_rows(records.select("project_id", "project_name").distinct(), [(10, ""), (11, None), (12, "Старое")])
+    (file,) = tmp_path.glob("2024-03-15/v000001/project_id=10/*.csv")
+    with file.open(encoding="utf-8", newline="") as lines:
+        assert [record["file_name"] for record in csv.DictReader(lines)] == expected
+
+
+def test_a_new_delivery_leaves_no_file_for_a_project_without_findings(spark, golden, path):
+    deliver_project_reports(golden, path, AS_OF)
+    with stop_at_commit(1):
+        deliver_project_reports(golden, path, AS_OF, grace_days=100)
+    assert read_delivered(spark, path, AS_OF.date()).count() == 7
+    again = deliver_project_reports(golden, path, AS_OF, grace_days=100)
+    assert_rows(again.select("project_id", "row_nr", "report"), [(10, 1, "stale"), (11, 1, "stale")])
+
+
+def test_a_repaired_vault_has_its_log_and_needs_no_second_repair(spark, path):
+    # The name has an underscore for a dot on purpose.
+    mistyped, repaired = "ИГТ_100005.001.01.001СБ.slddrw", "ИГТ.100005.001.01.001СБ.slddrw"
+    added = {"vault_documents": [(301, mistyped, 4, 0)], "user_revisions": [(301, "2024-03-01")]}
+    vault = make_vault(spark, golden_plus(**added, folder_closure=[(3, 30, 7), (30, 30, 2)]))
+    assert_rows(repair_vault(vault, path, AS_OF), [("stale", 105, "added", 0, 1, None, 14)])
+    log = f"{path}/v000001/log"
+    assert_rows(spark.read.parquet(f"{log}/renamed_files"), [(301, mistyped, repaired, "drawing")])
+    changes = [(1, 30, 0, None, "added"), (3, 30, 1, 7, "changed")]
+    assert_rows(spark.read.parquet(f"{log}/closure_changes"), changes)
+    assert_rows(repair_vault(Vault.from_folder(spark, f"{path}/v000001"), path, AS_OF), [])
+
+
+def test_a_split_that_would_change_a_report_is_not_committed(golden, tmp_path, monkeypatch):
+    monkeypatch.setattr(retention, "WORKING_OUTCOMES", ("recent",))
+    with pytest.raises(ReconciliationError, match="overdue report"):
+        retention.archive_vault_history(golden, str(tmp_path), AS_OF, AS_OF)
+    assert not list(tmp_path.rglob("_commit.json"))

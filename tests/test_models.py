@@ -17,7 +17,7 @@ from draftwatch.models.forecast import forecast_correction_inflow
 from draftwatch.models.unusual import unusual_histories
 from draftwatch.queries.estimates import FORECAST_ORIGIN, TRAINING_CUTOFF
 from tests.golden import GOLDEN_TABLES
-from tests.support import altered, assert_rows, frame, make_vault, run_sql, sample_vault, sql_rows
+from tests.support import assert_rows, frame, make_vault, run_sql, sample_vault, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -124,7 +124,7 @@ def test_most_held_out_designers_are_recovered_without_being_seen(sample):
 
     is_held_out = F.col("document_id").isin(held_out.document_id.tolist())
     masked = F.when(is_held_out, "никто").otherwise(F.col("value"))
-    blind = altered(sample, attribute_values=sample.attribute_values.withColumn("value", masked))
+    blind = sample.with_tables(attribute_values=sample.attribute_values.withColumn("value", masked))
     assert_rows(
         suggest_designer(blind, TRAINING_CUTOFF).drop("known_designer"),
         suggested.drop(columns="known_designer").values.tolist(),

@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from draftwatch.plain_sql import stated_results
 from draftwatch.queries import estimates
@@ -38,10 +39,24 @@ SCENARIOS = {
 }
 
 
+def assert_no_product(rows):
+    plan = physical_plan(rows)
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def checking_plans(write):
+    """A writer's method that first checks the plan of the step that it is to store."""
+
+    def check_and_write(writer, *arguments, **options):
+        assert_no_product(writer._df)
+        write(writer, *arguments, **options)
+
+    return check_and_write
+
+
 def check(spark, name, location):
     result = QUERIES[name](spark, location)
-    assert "NestedLoopJoin" not in physical_plan(result)
-    assert "CartesianProduct" not in physical_plan(result)
+    assert_no_product(result)
     if name in stated_results():
         assert_matches_sql(result, location, name)
     else:
@@ -62,6 +77,9 @@ def outcomes(request, spark, tmp_path_factory):
         stack.enter_context(settings(spark, session_settings))
         for target, value in limits.items():
             stack.enter_context(patch(target, value))
+        for method in ("parquet", "csv"):
+            checked = checking_plans(getattr(DataFrameWriter, method))
+            stack.enter_context(patch.object(DataFrameWriter, method, checked))
         pool = stack.enter_context(ThreadPoolExecutor(max_workers=6))
         return {name: pool.submit(check, spark, name, location) for name in sorted(names)}
 

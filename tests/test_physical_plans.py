@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from draftwatch import Vault, overdue_in_status
@@ -10,8 +11,11 @@ from draftwatch.operators import history
 from draftwatch.operators.joins import skew_join
 from draftwatch.plans.overdue_summaries import overdue_top_per_project
 from draftwatch.plans.stale import dated_candidates
+from draftwatch.plans.workflow import correction_episodes
 from draftwatch.queries import AS_OF
-from tests.support import altered, physical_plan, settings
+from draftwatch.sources.schemas import SCHEMAS
+from tests.golden import GOLDEN_OVERDUE, GOLDEN_TABLES
+from tests.support import assert_rows, physical_plan, plan_metrics, settings
 
 # Spark's default handling of skew, at a size at which a test's rows count as many.
 SMALL_CLUSTER = {
@@ -79,7 +83,7 @@ def test_a_placeholder_designation_and_a_library_folder_are_split(spark, vault):
         "revisions": ["1 AS rev_nr", "1 AS user_id"],
     }
     tables = {name: ids.selectExpr("*", *columns) for name, columns in crowded.items()}
-    vault = altered(vault, **tables)
+    vault = vault.with_tables(**tables)
     with settings(spark, SMALL_CLUSTER):
         placed = vault.with_placements(dated_candidates(vault))
         totals = placed.groupBy("folder_id").agg(F.sum("document_id"), F.max("drawings"))
@@ -96,3 +100,57 @@ def test_a_long_history_stays_spread_out_in_a_join(spark, skewed_log, monkeypatc
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 100_000
     assert max(sizes) <= 100_000 / 8
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_a_narrowed_vault_has_the_same_rows_at_every_size(vault, monkeypatch, limit):
+    monkeypatch.setattr("draftwatch.vault.MAX_BROADCAST_IDS", limit)
+    narrowed = vault.narrowed_to(F.col("document_id").isin(1, 101))
+    for name, schema in SCHEMAS.items():
+        kept = [row for row in GOLDEN_TABLES[name] if "document_id" not in schema or row[0] in (1, 101)]
+        assert narrowed.table(name).count() == len(kept)
+    designers = narrowed.with_designer(vault.documents).dropna(subset="designer")
+    assert_rows(designers.select("document_id"), [(1,), (101,)])
+
+
+@pytest.fixture
+def flooded_log(spark, vault, tmp_path):
+    """The golden log, 100,000 copies of document 1's top row, and as many of its older ones."""
+    number = "CAST(if(id % 2 = 0, 2, -id) AS int)"
+    added = spark.range(200_000, numPartitions=8).selectExpr(
+        "1L", number, "TIMESTAMP_NTZ '2024-03-10 23:59'", "1L"
+    )
+    vault.transitions.union(added).write.parquet(f"{tmp_path}/log")
+    return spark.read.parquet(f"{tmp_path}/log")
+
+
+def test_the_latest_rows_take_one_scan_and_copies_never_meet(spark, flooded_log):
+    with settings(spark, SMALL_CLUSTER):
+        latest = history.latest_per_key(flooded_log, ["document_id"], "transition_nr")
+        assert len(plan_metrics(latest, "Scan", "numOutputRows")) == 1
+        by_document, by_share = plan_metrics(latest, "Exchange", "shuffleRecordsWritten")
+    assert by_document < 50 and by_share < 100_050
+    assert latest.where("document_id = 1").count() == 100_001
+
+
+def test_the_report_of_a_large_vault_prunes_the_log_in_one_scan(spark, vault, flooded_log, monkeypatch):
+    monkeypatch.setattr("draftwatch.vault.MAX_BROADCAST_IDS", 0)
+    with settings(spark, SMALL_CLUSTER):
+        report = overdue_in_status(vault.with_tables(transitions=flooded_log), AS_OF)
+        assert sum(plan_metrics(report, "Scan", "numOutputRows")) < 201_000
+        assert sum(plan_metrics(report, "Exchange", "shuffleRecordsWritten")) < 101_000
+        assert "Broadcast" not in physical_plan(report)
+        assert_rows(report, GOLDEN_OVERDUE)
+
+
+def test_a_long_history_does_not_multiply_the_scans_of_the_log(vault, flooded_log, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    plans.append(correction_episodes(vault.with_tables(transitions=flooded_log)))
+    scans = re.findall(r"FileScan parquet \[\S*to_status_id", "".join(map(physical_plan, plans)))
+    assert len(plans) > 1 and len(scans) == 1

@@ -6,12 +6,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from draftwatch import SchemaError, Vault
+from draftwatch import SchemaError, Vault, overdue_in_status
 from draftwatch.plans.documents import table_sizes
+from draftwatch.queries import AS_OF
 from draftwatch.session import CHECKPOINT_SETTING, materialize, shared_folder
 from draftwatch.sources.schemas import SCHEMAS, conform
-from tests.golden import GOLDEN_TABLES
-from tests.support import assert_rows, at, frame
+from tests.golden import GOLDEN_OVERDUE, GOLDEN_TABLES
+from tests.support import assert_rows, at, deliver_without, frame, write_vault
 
 
 def test_every_table_is_counted(spark, golden_folder):
@@ -34,6 +35,44 @@ def test_a_missing_column_is_named(spark):
         conform(frame(spark, [], folder_id="bigint", name="string"), "folders")
 
 
+@pytest.mark.parametrize("column", ["ts", "transition_nr", "document_id"])
+@pytest.mark.parametrize("file", ["a-first", "z-last"])
+def test_a_column_that_one_file_lacks_is_named(spark, tmp_path, column, file):
+    location = write_vault(tmp_path, GOLDEN_TABLES)
+    deliver_without(tmp_path, "transitions", column, file)
+    with pytest.raises(SchemaError, match=f"table transitions has no column {column}"):
+        overdue_in_status(Vault.from_folder(spark, location), AS_OF)
+
+
+def test_only_what_needs_a_lacking_column_fails_and_names_the_file(spark, tmp_path):
+    vault = Vault.from_folder(spark, write_vault(tmp_path, GOLDEN_TABLES))
+    deliver_without(tmp_path, "transitions", "to_status_id")
+    assert_rows(overdue_in_status(vault, AS_OF), GOLDEN_OVERDUE)
+    with pytest.raises(SchemaError, match="no column to_status_id in .*/short.parquet"):
+        table_sizes(vault)
+
+
+def test_nulls_flags_and_marker_values_are_no_missing_columns(spark, tmp_path):
+    rows = ["1L, '\U0010ffff', true", "-9223372036854775783L, CAST(NULL AS string), false"]
+    for row in rows:
+        stored = spark.sql(f"SELECT {row}").toDF(*SCHEMAS["folders"])
+        stored.write.mode("append").parquet(f"{tmp_path}/folders.parquet")
+    expected = [(1, "\U0010ffff", 1), (-9223372036854775783, None, 0)]
+    assert_rows(Vault.from_folder(spark, str(tmp_path)).folders, expected)
+
+
+def test_the_files_of_a_table_in_the_catalog_are_checked(spark, tmp_path):
+    write_vault(tmp_path, GOLDEN_TABLES)
+    deliver_without(tmp_path, "folders", "name")
+    spark.sql("CREATE DATABASE damaged")
+    spark.catalog.createTable("damaged.folders", f"{tmp_path}/folders.parquet", "parquet")
+    vault = Vault.from_catalog(spark, "damaged")
+    with pytest.raises(SchemaError, match="table folders has no column name in"):
+        vault.table("folders")
+    with pytest.raises(SchemaError, match="table users is missing"):
+        vault.table("users")
+
+
 def test_an_unusable_type_is_named(spark):
     with pytest.raises(SchemaError, match="column ts of table user_revisions is string"):
         conform(frame(spark, [], document_id="bigint", ts="string"), "user_revisions")

@@ -7,17 +7,25 @@ from functools import partial
 
 import pytest
 
-from draftwatch import StagingError
+from draftwatch import SchemaError, StagingError
 from draftwatch.queries import AS_OF
 from draftwatch.streaming.archive import TransitionArchive
 from draftwatch.streaming.daily_corrections import DailyCorrections
-from draftwatch.streaming.job import STATE_STORE_SETTINGS, Feed
+from draftwatch.streaming.job import Feed
 from draftwatch.streaming.responses import CorrectionResponses
 from draftwatch.streaming.sessions import RevisionSessions
 from draftwatch.streaming.watches import OverdueWatch, StaleWatch
 from tests.golden import GOLDEN_OVERDUE, GOLDEN_STALE, GOLDEN_TABLES, golden_plus
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, assert_rows, at, deliver, stop_at_commit, write_vault
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    deliver,
+    deliver_without,
+    stop_at_commit,
+    write_vault,
+)
 
 STREAMED = ("transitions", "user_revisions")
 
@@ -26,8 +34,8 @@ JOBS = {
     "stream_transition_archive": (TransitionArchive, 2),
     "stream_overdue_watch": (partial(OverdueWatch, as_of=AS_OF), 2),
     "stream_stale_companions": (partial(StaleWatch, as_of=AS_OF), 2),
-    "stream_daily_corrections": (DailyCorrections, 1),
-    "stream_revision_sessions": (RevisionSessions, 1),
+    "stream_daily_corrections": (DailyCorrections, 2),
+    "stream_revision_sessions": (RevisionSessions, 2),
     "stream_correction_response": (CorrectionResponses, 2),
 }
 
@@ -120,11 +128,41 @@ def test_a_late_save_unites_two_sessions(inbox, start):
     assert_rows(start(RevisionSessions).catch_up(), [(1, first, second, 3), (1, third, third, 1)])
 
 
-def test_state_goes_to_rocksdb_without_changing_the_session(spark, inbox, start, tmp_path):
+@pytest.mark.parametrize("name", JOBS)
+def test_a_small_batch_reads_only_its_own_parts_and_no_state(inbox, start, tmp_path, name):
+    old = [(document, "2023-01-05") for document in (1, 2, 3)]
+    moves = [(document, 0, time, 1) for document, time in old]
+    write_vault(inbox, golden_plus(user_revisions=old, transitions=moves))
+    start(JOBS[name][0]).catch_up()
+    touched = ("bucket=1", "bucket=10", "month_start=2024-03-01")
+    untouched = [file for file in tmp_path.glob("job/*/v*/*/*.parquet") if file.parent.name not in touched]
+    contents = {file: file.read_bytes() for file in untouched}
+    for file, content in contents.items():
+        # These files are corrupted on purpose, so that the batch fails if it reads one.
+        file.write_bytes(bytes(len(content)))
+
+    deliver(inbox, "transitions", [(1, 3, "2024-03-11", 1)])
+    deliver(inbox, "user_revisions", [(1, "2024-03-12")])
+    job = start(JOBS[name][0])
+    # A watch ages its whole report once per run, which is no part of a batch.
+    job.prepare = lambda: None
+    result = job.catch_up()
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert untouched and not list(tmp_path.glob("job/checkpoint/state/*"))
+    assert_matches_sql(result, str(inbox), name)
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream_whenever_it_arrives(inbox, start):
     write_vault(inbox, GOLDEN_TABLES)
-    start(RevisionSessions).catch_up()
-    assert list(tmp_path.glob("job/checkpoint/state/**/*.sst"))
-    assert [spark.conf.get(name, None) for name in STATE_STORE_SETTINGS] == [None, None]
+    running = start(TransitionArchive)
+    changes = running.changes()
+    running.changes = lambda: changes
+    deliver_without(inbox, "transitions", "ts")
+    for job in (running, start(TransitionArchive)):
+        with pytest.raises(SchemaError, match="table transitions has no column ts in .*short"):
+            job.catch_up()
+        assert job.result().isEmpty()
 
 
 def test_tables_without_their_checkpoint_are_not_resumed(inbox, start, tmp_path):
