@@ -110,6 +110,7 @@ def write_archives(
     # The text writer passes any bytes through, and commits only the files of finished tasks.
     records = map_slices(captures, serialise, "record binary").select(F.col("record").cast("string"))
     writer = records.write.option("maxRecordsPerFile", layout.records_per_file)
+    writer = writer.option("zlib.compress.level", "BEST_SPEED")
     writer.text(path, compression="gzip", lineSep=RECORD_END.decode())
 
 
