@@ -31,7 +31,7 @@ def repair_vault(
             rows.write.parquet(f"{path}/log/{name}")
             return spark.read.schema(rows.schema).parquet(f"{path}/log/{name}")
 
-        renamed = log("renamed_files", near_miss_names(vault)).select("document_id", "repaired_name")
+        renamed = log("renamed_files", near_miss_names(vault)).drop("file_name", "kind")
         tables["vault_documents"] = vault.documents.join(renamed, "document_id", "left").withColumn(
             "file_name", F.coalesce("repaired_name", "file_name")
         )
@@ -57,7 +57,8 @@ def changed_findings(before: Vault, after: Vault, as_of: datetime, grace_days: i
             .agg(F.count("*").alias(f"rows_{when}"), F.max("delay").alias(f"delay_{when}"))
         )
 
-    both = findings(before, "before").join(findings(after, "after"), ["report", "document_id"], "full")
+    earlier, later = findings(before, "before"), findings(after, "after")
+    both = earlier.join(later, ["report", "document_id"], "full")
     change = F.when(F.isnull("rows_before"), "added").when(F.isnull("rows_after"), "removed")
     return both.where("NOT (rows_before <=> rows_after AND delay_before <=> delay_after)").select(
         "report",

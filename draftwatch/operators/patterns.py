@@ -4,7 +4,7 @@ The patterns form a tree, in which those that begin alike share a *node*, and th
 in one equi-join per level. A *step* is a run of literal characters, or a few characters with ``_``
 among them; after a ``%`` it may lie anywhere in what is left of the name. The *layout* of a step is
 its length and the places of its ``_``. Text fits a step exactly when it equals the step after ``_``
-is written over those places. So a name makes one key per layout under its node, not one per pattern,
+is written over those places. So a name makes a key per layout under its node, not per pattern,
 and short steps have few layouts. A node with only a few patterns left ends the walk for them, and
 they are tested whole against the names that reached it.
 """

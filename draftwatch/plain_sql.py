@@ -3,7 +3,7 @@
 Each ``sql/<result>.sql`` lies beside the code that computes the same result on Spark. It is
 written for clarity instead of scale, over views named like the vault's tables, and the tests
 compare the two. A line ``-- uses: a, b`` names other such files that it reads as tables. A line
-``-- again: a`` stands for the whole statement of one, to run on tables that were redefined around it.
+``-- again: a`` stands for the whole statement of one, to run on tables redefined around it.
 """
 
 import re

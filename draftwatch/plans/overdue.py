@@ -66,7 +66,7 @@ def document_delays(vault: Vault, as_of: datetime) -> DataFrame:
 def overdue_delays(
     documents: DataFrame, days: DataFrame, as_of: datetime, grace_days: int
 ) -> DataFrame:
-    """Repeat each document for every overdue one of its ``days``, as ``status_date`` and ``delay``."""
+    """Repeat each document for each of its ``days`` that is overdue, with the ``delay``."""
     dated = documents.join(days, "document_id")
     return filter_older_than(dated, "status_day", as_of, grace_days).select(
         *documents.columns,

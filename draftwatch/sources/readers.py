@@ -1,7 +1,7 @@
 """Batch and streaming reads of a vault's Parquet files, which notice a file that lacks a column.
 
 Spark takes a table's schema from one file and fills what another lacks with nulls. Given a default
-for the column it fills in that instead, and so the executors can tell such a file by a marker value.
+for the column it fills in that instead, so the executors can tell such a file by a marker value.
 """
 
 import re
@@ -78,7 +78,8 @@ def stream_table(
     # A plain path must be a folder, whereas a glob may also match a single file.
     rows = reader.parquet(f"{location}/{{{table}.parquet}}")
     lacking = F.coalesce(*map(_name_if_marked, fields))
-    message = F.format_string(f"table {table} has no column %s in %s", lacking, "_metadata.file_path")
+    complaint = f"table {table} has no column %s in %s"
+    message = F.format_string(complaint, lacking, "_metadata.file_path")
     checked = rows.where(F.isnull(F.when(lacking.isNotNull(), F.raise_error(message))))
     plain = (F.col(field.name).alias(field.name, metadata={"checked": True}) for field in fields)
     return conform(checked.select(*plain), table)
@@ -100,17 +101,19 @@ def _note_missing_columns(rows: DataFrame, path: str, table: str) -> DataFrame:
 
     def files_with_markers(schema: StructType) -> DataFrame:
         found = rows.sparkSession.read.schema(schema).parquet(path).where(any_marked)
-        return found.select(F.explode(F.array(*marked)).alias("name"), "_metadata.file_path").dropna()
+        name = F.explode(F.array(*marked)).alias("name")
+        return found.select(name, "_metadata.file_path").dropna()
 
     # A file that really holds a marker value shows it without the defaults too.
-    lacking = files_with_markers(_with_markers(fields)).subtract(files_with_markers(StructType(fields)))
+    innocent = files_with_markers(StructType(fields))
+    lacking = files_with_markers(_with_markers(fields)).distinct().subtract(innocent)
     for name, file in lacking.groupBy("name").agg(F.min("file_path")).take(len(fields)):
         rows = rows.withMetadata(name, {MISSING_FROM: file})
     return rows
 
 
 def _checked_fields(rows: DataFrame, table: str) -> list[StructField]:
-    """The declared columns, or all of a table that goes by another name, if their type is usable."""
+    """The declared columns, or all of a table under another name, if their type is usable."""
     return [
         StructField(field.name, field.dataType)
         for field in rows.schema
@@ -120,7 +123,10 @@ def _checked_fields(rows: DataFrame, table: str) -> list[StructField]:
 
 def _with_markers(fields: list[StructField]) -> StructType:
     return StructType(
-        [StructField(each.name, each.dataType, True, {"EXISTS_DEFAULT": _marker(each)}) for each in fields]
+        [
+            StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _marker(field)})
+            for field in fields
+        ]
     )
 
 

@@ -88,7 +88,12 @@ class LayeredTable(ABC):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, stored: Schema, order: Sequence[str], compact_after: int
+        self,
+        spark: SparkSession,
+        path: str,
+        stored: Schema,
+        order: Sequence[str],
+        compact_after: int,
     ):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
@@ -129,7 +134,8 @@ class LayeredTable(ABC):
         return _layers_of(newest) if newest else []
 
     def _scan(self, layer: Layer) -> DataFrame:
-        return self._spark.read.schema(ddl(self._stored)).parquet(f"{self._folder.path}/{layer.name}")
+        path = f"{self._folder.path}/{layer.name}"
+        return self._spark.read.schema(ddl(self._stored)).parquet(path)
 
 
 class AppendTable(LayeredTable):
@@ -166,7 +172,9 @@ class AppendTable(LayeredTable):
     def new_among(self, rows: DataFrame) -> DataFrame:
         """The distinct ones of ``rows`` that are not stored yet."""
         distinct = rows.distinct()
-        return distinct.subtract(self.rows_like(rows).select(rows.columns)) if self.exists() else distinct
+        if not self.exists():
+            return distinct
+        return distinct.subtract(self.rows_like(rows).select(rows.columns))
 
     def _merged(self, layers: list[Layer]) -> DataFrame:
         nothing = empty_frame(self._spark, self._stored)

@@ -23,7 +23,7 @@ class TransitionArchive(StreamJob):
         return with_month(self.feed.stream("transitions"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = rows_matching(self.vault.table("vault_documents", "document_id"), batch, "document_id")
+        known = rows_matching(self.vault.documents.select("document_id"), batch, "document_id")
         outcome = (
             F.when(F.isnull("transition_nr"), "null_number")
             .when(F.isnull("ts"), "null_ts")

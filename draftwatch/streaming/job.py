@@ -28,7 +28,7 @@ class Feed:
     def __init__(self, spark: SparkSession, source: Source, files_per_batch: int | None = None):
         self.vault = Vault.of(spark, source)
         if self.vault.location is None:
-            raise VaultError("a stream needs a vault whose tables lie in a folder under their names")
+            raise VaultError("a stream needs the tables in a folder, under their declared names")
         self._files_per_batch = files_per_batch
 
     def stream(self, table: str) -> DataFrame:

@@ -82,7 +82,8 @@ class StaleWatch(StreamJob):
             .withColumn("designation", designation("file_name", vault.conventions))
         )
         drawings = companion_drawings(vault.documents, vault.conventions)
-        self._staged, self._drawings = (_sorted_copy(each, "designation") for each in (staged, drawings))
+        self._staged = _sorted_copy(staged, "designation")
+        self._drawings = _sorted_copy(drawings, "designation")
         files = self._staged.select(FILE_KEYS).union(self._drawings.select(FILE_KEYS))
         self._files = _sorted_copy(files, "document_id")
 

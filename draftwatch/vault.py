@@ -91,7 +91,7 @@ class Vault:
         return cls(spark, partial(read_renamed, read), conventions)
 
     def table(self, name: str, *columns: str) -> DataFrame:
-        """A table, or some of its columns, as declared; raises ``SchemaError`` if it has not those."""
+        """A table, or some of its columns, as declared; raises ``SchemaError`` if it lacks any."""
         return conform(self._read(name), name, columns)
 
     def with_tables(self, **tables: DataFrame) -> "Vault":
@@ -122,7 +122,8 @@ class Vault:
             return skew_join(self._read(name), kept, "document_id", "left_semi")
 
         narrowed = copy(self)
-        narrowed._read, narrowed._whole, narrowed.location = cache(read), None if few else self, None
+        narrowed._read, narrowed.location = cache(read), None
+        narrowed._whole = None if few else self
         return narrowed
 
     def per_document(self, summarise: Callable[["Vault"], DataFrame]) -> DataFrame:

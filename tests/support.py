@@ -97,10 +97,9 @@ def deliver_without(folder: Path, table: str, column: str, file: str = "short")
 def run_sql(location: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types, and the rows of a DuckDB statement over a stored vault."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(location, f"{name}.parquet")
+        for path in Path(location).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(statement)
         return list(zip(result.columns, map(str, result.types), strict=True)), result.fetchall()
 

@@ -59,7 +59,7 @@ def export(output, tmp_path):
 @pytest.mark.parametrize(
     "command", ["register 2024-03-15", "backfill 2024-02-01 2024-03-15", "status-history"]
 )
-def test_what_needs_the_statuses_refuses_an_export_without_them(spark, export, output, capsys, command):
+def test_what_needs_the_statuses_refuses_an_export_without(spark, export, output, capsys, command):
     assert main([*command.split(), *export]) == 1
     assert "table transitions has no column to_status_id" in capsys.readouterr().err
     assert not output.exists()

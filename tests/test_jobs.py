@@ -162,16 +162,18 @@ def test_a_span_is_listed_from_the_day_after_its_grace_to_the_day_before_its_end
 def test_a_delivery_opens_without_spark_in_order_and_with_its_texts_whole(spark, tmp_path):
     names = ['a,"b"\\', " c\r\nd ", "e\rf\n", '""', "#g", "\\"]
     tables = golden_with("folders", (10, "", 0), (11, None, 0))
-    documents = range(20, 20 + len(names))
+    added = range(20, 20 + len(names))
     tables = tables | {
-        "vault_documents": [*tables["vault_documents"], *((n, names[n - 20], 1, 0) for n in documents)],
-        "transitions": [*tables["transitions"], *((n, 1, f"2024-01-{50 - n}", 1) for n in documents)],
-        "document_folders": [*tables["document_folders"], *((n, 10) for n in documents)],
+        "vault_documents": tables["vault_documents"] + [(n, names[n - 20], 1, 0) for n in added],
+        "transitions": tables["transitions"] + [(n, 1, f"2024-01-{50 - n}", 1) for n in added],
+        "document_folders": tables["document_folders"] + [(n, 10) for n in added],
     }
     records = deliver_project_reports(make_vault(spark, tables), str(tmp_path), AS_OF)
     expected = ["Корпус.sldprt", "Вал.sldprt", *names, GOLDEN_STALE[1][2]]
-    assert_rows(records.where("project_id = 10").select("row_nr", "file_name"), enumerate(expected, 1))
-    assert_rows(records.select("project_id", "project_name").distinct(), [(10, ""), (11, None), (12, "Старое")])
+    first_project = records.where("project_id = 10")
+    assert_rows(first_project.select("row_nr", "file_name"), enumerate(expected, 1))
+    projects = records.select("project_id", "project_name").distinct()
+    assert_rows(projects, [(10, ""), (11, None), (12, "Старое")])
     (file,) = tmp_path.glob("2024-03-15/v000001/project_id=10/*.csv")
     with file.open(encoding="utf-8", newline="") as lines:
         assert [record["file_name"] for record in csv.DictReader(lines)] == expected
@@ -183,7 +185,7 @@ def test_a_new_delivery_leaves_no_file_for_a_project_without_findings(spark, gol
         deliver_project_reports(golden, path, AS_OF, grace_days=100)
     assert read_delivered(spark, path, AS_OF.date()).count() == 7
     again = deliver_project_reports(golden, path, AS_OF, grace_days=100)
-    assert_rows(again.select("project_id", "row_nr", "report"), [(10, 1, "stale"), (11, 1, "stale")])
+    assert_rows(again.select("project_id", "row_nr", "report"), [(n, 1, "stale") for n in (10, 11)])
 
 
 def test_a_repaired_vault_has_its_log_and_needs_no_second_repair(spark, path):

@@ -107,7 +107,8 @@ def test_a_narrowed_vault_has_the_same_rows_at_every_size(vault, monkeypatch, li
     monkeypatch.setattr("draftwatch.vault.MAX_BROADCAST_IDS", limit)
     narrowed = vault.narrowed_to(F.col("document_id").isin(1, 101))
     for name, schema in SCHEMAS.items():
-        kept = [row for row in GOLDEN_TABLES[name] if "document_id" not in schema or row[0] in (1, 101)]
+        rows = GOLDEN_TABLES[name]
+        kept = [row for row in rows if row[0] in (1, 101)] if "document_id" in schema else rows
         assert narrowed.table(name).count() == len(kept)
     designers = narrowed.with_designer(vault.documents).dropna(subset="designer")
     assert_rows(designers.select("document_id"), [(1,), (101,)])
@@ -133,7 +134,7 @@ def test_the_latest_rows_take_one_scan_and_copies_never_meet(spark, flooded_log)
     assert latest.where("document_id = 1").count() == 100_001
 
 
-def test_the_report_of_a_large_vault_prunes_the_log_in_one_scan(spark, vault, flooded_log, monkeypatch):
+def test_a_large_vaults_report_prunes_the_log_in_one_scan(spark, vault, flooded_log, monkeypatch):
     monkeypatch.setattr("draftwatch.vault.MAX_BROADCAST_IDS", 0)
     with settings(spark, SMALL_CLUSTER):
         report = overdue_in_status(vault.with_tables(transitions=flooded_log), AS_OF)

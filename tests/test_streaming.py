@@ -135,7 +135,8 @@ def test_a_small_batch_reads_only_its_own_parts_and_no_state(inbox, start, tmp_p
     write_vault(inbox, golden_plus(user_revisions=old, transitions=moves))
     start(JOBS[name][0]).catch_up()
     touched = ("bucket=1", "bucket=10", "month_start=2024-03-01")
-    untouched = [file for file in tmp_path.glob("job/*/v*/*/*.parquet") if file.parent.name not in touched]
+    stored = tmp_path.glob("job/*/v*/*/*.parquet")
+    untouched = [file for file in stored if file.parent.name not in touched]
     contents = {file: file.read_bytes() for file in untouched}
     for file, content in contents.items():
         # These files are corrupted on purpose, so that the batch fails if it reads one.
@@ -162,7 +163,7 @@ def test_a_file_that_lacks_a_column_stops_the_stream_whenever_it_arrives(inbox,
     for job in (running, start(TransitionArchive)):
         with pytest.raises(SchemaError, match="table transitions has no column ts in .*short"):
             job.catch_up()
-        assert job.result().isEmpty()
+        assert job.quarantine.read().isEmpty()
 
 
 def test_tables_without_their_checkpoint_are_not_resumed(inbox, start, tmp_path):
