@@ -31,10 +31,12 @@ def may_occur_in(rows: DataFrame, column: str) -> Column:
 
     Ahead of an exact join it changes no result, but lets a scan skip whatever else is stored.
     """
-    values = few_values(rows.select(column).distinct())
+    # Days are compared as text, since Spark's calendar goes on beyond the end of Python's.
+    tested = F.col(column).cast("string") if (column, "date") in rows.dtypes else F.col(column)
+    values = few_values(rows.select(tested).distinct())
     if values is None:
         return F.lit(True)
-    listed = F.col(column).isin([value for value in values if value is not None])
+    listed = tested.isin([value for value in values if value is not None])
     return listed | F.isnull(column) if None in values else listed
 
 

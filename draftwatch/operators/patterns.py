@@ -48,7 +48,7 @@ def candidate_pairs(
     pairs = []
     while waiting is not None:
         stepped = materialize(_take_step(waiting))
-        walkers = _follow(walkers, stepped)
+        walkers = _follow(_with_layouts(walkers, stepped, at_root=not pairs), stepped)
         waiting = stepped.where(~F.col("_settled")).select(waiting.columns)
         if waiting.isEmpty():
             waiting = None
@@ -83,10 +83,18 @@ def _take_step(patterns: DataFrame) -> DataFrame:
     return skew_join(stepped, sizes, "_node").withColumn("_settled", settled)
 
 
+def _with_layouts(walkers: DataFrame, stepped: DataFrame, at_root: bool) -> DataFrame:
+    """Give each name the ``_layouts`` of the steps that lead on from its node, now ``_parent``."""
+    layouts = F.collect_set("_layout").alias("_layouts")
+    walkers = walkers.withColumnRenamed("_node", "_parent")
+    if at_root:
+        return walkers.withColumn("_layouts", stepped.agg(layouts).scalar())
+    return skew_join(walkers, stepped.groupBy("_parent").agg(layouts), "_parent")
+
+
 def _follow(walkers: DataFrame, stepped: DataFrame) -> DataFrame:
     """Move each name along every step that fits it, leaving it the ``_tail`` after that step."""
     steps = stepped.select("_parent", "_layout", "_key", "_node").distinct()
-    layouts = stepped.groupBy("_parent").agg(F.collect_set("_layout").alias("_layouts"))
     layout, windows = F.col("_layout"), F.col("_windows")
     last_start = F.when(layout.floats, F.length("_tail") - layout.width + 1).otherwise(1)
     starts = F.sequence(F.lit(1), last_start)
@@ -95,15 +103,15 @@ def _follow(walkers: DataFrame, stepped: DataFrame) -> DataFrame:
         return F.struct(window.alias("_key"), F.array_position(windows, window).alias("_start"))
 
     keyed = (
-        skew_join(walkers.withColumnRenamed("_node", "_parent"), layouts, "_parent")
-        .withColumn("_layout", F.explode("_layouts"))
+        walkers.withColumn("_layout", F.explode("_layouts"))
         .where(F.length("_tail") >= layout.width)
         .withColumn("_windows", F.transform(starts, lambda start: _masked(layout, start)))
         .select("*", F.inline_outer(F.transform(F.array_distinct(windows), leftmost)))
     )
     tail = F.substr("_tail", (F.col("_start") + layout.width).cast("int"))
     moved = skew_join(keyed, steps, ["_key", "_parent", "_layout"])
-    return moved.withColumn("_tail", tail).select(walkers.columns)
+    carried = walkers.drop("_parent", "_layouts").columns
+    return moved.withColumn("_tail", tail).select("_node", *carried)
 
 
 def _layout(step: Column, floats: Column) -> Column:
