@@ -6,10 +6,10 @@ Each version under the output is a vault folder of its own. Its subfolder ``log`
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftwatch.conventions import GRACE_DAYS
+from draftwatch.conventions import GRACE_DAYS, Conventions
 from draftwatch.functions.dates import run_clock
 from draftwatch.plans import overdue, stale
 from draftwatch.plans.file_names import near_miss_names
@@ -44,6 +44,13 @@ def repair_vault(
         return log("changed_findings", changed_findings(vault, repaired, as_of, grace_days))
 
 
+def read_repaired(
+    spark: SparkSession, output: str, conventions: Conventions | None = None
+) -> Vault:
+    """The copy that the last finished run wrote."""
+    return Vault.from_folder(spark, VersionedFolder(spark, output).current().path, conventions)
+
+
 def changed_findings(before: Vault, after: Vault, as_of: datetime, grace_days: int) -> DataFrame:
     """Each ``report`` and document whose rows or greatest delay differ between two vaults."""
 

@@ -56,6 +56,13 @@ def archive_vault_history(
     return reduce(DataFrame.union, counts)
 
 
+def with_working_set(vault: Vault, output: str) -> Vault:
+    """The vault with the working tables of the last finished run in place of its histories."""
+    path = VersionedFolder(vault.spark, output).current().path
+    working = Vault.from_folder(vault.spark, f"{path}/working")
+    return vault.with_tables(**{name: working.table(name) for name in HISTORY_TABLES})
+
+
 def with_outcome(vault: Vault, table: str, cutoff: datetime) -> DataFrame:
     """Every row of a history table, repeats included, with the first ``outcome`` that applies.
 

@@ -6,6 +6,7 @@ for the column it fills in that instead, so the executors can tell such a file b
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ MARKERS = {
     "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-29 01:02:03.000007'",
 }
 _LACKING = re.compile(r"table \w+ has no column \w+ in [\w+]+:/\S+")
+_OTHER_TYPE = re.compile(r"DATA_TYPE_MISMATCH.*? file (\S+)\. .*? column \[(\w+)\]")
 
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -81,6 +83,7 @@ def stream_table(
     complaint = f"table {table} has no column %s in %s"
     message = F.format_string(complaint, lacking, "_metadata.file_path")
     checked = rows.where(F.isnull(F.when(lacking.isNotNull(), F.raise_error(message))))
+    # Other metadata takes the place of the defaults, which must not reach any stored table.
     plain = (F.col(field.name).alias(field.name, metadata={"checked": True}) for field in fields)
     return conform(checked.select(*plain), table)
 
@@ -107,7 +110,14 @@ def _note_missing_columns(rows: DataFrame, path: str, table: str) -> DataFrame:
     # A file that really holds a marker value shows it without the defaults too.
     innocent = files_with_markers(StructType(fields))
     lacking = files_with_markers(_with_markers(fields)).distinct().subtract(innocent)
-    for name, file in lacking.groupBy("name").agg(F.min("file_path")).take(len(fields)):
+    try:
+        first_files = lacking.groupBy("name").agg(F.min("file_path")).take(len(fields))
+    except Py4JJavaError as error:
+        if clash := _OTHER_TYPE.search(str(error)):
+            file, name = clash.groups()
+            raise SchemaError(f"column {name} of table {table} changes type in {file}") from error
+        raise
+    for name, file in first_files:
         rows = rows.withMetadata(name, {MISSING_FROM: file})
     return rows
 

@@ -14,7 +14,7 @@ from draftwatch.jobs.derived_tables import store_repaired_closure
 from draftwatch.jobs.latest_transitions import merge_latest_transitions
 from draftwatch.jobs.publish import publish_reports, read_published
 from draftwatch.jobs.register import merge_overdue_register
-from draftwatch.jobs.repair import repair_vault
+from draftwatch.jobs.repair import read_repaired, repair_vault
 from draftwatch.queries import AS_OF
 from draftwatch.sources.schemas import SCHEMAS
 from draftwatch.sources.tables import SnapshotTable
@@ -198,11 +198,12 @@ def test_a_repaired_vault_has_its_log_and_needs_no_second_repair(spark, path):
     assert_rows(spark.read.parquet(f"{log}/renamed_files"), [(301, mistyped, repaired, "drawing")])
     changes = [(1, 30, 0, None, "added"), (3, 30, 1, 7, "changed")]
     assert_rows(spark.read.parquet(f"{log}/closure_changes"), changes)
-    assert_rows(repair_vault(Vault.from_folder(spark, f"{path}/v000001"), path, AS_OF), [])
+    assert_rows(repair_vault(read_repaired(spark, path), path, AS_OF), [])
 
 
-def test_a_split_that_would_change_a_report_is_not_committed(golden, tmp_path, monkeypatch):
+def test_a_split_that_would_change_a_report_leaves_the_last_one_in_force(golden, path, monkeypatch):
+    retention.archive_vault_history(golden, path, AS_OF, AS_OF)
     monkeypatch.setattr(retention, "WORKING_OUTCOMES", ("recent",))
     with pytest.raises(ReconciliationError, match="overdue report"):
-        retention.archive_vault_history(golden, str(tmp_path), AS_OF, AS_OF)
-    assert not list(tmp_path.rglob("_commit.json"))
+        retention.archive_vault_history(golden, path, AS_OF, AS_OF)
+    assert retention.with_working_set(golden, path).transitions.count() == 14

@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -12,7 +13,7 @@ from draftwatch.queries import AS_OF
 from draftwatch.session import CHECKPOINT_SETTING, materialize, shared_folder
 from draftwatch.sources.schemas import SCHEMAS, conform
 from tests.golden import GOLDEN_OVERDUE, GOLDEN_TABLES
-from tests.support import assert_rows, at, deliver_without, frame, write_vault
+from tests.support import arrow_table, assert_rows, at, deliver_without, frame, write_vault
 
 
 def test_every_table_is_counted(spark, golden_folder):
@@ -52,6 +53,14 @@ def test_only_what_needs_a_lacking_column_fails_and_names_the_file(spark, tmp_pa
         table_sizes(vault)
 
 
+def test_a_file_in_which_a_column_has_another_type_is_named(spark, tmp_path):
+    vault = Vault.from_folder(spark, write_vault(tmp_path, GOLDEN_TABLES))
+    as_text = arrow_table({"document_id": "bigint", "ts": "string"}, [(1, "yesterday")])
+    pq.write_table(as_text, tmp_path / "user_revisions.parquet" / "text.parquet")
+    with pytest.raises(SchemaError, match="column ts of table user_revisions .*/text.parquet"):
+        table_sizes(vault)
+
+
 def test_nulls_flags_and_marker_values_are_no_missing_columns(spark, tmp_path):
     rows = ["1L, '\U0010ffff', true", "-9223372036854775783L, CAST(NULL AS string), false"]
     for row in rows:
