@@ -3,10 +3,14 @@
 import hashlib
 import json
 import os
+import string
 import sys
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 from importlib.metadata import version
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +21,12 @@ import tokenizers
 
 from draftwatch.llm.tasks import offsets_of
 
-# Encoding repeats little work within a slice, so it takes larger ones than other tasks.
-ENCODING_SLICE_BYTES = 16 << 20
-# The words whose ids a Python worker remembers, at about 40 bytes each.
-REMEMBERED_WORDS = 1_000_000
-# The bytes of text, or the words, that go to the tokenizer's library in one call.
-BYTES_PER_CALL, WORDS_PER_CALL = 1 << 18, 512
-
-ID_LISTS = pa.large_list(pa.uint32())
+ID_BYTES = 4
+# The words whose ids a Python worker remembers, at about 150 bytes each, and how long one may be.
+REMEMBERED_WORDS, LONGEST_REMEMBERED_WORD = 650_000, 64
+WORDS_PER_CALL = 64
+# The punctuation that is cut off a word, so that the word is the same with or without it.
+STOPS = ",."
 
 # Steps of a tokenizer file that never look across the end of a word.
 WORDWISE_NORMALIZERS = (
@@ -35,7 +37,6 @@ WORDWISE_NORMALIZERS = (
 )
 WORDWISE_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False},
     {
         "type": "Split",
@@ -80,26 +81,21 @@ class Tokenizer:
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, laid end to end, and the offsets between the texts."""
-        encoded = self._encoder.encode(texts)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        return self._encoder.encode(texts)
 
     @cached_property
     def _encoder(self) -> "_TextEncoder | _WordEncoder":
         if self.library == "sentencepiece":
-            model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return _TextEncoder(lambda texts: model.encode(texts, num_threads=1))
+            processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
+            return _TextEncoder(processor.encode)
 
-        # Spark runs one task on each core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         model = tokenizers.Tokenizer.from_buffer(self.content)
         model.no_truncation()
         model.no_padding()
-
-        def ids_of(texts: list[str]) -> list[list[int]]:
-            return [each.ids for each in model.encode_batch_fast(texts, add_special_tokens=False)]
-
-        wordwise = _is_wordwise(json.loads(self.content))
-        return _WordEncoder(ids_of) if wordwise else _TextEncoder(ids_of)
+        model.post_processor = None
+        if _is_wordwise(json.loads(self.content)):
+            return _WordEncoder(model)
+        return _TextEncoder(lambda text: model.encode(text).ids)
 
     def __reduce__(self) -> tuple:
         return type(self), (self.library, self.content)
@@ -108,51 +104,65 @@ class Tokenizer:
 class _TextEncoder:
     """Hands whole texts to the library."""
 
-    def __init__(self, ids_of):
+    def __init__(self, ids_of: Callable[[str], list[int]]):
         self._ids_of = ids_of
 
-    def encode(self, texts: pa.StringArray) -> pa.LargeListArray:
-        step = max(1, len(texts) * BYTES_PER_CALL // max(1, texts.nbytes))
-        return _encode_in_steps(self._ids_of, texts, step)
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [np.array(self._ids_of(text), np.uint32) for text in texts.to_pylist()]
+        return np.concatenate(encoded), offsets_of(np.array([len(ids) for ids in encoded]))
 
 
 class _WordEncoder:
     """Hands each different word to the library once, which gives the same ids much sooner."""
 
-    def __init__(self, ids_of):
-        self._ids_of = ids_of
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], ID_LISTS)
+    def __init__(self, model: tokenizers.Tokenizer):
+        self._model = model
+        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.StringArray) -> pa.LargeListArray:
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = _cut_after_words(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = _encode_in_steps(self._ids_of, coded.dictionary[known:], WORDS_PER_CALL)
-        ids = pa.concat_arrays([self._ids, new_ids])
-        # The words met first are mostly the common ones, so those are the ones to remember.
-        self._words, self._ids = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        by_word = ids.take(coded.indices[known:])
-        return pa.LargeListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
-
-
-def _encode_in_steps(ids_of, texts: pa.Array, step: int) -> pa.LargeListArray:
-    parts = (texts[start : start + step] for start in range(0, len(texts), step))
-    encoded = (ids_of(part.to_numpy(zero_copy_only=False).tolist()) for part in parts)
-    return pa.chunked_array([pa.array(ids, ID_LISTS) for ids in encoded], ID_LISTS).combine_chunks()
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(self._known.get, distinct))
+        missing = {distinct[place]: place for place, ids in enumerate(encoded) if ids is None}
+        for word, ids in self._encode_new(list(missing)):
+            encoded[missing[word]] = ids
+            # The words met first are mostly the common ones, so those are the ones to remember.
+            if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
+                self._known[word] = ids
+
+        by_word = pa.array(encoded, pa.large_binary()).take(coded.indices)
+        bounds = offsets_of(pc.binary_length(by_word).to_numpy())[first_words] // ID_BYTES
+        return np.frombuffer(by_word.buffers()[2], np.uint32, bounds[-1]), bounds
+
+    def _encode_new(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Words that would be cut apart again are joined, as each call costs as much as a word."""
+        joinable = []
+        for word in words:
+            if word[0] in string.whitespace and not word[-1].isspace():
+                joinable.append(word)
+            else:
+                yield word, np.array(self._model.encode(word).ids, np.uint32).tobytes()
+        for start in range(0, len(joinable), WORDS_PER_CALL):
+            some = joinable[start : start + WORDS_PER_CALL]
+            encoding = self._model.encode("".join(some))
+            ids, spans = np.array(encoding.ids, np.uint32).tobytes(), encoding.offsets
+            ends = [ID_BYTES * bisect_left(spans, (end,)) for end in accumulate(map(len, some))]
+            yield from zip(some, [ids[low:high] for low, high in pairwise([0, *ends])], strict=True)
 
 
 def _cut_after_words(texts: pa.StringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """Cut texts wherever ASCII white space follows a character that is no white space.
+    """Cut texts where ASCII white space follows anything else, or a stop follows an ASCII letter.
 
     Returns the parts, each with the white space before it, and the offsets of the texts in them.
     """
     bounds = offsets_of(pc.binary_length(texts).to_numpy())
     data = pa.concat_arrays([texts]).buffers()[2]
     content = np.frombuffer(data, np.uint8, bounds[-1])
-    spaces = 2 + np.flatnonzero((content[2:] == 0x20) | (content[2:] - np.uint8(0x09) <= 4))
+    places = 2 + np.flatnonzero(content[2:] <= ord(max(STOPS)))
+    before = content[places - 1]
     cuts = np.zeros(len(content) + 1, bool)
-    cuts[spaces] = ~_space_endings()[content[spaces - 2], content[spaces - 1]]
+    cuts[places] = _word_ends()[before, content[places]] & ~_space_ends()[content[places - 2], before]
     cuts[bounds] = True
     offsets = np.flatnonzero(cuts)
     parts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), data)
@@ -160,7 +170,16 @@ def _cut_after_words(texts: pa.StringArray) -> tuple[pa.LargeStringArray, np.nda
 
 
 @cache
-def _space_endings() -> np.ndarray:
+def _word_ends() -> np.ndarray:
+    """For any two bytes, whether a word ends between them if the first is of no white space."""
+    table = np.zeros((256, 256), bool)
+    table[:, list(string.whitespace.encode())] = True
+    table[np.ix_(list(string.ascii_letters.encode()), list(STOPS.encode()))] = True
+    return table
+
+
+@cache
+def _space_ends() -> np.ndarray:
     """For any two bytes, whether a UTF-8 text that ends in them may end in white space."""
     table = np.zeros((256, 256), bool)
     for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
@@ -187,7 +206,7 @@ def _is_wordwise(config: dict) -> bool:
         and all(is_one_of(step, WORDWISE_NORMALIZERS) for step in steps("normalizer", "normalizers"))
         and not config["model"].get("dropout")
         and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
+            token["rstrip"] or set(token["content"]) & set(string.whitespace + STOPS)
             for token in config.get("added_tokens", [])
         )
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftwatch.llm.corpus import doc_id, spare_name, whole_text
-from draftwatch.llm.encoding import ENCODING_SLICE_BYTES, Tokenizer
+from draftwatch.llm.encoding import Tokenizer
 from draftwatch.llm.tasks import map_groups, map_slices, offsets_of, ranges
 from draftwatch.session import materialize
 
@@ -52,7 +52,7 @@ def cut_pieces(
         packed = pa.Array.from_buffers(pa.binary(), len(piece), buffers)
         return batch["doc_id"].take(owner), piece, piece * capacity, length, packed
 
-    return map_slices(docs.select(doc_id(), whole_text()), cut, PIECE_SCHEMA, ENCODING_SLICE_BYTES)
+    return map_slices(docs.select(doc_id(), whole_text()), cut, PIECE_SCHEMA)
 
 
 def pack_pieces(

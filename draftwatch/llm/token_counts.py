@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwatch.llm.corpus import doc_id, whole_text
-from draftwatch.llm.encoding import ENCODING_SLICE_BYTES, Tokenizer
+from draftwatch.llm.encoding import Tokenizer
 from draftwatch.llm.tasks import map_slices
 from draftwatch.operators.joins import skew_join
 from draftwatch.session import materialize
@@ -85,4 +85,4 @@ def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         _, bounds = shared.value.encode(batch["text"])
         return batch["content_digest"], np.diff(bounds)
 
-    return map_slices(texts, count, COUNT_SCHEMA, ENCODING_SLICE_BYTES)
+    return map_slices(texts, count, COUNT_SCHEMA)

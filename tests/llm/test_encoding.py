@@ -14,7 +14,7 @@ from draftwatch.llm.encoding import Tokenizer
 from tests.llm.support import ODD_TEXTS, prose
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 ᠎́aA1.'sé漢Σ", "<|endoftext|>", "'ll", "  "]
+PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 ᠎́aA1.,'sé漢Σ", "<|endoftext|>", "'ll", "  "]
 
 
 @cache
