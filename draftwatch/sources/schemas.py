@@ -58,8 +58,7 @@ def ddl(schema: Schema) -> str:
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A DataFrame with the schema and no rows."""
-    columns = (F.lit(None).cast(kind).alias(name) for name, kind in schema.items())
-    return spark.range(0).select(*columns).limit(0)
+    return spark.createDataFrame([], ddl(schema)).limit(0)
 
 
 def conform(rows: DataFrame, table: str, columns: Sequence[str] = ()) -> DataFrame:
