@@ -22,7 +22,7 @@ from draftwatch.llm.pii import (
     redact_pii,
 )
 from draftwatch.llm.pii_patterns import BASE_KINDS, base_spans, secret_spans
-from draftwatch.llm.sequence_tagger import Tagger, Training, viterbi
+from draftwatch.llm.sequence_tagger import Tagger, Training, may_be_tagged, viterbi
 from tests.llm.support import corpus, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, sample_vault
 
@@ -109,6 +109,15 @@ def test_a_span_is_whole_wherever_the_windows_cut_it(tagger):
     assert learnt_spans(texts, tagger) == [secret_spans(text) for text in texts]
 
 
+def test_skipping_the_windows_that_no_tag_can_win_changes_nothing(tagger):
+    pick = random.Random(3)
+    text = " ".join(f"{prose(n, 150)} {made_up(BASE_KINDS[n % 4], pick)}" for n in range(200))
+    windows = np.frombuffer(re.sub("[1-9]", "0", text).encode()[:160_000], np.uint8).reshape(-1, 160)
+    scores = tagger.scores(windows.T)
+    assert (tagger.tag(windows) == viterbi(scores, tagger.transition).T).all()
+    assert 0.1 < may_be_tagged(scores, tagger.transition).mean() < 0.5
+
+
 def test_held_out_spellings_that_no_pattern_knows_are_found(tagger):
     pick = random.Random(2)
     values = [made_up("phone", pick)[3:] for _ in range(30)]
