@@ -10,6 +10,7 @@ unseen words, of which too little is known, share a unit with others that end li
 """
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftwatch.llm.corpus import doc_id, whole_text
-from draftwatch.llm.tasks import map_slices, offsets_of
+from draftwatch.llm.tasks import map_partitions, map_slices, offsets_of
 from draftwatch.llm.word_classes import exchange_clustering, sum_by_index
 from draftwatch.session import materialize
 
@@ -27,8 +28,8 @@ from draftwatch.session import materialize
 PSEUDO_COUNT = 0.5
 # The last characters of a rare word, which choose its unit.
 ENDING_LENGTH = 3
-# Counting merges more before the shuffle if it sees more text at once.
-COUNTING_SLICE_BYTES = 8 << 20
+# The bigrams that a task counts together before it hands them to Spark.
+BIGRAMS_PER_COUNT = 4_000_000
 
 PARTIAL_SCHEMA = (
     "doc_id long, n_tokens long, class_score double, log_counts double, rare_words array<string>"
@@ -167,7 +168,7 @@ def _partial_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
         )
 
     texts = docs.select(doc_id(), whole_text())
-    return map_slices(texts, score, PARTIAL_SCHEMA, COUNTING_SLICE_BYTES)
+    return map_slices(texts, score, PARTIAL_SCHEMA)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -175,19 +176,28 @@ def _count_words(texts: DataFrame) -> DataFrame:
         words, token, _ = _tokenise(batch["text"])
         return words, np.bincount(token)
 
-    partial = map_slices(texts, count, "word string, count long", COUNTING_SLICE_BYTES)
+    partial = map_slices(texts, count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _count_bigrams(texts: DataFrame, units: Units) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> tuple:
-        words, token, _ = _tokenise(batch["text"])
-        unit = units.of(words)[token]
-        pairs, counts = np.unique(np.roll(unit, 1) * len(units) + unit, return_counts=True)
-        return *np.divmod(pairs, len(units)), counts
-
-    partial = map_slices(texts, count, "left int, right int, count long", COUNTING_SLICE_BYTES)
-    return partial.groupBy("left", "right").agg(F.sum("count").alias("count"))
+    """Count each pair of units as one number, which is much cheaper to sort and to shuffle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        pairs = []
+        for batch in batches:
+            words, token, _ = _tokenise(batch["text"])
+            unit = units.of(words).astype(np.min_scalar_type(len(units) ** 2))[token]
+            pairs.append(np.roll(unit, 1) * len(units) + unit)
+            if sum(map(len, pairs)) >= BIGRAMS_PER_COUNT:
+                yield np.unique(np.concatenate(pairs), return_counts=True)
+                pairs = []
+        if pairs:
+            yield np.unique(np.concatenate(pairs), return_counts=True)
+
+    partial = map_partitions(texts, count, "pair long, count long")
+    counts = partial.groupBy("pair").agg(F.sum("count").alias("count"))
+    return counts.selectExpr(f"pair DIV {len(units)} AS left", f"pair % {len(units)} AS right", "count")
 
 
 def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:

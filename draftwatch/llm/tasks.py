@@ -4,6 +4,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,38 +16,36 @@ from pyspark.sql.types import StructType
 from draftwatch.session import scratch_folder
 from draftwatch.sources.files import Files
 
-# The most that a task works on at once, unless a single row is larger.
-SLICE_BYTES = 4 << 20
+# The size of the batches that Spark sends to Python, unless the session has chosen one. Spark's
+# default of 64 MB is held several times over outside the heap, on both sides.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+# The most that a task works on at once whatever the batches are, unless a single row is larger.
+SLICE_BYTES = 6 << 20
 
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
 
 
 def map_slices(
-    rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], Sequence],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable], schema: str
 ) -> DataFrame:
     """Call ``compute`` on slices of the rows; it returns the columns of ``schema``, in order."""
-    return flat_map_slices(rows, lambda part: [compute(part)], schema, slice_bytes)
+    return map_partitions(rows, partial(map, compute), schema)
 
 
-def flat_map_slices(
-    rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], Iterable[Iterable]],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+def map_partitions(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: str
 ) -> DataFrame:
-    """Like ``map_slices``, for a ``compute`` that gives any number of batches of columns."""
-    supply_package(rows.sparkSession)
+    """Like ``map_slices``, but ``compute`` gets all slices of a task and yields columns at will."""
+    spark = rows.sparkSession
+    supply_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch, slice_bytes):
-                for columns in compute(part):
-                    yield pa.record_batch(list(columns), schema=arrow_schema)
+        for columns in compute(part for batch in batches for part in _slices(batch)):
+            yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(task, schema)
 
@@ -97,10 +96,10 @@ def supply_package(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
-def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
-    if batch.num_rows > 1 and batch.nbytes > limit:
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
         half = batch.num_rows // 2
-        yield from _slices(batch.slice(0, half), limit)
-        yield from _slices(batch.slice(half), limit)
+        yield from _slices(batch.slice(0, half))
+        yield from _slices(batch.slice(half))
     elif batch.num_rows:
         yield batch

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwatch.llm.corpus import valid_text
-from draftwatch.llm.tasks import SLICE_BYTES, flat_map_slices, map_slices
+from draftwatch.llm.tasks import BATCH_BYTES, map_partitions, map_slices
 from draftwatch.llm.warc_format import (
     RECORD_END,
     format_record,
@@ -127,22 +127,22 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records as they lie in the files, a task to a file; a damaged one has a null block."""
 
-    def parse(batch: pa.RecordBatch) -> Iterator[Iterator[tuple]]:
-        for file in batch.to_pylist():
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
             rows, size = [], 0
             for fields, block in parse_records(file["content"]):
                 texts = map(fields.get, TEXT_FIELDS.values())
                 numbers = map(to_number, map(fields.get, NUMBER_FIELDS.values()))
                 rows.append((*texts, *numbers, file["path"], block))
                 size += len(block or b"") + sum(map(len, fields.values()))
-                if size >= SLICE_BYTES:
+                if size >= BATCH_BYTES:
                     yield zip(*rows, strict=True)
                     rows, size = [], 0
             if rows:
                 yield zip(*rows, strict=True)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return flat_map_slices(files.select("path", "content"), parse, RECORD_SCHEMA)
+    return map_partitions(files.select("path", "content"), parse, RECORD_SCHEMA)
 
 
 def reassemble_segments(records: DataFrame) -> DataFrame:

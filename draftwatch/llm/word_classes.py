@@ -23,7 +23,7 @@ def exchange_clustering(bigrams: DataFrame, words: int, classes: int, passes: in
     ``bigrams`` has one ``count`` for each ``left`` and ``right`` word, numbered from 0 to below
     ``words``. A pass whose moves lower the likelihood is undone, and fewer words move in the next.
     """
-    contexts = materialize(_contexts(bigrams))
+    contexts = materialize(_contexts(bigrams, words))
     assigned = np.arange(words) % classes
     counts = _class_bigrams(contexts, assigned, classes)
     parts = 2
@@ -71,26 +71,26 @@ def best_class(
     return int(gain.argmax()) if gain.max() > gain[current] + 1e-6 else current
 
 
-def _contexts(bigrams: DataFrame) -> DataFrame:
+def _contexts(bigrams: DataFrame, words: int) -> DataFrame:
     """A row per word with its neighbours, of which there are at most twice as many as words.
 
-    A neighbour's count is negative if it comes before the word.
+    Each is one number: ``words`` times its count, negated if it comes first, plus the neighbour.
     """
     left, right, count = F.col("left"), F.col("right"), F.col("count")
     both_sides = F.array(
-        F.struct(left.alias("word"), right.alias("neighbour"), count.alias("count")),
-        F.struct(right.alias("word"), left.alias("neighbour"), (-count).alias("count")),
+        F.struct(left.alias("word"), (right + words * count).alias("neighbour")),
+        F.struct(right.alias("word"), (left - words * count).alias("neighbour")),
     )
     # No bigram occurs twice, so there is nothing to merge before the shuffle.
     sides = bigrams.select(F.inline(both_sides)).repartition("word")
-    return sides.groupBy("word").agg(F.collect_list(F.struct("neighbour", "count")).alias("around"))
+    return sides.groupBy("word").agg(F.collect_list("neighbour").alias("around"))
 
 
 def _profiles(batch: pa.RecordBatch, assigned: np.ndarray, classes: int) -> Iterator[np.ndarray]:
     """The words of some contexts and, for each, the arguments that ``best_class`` describes."""
     words = batch["word"].to_numpy()
     row = np.repeat(np.arange(len(words)), batch["around"].value_lengths().to_numpy())
-    neighbour, count = (field.to_numpy() for field in batch["around"].flatten().flatten())
+    count, neighbour = np.divmod(batch["around"].flatten().to_numpy(), len(assigned))
     cell, is_self = row * classes + assigned[neighbour], neighbour == words[row]
     yield words
     for side in (count, -count):
