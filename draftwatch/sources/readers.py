@@ -1,37 +1,24 @@
-"""Batch and streaming reads of a vault's Parquet files, which notice a file that lacks a column.
-
-Spark takes a table's schema from one file and fills what another lacks with nulls. Given a default
-for the column it fills in that instead, so the executors can tell such a file by a marker value.
-"""
+"""Batch and streaming reads of a vault's Parquet files, which notice a file that lacks a column."""
 
 import re
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from draftwatch.errors import SchemaError
-from draftwatch.sources.schemas import MISSING_FROM, SCHEMAS, conform, ddl
+from draftwatch.sources.columns import (
+    checked_fields,
+    name_if_marked,
+    note_missing_columns,
+    with_markers,
+)
+from draftwatch.sources.schemas import SCHEMAS, conform, ddl
 
 # By default a stream would skip a new file that was last changed a week before the others.
 MAX_FILE_AGE = "36500d"
 
-# For each stored type a value so far out that a file's statistics nearly always rule it out.
-MARKERS = {
-    "boolean": "TRUE",
-    "tinyint": "-127Y",
-    "smallint": "-32749S",
-    "int": "-2147483629",
-    "bigint": "-9223372036854775783L",
-    "string": "'\U0010ffff'",
-    "date": "DATE '9999-12-29'",
-    "timestamp": "TIMESTAMP_LTZ '9999-12-29 01:02:03.000007Z'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-29 01:02:03.000007'",
-}
 _LACKING = re.compile(r"table \w+ has no column \w+ in [\w+]+:/\S+")
-_OTHER_TYPE = re.compile(r"DATA_TYPE_MISMATCH.*? file (\S+)\. .*? column \[(\w+)\]")
 
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -41,8 +28,12 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Rows of a table as they are stored, ready for ``conform``. An empty folder has none."""
+    return note_missing_columns(_open(spark, path, table), path, table)
+
+
+def _open(spark: SparkSession, path: str, table: str) -> DataFrame:
     try:
-        return _note_missing_columns(spark.read.parquet(path), path, table)
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" and table in SCHEMAS:
             return spark.read.schema(ddl(SCHEMAS[table])).parquet(path)
@@ -60,7 +51,7 @@ def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFr
     facts = {row.col_name: row.data_type for row in description.toLocalIterator()}
     if facts.get("Provider", "").lower() != "parquet":
         return spark.table(name)
-    return _note_missing_columns(spark.table(name), facts["Location"], table)
+    return note_missing_columns(spark.table(name), facts["Location"], table)
 
 
 def stream_table(
@@ -68,18 +59,18 @@ def stream_table(
 ) -> DataFrame:
     """A table's present and future files as a stream with the table's declared schema.
 
-    A present file that lacks a column raises ``SchemaError``. One that arrives later fails its
-    batch, with a message that ``schema_error_in`` recognises; so would a marker value in the data.
+    A file that lacks a column fails its batch, with a message that ``schema_error_in`` recognises;
+    so would a marker value in the data. Files that earlier runs took in are not opened again.
     """
-    present = read_table(spark, location, table)
+    present = _open(spark, f"{location}/{table}.parquet", table)
     conform(present, table)
-    fields = _checked_fields(present, table)
-    reader = spark.readStream.schema(_with_markers(fields)).option("maxFileAge", MAX_FILE_AGE)
+    fields = checked_fields(present, table)
+    reader = spark.readStream.schema(with_markers(fields)).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a glob may also match a single file.
     rows = reader.parquet(f"{location}/{{{table}.parquet}}")
-    lacking = F.coalesce(*map(_name_if_marked, fields))
+    lacking = F.coalesce(*map(name_if_marked, fields))
     complaint = f"table {table} has no column %s in %s"
     message = F.format_string(complaint, lacking, "_metadata.file_path")
     checked = rows.where(F.isnull(F.when(lacking.isNotNull(), F.raise_error(message))))
@@ -92,57 +83,3 @@ def schema_error_in(failure: Exception) -> SchemaError | None:
     """The missing column that made a stream fail, if that was the cause."""
     found = _LACKING.search(str(failure))
     return found and SchemaError(found[0])
-
-
-def _note_missing_columns(rows: DataFrame, path: str, table: str) -> DataFrame:
-    """Note on each column that some file lacks which file that is. Mostly only footers are read."""
-    fields = _checked_fields(rows, table)
-    if not fields or len(rows._jdf.inputFiles()) < 2:
-        return rows
-    marked = [_name_if_marked(field) for field in fields]
-    any_marked = " OR ".join(f"`{field.name}` = {_marker(field)}" for field in fields)
-
-    def files_with_markers(schema: StructType) -> DataFrame:
-        found = rows.sparkSession.read.schema(schema).parquet(path).where(any_marked)
-        name = F.explode(F.array(*marked)).alias("name")
-        return found.select(name, "_metadata.file_path").dropna()
-
-    # A file that really holds a marker value shows it without the defaults too.
-    innocent = files_with_markers(StructType(fields))
-    lacking = files_with_markers(_with_markers(fields)).distinct().subtract(innocent)
-    try:
-        first_files = lacking.groupBy("name").agg(F.min("file_path")).take(len(fields))
-    except Py4JJavaError as error:
-        if clash := _OTHER_TYPE.search(str(error)):
-            file, name = clash.groups()
-            raise SchemaError(f"column {name} of table {table} changes type in {file}") from error
-        raise
-    for name, file in first_files:
-        rows = rows.withMetadata(name, {MISSING_FROM: file})
-    return rows
-
-
-def _checked_fields(rows: DataFrame, table: str) -> list[StructField]:
-    """The declared columns, or all of a table under another name, if their type is usable."""
-    return [
-        StructField(field.name, field.dataType)
-        for field in rows.schema
-        if _marker(field) and (table not in SCHEMAS or field.name.lower() in SCHEMAS[table])
-    ]
-
-
-def _with_markers(fields: list[StructField]) -> StructType:
-    return StructType(
-        [
-            StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _marker(field)})
-            for field in fields
-        ]
-    )
-
-
-def _name_if_marked(field: StructField) -> Column:
-    return F.when(F.expr(f"`{field.name}` = {_marker(field)}"), field.name)
-
-
-def _marker(field: StructField) -> str | None:
-    return MARKERS.get(field.dataType.simpleString())

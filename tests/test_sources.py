@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from draftwatch import SchemaError, Vault, overdue_in_status
@@ -57,17 +58,32 @@ def test_a_file_in_which_a_column_has_another_type_is_named(spark, tmp_path):
     vault = Vault.from_folder(spark, write_vault(tmp_path, GOLDEN_TABLES))
     as_text = arrow_table({"document_id": "bigint", "ts": "string"}, [(1, "yesterday")])
     pq.write_table(as_text, tmp_path / "user_revisions.parquet" / "text.parquet")
-    with pytest.raises(SchemaError, match="column ts of table user_revisions .*/text.parquet"):
-        table_sizes(vault)
+    with pytest.raises(Py4JJavaError, match=r"user_revisions.parquet/text.parquet.* column \[ts\]"):
+        vault.user_revisions.collect()
 
 
-def test_nulls_flags_and_marker_values_are_no_missing_columns(spark, tmp_path):
+@pytest.mark.parametrize("pyarrow_reaches_it", [True, False])
+def test_nulls_flags_and_marker_values_are_no_missing_columns(spark, tmp_path, pyarrow_reaches_it):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./vault", tmp_path.as_uri())
+    location = str(tmp_path) if pyarrow_reaches_it else "viewfs://far/vault"
     rows = ["1L, '\U0010ffff', true", "-9223372036854775783L, CAST(NULL AS string), false"]
     for row in rows:
         stored = spark.sql(f"SELECT {row}").toDF(*SCHEMAS["folders"])
         stored.write.mode("append").parquet(f"{tmp_path}/folders.parquet")
     expected = [(1, "\U0010ffff", 1), (-9223372036854775783, None, 0)]
-    assert_rows(Vault.from_folder(spark, str(tmp_path)).folders, expected)
+    assert_rows(Vault.from_folder(spark, location).folders, expected)
+
+    short = arrow_table({"folder_id": "bigint", "name": "string"}, [(2, "Архив")])
+    pq.write_table(short, tmp_path / "folders.parquet" / "short.parquet")
+    with pytest.raises(SchemaError, match="table folders has no column deleted in .*short"):
+        Vault.from_folder(spark, location).table("folders")
+
+
+def test_sound_files_are_checked_by_their_footers_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("draftwatch.sources.columns._gaps_in_rows")
+    folders = frame(spark, GOLDEN_TABLES["folders"], **SCHEMAS["folders"])
+    folders.write.partitionBy("deleted").parquet(f"{tmp_path}/my vault/folders.parquet")
+    assert_rows(Vault.from_folder(spark, f"{tmp_path}/my vault").folders, GOLDEN_TABLES["folders"])
 
 
 def test_the_files_of_a_table_in_the_catalog_are_checked(spark, tmp_path):
