@@ -118,8 +118,9 @@ class Vault:
                 return self._read(name)
             # Raises the usual error if the column to narrow by is itself at fault.
             self.table(name, "document_id")
-            kept = F.broadcast(ids) if few else ids
-            return skew_join(self._read(name), kept, "document_id", "left_semi")
+            if few:
+                return self._read(name).join(F.broadcast(ids), "document_id", "left_semi")
+            return skew_join(self._read(name), ids, "document_id", "left_semi")
 
         narrowed = copy(self)
         narrowed._read, narrowed.location = cache(read), None
