@@ -45,7 +45,9 @@ class Matching:
             raise ValueError("allow 0 to 30 percent of edits, and aim at a recall between 0 and 1")
 
 
-def find_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def find_matches(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """One row for each document and each item in it, with the closest passage.
 
     That has ``edits`` and ends before the word numbered ``end_word``, from 0; on a tie it is the

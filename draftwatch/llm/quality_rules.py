@@ -140,7 +140,7 @@ def adaptive_limits(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
     ]
     scope = F.explode(F.array(*scopes)).alias("scope")
 
-    merged = sketches.select(scope, "metric", "bucket", "texts").groupBy("scope", "metric", "bucket")
+    merged = sketches.select(scope, "*").groupBy("scope", "metric", "bucket")
     sketch = Window.partitionBy("scope", "metric")
     ranked = merged.agg(F.sum("texts").alias("texts")).withColumns(
         {"rank": F.sum("texts").over(sketch.orderBy("bucket")), "size": F.sum("texts").over(sketch)}
@@ -199,7 +199,9 @@ def _sorted_windows(words: Column) -> Column:
     def window(_: Column, start: Column) -> Column:
         run = [F.get(words, start + step) for step in range(REPEAT_WINDOW)]
         return F.struct(
-            F.xxhash64(*run).alias("hash"), F.concat_ws(" ", *run).alias("run"), start.alias("start")
+            F.xxhash64(*run).alias("hash"),
+            F.concat_ws(" ", *run).alias("run"),
+            start.alias("start"),
         )
 
     count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))

@@ -84,9 +84,11 @@ class Tagger:
         by_gate = self._run_back(self.emission.mT @ by_score, gates, cells)
 
         embedded = _both_directions(self.embedding.take(symbols, axis=1).swapaxes(0, 1))
-        inputs = np.concatenate([_delayed(hidden), embedded, np.ones_like(hidden[:, :, :1])], axis=2)
+        ones = np.ones_like(hidden[:, :, :1])
+        inputs = np.concatenate([_delayed(hidden), embedded, ones], axis=2)
         by_lstm = (by_gate @ inputs.mT).sum(axis=0)
-        by_embedded = _sum_of_directions(self.lstm[:, :, HIDDEN_SIZE:-1].mT @ by_gate).swapaxes(0, 1)
+        by_input = self.lstm[:, :, HIDDEN_SIZE:-1].mT @ by_gate
+        by_embedded = _sum_of_directions(by_input).swapaxes(0, 1)
         alphabet = self.embedding.shape[1]
         by_embedding = [np.bincount(symbols.ravel(), row.ravel(), alphabet) for row in by_embedded]
         return [np.array(by_embedding), by_lstm, by_emission, by_transition]
@@ -154,7 +156,8 @@ def train_tagger(
         gradients = tagger.gradients(windows[batch].T, tags[batch].T)
         norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
-        for weights, gradient, (mean, square) in zip(tagger.weights(), gradients, moments, strict=True):
+        updates = zip(tagger.weights(), gradients, moments, strict=True)
+        for weights, gradient, (mean, square) in updates:
             clipped = gradient / max(norm, training.batch_size)
             mean += 0.1 * (clipped - mean)
             square += 0.01 * (clipped**2 - square)

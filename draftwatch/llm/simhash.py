@@ -65,7 +65,8 @@ def near_duplicate_groups(
     members = _members(docs, shingle_words, max_bits, shard_size)
     smallest = members.groupBy("component").agg(F.min("row_key.doc_id").alias("component_id"))
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return skew_join(members, smallest, "component").select("row_key.doc_id", in_hex, "component_id")
+    labelled = skew_join(members, smallest, "component")
+    return labelled.select("row_key.doc_id", in_hex, "component_id")
 
 
 def drop_near_duplicates(

@@ -46,7 +46,7 @@ class Node:
 
 
 def grow_shard_tree(sample: np.ndarray, per_shard: int) -> tuple[Node | int, int]:
-    """A tree that leaves at most ``per_shard`` of a sample in each shard, and the shards' number."""
+    """A tree with at most ``per_shard`` of a sample in each shard, and the number of shards."""
     numbers = count()
 
     def grow(points: np.ndarray, at_home: np.ndarray) -> Node | int:

@@ -24,7 +24,8 @@ def plain_closest(item, text):
     for end, word in enumerate(text, 1):
         previous, column = column, [0]
         for row, wanted in enumerate(item):
-            column.append(min(previous[row] + (word != wanted), previous[row + 1] + 1, column[-1] + 1))
+            replaced = previous[row] + (word != wanted)
+            column.append(min(replaced, previous[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -70,7 +71,8 @@ def test_query_finds_exactly_the_copies_in_the_sample(spark):
         return " " + " ".join(re.findall(r"\w+", text.casefold())) + " "
 
     items = [spaced(text) for (text,) in sample_rows("benchmark", "text", scale="sf0.01")]
-    texts = [(n, spaced(text)) for n, text in sample_rows("documents", "doc_id", "text", scale="sf0.01")]
+    rows = sample_rows("documents", "doc_id", "text", scale="sf0.01")
+    texts = [(doc_id, spaced(text)) for doc_id, text in rows]
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts]
     flags = queries.contamination(spark, sample_vault("sf0.01"))
     assert_rows(flags.select("doc_id", "contaminated"), expected)
@@ -93,7 +95,8 @@ def test_odd_rows_and_odd_items_in_one_block_or_several(spark, block_words):
     flagged = [(100, True, 2, 1, 0), *[(101, True, 2, 1, 1)] * 2, (None, True, 1, None, 0)]
     unflagged = [(doc_id, False, 0, None, None) for doc_id, _ in clean]
     assert_rows(flag_contamination(*arguments), flagged + unflagged)
-    assert_rows(find_matches(*arguments).where("doc_id = 100"), [(100, n, 0, 20_020) for n in (1, 2)])
+    at_the_end = [(100, item_id, 0, 20_020) for item_id in (1, 2)]
+    assert_rows(find_matches(*arguments).where("doc_id = 100"), at_the_end)
     kept = drop_contaminated(*arguments)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), clean)

@@ -66,7 +66,7 @@ def test_odd_rows_equal_a_plain_model_with_the_same_classes(spark, broadcast_wor
 
     def score(text):
         steps = [(class_of[a], class_of[b], counts[b]) for a, b in pairwise(["", *tokens_of(text)])]
-        return sum(math.log10(transition[a, b] * (count + 0.5) / totals[b]) for a, b, count in steps)
+        return sum(math.log10(transition[a, b] * (n + 0.5) / totals[b]) for a, b, n in steps)
 
     expected = [(doc_id, *plain_base(text, counts), score(text)) for doc_id, text in rows]
     scores = score_texts(with_clashing_columns(corpus(spark, rows)), model)

@@ -34,7 +34,7 @@ def markup(seed):
 
 
 def rejected(docs, rules=Rules()):
-    return {row.doc_id: row.outliers for row in judge_quality(docs, rules).collect() if not row.kept}
+    return dict(judge_quality(docs, rules).where("NOT kept").select("doc_id", "outliers").collect())
 
 
 def test_query_counts_exactly_and_agrees_with_the_labels(spark):

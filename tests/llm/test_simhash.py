@@ -76,7 +76,8 @@ def test_pairs_are_exact_across_spark_tasks(spark):
     points = clustered_points(1500)
     rows = [(value,) for value in [*points.view(np.int64).tolist() * 2, None]]
     pairs = close_fingerprints(frame(spark, rows, fingerprint="bigint"), shard_size=150).collect()
-    assert sorted(sorted(value % 2**64 for value in pair) for pair in pairs) == plain_pairs(points, 2)
+    unsigned = [sorted(value % 2**64 for value in pair) for pair in pairs]
+    assert sorted(unsigned) == plain_pairs(points, 2)
 
 
 def test_odd_rows_and_chains_of_edits_equal_brute_force(spark):

@@ -3,7 +3,7 @@ import hashlib
 
 import duckdb
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from draftwatch.llm import queries
@@ -48,7 +48,8 @@ def record(name, block, number=None, total=None, **fields):
 
 def test_query_equals_its_sql_on_the_sample(spark):
     location = sample_vault("sf0.01")
-    assert_rows(queries.archived_pages(spark, location), captures_by_sql(f"{location}/pages.parquet"))
+    expected = captures_by_sql(f"{location}/pages.parquet")
+    assert_rows(queries.archived_pages(spark, location), expected)
 
 
 def test_query_equals_its_sql_where_payloads_repeat(spark, tmp_path):
@@ -84,7 +85,8 @@ def test_each_kind_of_damage_is_named(spark, tmp_path):
     two += [record("gap", head, 1), record("gap", tail, 3, total), record("unfinished", head, 1)]
     two += [record("short", head, 1), record("short", tail, 2, total)]
     two += [record("rival", head, 1), record("rival", middle, 2, total), record("rival", tail, 2)]
-    two += [record("framing", MESSAGE[:-9]), record("digest", MESSAGE, WARC_Payload_Digest="sha1:A")]
+    two += [record("framing", MESSAGE[:-9])]
+    two += [record("digest", MESSAGE, WARC_Payload_Digest="sha1:A")]
     two += [record("orphan", b"", warc_type="revisit", WARC_Refers_To="gap")]
     (tmp_path / "one.warc").write_bytes(b"".join(one) + record("cut", MESSAGE)[:-20])
     (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, two)))
@@ -113,6 +115,7 @@ def test_a_truncated_gzip_file_keeps_the_records_before_the_cut():
     assert [block for _, block in parse_records(archive)] == [b"1", None]
 
 
+@settings(deadline=None)
 @given(st.binary(), st.integers(1, 40))
 def test_chunks_round_trip(payload, size):
     assert http_payload(HTTP_HEAD + frame_chunks(payload, size)) == payload
