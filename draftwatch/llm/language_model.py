@@ -28,6 +28,8 @@ from draftwatch.session import materialize
 PSEUDO_COUNT = 0.5
 # The last characters of a rare word, which choose its unit.
 ENDING_LENGTH = 3
+# A longer word counts as rare however often it occurs, which bounds the broadcast in bytes.
+LONGEST_COMMON_WORD = 64
 # The bigrams that a task counts together before it hands them to Spark.
 BIGRAMS_PER_COUNT = 4_000_000
 
@@ -88,10 +90,11 @@ class ClassModel:
 
 
 def fit_language_model(docs: DataFrame, size: ModelSize = ModelSize()) -> ClassModel:
-    """Learn from all of ``docs``, repeated rows included. Without rows, all classes are as likely."""
+    """Learn from all of ``docs``, repeated rows included. Without rows, no class is preferred."""
     texts = docs.select(whole_text())
     vocabulary = materialize(_count_words(texts))
-    common = _commonest(vocabulary, max(size.broadcast_words, size.clustered_words))
+    short = vocabulary.where(F.octet_length("word") <= LONGEST_COMMON_WORD)
+    common = _commonest(short, max(size.broadcast_words, size.clustered_words))
     frequent = common.filter(pc.field("count") >= size.min_clustered_count)[: size.clustered_words]
     units = Units(pa.array(frequent["word"].to_pylist(), pa.string()), size.shared_units)
 
@@ -124,9 +127,10 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     token. ``n_known`` counts those seen in training, and ``base_score`` is the log10 probability
     under a unigram model with the same smoothing, for comparison.
     """
-    partial = materialize(_partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id()))
-    rare = partial.select("row", F.explode("rare_words").alias("word")).join(model.vocabulary, "word")
-    known_rare = rare.groupBy("row").agg(
+    numbered = _partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id())
+    partial = materialize(numbered)
+    rare = partial.select("row", F.explode("rare_words").alias("word"))
+    known_rare = rare.join(model.vocabulary, "word").groupBy("row").agg(
         F.count("*").alias("known_rare"),
         F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("above_unseen"),
     )
@@ -197,7 +201,8 @@ def _count_bigrams(texts: DataFrame, units: Units) -> DataFrame:
 
     partial = map_partitions(texts, count, "pair long, count long")
     counts = partial.groupBy("pair").agg(F.sum("count").alias("count"))
-    return counts.selectExpr(f"pair DIV {len(units)} AS left", f"pair % {len(units)} AS right", "count")
+    size = len(units)
+    return counts.selectExpr(f"pair DIV {size} AS left", f"pair % {size} AS right", "count")
 
 
 def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
