@@ -100,7 +100,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "length",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )
 
@@ -127,21 +127,19 @@ def search_swaps(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.nda
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
     fewest = max(-(-lengths.sum() // capacity), np.count_nonzero(2 * lengths > capacity))
-    # A swap that is worth making involves a bin that has changed since it was last examined.
-    unexamined = fill < capacity
-    while unexamined.any() and np.count_nonzero(fill) > fewest:
-        own = np.where(unexamined, fill, capacity).argmin()
-        swap = _best_swap(own, lengths, bins, fill, capacity)
-        if swap is None:
-            unexamined[own] = False
-            continue
-        other, given, taken = swap
-        bins[given], bins[taken] = other, own
-        moved = lengths[given].sum() - lengths[taken].sum()
-        fill[own] -= moved
-        fill[other] += moved
-        for changed in (own, other):
-            unexamined[changed] = 0 < fill[changed] < capacity
+    improved = True
+    while improved:
+        improved = False
+        for own in np.argsort(fill, kind="stable"):
+            while 0 < fill[own] < capacity and np.count_nonzero(fill) > fewest:
+                if not (swap := _best_swap(own, lengths, bins, fill, capacity)):
+                    break
+                other, given, taken = swap
+                bins[given], bins[taken] = other, own
+                moved = lengths[given].sum() - lengths[taken].sum()
+                fill[own] -= moved
+                fill[other] += moved
+                improved = True
     return bins
 
 
