@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwatch.llm.corpus import columns_of, spare_name
+from draftwatch.session import materialize
 
 # The parts in which a shard's records are numbered, so that no task sorts a whole shard.
 STRIPES = 1024
+# A stripe is crowded if it has more rows than this, and so many times its even share.
+CROWDED_ROWS, CROWDED_FACTOR = 100_000, 4
 
 Weights = Mapping[int, float]
 
@@ -47,16 +50,21 @@ def assign_shards(
     """Add each row's ``shard`` and its ``slot`` there, which runs from 0 without gaps.
 
     Slots follow the keys' hashes, so each shard is shuffled, and alike in every run. Rows with
-    equal keys, or with null ones, share a shard and get different slots. Columns named ``shard``
-    or ``slot`` are replaced.
+    equal keys, or with null ones, share a shard and get different slots. If they are so many as to
+    crowd their stripe, its rows are dealt over all stripes in no fixed order. Columns named
+    ``shard`` or ``slot`` are replaced.
     """
     rows = rows.withColumn("shard", rendezvous_shard(F.col(key), weights)).drop("slot")
     stripe, first = spare_name(rows, "stripe"), spare_name(rows, "first_slot")
     key_hash = _stable_hash(F.col(key))
     striped = rows.withColumn(stripe, F.pmod(key_hash, F.lit(stripes)))
+    sizes = materialize(striped.groupBy("shard", stripe).count())
+    if crowded := _crowded_stripes(sizes, stripe, stripes):
+        in_turn = F.when(F.col(stripe).isin(crowded), F.monotonically_increasing_id() % stripes)
+        striped = materialize(striped.withColumn(stripe, in_turn.otherwise(F.col(stripe))))
+        sizes = striped.groupBy("shard", stripe).count()
 
     running = F.sum("count").over(Window.partitionBy("shard").orderBy(stripe))
-    sizes = striped.groupBy("shard", stripe).count()
     firsts = sizes.select("shard", stripe, (running - F.col("count")).alias(first))
 
     within = Window.partitionBy("shard", stripe).orderBy(key_hash, key)
@@ -71,5 +79,12 @@ def shard_moves(rows: DataFrame, before: Weights, after: Weights, key: str = "do
     return rows.withColumns(shards).where(F.col("from_shard") != F.col("to_shard"))
 
 
+def _crowded_stripes(sizes: DataFrame, stripe: str, stripes: int) -> list[int]:
+    even_share = F.sum("count").over(Window.partitionBy("shard")) / stripes
+    limit = F.greatest(CROWDED_FACTOR * even_share, F.lit(CROWDED_ROWS))
+    crowded = sizes.withColumn("limit", limit).where(F.col("count") > F.col("limit"))
+    return [row[0] for row in crowded.select(stripe).distinct().take(stripes)]
+
+
 def _stable_hash(key: Column) -> Column:
     return F.xxhash64(key.cast("string"))

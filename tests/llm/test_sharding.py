@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from draftwatch.llm import queries
 from draftwatch.llm.sharding import assign_shards, equal_shards, rendezvous_shard, shard_moves
 from tests.llm.support import corpus, odd_rows, sample_rows, with_clashing_columns
-from tests.support import assert_rows, physical_plan, sample_vault
+from tests.support import assert_rows, physical_plan, sample_vault, settings
 
 
 def plain_shard(key, weights):
@@ -68,6 +68,20 @@ def test_places_do_not_depend_on_partitioning_or_the_width_of_the_key(spark):
     assert_rows(assign_shards(narrow, equal_shards(3)), expected)
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("draftwatch.llm.sharding.CROWDED_ROWS", 100)
+    keys = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, as_if_large):
+        layout = assign_shards(keys, equal_shards(4), stripes=64)
+        assert_slots_have_no_gaps(layout)
+        rows = layout.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < 9000 / 4
+
+
 def test_shares_follow_the_weights(spark):
     weights = {3: 1.0, 8: 2.0, 20: 5.0}
     shards = spark.range(40_000).select(rendezvous_shard(F.col("id"), weights))
