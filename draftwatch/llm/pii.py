@@ -31,8 +31,10 @@ from draftwatch.session import materialize
 # A window's own characters, and those on either side that it shares with its neighbours.
 CORE, MARGIN = 128, 16
 WINDOW = CORE + 2 * MARGIN
-# A learnt span counts if so many of its characters lie outside the base spans.
+# A learnt span counts if so many of its characters lie outside the base spans, and if it is more
+# than plain words, however strange.
 MIN_NEW_CHARACTERS = 8
+MORE_THAN_WORDS = re.compile(r"[0-9@]|\w[._/+]\w")
 
 LABELLED_DOCUMENTS = 20_000
 MAX_TRAINING_WINDOWS = 8000
@@ -152,7 +154,12 @@ def _find(texts: list[str], tagger: Tagger) -> Iterator[tuple[list[Span], list[S
         is_new = np.ones(len(text), bool)
         for span in base:
             is_new[span.start : span.end] = False
-        added = [each for each in learnt if is_new[each.start : each.end].sum() >= MIN_NEW_CHARACTERS]
+        added = [
+            span
+            for span in learnt
+            if is_new[span.start : span.end].sum() >= MIN_NEW_CHARACTERS
+            and MORE_THAN_WORDS.search(text, span.start, span.end)
+        ]
         yield base, sorted(base + added, key=lambda span: (KINDS.index(span.kind), span.start))
 
 
@@ -196,10 +203,12 @@ def _training_windows(text: str, spans: list[dict | None] | None) -> Iterator[tu
         yield around(place, place + 1, text[place])
     if text and not tags[place := pick.randrange(len(text))]:
         noise = pick.choices(pick.sample(NOISE, pick.choice([1, 2, 8])), k=pick.randint(1, CORE))
-        yield around(place, place + 1, "".join(noise) if pick.random() < NOISE_SHARE else text[place])
+        written = "".join(noise) if pick.random() < NOISE_SHARE else text[place]
+        yield around(place, place + 1, written)
 
 
 def _symbols(text: str, size: int, indent: int) -> bytes:
     """One symbol per code point, after ``indent`` empty places and filled up to ``size``."""
     padding = bytes([NO_TEXT])
-    return (padding * indent + text.encode().translate(_SYMBOLS, _CONTINUATION_BYTES)).ljust(size, padding)
+    symbols = text.encode().translate(_SYMBOLS, _CONTINUATION_BYTES)
+    return (padding * indent + symbols).ljust(size, padding)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 import time
 from itertools import product
 
@@ -112,7 +113,8 @@ def test_a_span_is_whole_wherever_the_windows_cut_it(tagger):
 def test_skipping_the_windows_that_no_tag_can_win_changes_nothing(tagger):
     pick = random.Random(3)
     text = " ".join(f"{prose(n, 150)} {made_up(BASE_KINDS[n % 4], pick)}" for n in range(200))
-    windows = np.frombuffer(re.sub("[1-9]", "0", text).encode()[:160_000], np.uint8).reshape(-1, 160)
+    symbols = re.sub("[1-9]", "0", text).encode()
+    windows = np.frombuffer(symbols, np.uint8, 160_000).reshape(-1, 160)
     scores = tagger.scores(windows.T)
     assert (tagger.tag(windows) == viterbi(scores, tagger.transition).T).all()
     assert 0.1 < may_be_tagged(scores, tagger.transition).mean() < 0.5
@@ -125,7 +127,7 @@ def test_held_out_spellings_that_no_pattern_knows_are_found(tagger):
     texts = [f"{prose(500 + n, 40)} {value} {prose(900 + n, 40)}" for n, value in enumerate(values)]
     assert not any(map(base_spans, texts))
     found = zip(texts, values, learnt_spans(texts, tagger), strict=True)
-    exact = [[text[start:end] for _, start, end in spans] == [value] for text, value, spans in found]
+    exact = [[text[a:b] for _, a, b in spans] == [value] for text, value, spans in found]
     assert np.mean(exact) >= 0.9
 
 
@@ -141,12 +143,19 @@ def test_odd_rows_stay_as_they_are_and_spans_are_redacted(spark, tagger):
     assert [row.base_spans for row in found if row.spans] == [plain_spans(text)]
 
 
+def test_gibberish_words_are_left_alone(spark, tagger):
+    pick = random.Random(4)
+    words = ("".join(pick.choices(string.ascii_letters, k=pick.randint(3, 30))) for _ in range(999))
+    assert find_pii(corpus(spark, [(1, " ".join(words))]), tagger).first().spans == []
+
+
 def test_without_usable_labels_only_base_spans_are_found(spark):
     spans = [None, ("name", 0, 2), ("ip", 3, 99), ("ip", None, 2), ("ip", 2, 2)]
     rows = [("some text", spans), (None, spans), ("more text", None)]
     labelled = spark.createDataFrame(rows, f"text string, spans {SPAN_LIST}")
     untrained = fit_pii_tagger(labelled, training=Training(steps=1))
-    spans = find_pii(corpus(spark, [(1, "at 192.0.2.1 or (555) 555-0123")]), untrained).first().spans
+    docs = corpus(spark, [(1, "at 192.0.2.1 or (555) 555-0123")])
+    spans = find_pii(docs, untrained).first().spans
     assert spans == [("ip", 3, 12)]
 
 
@@ -171,7 +180,8 @@ def test_decoding_and_gradients_agree_with_a_sum_over_all_paths(seed):
     model = Tagger(*(generator.normal(0, 0.5, shape) for shape in shapes))
     symbols, tags = generator.integers(5, size=(5, 1)), generator.integers(3, size=(5, 1))
     paths = path_scores(model, symbols)
-    assert tuple(viterbi(model.scores(symbols), model.transition)[:, 0]) == max(paths, key=paths.get)
+    decoded = viterbi(model.scores(symbols), model.transition)
+    assert tuple(decoded[:, 0]) == max(paths, key=paths.get)
 
     def loss(changed, step):
         moved = [each + step if each is changed else each for each in model.weights()]
