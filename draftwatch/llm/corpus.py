@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from draftwatch.session import materialize
 
 FOLDS = 5
-ROW_KEY_FIELD = "row_key struct<doc_id: long, text_hash: long>"
+ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+ROW_KEY_FIELD = f"row_key {ROW_KEY_TYPE}"
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -34,7 +35,8 @@ def in_fold(fold: int) -> Column:
 
 def row_key() -> Column:
     """A narrow stand-in for a row, which tells rows apart even if their ids are null or equal."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    # In the very type that it has once stored, so that a join with stored keys adds no shuffle.
+    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).cast(ROW_KEY_TYPE)
 
 
 def columns_of(rows: DataFrame) -> list[Column]:
