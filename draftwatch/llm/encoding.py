@@ -6,11 +6,11 @@ import os
 import string
 import sys
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property
 from importlib.metadata import version
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +22,9 @@ import tokenizers
 from draftwatch.llm.tasks import offsets_of
 
 ID_BYTES = 4
-# The words whose ids a Python worker remembers, at about 150 bytes each, and how long one may be.
-REMEMBERED_WORDS, LONGEST_REMEMBERED_WORD = 650_000, 64
+WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+# The room in which a Python worker remembers words and their ids, at about 45 bytes each.
+REMEMBERED_BYTES = 32 << 20
 WORDS_PER_CALL = 64
 # The punctuation that is cut off a word, so that the word is the same with or without it.
 STOPS = ",."
@@ -117,38 +118,46 @@ class _WordEncoder:
 
     def __init__(self, model: tokenizers.Tokenizer):
         self._model = model
-        self._known: dict[str, bytes] = {}
+        self._known = WORD_IDS.empty_table()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = _cut_after_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        missing = {distinct[place]: place for place, ids in enumerate(encoded) if ids is None}
-        for word, ids in self._encode_new(list(missing)):
-            encoded[missing[word]] = ids
-            # The words met first are mostly the common ones, so those are the ones to remember.
-            if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
-                self._known[word] = ids
-
-        by_word = pa.array(encoded, pa.large_binary()).take(coded.indices)
+        by_word = self._ids_of(coded.dictionary).take(coded.indices)
         bounds = offsets_of(pc.binary_length(by_word).to_numpy())[first_words] // ID_BYTES
         return np.frombuffer(by_word.buffers()[2], np.uint32, bounds[-1]), bounds
 
-    def _encode_new(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    def _ids_of(self, distinct: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        places = pc.index_in(self._known["word"], distinct)
+        known = places.drop_null().to_numpy()
+        known_ids = self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(missing)
+        new_ids = self._encode_new(new_words.to_numpy(zero_copy_only=False).tolist())
+        new = pa.table([new_words, new_ids], schema=WORD_IDS)
+        # The words met first are mostly the common ones, so those are the ones to remember.
+        if self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        ids = pa.concat_arrays([*known_ids.chunks, *new["ids"].chunks])
+        return ids.take(np.concatenate([known, missing]).argsort())
+
+    def _encode_new(self, words: list[str]) -> list[bytes]:
         """Words that would be cut apart again are joined, as each call costs as much as a word."""
-        joinable = []
-        for word in words:
-            if word[0] in string.whitespace and not word[-1].isspace():
-                joinable.append(word)
-            else:
-                yield word, np.array(self._model.encode(word).ids, np.uint32).tobytes()
+        can_join = [word[0] in string.whitespace and not word[-1].isspace() for word in words]
+        joinable, joined_ids = list(compress(words, can_join)), []
         for start in range(0, len(joinable), WORDS_PER_CALL):
             some = joinable[start : start + WORDS_PER_CALL]
             encoding = self._model.encode("".join(some))
-            ids, spans = np.array(encoding.ids, np.uint32).tobytes(), encoding.offsets
+            ids, spans = _packed(encoding), encoding.offsets
             ends = [ID_BYTES * bisect_left(spans, (end,)) for end in accumulate(map(len, some))]
-            yield from zip(some, [ids[low:high] for low, high in pairwise([0, *ends])], strict=True)
+            joined_ids += [ids[low:high] for low, high in pairwise([0, *ends])]
+        joined = iter(joined_ids)
+        pairs = zip(words, can_join, strict=True)
+        return [next(joined) if fits else _packed(self._model.encode(word)) for word, fits in pairs]
+
+
+def _packed(encoding: tokenizers.Encoding) -> bytes:
+    return np.array(encoding.ids, np.uint32).tobytes()
 
 
 def _cut_after_words(texts: pa.StringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
@@ -162,7 +171,8 @@ def _cut_after_words(texts: pa.StringArray) -> tuple[pa.LargeStringArray, np.nda
     places = 2 + np.flatnonzero(content[2:] <= ord(max(STOPS)))
     before = content[places - 1]
     cuts = np.zeros(len(content) + 1, bool)
-    cuts[places] = _word_ends()[before, content[places]] & ~_space_ends()[content[places - 2], before]
+    after_space = _space_ends()[content[places - 2], before]
+    cuts[places] = _word_ends()[before, content[places]] & ~after_space
     cuts[bounds] = True
     offsets = np.flatnonzero(cuts)
     parts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), data)
@@ -198,12 +208,13 @@ def _is_wordwise(config: dict) -> bool:
     def is_one_of(step: dict, known: tuple[dict, ...]) -> bool:
         return any(each.items() <= step.items() for each in known)
 
+    normalizers = steps("normalizer", "normalizers")
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
         bool(splitters)
         and is_one_of(splitters[0], WORDWISE_SPLITTERS)
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(is_one_of(step, WORDWISE_NORMALIZERS) for step in steps("normalizer", "normalizers"))
+        and all(is_one_of(step, WORDWISE_NORMALIZERS) for step in normalizers)
         and not config["model"].get("dropout")
         and not any(
             token["rstrip"] or set(token["content"]) & set(string.whitespace + STOPS)

@@ -44,8 +44,10 @@ def map_partitions(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         for columns in compute(part for batch in batches for part in _slices(batch)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(task, schema)
 
@@ -96,6 +98,12 @@ def supply_package(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def _release_memory() -> None:
+    """Spark reuses its Python workers, whose allocators would each keep their peak of all jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
         half = batch.num_rows // 2

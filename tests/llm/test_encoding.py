@@ -43,7 +43,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
 @pytest.mark.parametrize("name", FILES)
 def test_forgetting_words_changes_no_id(name):
     tokenizer = Tokenizer.from_file(name)
-    with patch("draftwatch.llm.encoding.REMEMBERED_WORDS", 20):
+    with patch("draftwatch.llm.encoding.REMEMBERED_BYTES", 900):
         for text in [prose(1, 200), *ODD_TEXTS[1:], prose(1, 300)]:
             expected = library(name).encode(text, add_special_tokens=False).ids
             assert ids_of(tokenizer, [text]) == [expected]
