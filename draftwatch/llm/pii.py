@@ -69,7 +69,8 @@ def label_by_rules(docs: DataFrame, documents: int = LABELLED_DOCUMENTS) -> Data
 
     drawn = F.pmod(F.xxhash64("text"), F.lit(max(1, docs.count()))) < documents
     sample = docs.select(whole_text()).where(drawn).distinct()
-    return map_slices(sample, label, f"text string, spans {SPAN_LIST}")
+    # Stored, since a second Python step in the same stage would double the executors' workers.
+    return materialize(map_slices(sample, label, f"text string, spans {SPAN_LIST}"))
 
 
 def fit_pii_tagger(
