@@ -262,7 +262,8 @@ def superseded_versions(spark: SparkSession, path: str) -> Iterator[str]:
         dates = set(version.note.get("dates", ()))
         if needed is None and not dates:
             needed = {layer.name for layer in _layers_of(version)}
-        if dates <= replaced_dates if dates else version.name not in needed:
+        is_superseded = (dates <= replaced_dates) if dates else (version.name not in needed)
+        if is_superseded:
             yield version.path
         replaced_dates |= dates
 
