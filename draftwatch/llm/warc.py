@@ -9,7 +9,7 @@ stops the job or vanishes: it is returned with its ``problem``.
 import base64
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -32,7 +32,9 @@ from draftwatch.operators.joins import skew_join
 from draftwatch.session import materialize
 
 HTTP_HEAD = (
-    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+    b"HTTP/1.1 200 OK\r\n"
+    b"Content-Type: text/html; charset=utf-8\r\n"
+    b"Transfer-Encoding: chunked\r\n\r\n"
 )
 # The standard's name for a revisit whose payload equals that of the record it refers to.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -54,7 +56,7 @@ NUMBER_FIELDS = {
     "segment_number": "warc-segment-number",
     "total_length": "warc-segment-total-length",
 }
-RECORD_SCHEMA = ", ".join(
+SEGMENT_SCHEMA = ", ".join(
     [
         *(f"{name} string" for name in TEXT_FIELDS),
         *(f"{name} long" for name in NUMBER_FIELDS),
@@ -108,7 +110,7 @@ def write_archives(
 
     captures = responses.unionByName(revisits, allowMissingColumns=True)
     # The text writer passes any bytes through, and commits only the files of finished tasks.
-    records = map_slices(captures, serialise, "record binary").select(F.col("record").cast("string"))
+    records = map_slices(captures, serialise, "record binary").selectExpr("string(record)")
     writer = records.write.option("maxRecordsPerFile", layout.records_per_file)
     writer = writer.option("zlib.compress.level", "BEST_SPEED")
     writer.text(path, compression="gzip", lineSep=RECORD_END.decode())
@@ -121,51 +123,28 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``damaged_record``, ``missing_segment``, ``conflicting_segments``, ``wrong_length``,
     ``broken_framing`` and ``wrong_digest``.
     """
-    return decode_payloads(reassemble_segments(read_records(spark, path)))
 
+    def unsegmented(files: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return map(_captures, _parse(files, segments=False))
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records as they lie in the files, a task to a file; a damaged one has a null block."""
+    def segments(files: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return (_columns(records, records[0]) for records in _parse(files, segments=True))
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            rows, size = [], 0
-            for fields, block in parse_records(file["content"]):
-                texts = map(fields.get, TEXT_FIELDS.values())
-                numbers = map(to_number, map(fields.get, NUMBER_FIELDS.values()))
-                rows.append((*texts, *numbers, file["path"], block))
-                size += len(block or b"") + sum(map(len, fields.values()))
-                if size >= BATCH_BYTES:
-                    yield zip(*rows, strict=True)
-                    rows, size = [], 0
-            if rows:
-                yield zip(*rows, strict=True)
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return map_partitions(files.select("path", "content"), parse, RECORD_SCHEMA)
-
-
-def reassemble_segments(records: DataFrame) -> DataFrame:
-    """Join the segments of each record, in whatever files and order they came; repeats count once."""
-    head = [name for name in (*TEXT_FIELDS, "page_id", "file") if name not in ("record_id", "origin_id")]
-    origin = F.coalesce("origin_id", "record_id")
-    is_segment = F.isnotnull("segment_number") & F.isnotnull("block") & origin.isNotNull()
-    unsegmented = records.where(~is_segment).select(
-        "record_id",
-        *head,
-        F.lit(1).alias("segments"),
-        "block",
-        F.when(F.isnull("block"), "damaged_record").alias("problem"),
-    )
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(path).select("path", "content")
+    # Reading the files twice is cheaper than storing or shuffling the records that are whole.
+    joined = reassemble_segments(map_partitions(files, segments, SEGMENT_SCHEMA))
+    decoded = map_slices(joined, lambda batch: _captures(batch.to_pylist()), CAPTURE_SCHEMA)
+    return map_partitions(files, unsegmented, CAPTURE_SCHEMA).union(decoded)
 
-    grouped = (
-        records.where(is_segment)
-        .groupBy(origin.alias("record_id"))
-        .agg(
-            F.min(F.struct("segment_number", *head)).alias("first"),
-            F.sort_array(F.collect_set(F.struct("segment_number", "block"))).alias("parts"),
-            F.max("total_length").alias("total_length"),
-        )
+
+def reassemble_segments(segments: DataFrame) -> DataFrame:
+    """Join the segments of each record, from whatever files they came; repeats count once."""
+    head = [*(name for name in TEXT_FIELDS if not name.endswith("_id")), "page_id", "file"]
+    grouped = segments.groupBy(F.coalesce("origin_id", "record_id").alias("record_id")).agg(
+        F.min(F.struct("segment_number", *head)).alias("first"),
+        F.sort_array(F.collect_set(F.struct("segment_number", "block"))).alias("parts"),
+        F.max("total_length").alias("total_length"),
     )
     numbers, count = F.col("parts.segment_number"), F.size("parts")
     block = F.concat_ws("", F.col("parts.block").cast("array<string>")).cast("binary")
@@ -175,22 +154,9 @@ def reassemble_segments(records: DataFrame) -> DataFrame:
         .when(has_gap | F.isnull("total_length"), "missing_segment")
         .when(F.octet_length("block") != F.col("total_length"), "wrong_length")
     )
-    joined = grouped.withColumn("block", block).select(
-        "record_id", *(F.col("first")[name] for name in head), count, "block", problem
+    return grouped.withColumn("block", block).select(
+        "record_id", "first.*", count.alias("segments"), "block", problem.alias("problem")
     )
-    return unsegmented.union(joined)
-
-
-def decode_payloads(records: DataFrame) -> DataFrame:
-    """Take the payload out of each whole record, and hold it against the digest that it declares."""
-    carried = ["record_id", "record_type", "page_id", "url", "refers_to_record", "file", "segments"]
-    needed = ["record_type", "content_type", "declared_digest", "block", "problem"]
-
-    def decode(batch: pa.RecordBatch) -> tuple:
-        decoded = map(_decode, *(batch[name].to_pylist() for name in needed))
-        return *batch.select(carried).columns, *zip(*decoded, strict=True)
-
-    return map_slices(records, decode, CAPTURE_SCHEMA)
 
 
 def index_captures(captures: DataFrame) -> DataFrame:
@@ -223,7 +189,7 @@ def index_captures(captures: DataFrame) -> DataFrame:
 
 
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
-    """The pages that are revisits, each with the key of its ``response``. No payload is shuffled."""
+    """The pages that are revisits, each with the key of its ``response``. No payload moves."""
     large = materialize(rows.where(F.octet_length("payload") >= min_bytes).drop("payload"))
     last = F.max(F.struct("page_id", "url", "key"))["key"]
     joined = skew_join(large, large.groupBy("content").agg(last.alias("response")), "content")
@@ -263,23 +229,49 @@ def _records(page: dict, date: str, layout: Layout) -> Iterator[bytes]:
         yield format_record(fields, block[start : start + layout.segment_bytes])
 
 
-def _decode(
-    record_type: str | None,
-    content_type: str | None,
-    declared_digest: str | None,
-    block: bytes | None,
-    problem: str | None,
-) -> tuple[bytes | None, str | None, str | None]:
-    """A record's payload, that payload's digest and the record's problem."""
-    if problem or record_type == "revisit":
+def _parse(files: Iterator[pa.RecordBatch], segments: bool) -> Iterator[list[dict]]:
+    """Lists, of bounded size, of either the segments in some files or all their other records."""
+    records, size = [], 0
+    for file in (file for batch in files for file in batch.to_pylist()):
+        for fields, block in parse_records(file["content"]):
+            record = {name: fields.get(field) for name, field in TEXT_FIELDS.items()}
+            record |= {name: to_number(fields.get(field)) for name, field in NUMBER_FIELDS.items()}
+            origin = record["origin_id"] or record["record_id"]
+            if (None not in (record["segment_number"], origin, block)) == segments:
+                records.append(record | {"file": file["path"], "block": block})
+                size += len(block or b"") + sum(map(len, fields.values()))
+            if size >= BATCH_BYTES:
+                yield records
+                records, size = [], 0
+    if records:
+        yield records
+
+
+def _captures(records: list[dict]) -> list[Sequence]:
+    """The columns of ``CAPTURE_SCHEMA`` for some whole records."""
+    carried = ["record_id", "record_type", "page_id", "url", "refers_to_record", "file"]
+    segments = [record.get("segments", 1) for record in records]
+    return [*_columns(records, carried), segments, *zip(*map(_decode, records), strict=True)]
+
+
+def _columns(records: list[dict], names: Iterable[str]) -> list[list]:
+    return [[record[name] for record in records] for name in names]
+
+
+def _decode(record: dict) -> tuple[bytes | None, str | None, str | None]:
+    """A whole record's payload, that payload's digest and the record's problem."""
+    block = record["block"]
+    problem = "damaged_record" if block is None else record.get("problem")
+    if problem or record["record_type"] == "revisit":
         return None, None, problem
-    is_http = (content_type or "").lower().startswith("application/http")
+    is_http = (record["content_type"] or "").lower().startswith("application/http")
     payload = http_payload(block) if is_http else block
     if payload is None:
         return None, None, "broken_framing"
     digest = hashlib.sha1(payload).digest()
-    declared = (declared_digest or "").lower()
-    if declared.startswith("sha1:") and declared not in (_labelled(digest).lower(), f"sha1:{digest.hex()}"):
+    declared = (record["declared_digest"] or "").lower()
+    spellings = _labelled(digest).lower(), f"sha1:{digest.hex()}"
+    if declared.startswith("sha1:") and declared not in spellings:
         return None, None, "wrong_digest"
     return payload, digest.hex(), None
 
