@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwatch.functions.dates import days_between, month_of
+from draftwatch.operators import windows
 from draftwatch.operators.asof import asof_join
 from draftwatch.operators.joins import skew_join
 from draftwatch.session import materialize
@@ -151,23 +152,31 @@ def workflow_routes(vault: Vault) -> DataFrame:
     """Each step of each sequence of statuses that live documents went through.
 
     A route is known by its length and a 128-bit digest, to which each step adds the hash of its
-    place and status. So no route is ever gathered in one row, however long it is.
+    place and status. So no route is ever gathered in one row, however long it is. Nor is it
+    gathered in one task, as the steps meet their route block by block.
     """
-    live = skew_join(status_intervals(vault), vault.live_documents, "document_id", "left_semi")
-    numbered = vault.history_window.row_number(live.drop("start_ts", "end_ts"), "step_nr")
-    steps = materialize(numbered.drop("transition_nr"))
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "step_nr", "status_id")) for seed in (1, 2)]
-    route = F.struct(F.max("step_nr").alias("steps"), F.array(*halves).alias("digest"))
-    routes = steps.groupBy("document_id").agg(route.alias("route"))
+    intervals = status_intervals(vault).drop("start_ts", "end_ts")
+    steps = materialize(vault.history_window.row_number(intervals, "step_nr").drop("transition_nr"))
+    halves = {
+        f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "step_nr", "status_id"))
+        for seed in (1, 2)
+    }
+    routes = steps.groupBy("document_id").agg(
+        F.max("step_nr").alias("route_steps"), *(half.alias(name) for name, half in halves.items())
+    )
+    live = skew_join(routes, vault.live_documents, "document_id", "left_semi")
+    blocks = F.sequence(F.lit(0), F.floor(F.col("route_steps") / windows.BLOCK_SIZE))
+    # Stored steps compress so well that Spark would broadcast millions of them or their routes.
+    route_blocks = live.withColumn("block", F.explode(blocks)).hint("merge")
+    step_blocks = steps.withColumn("block", F.floor(F.col("step_nr") / windows.BLOCK_SIZE))
     return (
-        skew_join(steps, routes, "document_id")
-        .groupBy("route", "step_nr", "status_id")
+        skew_join(step_blocks, route_blocks, ["document_id", "block"])
+        .groupBy("route_steps", *halves, "step_nr", "status_id")
         .agg(
             F.min("document_id").alias("route_id"),
             F.count("*").alias("documents"),
             F.avg(F.when(F.col("days") >= 0, F.col("days"))).alias("mean_days"),
         )
-        .withColumn("route_steps", F.col("route.steps"))
         .select("route_id", "step_nr", "status_id", "route_steps", "documents", "mean_days")
     )
 

@@ -138,11 +138,16 @@ def physical_plan(rows: DataFrame) -> str:
 
 def plan_metrics(rows: DataFrame, step: str, metric: str) -> list[int]:
     """Compute the rows, and give one metric of each step whose name starts with ``step``."""
+    return [node.metrics().apply(metric).value() for node in plan_steps(rows, step)]
 
-    def visit(node) -> Iterator[int]:
+
+def plan_steps(rows: DataFrame, step: str) -> list:
+    """Compute the rows, and give each step of their plan whose name starts with ``step``."""
+
+    def visit(node) -> Iterator:
         name = node.nodeName()
         if name.startswith(step):
-            yield node.metrics().apply(metric).value()
+            yield node
         if name == "AdaptiveSparkPlan":
             yield from visit(node.executedPlan())
         elif name.endswith("QueryStage"):
