@@ -92,7 +92,8 @@ def suggest_missing_drawings(vault: Vault) -> DataFrame:
         F.col("designation").alias("drawing_designation"), "other_digits"
     )
     suggestions = F.count("*").over(Window.partitionBy("designation")).cast("int")
-    return documents.join(drawings, "other_digits").select(
+    # Spark sizes a side by its stored rows, not by their copy for each digit, and would broadcast.
+    return documents.join(drawings.hint("merge"), "other_digits").select(
         "designation", "drawing_designation", "digit_position", suggestions.alias("suggestions")
     )
 

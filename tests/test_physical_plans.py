@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from draftwatch import Vault, overdue_in_status
 from draftwatch.operators import history
 from draftwatch.operators.joins import skew_join
+from draftwatch.plans.designations import suggest_missing_drawings
 from draftwatch.plans.overdue_summaries import overdue_top_per_project
 from draftwatch.plans.stale import dated_candidates
 from draftwatch.plans.workflow import correction_episodes
@@ -155,3 +156,7 @@ def test_a_long_history_does_not_multiply_the_scans_of_the_log(vault, flooded_lo
     plans.append(correction_episodes(vault.with_tables(transitions=flooded_log)))
     scans = re.findall(r"FileScan parquet \[\S*to_status_id", "".join(map(physical_plan, plans)))
     assert len(plans) > 1 and len(scans) == 1
+
+
+def test_designations_are_not_broadcast_once_per_digit(vault):
+    assert "Broadcast" not in physical_plan(suggest_missing_drawings(vault))
