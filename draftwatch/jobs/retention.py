@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from draftwatch.errors import ReconciliationError
 from draftwatch.functions.dates import run_clock, wall_clock
+from draftwatch.operators import history
 from draftwatch.operators.joins import skew_join
+from draftwatch.operators.lookups import crowded_keys, is_among
 from draftwatch.plans import overdue, stale
 from draftwatch.plans.documents import current_attribute_values
 from draftwatch.session import materialize
@@ -23,7 +25,10 @@ from draftwatch.vault import Vault
 # The column by which a document's latest rows are told, where a table has one.
 LATEST_BY = {"transitions": "transition_nr", "user_revisions": "ts", "revisions": "rev_nr"}
 HISTORY_TABLES = (*LATEST_BY, "attribute_values")
+ATTRIBUTE_ENTRY = ("attribute_id", "rev_nr", "value")
 WORKING_OUTCOMES = ("needed", "recent")
+# Every row of the history is written twice, so a denser codec than the default pays.
+COMPRESSION = "zstd"
 
 
 def archive_vault_history(
@@ -35,8 +40,11 @@ def archive_vault_history(
     both reports at ``as_of`` are the same on the working tables as on the input.
     """
     spark, as_of = vault.spark, run_clock(vault.spark, as_of)
-    judged = {name: materialize(with_outcome(vault, name, cutoff)) for name in HISTORY_TABLES}
     stays, working, archived = F.col("outcome").isin(*WORKING_OUTCOMES), {}, {}
+    judged = {
+        name: materialize(with_outcome(vault, name, cutoff), compression=COMPRESSION)
+        for name in HISTORY_TABLES
+    }
     with VersionedFolder(spark, output).new_version(cutoff=cutoff.isoformat()) as path:
         for name, rows in judged.items():
             working[name] = _store(rows.where(stays).drop("outcome"), f"{path}/working", name)
@@ -47,10 +55,10 @@ def archive_vault_history(
         _require_same_reports(vault, slim, as_of)
 
     counts = (
-        with_outcome(slim, name, cutoff)
-        .union(archived[name])
+        _working_outcomes(working[name], name)
+        .union(archived[name].select("document_id", "outcome", F.lit(1)))
         .groupBy(F.lit(name).alias("table_name"), "outcome")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("document_id").alias("documents"))
+        .agg(F.sum("rows").alias("row_count"), F.count_distinct("document_id").alias("documents"))
         for name in HISTORY_TABLES
     )
     return reduce(DataFrame.union, counts)
@@ -71,17 +79,12 @@ def with_outcome(vault: Vault, table: str, cutoff: datetime) -> DataFrame:
     Otherwise it is ``recent`` if dated from the cutoff on, and else ``old``.
     """
     rows = vault.table(table)
-    facts = vault.documents.select("document_id", F.col("deleted").eqNullSafe(0).alias("is_live"))
     if column := LATEST_BY.get(table):
-        highest = rows.groupBy("document_id").agg(F.max(column).alias("highest"))
-        facts = facts.join(highest, "document_id", "left")
         needed = F.col(column) == F.col("highest")
         if table == "revisions":
             needed |= F.col(column) == 1
     else:
-        entry, subject = F.struct("rev_nr", "value"), ["document_id", "attribute_id"]
-        current = current_attribute_values(vault).select(*subject, entry.alias("current"))
-        rows, needed = skew_join(rows, current, subject, "left"), entry == F.col("current")
+        needed = F.array_contains("current", F.struct(*ATTRIBUTE_ENTRY))
     recent = F.col("ts") >= wall_clock(cutoff) if "ts" in rows.columns else F.lit(False)
     outcome = (
         F.when(F.isnull("is_live"), "orphan")
@@ -90,13 +93,65 @@ def with_outcome(vault: Vault, table: str, cutoff: datetime) -> DataFrame:
         .when(recent, "recent")
         .otherwise("old")
     )
-    joined = skew_join(rows, facts, "document_id", "left")
-    return joined.select(*SCHEMAS[table], outcome.alias("outcome"))
+    return _with_facts(vault, table).select(*SCHEMAS[table], outcome.alias("outcome"))
+
+
+def _with_facts(vault: Vault, table: str) -> DataFrame:
+    """Every row of a history table with the facts of its document, null if that is unknown.
+
+    The rows of the longest histories stay where they are, and their facts are broadcast. No other
+    document can crowd a task, so their rows are sent once, to where their facts were computed.
+    """
+    rows = vault.table(table)
+    long_ids = crowded_keys(rows.dropna(subset="document_id"), "document_id", history.LONG_HISTORY)
+    if long_ids is None:
+        return skew_join(rows, _facts(vault, table, rows), "document_id", "left")
+    is_long = is_among("document_id", long_ids)
+    long, short = rows.where(is_long), rows.where(~is_long)
+    # Dealt by document at once, the values need no shuffle by document and attribute before it.
+    dealt = short if table in LATEST_BY else short.repartition("document_id")
+    joined = short.join(_facts(vault, table, dealt).hint("merge"), "document_id", "left")
+    if not long_ids:
+        return joined
+    long_facts = F.broadcast(_facts(vault, table, long).where(is_long))
+    return joined.union(long.join(long_facts, "document_id", "left"))
+
+
+def _facts(vault: Vault, table: str, rows: DataFrame) -> DataFrame:
+    """Per document ``is_live`` and, among ``rows``, its ``highest`` mark or ``current`` values."""
+    if column := LATEST_BY.get(table):
+        latest = rows.groupBy("document_id").agg(F.max(column).alias("highest"))
+    else:
+        current = current_attribute_values(vault.with_tables(attribute_values=rows))
+        entries = F.collect_list(F.struct(*ATTRIBUTE_ENTRY))
+        latest = current.groupBy("document_id").agg(entries.alias("current"))
+    known = vault.documents.select("document_id", F.col("deleted").eqNullSafe(0).alias("is_live"))
+    return known.join(latest, "document_id", "left")
+
+
+def _working_outcomes(working: DataFrame, table: str) -> DataFrame:
+    """A working table as numbers of ``rows`` with their ``document_id`` and ``outcome``.
+
+    It holds only needed and recent rows. Without a time none is recent; with one, all are but
+    their document's latest.
+    """
+    if "ts" not in working.columns:
+        return working.selectExpr("document_id", "'needed' AS outcome", "1 AS rows")
+    column = LATEST_BY[table]
+    latest = F.ifnull(F.max_by("count", column), F.lit(0))
+    return (
+        working.groupBy("document_id", column)
+        .count()
+        .groupBy("document_id")
+        .agg(latest.alias("needed"), (F.sum("count") - latest).alias("recent"))
+        .unpivot("document_id", ["needed", "recent"], "outcome", "rows")
+        .where(F.col("rows") > 0)
+    )
 
 
 def _store(rows: DataFrame, folder: str, table: str) -> DataFrame:
     path = f"{folder}/{table}.parquet"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(ddl(dict(rows.dtypes))).parquet(path)
 
 

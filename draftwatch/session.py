@@ -48,13 +48,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return Files(spark, parent).temporary_folder(parent)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of an executor.
 
     Unlike a checkpoint, a Parquet table can be read column by column and tells Spark its true
-    size, by which Spark decides whether to broadcast it.
+    size, by which Spark decides whether to broadcast it. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
