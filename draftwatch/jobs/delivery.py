@@ -6,8 +6,14 @@ commit note is in force.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +22,7 @@ from draftwatch.functions.dates import run_clock
 from draftwatch.operators.joins import skew_join
 from draftwatch.plans.overdue import overdue_in_status
 from draftwatch.plans.stale import stale_companions
+from draftwatch.sources.files import Files
 from draftwatch.sources.schemas import ddl
 from draftwatch.sources.versions import VersionedFolder
 from draftwatch.vault import Vault
@@ -32,6 +39,7 @@ DELIVERY_SCHEMA = {
     "status_date": "string",
     "delay": "int",
 }
+FILE_SCHEMA = {name: kind for name, kind in DELIVERY_SCHEMA.items() if name != "project_id"}
 # Quotes are doubled as other programs expect, and no white space or line break is altered.
 CSV_DIALECT = {
     "header": True,
@@ -40,6 +48,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# The tasks per core that list and read a delivery. Most files take less time than a task's start.
+TASKS_PER_CORE = 4
 
 
 def deliver_project_reports(
@@ -57,18 +68,59 @@ def deliver_project_reports(
     ordered = records.select(*DELIVERY_SCHEMA).sortWithinPartitions("project_id", "row_nr")
     folder = VersionedFolder(vault.spark, f"{output}/{as_of.date()}")
     with folder.new_version(as_of=as_of.isoformat(), grace_days=grace_days) as path:
-        writer = ordered.write.partitionBy("project_id").option("maxRecordsPerFile", 0)
-        writer.csv(path, mode="append", **CSV_DIALECT)
+        if mounted := Files(vault.spark, path).mounted_path(path):
+            _write_to_mounted_folder(ordered, mounted)
+        else:
+            writer = ordered.write.partitionBy("project_id").option("maxRecordsPerFile", 0)
+            writer.csv(path, mode="append", **CSV_DIALECT)
     return read_delivered(vault.spark, output, as_of.date())
 
 
 def read_delivered(spark: SparkSession, output: str, run_date: date) -> DataFrame:
     """The records of all files in force for a run date."""
     path = VersionedFolder(spark, f"{output}/{run_date}").current().path
-    reader = spark.read.schema(ddl(DELIVERY_SCHEMA))
+    # The projects are read off the paths, which Spark would otherwise parse all in one thread.
+    reader = spark.read.schema(ddl(FILE_SCHEMA)).option("recursiveFileLookup", True)
+    project_id = F.substring_index(F.substring_index("_metadata.file_path", "=", -1), "/", 1)
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     # By default Spark reads an empty text as null too. A marker that no field holds prevents that.
-    records = reader.csv(path, multiLine=True, nullValue=uuid.uuid4().hex, **CSV_DIALECT)
-    return records.select(*DELIVERY_SCHEMA)
+    with _listing_in(spark, tasks):
+        records = reader.csv(path, multiLine=True, nullValue=uuid.uuid4().hex, **CSV_DIALECT)
+    return records.select(project_id.cast("bigint").alias("project_id"), "*").coalesce(tasks)
+
+
+def _write_to_mounted_folder(ordered: DataFrame, folder: str) -> None:
+    """Let each task put its projects' lines straight into their files, as Spark's writer has them.
+
+    On such a folder that writer starts three ``chmod`` processes per project, and then moves the
+    projects one by one. A file gets its name once it is whole, so a repeated task adds nothing.
+    """
+    header, line_end = ",".join(FILE_SCHEMA), CSV_DIALECT["lineSep"]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for project_id, records in groupby(rows, itemgetter("project_id")):
+            draft = Path(folder, f"project_id={project_id}", f".{uuid.uuid4().hex}.draft")
+            draft.parent.mkdir(exist_ok=True)
+            with draft.open("x", encoding="utf-8", newline="") as file:
+                file.write(header + line_end)
+                file.writelines(record["line"] + line_end for record in records)
+            draft.replace(draft.with_name("findings.csv"))
+        return iter(())
+
+    line = F.to_csv(F.struct(*FILE_SCHEMA), CSV_DIALECT).alias("line")
+    ordered.select("project_id", line).mapInArrow(write, "project_id bigint").collect()
+
+
+@contextmanager
+def _listing_in(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Have folders listed in so many tasks, where Spark would start one for each."""
+    before = spark.conf.get(LISTING_TASKS_SETTING)
+    spark.conf.set(LISTING_TASKS_SETTING, min(tasks, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS_SETTING, before)
 
 
 def _findings(vault: Vault, as_of: datetime, grace_days: int) -> DataFrame:

@@ -15,6 +15,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it, or ``None`` for a store that it does not."""
+        uri = self._system.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def names_in(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []
